@@ -37,7 +37,8 @@ def cluster_shapes(shapes: DataFrame, n_clusters: int, seed: int = 0) -> DataFra
     vectors = checkpointed(shapes.withColumn("features", features))
     if vectors.isEmpty():
         return shapes.withColumn("cluster_no", F.lit(0))
-    model = KMeans(k=n_clusters, seed=seed, maxIter=100, predictionCol="cluster_no").fit(vectors)
+    # The block solver fails when there are fewer distinct shapes than clusters.
+    model = KMeans(k=n_clusters, seed=seed, maxIter=100, solver="row", predictionCol="cluster_no").fit(vectors)
     return model.transform(vectors).drop("features")
 
 

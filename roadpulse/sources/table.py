@@ -65,10 +65,11 @@ class Table:
             rows = self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
         return rows.select(schema.names if with_write_id else self._schema.names)
 
-    def read_partitions_of(self, rows: DataFrame, with_write_id: bool = False) -> DataFrame:
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions in which ``rows`` fall. Other partitions are not opened."""
-        touched = [value for (value,) in rows.select(self._partition_by).distinct().collect()]
-        return self.read(with_write_id).where(F.col(self._partition_by).isin(touched))
+        partition = F.col(self._partition_by).cast("string")
+        touched = [name for (name,) in rows.select(partition).distinct().collect()]
+        return self.read().where(partition.isin(touched))
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows."""
