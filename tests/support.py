@@ -9,9 +9,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from roadpulse.operators.layout import BROADCAST_BYTES
+from roadpulse.operators.ordering import MIN_CHUNK_ROWS
 from roadpulse.plans.registry import expand_sql
 from roadpulse.schemas import TABLES
 
+# Settings under which nothing is broadcast, small partitions stay apart, and small groups are cut in chunks.
+AS_IF_LARGE = {
+    BROADCAST_BYTES: "0",
+    MIN_CHUNK_ROWS: "5",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as ``sf0.001``."""
