@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import WINDOW_MINUTES, window_end_ms
+from roadpulse.functions.clock import WINDOW_MINUTES
 from roadpulse.operators.documents import SAMPLE_KEY
 from roadpulse.operators.events import IDENTITY, decode_messages
 from roadpulse.operators.timeline import find_runs
-from roadpulse.operators.windows import keyed_windows, window_end
+from roadpulse.operators.windows import per_window
 from roadpulse.session import staged
 
 
@@ -59,12 +59,13 @@ def duplicate_effect(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFr
     identities = events.groupBy(*IDENTITY).agg(
         F.count("*").alias("n"), F.sum("speed").alias("total"), F.min("speed").alias("survivor")
     )
-    end = F.timestamp_millis(window_end_ms(F.col("ts_ms"), minutes))
-    windows = identities.groupBy("tmc_code", end.alias("window_end")).agg(
+    windows = per_window(
+        identities,
         F.sum("n").alias("n_events"),
         (F.sum("total") / F.sum("n")).alias("raw_speed"),
         F.count("*").alias("n_identities"),
         F.avg("survivor").alias("dedup_speed"),
+        minutes=minutes,
     )
     return windows.where("n_identities < n_events")
 
@@ -74,8 +75,7 @@ def reconcile(series: DataFrame, events: DataFrame, tolerance: float, minutes: i
 
     ``status`` is only_index, only_log, differs (by more than ``tolerance``) or agrees.
     """
-    means = keyed_windows(events, minutes).agg(F.avg("speed").alias("log_speed"))
-    logged = staged(means.select("tmc_code", window_end(), "log_speed"), "log-means")
+    logged = staged(per_window(events, F.avg("speed").alias("log_speed"), minutes=minutes), "log-means")
     end_s = F.unix_seconds("window_end")
     first_s, last_s = logged.agg(F.min(end_s), F.max(end_s)).first()
     stored = series.where(end_s.between(first_s, last_s)).select(*SAMPLE_KEY, F.col("speed").alias("index_speed"))

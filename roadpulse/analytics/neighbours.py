@@ -10,11 +10,13 @@ from roadpulse.functions.speeds import is_slow
 from roadpulse.operators.components import connected_components, with_component
 from roadpulse.operators.documents import SAMPLE_KEY
 from roadpulse.operators.layout import lookup_table
-from roadpulse.operators.spatial import POINT, pairs_within, proximity_edges
+from roadpulse.operators.spatial import CELL, POINT, pairs_within, proximity_edges, with_cell
 from roadpulse.session import checkpointed, staged
 
 # A source that is nearer than this weighs no more than one at this distance.
 _NEAREST_SOURCE_M = 10.0
+# The side of a district, in search radii.
+_DISTRICT_RADII = 20
 
 
 def estimate_unmeasured(series: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
@@ -25,7 +27,11 @@ def estimate_unmeasured(series: DataFrame, points: DataFrame, radius_m: float) -
     """
     located = lookup_table(points)
     samples = staged(series.select(*SAMPLE_KEY, "speed").join(located, "tmc_code"), "located-samples")
-    sources = samples.groupBy(*POINT, "window_end").agg(F.count("*").alias("n"), F.sum("speed").alias("total"))
+    # With a district's sources of one window in one task, most estimates are complete before their shuffle.
+    districts = with_cell(samples, _DISTRICT_RADII * radius_m).repartition(*CELL, "window_end")
+    sources = districts.groupBy(*CELL, "window_end", *POINT).agg(
+        F.count("*").alias("n"), F.sum("speed").alias("total")
+    )
     pairs = pairs_within(samples.select(*POINT).distinct(), points.select(*POINT).distinct(), radius_m)
     weights = pairs.select(
         "here.*",

@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUMBER = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# The usual case of a number, which is finite whatever its digits.
+_SHORT_NUMBER = r"[0-9]{1,18}(?:\.[0-9]+)?"
 TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
@@ -19,12 +21,17 @@ def matches(text: Column, pattern: str) -> Column:
 def parse_number(text: Column) -> Column:
     """The finite double that a decimal text, with optional sign and exponent, names."""
     value = text.try_cast("double")
-    return F.when(matches(text, NUMBER) & (F.abs(value) < float("inf")), value)
+    is_finite = F.abs(value) < float("inf")
+    return F.when(matches(text, _SHORT_NUMBER) | (matches(text, NUMBER) & is_finite), value)
 
 
 def parse_time(text: Column) -> Column:
     """The instant named by ``yyyy-MM-ddTHH:mm:ss`` followed by ``Z``, ``±hh``, ``±hhmm`` or ``±hh:mm``."""
-    return F.when(matches(text, TIME), text.try_cast("timestamp"))
+    # Most of a cast's time goes into reading the offset, which the usual texts can do without.
+    since_epoch = F.substring(text, 1, 19).try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    in_utc = F.timestamp_seconds(since_epoch.cast("bigint"))
+    time = F.when(text.endswith("+0000") | text.endswith("Z"), in_utc).otherwise(text.try_cast("timestamp"))
+    return F.when(matches(text, TIME), time)
 
 
 def parse_code(text: Column) -> Column:

@@ -11,7 +11,7 @@ from roadpulse.operators.events import decode_events, decode_messages
 from roadpulse.operators.lateness import live_window_means
 from roadpulse.operators.layout import spread
 from roadpulse.operators.screening import events_of, faults_of, screen_snapshots
-from roadpulse.operators.windows import keyed_windows, window_avg_speed, window_end
+from roadpulse.operators.windows import per_window, window_avg_speed
 from roadpulse.schemas import EVENT_FIELDS, RAW_DOCUMENTS
 from roadpulse.session import cached, staged
 from roadpulse.sources.catalog import load_tmc_catalog
@@ -45,10 +45,9 @@ def backfill_index(
     with cached(screen_snapshots(archive, load_tmc_catalog(spark, catalog))) as screened:
         append_segment(faults_of(screened), quarantine)
         # One catalog locates the whole run, so all events of a code have the same point.
-        means = keyed_windows(events_of(screened), minutes).agg(
-            F.first("lat").alias("lat"), F.first("lon").alias("lon"), F.avg("speed").alias("speed")
-        )
-        index_table(spark, index).replace_partitions(as_index_rows(means.select("*", window_end()), minutes))
+        point = F.first("lat").alias("lat"), F.first("lon").alias("lon")
+        means = per_window(events_of(screened), *point, F.avg("speed").alias("speed"), minutes=minutes)
+        index_table(spark, index).replace_partitions(as_index_rows(means, minutes))
 
 
 def replay_log(spark: SparkSession, log: str, index: str, minutes: int = WINDOW_MINUTES) -> None:

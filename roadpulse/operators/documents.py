@@ -3,12 +3,12 @@
 A *speed series* has one *sample* per ``tmc_code`` and ``window_end``, with ``lat``, ``lon`` and ``speed``.
 """
 
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import instant, print_time
+from roadpulse.functions.clock import as_utc, instant, print_time
 from roadpulse.functions.geo import has_valid_point
 from roadpulse.functions.text import NUMBER, matches, parse_time, print_double
 from roadpulse.operators.layout import with_computed
@@ -63,6 +63,18 @@ def measured(series: DataFrame) -> DataFrame:
     return series.where(F.col("speed") >= 0)
 
 
+def written_near(raw: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
+    """The text documents that can lie in a range of time, by a test that reaches the scan and parses nothing.
+
+    Whatever its offset, a time text begins with a date that is at most one day from its UTC date.
+    """
+    if start is not None and (first := as_utc(start).date()) > date.min:
+        raw = raw.where(F.col("end_text") >= str(first - timedelta(days=1)))
+    if end is not None and (last := as_utc(end).date()) < date.max:
+        raw = raw.where(F.col("end_text") < f"{last + timedelta(days=1)}T24")
+    return raw
+
+
 def in_time_range(documents: DataFrame, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
     """The documents whose window end lies from ``start`` to ``end``, both included. None is open."""
     if start is not None:

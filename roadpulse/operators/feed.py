@@ -1,11 +1,11 @@
-"""From raw feed snapshots to typed speed readings, without a shuffle.
+"""From raw feed snapshots to typed speed readings.
 
 A snapshot's ``body`` nests five lists: ``RWS`` → ``RW`` (roadways) → ``FIS`` → ``FI`` (flow items, in driving
 order) → ``CF`` (readings). The body or an element is *faulty* if it is no JSON object, or if a field that it
 should have is missing, null or unusable. A fault spoils only what lies inside the faulty element.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.text import parse_code, parse_number, parse_time
@@ -20,12 +20,11 @@ _ITEM = "struct<TMC: struct<PC: variant>, CF: array<struct<SP: string>>>"
 _ROADWAY = f"struct<mid: variant, PBT: string, FIS: array<struct<FI: array<{_ITEM}>>>>"
 _BODY = f"struct<RWS: array<struct<RW: array<{_ROADWAY}>>>>"
 
-# Numbers that parsing would rewrite in a way that matters: ids that are no short plain integers (the code
-# 123.0 is not the code 123), and speeds that may be a negative zero.
-_FRAGILE_NUMBER = (
-    r'("(?:(?:PC|mid)"\s*+:\s*+(?![1-9]\d{0,17}+[\s,}])|SP"\s*+:\s*+(?=-0)))'
-    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
-)
+# Parsing rewrites numbers, so those for which it matters are quoted first: ids that are no short plain
+# integers (the code 123.0 is not the code 123), and speeds that may be a negative zero.
+_NO_PLAIN_INTEGER = r"(?![1-9]\d{0,17}+[\s,}])"
+_FRAGILE_NUMBERS = {"mid": _NO_PLAIN_INTEGER, "PC": _NO_PLAIN_INTEGER, "SP": "(?=-0)"}
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 
 def parse_flow_json(snapshots: DataFrame) -> DataFrame:
@@ -35,7 +34,10 @@ def parse_flow_json(snapshots: DataFrame) -> DataFrame:
     its place, where ``from_json`` would lose its neighbours too. Parsing the body as the first element of
     a list of two makes text after the closing brace a fault.
     """
-    quoted = F.regexp_replace("body", _FRAGILE_NUMBER, '$1"$2"')
+    quoted = F.col("body")
+    # One pass per name is the faster way, because a pattern that starts with plain text can skip ahead.
+    for name, condition in _FRAGILE_NUMBERS.items():
+        quoted = F.regexp_replace(quoted, rf'"{name}"\s*+:\s*+{condition}({_JSON_NUMBER})', f'"{name}":"$1"')
     pair = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit(",null]")))
     parsed = snapshots.withColumn("body", F.try_variant_get(pair, "$", f"array<{_BODY}>"))
     return parsed.withColumn("RWS", F.when(F.size("body") == 2, F.get("body", 0)["RWS"])).drop("body")
@@ -98,12 +100,25 @@ def sound_item_lists(snapshots: DataFrame) -> DataFrame:
     and ``speeds``, those of its valid readings.
     """
 
-    def typed(item: Column) -> Column:
+    # Inside a lambda, a repeated expression is evaluated repeatedly. So the text is taken in a step of its own.
+    def read(item: Column) -> Column:
         speeds = F.array_compact(F.transform(item["CF"], lambda reading: parse_number(reading["SP"])))
-        return F.struct(parse_code(_leaf_text(item["TMC"]["PC"])).alias("tmc_code"), speeds.alias("speeds"))
+        return F.struct(_leaf_text(item["TMC"]["PC"]).alias("pc"), speeds.alias("speeds"))
+
+    def typed(item: Column) -> Column:
+        return F.struct(parse_code(item["pc"]).alias("tmc_code"), item["speeds"].alias("speeds"))
 
     lists = _item_lists(parse_flow_json(snapshots)).where(F.col("fault").isNull() & F.col("FI").isNotNull())
-    return lists.select("mid", "ts_ms", F.transform("FI", typed).alias("items"))
+    return lists.withColumn("items", F.transform(F.transform("FI", read), typed)).drop("FI", "fault")
+
+
+def numbered_readings(snapshots: DataFrame) -> DataFrame:
+    """Every reading, faulty or not, with its ``reading_no`` in document order and null for what is unusable."""
+    # A snapshot was one row, so it fits one task. Numbering inside nested lambdas is slower than this sort.
+    reading_no = F.row_number().over(Window.partitionBy("snapshot_id").orderBy(*POSITIONS.values()))
+    readings = flatten_flow(parse_flow_json(snapshots)).where("cf_no IS NOT NULL")
+    numbered = readings.withColumn("reading_no", reading_no.cast("bigint"))
+    return numbered.select("snapshot_id", "reading_no", "mid", "pc", "ts_ms", "speed", "tmc_code")
 
 
 def _item_lists(parsed: DataFrame) -> DataFrame:

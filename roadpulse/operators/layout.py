@@ -8,17 +8,17 @@ from roadpulse.session import checkpointed
 BROADCAST_BYTES = "spark.roadpulse.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
 _ROW_OVERHEAD_BYTES = 32
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share rows among all cores before costly per-row work, if the scan has too few splits to do so.
+    """Share a small input among all cores before costly per-row work. ``key`` should be close to unique.
 
-    A large input already has enough splits and is not shuffled. ``key`` should be close to unique.
+    A large input has enough row groups to keep every core busy, and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or 2 * rows.rdd.getNumPartitions() > cores:
-        return rows
-    return rows.repartition(cores, key)
+    n_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return rows.repartition(cores, key) if n_bytes < cores * _SMALL_BYTES_PER_CORE else rows
 
 
 def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:

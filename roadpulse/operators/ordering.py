@@ -12,9 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
-
-from roadpulse.operators.layout import with_computed
+from pyspark.sql.types import ArrayType, DataType, LongType
 
 MIN_CHUNK_ROWS = "spark.roadpulse.minChunkRows"
 _DEFAULT_MIN_CHUNK_ROWS = 20_000
@@ -34,16 +32,17 @@ class OrderedRows:
         self._keys = list(keys)
         in_chunk = Window.partitionBy("chunk", *keys).orderBy(*order)
         self._earlier = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-        parts = [part.cast("bigint").alias(f"part{place}") for place, part in enumerate([*keys, *order])]
-        position = F.struct(*parts)
+        parts = [part.cast("bigint") for part in (*keys, *order)]
         cuts = _choose_cuts(rows.select(*parts), len(keys))
         self._cut_groups = [cut[: len(keys)] for cut in cuts]
-        self._cuts = _array_literal(cuts, rows.select(*parts).schema)
+        self._cut_parts = [_array_literal([cut[place] for cut in cuts], LongType()) for place in range(len(parts))]
         self.rows = rows.withColumn("chunk", F.lit(0))
         chunk = F.col("chunk")
         # A binary search for the number of cuts at or before the row, one projection per step.
         for bit in reversed(range(len(cuts).bit_length())):
-            is_past = F.get(self._cuts, chunk + (1 << bit) - 1) <= position
+            is_past = F.lit(True)
+            for part, cut_part in reversed(list(zip(parts, self._cut(chunk + (1 << bit) - 1)))):
+                is_past = (part > cut_part) | ((part == cut_part) & is_past)
             self.rows = self.rows.withColumn("chunk", chunk + F.when(is_past, 1 << bit).otherwise(0))
 
     def earlier_max(self, value: Column) -> Column:
@@ -58,10 +57,14 @@ class OrderedRows:
         inherited = self._inherited(F.count("*"), operator.add)
         return F.count("*").over(self._earlier) + F.coalesce(inherited, F.lit(0))
 
-    def _is_in_group_of(self, cut: Column) -> Column:
-        same = cut.isNotNull()
-        for place, key in enumerate(self._keys):
-            same &= cut[f"part{place}"] == key
+    def _cut(self, number: Column) -> list[Column]:
+        """The position at which chunk ``number`` ends and the next begins; nulls if there is no next."""
+        return [F.get(values, number) for values in self._cut_parts]
+
+    def _is_in_group_of_cut(self, number: Column) -> Column:
+        same = number.between(0, len(self._cut_groups) - 1)
+        for key, cut_key in zip(self._keys, self._cut(number)):
+            same &= key == cut_key
         return same
 
     def _inherited(self, aggregate: Column, combine: Callable) -> Column:
@@ -69,9 +72,9 @@ class OrderedRows:
         if not self._cut_groups:
             return F.lit(None)
         chunk = F.col("chunk")
-        marked = with_computed(self.rows, goes_on=self._is_in_group_of(F.get(self._cuts, chunk)))
-        per_chunk = marked.where("goes_on").groupBy("chunk").agg(aggregate.alias("total"))
-        totals = dict(per_chunk.collect())
+        goes_on = self._is_in_group_of_cut(chunk).alias("goes_on")
+        per_chunk = self.rows.groupBy("chunk", goes_on).agg(aggregate.alias("total"))
+        totals = {row.chunk: row.total for row in per_chunk.collect() if row.goes_on}
         running, handed_on = {}, []
         for chunk_no, group in enumerate(self._cut_groups):
             total = totals.get(chunk_no)
@@ -79,7 +82,7 @@ class OrderedRows:
                 running[group] = combine(running[group], total) if group in running else total
             handed_on.append(running.get(group))
         values = _array_literal(handed_on, per_chunk.schema["total"].dataType)
-        return F.when(self._is_in_group_of(F.get(self._cuts, chunk - 1)), F.get(values, chunk - 1))
+        return F.when(self._is_in_group_of_cut(chunk - 1), F.get(values, chunk - 1))
 
 
 def _choose_cuts(positions: DataFrame, n_keys: int) -> list[Row]:

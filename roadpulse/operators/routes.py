@@ -70,10 +70,13 @@ def _search(
     sized = checkpointed(labelled.join(lookup_table(labelled.groupBy("component").count()), "component"))
 
     n_shares = F.ceil(F.col("count") / _LINKS_PER_SHARE)
+    # A search costs far more than the bytes of its links suggest, so the tasks must not be merged by size.
+    n_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = (
         sized.where(F.col("count") <= max_task_links)
         .withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
         .withColumn("is_start", F.pmod(F.xxhash64("from_code"), n_shares) == F.col("share"))
+        .repartition(n_tasks, "component", "share")
         .groupBy("component", "share")
         .applyInArrow(in_task, schema)
     )

@@ -30,9 +30,8 @@ def to_event_time(stream_time: Column) -> Column:
 
 def time_window(time: str, minutes: int, slide_minutes: int | None = None) -> Column:
     """Windows aligned to the Unix epoch, over ``stream_time`` or over the ``window`` of an earlier step."""
-    slide_s = MINUTE_S * (minutes if slide_minutes is None else slide_minutes)
-    if minutes < 1 or slide_s < 1:
-        raise ValueError("a window lasts at least one minute")
+    _check_length(minutes)
+    slide_s = MINUTE_S * (slide_minutes or minutes)
     return F.window(time, f"{minutes} minutes", f"{slide_s} seconds", f"{_STREAM_LEAD_S % slide_s} seconds")
 
 
@@ -56,6 +55,19 @@ def keyed_windows(
     return timed.groupBy("tmc_code", time_window("stream_time", minutes, slide_minutes))
 
 
+def per_window(
+    events: DataFrame, *aggregates: Column, minutes: int = WINDOW_MINUTES, max_delay_s: int = MAX_DELAY_S
+) -> DataFrame:
+    """``tmc_code, window_end`` and the ``aggregates`` of each tumbling window that has events."""
+    if events.isStreaming:
+        windows = keyed_windows(events, minutes, max_delay_s=max_delay_s).agg(*aggregates)
+        return windows.select("tmc_code", window_end(), *windows.columns[2:])
+    # A batch has no state to expire, and a plain key is cheaper to hash and sort than a window struct.
+    _check_length(minutes)
+    end = F.timestamp_millis(window_end_ms(F.col("ts_ms"), minutes))
+    return events.groupBy("tmc_code", end.alias("window_end")).agg(*aggregates)
+
+
 def first_point(id_column: str) -> Column:
     """Aggregate to ``first``, whose ``lat`` and ``lon`` are those of the event that arrived first."""
     return F.min(F.struct("arrived_at", id_column, "lat", "lon")).alias("first")
@@ -72,10 +84,9 @@ def window_avg_speed(
     The point is that of the window's first event by ``arrived_at``, then ``id_column``. It is not part of
     the key, so moving a location never splits a window.
     """
-    means = keyed_windows(events, minutes, max_delay_s=max_delay_s).agg(
-        first_point(id_column), F.avg("speed").alias("speed"), F.count("*").alias("n_events")
-    )
-    return means.select("tmc_code", window_end(), "first.lat", "first.lon", "speed", "n_events")
+    aggregates = first_point(id_column), F.avg("speed").alias("speed"), F.count("*").alias("n_events")
+    means = per_window(events, *aggregates, minutes=minutes, max_delay_s=max_delay_s)
+    return means.select("tmc_code", "window_end", "first.lat", "first.lon", "speed", "n_events")
 
 
 def multi_size_windows(events: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -83,6 +94,7 @@ def multi_size_windows(events: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
     One scan feeds all sizes, and each is reduced before the only shuffle.
     """
+    _check_length(min(sizes))
     sized = events.select("tmc_code", "ts_ms", "speed", F.explode(F.lit(sorted(set(sizes)))).alias("minutes"))
     end = F.timestamp_millis(window_end_ms(F.col("ts_ms"), F.col("minutes").cast("bigint")))
     return sized.groupBy(F.col("minutes").alias("window_minutes"), "tmc_code", end.alias("window_end")).agg(
@@ -91,3 +103,8 @@ def multi_size_windows(events: DataFrame, sizes: Sequence[int]) -> DataFrame:
         F.min("speed").alias("min_speed"),
         F.max("speed").alias("max_speed"),
     )
+
+
+def _check_length(minutes: int) -> None:
+    if minutes < 1:
+        raise ValueError(f"a window lasts at least one minute, not {minutes}")

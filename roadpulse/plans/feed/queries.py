@@ -1,6 +1,6 @@
 """Queries on raw feed snapshots: ingesting them, and watching the feeds that send them."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.analytics.feeds import box_coverage, poll_health, unknown_codes
@@ -8,7 +8,7 @@ from roadpulse.functions.text import print_hex
 from roadpulse.jobs.log import ingest_until_fault
 from roadpulse.operators.documents import to_speed_documents
 from roadpulse.operators.events import decode_messages
-from roadpulse.operators.feed import POSITIONS, flatten_flow, parse_flow_json, valid_readings
+from roadpulse.operators.feed import numbered_readings, valid_readings
 from roadpulse.operators.screening import faults_of, screen_snapshots
 from roadpulse.schemas import EVENT_FIELDS
 from roadpulse.session import scratch_folder, staged
@@ -56,11 +56,7 @@ def list_snapshot_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, numbered in document order, with nulls for what cannot be typed and no catalog lookup."""
-    flat = flatten_flow(parse_flow_json(DataFolder(spark, data_dir).snapshots()))
-    reading_no = F.row_number().over(Window.partitionBy("snapshot_id").orderBy(*POSITIONS.values()))
-    return flat.where("cf_no IS NOT NULL").select(
-        "snapshot_id", reading_no.cast("bigint").alias("reading_no"), "mid", "pc", "ts_ms", "speed", "tmc_code"
-    )
+    return numbered_readings(DataFolder(spark, data_dir).snapshots())
 
 
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +77,5 @@ def feed_box_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed_ingest(data: DataFolder, work: str) -> IngestJob:
-    land_snapshots(data.snapshots(), f"{work}/landing")
+    land_snapshots(data.read("flow_snapshots"), f"{work}/landing")
     return IngestJob(f"{work}/landing", data.path("tmc_catalog"), f"{work}/log", quarantine=f"{work}/faults")

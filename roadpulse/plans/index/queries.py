@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.analytics.audits import location_quality, reconcile
 from roadpulse.jobs.index import backfill_index, compact_index, import_documents, repair_index, replay_log
-from roadpulse.operators.documents import SAMPLE_KEY, in_time_range, parse_documents, to_speed_documents
+from roadpulse.operators.documents import SAMPLE_KEY, parse_documents, to_speed_documents
 from roadpulse.operators.windows import window_avg_speed
 from roadpulse.session import scratch_folder
 from roadpulse.sources.data_folder import DataFolder
@@ -66,7 +66,7 @@ def search_index_by_date(
     spark: SparkSession, data_dir: str, start: str = "2025-03-08", end: str = "2025-03-10 08:00"
 ) -> DataFrame:
     """The stored documents of a range of time, both ends included, with location and time typed."""
-    return in_time_range(DataFolder(spark, data_dir).documents(), start, end)
+    return DataFolder(spark, data_dir).documents(start, end)
 
 
 def reconcile_index_with_log(spark: SparkSession, data_dir: str, tolerance: float = 1.000001) -> DataFrame:

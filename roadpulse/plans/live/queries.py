@@ -31,7 +31,7 @@ def aggregate_resume_after_stops(spark: SparkSession, data_dir: str, stops: Sequ
 
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fifteen-minute mean speed per location, every five minutes."""
-    return run_backlog(views.window_means(_events(spark, data_dir), minutes=15, slide_minutes=5), "sliding")
+    return run_backlog(views.sliding_means(_events(spark, data_dir), minutes=15, slide_minutes=5), "sliding")
 
 
 def stream_tile_speeds(spark: SparkSession, data_dir: str, chars: int = 6) -> DataFrame:

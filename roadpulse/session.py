@@ -12,6 +12,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SQL_DEFAULTS = {
     # Split the hot partitions of a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # These tables compress so well that even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Unlike INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a name is still an object; the last value counts.
@@ -21,7 +23,9 @@ SQL_DEFAULTS = {
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. The master comes from ``settings`` or ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate())
+    # Recording the Python call site of every expression would add most of a second to each micro-batch.
+    chosen = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    return configure(SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate())
 
 
 def configure(spark: SparkSession) -> SparkSession:

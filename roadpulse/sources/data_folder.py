@@ -1,9 +1,18 @@
 """A folder that holds the standard tables, each as a Parquet file or folder named ``<table>.parquet``."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.operators.catalog import current_points
-from roadpulse.operators.documents import measured, parse_documents, readable, speed_series
+from roadpulse.operators.documents import (
+    in_time_range,
+    measured,
+    parse_documents,
+    readable,
+    speed_series,
+    written_near,
+)
 from roadpulse.operators.events import decode_events
 from roadpulse.operators.layout import spread
 from roadpulse.schemas import TABLES
@@ -47,9 +56,10 @@ class DataFolder:
         """The index documents as text, ready for parsing on all cores."""
         return spread(self.read("speed_docs"), "doc_id")
 
-    def documents(self) -> DataFrame:
-        """The readable index documents, typed, replays included."""
-        return readable(parse_documents(self.raw_documents()))
+    def documents(self, start: datetime | str | None = None, end: datetime | str | None = None) -> DataFrame:
+        """The readable index documents, typed, replays included; optionally those of a range of time."""
+        raw = spread(written_near(self.read("speed_docs"), start, end), "doc_id")
+        return in_time_range(readable(parse_documents(raw)), start, end)
 
     def series(self) -> DataFrame:
         """The speed series: one sample per location and window."""

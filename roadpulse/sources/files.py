@@ -17,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def create(self) -> None:
         """Make the folder unless it is there."""
         if not self.has(""):

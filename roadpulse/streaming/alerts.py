@@ -1,15 +1,18 @@
 """Alerts from a stream of events. All state is kept by Spark's own operators and ends with the watermark."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import WINDOW_MINUTES
 from roadpulse.functions.speeds import is_slow
+from roadpulse.operators.events import IDENTITY
 from roadpulse.operators.windows import keyed_windows, time_window, window_end, with_event_time
 
 # Differences this small come from rounding, not from traffic.
 _NOISE_KMH = 1e-6
-_COPY_SALTS = 64
 
 
 def slow_sessions(events: DataFrame, gap_s: int) -> DataFrame:
@@ -53,16 +56,15 @@ def sudden_drops(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
 def slowdown_spread(events: DataFrame, within_s: int) -> DataFrame:
     """Pairs of slow readings on one roadway, the second at another code and at most ``within_s`` later.
 
-    Repeats are removed first, in two steps so that no task meets all copies of a reading. The join's key
-    includes a slot of time, so a reading is compared only with those of two slots of its roadway.
+    Repeats are removed first. The join's key includes a slot of time, so a reading is compared only with
+    those of two slots of its roadway, and a busy roadway is shared among tasks.
     """
-    identity = ["mid", "tmc_code", "stream_time"]
+    readings = _without_nearby_copies(events.where(is_slow(F.col("speed"))).select(*IDENTITY))
     slow = (
-        with_event_time(events.where(is_slow(F.col("speed"))))
-        .select(*identity, "ts_ms", F.pmod(F.xxhash64("event_id"), F.lit(_COPY_SALTS)).alias("salt"))
-        .dropDuplicates([*identity, "salt"])
-        .dropDuplicates(identity)
-        .select(*identity, "ts_ms", F.floor(F.col("ts_ms") / (1000 * within_s)).alias("slot"))
+        with_event_time(readings)
+        .select(*IDENTITY, "stream_time")
+        .dropDuplicates()
+        .withColumn("slot", F.floor(F.col("ts_ms") / (1000 * within_s)))
     )
     earlier, later = (slow.toDF(*[f"{side}_{name}" for name in slow.columns]) for side in ("from", "to"))
     earlier = earlier.withColumn("from_slot", F.explode(F.array(F.col("from_slot"), F.col("from_slot") + 1)))
@@ -77,3 +79,16 @@ def slowdown_spread(events: DataFrame, within_s: int) -> DataFrame:
         F.col("to_tmc_code").alias("to_code"),
         "to_ts_ms",
     )
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies inside each Arrow batch, so that no task is sent every copy of a much repeated row.
+
+    In a stream, ``dropDuplicates`` has no such step of its own before its shuffle.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

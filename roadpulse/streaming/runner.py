@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadpulse.session import default_settings, scratch_folder
+from roadpulse.sources.files import Folder
 from roadpulse.sources.table import BatchId, Table
 
 _STATE = "spark.sql.streaming.stateStore"
@@ -18,6 +19,13 @@ _STREAM_DEFAULTS = {
     # A busy location's events become a few sessions in each task before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+# A local disk has checksums of its own, and there the default file manager starts a process for each rename.
+_LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 @dataclass(frozen=True)
@@ -95,5 +103,6 @@ def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> Streaming
     trigger = {"availableNow": True} if run.every_s is None else {"processingTime": f"{run.every_s} seconds"}
     # State cannot be repartitioned adaptively, so an unconfigured stream gets one partition per core.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, _STREAM_DEFAULTS | partitions):
+    storage = _LOCAL_DEFAULTS if Folder(spark, run.checkpoint).is_local else {}
+    with default_settings(spark, _STREAM_DEFAULTS | partitions | storage):
         return writer.option("checkpointLocation", run.checkpoint).trigger(**trigger).start()

@@ -7,11 +7,16 @@ from roadpulse.functions.clock import WINDOW_MINUTES, hour_of_day
 from roadpulse.functions.geo import has_valid_point
 from roadpulse.functions.geohash import own_tile, tile_name
 from roadpulse.operators.layout import lookup_table
-from roadpulse.operators.windows import first_point, keyed_windows, time_window, window_end
+from roadpulse.operators.windows import first_point, keyed_windows, per_window, time_window, window_end
 
 
-def window_means(events: DataFrame, minutes: int = WINDOW_MINUTES, slide_minutes: int | None = None) -> DataFrame:
-    """``tmc_code, window_end, n_events, speed`` over tumbling or sliding windows."""
+def window_means(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
+    """``tmc_code, window_end, n_events, speed`` over tumbling windows."""
+    return per_window(events, F.count("*").alias("n_events"), F.avg("speed").alias("speed"), minutes=minutes)
+
+
+def sliding_means(events: DataFrame, minutes: int, slide_minutes: int) -> DataFrame:
+    """Like :func:`window_means`, over windows that start every ``slide_minutes``."""
     means = keyed_windows(events, minutes, slide_minutes).agg(
         F.count("*").alias("n_events"), F.avg("speed").alias("speed")
     )

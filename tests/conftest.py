@@ -18,7 +18,6 @@ def spark():
             "spark.default.parallelism": "2",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # No result may depend on the session's time zone. This one changes its clocks on 9 March 2025.
             "spark.sql.session.timeZone": "America/St_Johns",
         },

@@ -81,9 +81,10 @@ def test_a_time_range_prunes_the_index(spark, tmp_path, explained):
     assert "GreaterThanOrEqual(window_end" in plan
 
 
-def test_input_with_enough_splits_is_not_spread(spark):
-    many = spark.range(100, numPartitions=8)
-    assert spread(many, "id") is many
+def test_only_a_small_input_is_spread(spark):
+    large = spark.range(10**9)
+    assert spread(large, "id") is large
+    assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() > 1
 
 
 def test_beyond_the_broadcast_limit_a_hot_code_is_split_among_tasks(large_spark, explained):

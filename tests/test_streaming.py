@@ -131,7 +131,7 @@ def test_both_jobs_run_side_by_side_and_pick_up_new_snapshots(spark, tmp_path):
 
 def test_sliding_windows_close_one_by_one(emitted):
     def sliding(events):
-        return views.window_means(events, minutes=15, slide_minutes=5).select("window_end", "speed")
+        return views.sliding_means(events, minutes=15, slide_minutes=5).select("window_end", "speed")
 
     assert emitted(sliding, event(1, "10:01", 10), event(2, "10:06", 30)) == [("2024-01-01 10:05:00", 10)]
     assert [speed for _, speed in emitted(sliding, event(3, "10:21", 99))] == [10, 20, 20, 30]
