@@ -57,6 +57,17 @@ def poll_health(snapshots: DataFrame, max_wait_s: int = 120) -> DataFrame:
     )
 
 
+def staleness(readings: DataFrame, max_age_s: int) -> DataFrame:
+    """Per feed and day: how old its readings were when they were fetched, and how many over ``max_age_s``."""
+    age_s = (F.unix_millis("fetched_at") - F.col("ts_ms")) / 1000
+    return readings.groupBy("feed_id", utc_date(F.col("fetched_at")).alias("poll_date")).agg(
+        F.count("*").alias("n_readings"),
+        F.count_if(age_s > max_age_s).alias("n_stale"),
+        F.avg(age_s).alias("avg_age_s"),
+        F.max(age_s).alias("max_age_s"),
+    )
+
+
 def box_coverage(feed_boxes: DataFrame, points: DataFrame) -> DataFrame:
     """Per feed: whether its box is valid, the locations in it, and how many of them another feed covers too.
 
@@ -75,7 +86,7 @@ def box_coverage(feed_boxes: DataFrame, points: DataFrame) -> DataFrame:
         )
     )
     is_valid = F.col("box").isNotNull()
-    return feeds.join(lookup_table(counts, extra_row_bytes=40), "box", "left").select(
+    return feeds.join(lookup_table(counts), "box", "left").select(
         "feed_id",
         is_valid.alias("is_valid"),
         *[F.when(is_valid, F.coalesce(name, F.lit(0))).alias(name) for name in ("n_locations", "n_shared")],

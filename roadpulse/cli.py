@@ -64,6 +64,7 @@ _ARGUMENTS = {
     "--start": {"help": "earliest window end, in ISO form; UTC unless it has an offset", "type": as_utc},
     "--end": {"help": "latest window end, included", "type": as_utc},
     "--hourly-until": {"help": "full hour up to which windows become hours", "type": as_utc, "required": True},
+    "--since": {"help": "leave alone what is older than this time", "type": as_utc},
     "--chars": {"help": "geohash length", "type": int, "choices": range(1, MAX_CHARS + 1), "default": 6},
     "--to": {"help": "new folder for the exported files", "required": True},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are printed"},
@@ -183,16 +184,16 @@ def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     repair_index(spark, args.log, args.index, args.quarantine, args.window)
 
 
-@_command("compact", "--index --hourly-until")
+@_command("compact", "--index --hourly-until --since")
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop replayed documents from the index and roll old ones up to hours."""
-    compact_index(spark, args.index, args.hourly_until)
+    compact_index(spark, args.index, args.hourly_until, args.since)
 
 
-@_command("archive", "--log --archive --quarantine")
+@_command("archive", "--log --archive --quarantine --since")
 def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
     """Decode the log's new messages into an archive by date."""
-    archive_log(spark, args.log, args.archive, args.quarantine)
+    archive_log(spark, args.log, args.archive, args.quarantine, args.since)
 
 
 @_command("ingest-until-fault", f"{_SNAPSHOTS} --log --quarantine --output")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import HOUR_S, WINDOW_MINUTES, as_utc, hour_start, instant, plus_seconds
+from roadpulse.functions.clock import HOUR_S, WINDOW_MINUTES, as_utc, hour_start, instant, plus_seconds, utc_date
 from roadpulse.operators.documents import SAMPLE_KEY, parse_documents, readable, speed_series, unreadable
 from roadpulse.operators.events import decode_events, decode_messages
 from roadpulse.operators.lateness import live_window_means
@@ -53,7 +53,7 @@ def backfill_index(
 def replay_log(spark: SparkSession, log: str, index: str, minutes: int = WINDOW_MINUTES) -> None:
     """Build a new index with exactly the documents that an event-by-event live run would have stored."""
     table = index_table(spark, index)
-    if table.version:
+    if table.exists:
         raise FileExistsError(f"a replay needs a new index, but there is one at {index}")
     events = decode_events(read_event_log(spark, log)).drop("mid", "log_partition", "log_offset")
     table.append(as_index_rows(live_window_means(staged(events, "log-events"), "message_id", minutes), minutes))
@@ -77,19 +77,24 @@ def repair_index(spark: SparkSession, log: str, index: str, quarantine: str, min
     table.replace_partitions(kept.unionByName(upserted))
 
 
-def compact_index(spark: SparkSession, index: str, hourly_until: datetime | str) -> None:
+def compact_index(
+    spark: SparkSession, index: str, hourly_until: datetime | str, since: datetime | str | None = None
+) -> None:
     """Drop replayed documents, and roll those that end by the full hour ``hourly_until`` up to hours.
 
     An hour's speed is the mean over the windows in it and its point that of the earliest. Hours remember
     how many windows they hold, so compacting again, with the same or a later bound, keeps the means right.
+    A regular run passes ``since``, so that it rewrites only the dates from then on.
     """
     if as_utc(hourly_until).timestamp() % HOUR_S:
         raise ValueError(f"{hourly_until} is not a full hour")
     table = index_table(spark, index)
+    stored = table.read(with_write_id=True)
+    if since is not None:
+        stored = stored.where(F.col("index_date") >= utc_date(instant(since)))
     values = ["lat", "lon", "speed", "n_samples"]
     latest = (
-        table.read(with_write_id=True)
-        .groupBy(*SAMPLE_KEY, "span_minutes")
+        stored.groupBy(*SAMPLE_KEY, "span_minutes")
         .agg(F.max(F.struct("write_id", "doc_id", *values)).alias("latest"))
         .select(*SAMPLE_KEY, "span_minutes", *[f"latest.{name}" for name in values])
     )
@@ -105,4 +110,6 @@ def compact_index(spark: SparkSession, index: str, hourly_until: datetime | str)
         )
         .withColumn("span_minutes", F.lit(60))
     )
-    table.replace(as_index_rows(latest.where(~is_old).unionByName(hours)))
+    # The last windows of a day move to the next date, which can leave their own empty.
+    compacted = as_index_rows(latest.where(~is_old).unionByName(hours))
+    table.replace_partitions(compacted, also=table.partitions_of(stored))

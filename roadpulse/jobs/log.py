@@ -1,9 +1,11 @@
 """Batch jobs around the event log: strict ingest into it, and a typed archive out of it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import utc_date
+from roadpulse.functions.clock import instant, utc_date
 from roadpulse.operators.events import decode_messages
 from roadpulse.operators.feed import POSITIONS
 from roadpulse.operators.layout import lookup_table, spread
@@ -33,11 +35,15 @@ def ingest_until_fault(
     polls = read_flow_payloads(spark, snapshots, snapshot_format)
     screened = screen_snapshots(spread(polls, "snapshot_id"), load_tmc_catalog(spark, catalog))
     screened = staged(screened, "screened-snapshots")
-    position = F.struct("fetched_at", "snapshot_id", *POSITIONS.values(), "fault")
-    first_faults = screened.where("fault IS NOT NULL").groupBy("feed_id").agg(F.min(position).alias("stop"))
-    append_segment(faults_of(first_faults.select("feed_id", "stop.*")), stops)
+    position = F.struct("fetched_at", "snapshot_id", *POSITIONS.values())
+    first_faults = (
+        screened.where("fault IS NOT NULL")
+        .groupBy("feed_id")
+        .agg(F.min(position).alias("stop"), F.min_by("fault", position).alias("fault"))
+    )
+    append_segment(faults_of(first_faults.select("feed_id", "stop.*", "fault")), stops)
 
-    stop_of_feed = lookup_table(first_faults, extra_row_bytes=80)
+    stop_of_feed = lookup_table(first_faults.drop("fault"))
     events = events_of(screened).join(stop_of_feed, "feed_id", "left")
     published = events.where(F.col("stop").isNull() | (position < F.col("stop")))
     write_event_log(published, log)
@@ -48,13 +54,21 @@ def ingest_until_fault(
     return feeds.select("feed_id", stopped_at, F.coalesce("n_events", F.lit(0)).alias("n_events"), "last_ts_ms")
 
 
-def archive_log(spark: SparkSession, log: str, archive: str, quarantine: str) -> None:
-    """Decode the messages that are not archived yet: events by their date, corrupt ones into ``quarantine``."""
+def archive_log(
+    spark: SparkSession, log: str, archive: str, quarantine: str, since: datetime | str | None = None
+) -> None:
+    """Decode the messages that are not archived yet: events by their date, corrupt ones into ``quarantine``.
+
+    A regular run passes ``since``, so that it reads only the messages that arrived from then on.
+    """
     events, rejects = archive_tables(spark, archive, quarantine)
-    done = events.read().select(*MESSAGE_KEY).union(rejects.read().select(*MESSAGE_KEY))
-    with cached(decode_messages(read_event_log(spark, log).join(done, MESSAGE_KEY, "left_anti"))) as messages:
+    is_recent = F.lit(True) if since is None else F.col("arrived_at") >= instant(since)
+    done = events.read().select(*MESSAGE_KEY).union(rejects.read().select(*MESSAGE_KEY)).where(is_recent)
+    new = read_event_log(spark, log).where(is_recent).join(done, MESSAGE_KEY, "left_anti")
+    with cached(decode_messages(new)) as messages:
         rejects.append(messages.where("reason IS NOT NULL"))
-        events.append(messages.where("reason IS NULL").withColumn("event_date", utc_date(F.timestamp_millis("ts_ms"))))
+        event_date = utc_date(F.timestamp_millis("ts_ms"))
+        events.append(messages.where("reason IS NULL").withColumn("event_date", event_date))
 
 
 def archive_tables(spark: SparkSession, archive: str, quarantine: str) -> tuple[Table, Table]:

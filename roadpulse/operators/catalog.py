@@ -125,7 +125,7 @@ def relocate_as_of(events: DataFrame, history: DataFrame) -> DataFrame:
 
     time_us = F.col("ts_ms") * 1000
     located = timed.join(
-        lookup_table(in_force, extra_row_bytes=40),
+        lookup_table(in_force),
         (F.col("tmc_code") == F.col("version_code"))
         & (F.col("hour_us") == F.col("version_hour_us"))
         & (F.col("version.from_us") <= time_us)

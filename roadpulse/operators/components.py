@@ -55,7 +55,8 @@ def _batch_roots(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
     """One row per node and batch that holds it: its ``root`` there, and its least root as ``component``."""
     arcs = edges.union(edges.select("b", "a"))
     # Ranges keep a node's edges together, yet cut those of a hub across as many tasks as they fill.
-    ordered = arcs.repartitionByRange("a", "b").sortWithinPartitions("a")
+    # The full sort makes a task that is run again form the same batches.
+    ordered = arcs.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
     roots = ordered.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))).mapInArrow(
         partial(_merge_batches, batch_edges=batch_edges), "node bigint, root bigint"
     )

@@ -2,12 +2,13 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType, TimestampType
 
 from roadpulse.session import checkpointed
 
 BROADCAST_BYTES = "spark.roadpulse.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
-_ROW_OVERHEAD_BYTES = 32
+_ROW_OVERHEAD_BYTES = 16
 _SMALL_BYTES_PER_CORE = 2 << 20
 
 
@@ -31,15 +32,26 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(fields)))
 
 
-def lookup_table(table: DataFrame, extra_row_bytes: int = 0) -> DataFrame:
+def lookup_table(table: DataFrame, max_elements: int | None = None) -> DataFrame:
     """Prepare the small side of a join whose large side may have hot keys.
 
     The table is computed once and measured. Within ``spark.roadpulse.broadcastBytes`` it is broadcast and
     the large side stays where it is. Beyond that the join shuffles; because the table is then a plain scan
-    and not an aggregate, adaptive execution can split the partitions of hot keys. Columns count as 8 bytes,
-    so a table with arrays or maps must state their bound in ``extra_row_bytes``.
+    and not an aggregate, adaptive execution can split the partitions of hot keys.
+
+    Rows must have a known greatest size: no texts, and arrays only with their ``max_elements``.
     """
+    row_bytes = _ROW_OVERHEAD_BYTES + _max_bytes(table.schema, max_elements)
     table = checkpointed(table)
-    row_bytes = _ROW_OVERHEAD_BYTES + 8 * len(table.columns) + extra_row_bytes
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
     return F.broadcast(table) if table.count() * row_bytes <= limit else table
+
+
+def _max_bytes(kind: DataType, max_elements: int | None) -> int:
+    if isinstance(kind, NumericType | BooleanType | DateType | TimestampType):
+        return 8
+    if isinstance(kind, StructType):
+        return 16 + sum(_max_bytes(field.dataType, max_elements) for field in kind)
+    if isinstance(kind, ArrayType) and max_elements is not None:
+        return 24 + max_elements * (1 + _max_bytes(kind.elementType, max_elements))
+    raise TypeError(f"the size of a lookup table with a column of {kind.simpleString()} is not known")

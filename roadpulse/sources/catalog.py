@@ -33,7 +33,7 @@ def load_tmc_catalog(spark: SparkSession, path: str | None = None) -> DataFrame:
     if str(path).rstrip("/").endswith(".csv"):
         return current_points(read_catalog_csv(spark, path))
     stored = catalog_table(spark, path)
-    if stored.version:
+    if stored.exists:
         return stored.read().drop("outcome")
     return current_points(read_files(spark, path, CATALOG_ENTRIES))
 

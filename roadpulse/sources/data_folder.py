@@ -16,7 +16,6 @@ from roadpulse.operators.documents import (
 from roadpulse.operators.events import decode_events
 from roadpulse.operators.layout import spread
 from roadpulse.schemas import TABLES
-from roadpulse.session import configure
 from roadpulse.sources.files import read_files
 
 
@@ -24,7 +23,7 @@ class DataFolder:
     """The tables of :data:`roadpulse.schemas.TABLES`, and the views of them that most jobs start from."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = configure(spark)
+        self._spark = spark
         self._root = str(root).rstrip("/")
 
     def path(self, table: str) -> str:

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.session import configure
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. Names are relative to it."""
@@ -56,11 +58,10 @@ class Folder:
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or subfolder its final name, which must be free."""
         target = self._child(name)
-        if self.has(name):
-            raise FileExistsError(self / name)
         self._system.mkdirs(target.getParent())
-        if not self._system.rename(self._child(draft), target):
-            raise OSError(f"could not rename {self / draft} to {self / name}")
+        if self.has(name) or not self._system.rename(self._child(draft), target):
+            problem = FileExistsError if self.has(name) else OSError
+            raise problem(f"could not rename {self / draft} to {self / name}")
 
     def _child(self, name: str):
         return self._new_path(self / name)
@@ -84,5 +85,6 @@ def read_files(
     spark: SparkSession, path: str, schema: str, file_format: str = "parquet", streaming: bool = False, **options
 ) -> DataFrame:
     """A file, or all files below a folder, as a batch or as a stream of those that keep arriving."""
+    configure(spark)
     reader = spark.readStream if streaming else spark.read
     return reader.format(file_format).schema(schema).options(recursiveFileLookup=True, **options).load(str(path))

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import WINDOW_MINUTES, as_utc, utc_date
+from roadpulse.functions.clock import WINDOW_MINUTES, instant, utc_date
 from roadpulse.operators.documents import in_time_range
 from roadpulse.sources.table import Table
 
@@ -50,11 +50,11 @@ def read_speed_index(
 ) -> DataFrame:
     """The documents whose window end lies from ``start`` to ``end``. Other dates' files are not opened."""
     index = index_table(spark, path)
-    if not index.version:
+    if not index.exists:
         raise FileNotFoundError(f"there is no speed index at {path}")
     documents = in_time_range(index.read(), start, end)
     if start is not None:
-        documents = documents.where(F.col("index_date") >= as_utc(start).date())
+        documents = documents.where(F.col("index_date") >= utc_date(instant(start)))
     if end is not None:
-        documents = documents.where(F.col("index_date") <= as_utc(end).date())
+        documents = documents.where(F.col("index_date") <= utc_date(instant(end)))
     return documents

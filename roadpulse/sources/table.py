@@ -7,17 +7,17 @@ make up the table. Nothing is ever deleted; :meth:`Table.superseded` tells what
 
 import json
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadpulse.session import configure
 from roadpulse.sources.files import Folder
 
-_VERSIONS = "_versions"
-
 
 class BatchId(NamedTuple):
     """One micro-batch of one stream. A batch that is repeated after a stop has the same id."""
@@ -30,97 +30,129 @@ class BatchId(NamedTuple):
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table first. Nothing was changed, and the job can simply be run again."""
+    """Another job replaced rows of the table first. Nothing was changed, and the job can be run again."""
+
+
+class _Version(NamedTuple):
+    number: int
+    folders: list[str]
+    dropped: list[str]
+    last_batches: dict[str, int]
+    last_replacement: int
 
 
 class Table:
-    """A table as it was when this object was made, plus the changes made through it."""
+    """A table as it was when this object was made, or after the last change made through it.
+
+    A stream may append while another job replaces rows; the appended rows stay. Of two jobs that replace
+    rows at the same time, the slower one fails.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
-        self._spark = spark
+        self._spark = configure(spark)
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        versions = self._folder.names(_VERSIONS)
-        self._state = {"version": 0, "folders": [], "batches": {}}
-        if versions:
-            self._state = json.loads(self._folder.read_text(f"{_VERSIONS}/{versions[-1]}"))
+        self._version = self._newest()
 
     @property
-    def version(self) -> int:
-        """The number of changes so far; 0 for a table that does not exist yet."""
-        return self._state["version"]
+    def exists(self) -> bool:
+        """Whether anything, even no rows, has been written."""
+        return self._version.number > 0
 
     def has(self, batch: BatchId) -> bool:
         """Whether a micro-batch has already been applied."""
-        return batch.number <= self._state["batches"].get(batch.stream, -1)
+        return batch.number <= self._version.last_batches.get(batch.stream, -1)
 
     def read(self, with_write_id: bool = False) -> DataFrame:
-        """The rows. Their ``write_id`` sorts in the order of the writes that stored them."""
-        schema = StructType(list(self._schema)).add("write_id", "string")
-        if self._state["folders"]:
-            reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-            rows = reader.parquet(*[self._folder / name for name in self._state["folders"]])
-        else:
-            rows = self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
-        return rows.select(schema.names if with_write_id else self._schema.names)
+        """The rows. Their ``write_id`` sorts in the order in which the writes that stored them began."""
+        rows = self._read(self._version.folders)
+        return rows if with_write_id else rows.drop("write_id")
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The values, as text, of the partitions in which ``rows`` fall."""
+        return {value for (value,) in rows.select(F.col(self._partition_by).cast("string")).distinct().collect()}
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``rows`` fall. Other partitions are not opened."""
-        partition = F.col(self._partition_by).cast("string")
-        touched = [name for (name,) in rows.select(partition).distinct().collect()]
-        return self.read().where(partition.isin(touched))
+        """The stored rows of the partitions in which ``rows`` fall. Other partitions are not even listed."""
+        return self._read(self._folders_of(self.partitions_of(rows))).drop("write_id")
 
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows."""
-        self._change(rows, batch, keep=lambda partition, written: True)
+        self._commit(self._write(rows), None, batch)
 
-    def replace_partitions(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Replace the partitions in which ``rows`` fall, and leave the files of all others as they are."""
-        self._change(rows, batch, keep=lambda partition, written: partition not in written)
+    def replace_partitions(self, rows: DataFrame, batch: BatchId | None = None, also: Iterable[str] = ()) -> None:
+        """Replace the partitions in which ``rows`` fall and those in ``also``. Other files stay as they are."""
+        added = self._write(rows)
+        self._commit(added, self._folders_of({*map(_partition_of, added), *also}), batch)
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows."""
-        self._change(rows, batch, keep=lambda partition, written: False)
+        self._commit(self._write(rows), self._version.folders, batch)
 
     def superseded(self) -> list[str]:
         """The folders that no longer belong to the table. Remove them once their last readers are done."""
-        finished = [name for name in self._folder.names() if name < _write_prefix(self.version + 1)]
-        stored = {folder for write in finished if write.startswith("write_id=") for folder in self._parts(write)}
-        return [self._folder / name for name in sorted(stored - set(self._state["folders"]))]
-
-    def _change(self, rows: DataFrame, batch: BatchId | None, keep: Callable[[str, set[str]], bool]) -> None:
-        version = self.version + 1
-        added = self._write(rows, _write_prefix(version) + uuid.uuid4().hex)
-        written = set(map(_partition_of, added))
-        state = {
-            "version": version,
-            "folders": [name for name in self._state["folders"] if keep(_partition_of(name), written)] + added,
-            "batches": self._state["batches"] | ({batch.stream: batch.number} if batch else {}),
-        }
-        try:
-            self._folder.write_text(f"{_VERSIONS}/{version:010d}.json", json.dumps(state))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self._folder.path} already has a version {version}") from error
-        self._state = state
-
-    def _write(self, rows: DataFrame, write: str) -> list[str]:
-        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        if self._partition_by:
-            # Rebalancing gives few files per partition, yet still splits a large partition among tasks.
-            writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(self._folder / write)
-        return self._parts(write)
-
-    def _parts(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in self._folder.names(write)] if self._partition_by else [write]
+        dropped = (name for number in range(self._version.number) for name in self._load(number + 1).dropped)
+        return [self._folder / name for name in dropped if self._folder.has(name)]
 
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = StructType(list(self._schema)).add("write_id", "string")
+        if not folders:
+            return self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+        return reader.parquet(*[self._folder / name for name in folders]).select(schema.names)
 
-def _write_prefix(version: int) -> str:
-    return f"write_id={version:010d}-"
+    def _write(self, rows: DataFrame) -> list[str]:
+        write = f"write_id={self._version.number + 1:010d}-{uuid.uuid4().hex}"
+        rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
+        if not self._partition_by:
+            rows.write.parquet(self._folder / write)
+            return [write]
+        # Rebalancing gives few files per partition, yet still splits a large partition among tasks.
+        rows.hint("rebalance", self._partition_by).write.parquet(self._folder / write, partitionBy=self._partition_by)
+        return [f"{write}/{name}" for name in self._folder.names(write)]
+
+    def _commit(self, added: list[str], replaced: list[str] | None, batch: BatchId | None) -> None:
+        dropped, base = set(replaced or ()), self._version
+        while replaced is None or base.last_replacement == self._version.last_replacement:
+            version = _Version(
+                number=base.number + 1,
+                folders=[name for name in base.folders if name not in dropped] + added,
+                dropped=sorted(dropped),
+                last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
+                last_replacement=base.last_replacement if replaced is None else base.number + 1,
+            )
+            try:
+                self._folder.write_text(_version_file(version.number), json.dumps(version._asdict()))
+            except FileExistsError:
+                base = self._newest()
+            else:
+                self._version = version
+                return
+        raise ConcurrentWriteError(f"version {base.last_replacement} of {self._folder.path} replaced rows first")
+
+    def _folders_of(self, partitions: set[str]) -> list[str]:
+        return [name for name in self._version.folders if _partition_of(name) in partitions]
+
+    def _newest(self) -> _Version:
+        # Versions are numbered without gaps, so a few probes replace a listing that grows with every batch.
+        def is_free(number: int) -> bool:
+            return not self._folder.has(_version_file(number))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        return self._load(bisect_left(range(1, bound), True, key=is_free))
+
+    def _load(self, number: int) -> _Version:
+        if number == 0:
+            return _Version(0, [], [], {}, 0)
+        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:010d}.json"
 
 
 def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+    return folder.rpartition("=")[2]

@@ -80,11 +80,20 @@ def test_compacting_again_keeps_the_means_right(spark, tmp_path, path):
     assert compacted("2024-01-01") == [first_hour, ("2024-01-02 00:00:00", 60, 2, 50.0)]
 
 
+def test_compaction_can_leave_older_dates_alone(spark, path):
+    replayed = samples(1, "10:05", [1]) * 2 + samples(1, "2024-01-02 23:55", [2]) * 2
+    write_speed_index(frame(spark, SERIES, replayed), path("index"))
+    compact_index(spark, path("index"), hourly_until="2024-02-01", since="2024-01-02")
+    assert rows(read_speed_index(spark, path("index")), "speed", "span_minutes") == [(1, 5), (1, 5), (2, 60)]
+
+
 def test_a_later_archive_run_adds_only_new_messages(spark, tmp_path, path):
     first = [message(event(1, "10:00", 10)), (2, 4, 17, at("12:00"), b"\x01")]
     write_file(tmp_path / "log/0.parquet", MESSAGES, first)
     archive_log(spark, path("log"), path("archive"), path("corrupt"))
     write_file(tmp_path / "log/0.parquet", MESSAGES, [*first, message(event(0, "2023-12-31 23:59", 20))])
+    archive_log(spark, path("log"), path("archive"), path("corrupt"), since=at("12:00:01"))
+    assert read_archive(spark, path("archive"), path("corrupt")).count() == 2
     archive_log(spark, path("log"), path("archive"), path("corrupt"))
     archived = read_archive(spark, path("archive"), path("corrupt"))
     assert rows(archived, "message_id", "is_corrupt", "speed") == [(0, False, 20), (1, False, 10), (2, True, None)]

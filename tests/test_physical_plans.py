@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.catalog import current_points, locate_readings
-from roadpulse.operators.layout import spread
+from roadpulse.operators.layout import lookup_table, spread
 from roadpulse.plans.registry import all_queries
 from roadpulse.sources.speed_index import read_speed_index, write_speed_index
 from tests.builders import SERIES, frame, samples
@@ -61,7 +61,12 @@ def test_a_message_is_decoded_once(plan_of):
 
 
 def test_a_document_is_parsed_once(plan_of):
-    assert plan_of("search_index_by_date").count("as timestamp") == 1
+    plan = plan_of("search_index_by_date")
+    assert (plan.count("as timestamp)"), plan.count("as timestamp_ntz)")) == (1, 1)
+
+
+def test_a_time_range_reaches_the_scan_of_text_documents(plan_of):
+    assert "GreaterThanOrEqual(end_text,2025-03-07)" in plan_of("search_index_by_date")
 
 
 @pytest.mark.parametrize("name", ["daily_slowest_locations", "sample_map_points"])
@@ -87,6 +92,11 @@ def test_only_a_small_input_is_spread(spark):
     assert spread(spark.range(100, numPartitions=1), "id").rdd.getNumPartitions() > 1
 
 
+def test_a_table_of_unknown_size_is_never_broadcast(spark):
+    with pytest.raises(TypeError):
+        lookup_table(spark.range(1).select(F.lit("text")))
+
+
 def test_beyond_the_broadcast_limit_a_hot_code_is_split_among_tasks(large_spark, explained):
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         large_spark.conf.set(f"spark.sql.adaptive.{setting}", "20k")

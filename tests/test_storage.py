@@ -53,9 +53,19 @@ def test_a_failed_write_changes_nothing_and_readers_keep_their_version(spark, op
     assert rows(before) == [(1, "a"), (2, "a")]
 
 
-def test_a_writer_that_was_overtaken_is_refused(spark, open_table):
-    slow = open_table()
+def test_appends_and_a_replacement_can_overtake_each_other(spark, open_table):
     open_table().append(frame(spark, SCHEMA, [(1, "a")]))
+    replacing, appending = open_table(), open_table()
+    open_table().append(frame(spark, SCHEMA, [(2, "a")]))
+    replacing.replace_partitions(frame(spark, SCHEMA, [(10, "a")]))
+    appending.append(frame(spark, SCHEMA, [(3, "a")]))
+    assert rows(open_table().read()) == [(2, "a"), (3, "a"), (10, "a")]
+
+
+def test_the_slower_of_two_replacements_is_refused(spark, open_table):
+    slow = open_table()
+    open_table().replace_partitions(frame(spark, SCHEMA, [(1, "a")]))
+    open_table().append(frame(spark, SCHEMA, []))
     with pytest.raises(ConcurrentWriteError):
         slow.replace_partitions(frame(spark, SCHEMA, [(2, "a")]))
     assert rows(open_table().read()) == [(1, "a")]
