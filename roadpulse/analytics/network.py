@@ -4,12 +4,14 @@ A *link* leads from a flow item to the very next one in its list, if their codes
 and each has a valid reading. An item that fails this breaks the chain; it is not skipped.
 """
 
-from pyspark.sql import DataFrame
+import operator
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import WINDOW_MINUTES, window_end_ms
 from roadpulse.functions.geo import distance_m
-from roadpulse.functions.speeds import travel_seconds
+from roadpulse.functions.speeds import is_slow, travel_seconds
 from roadpulse.operators.components import connected_components
 from roadpulse.operators.feed import sound_item_lists
 from roadpulse.operators.layout import lookup_table
@@ -69,6 +71,31 @@ def reachable_within(snapshots: DataFrame, points: DataFrame, limit_s: float) ->
     return fastest_routes(timed, limit_s)
 
 
+def bottlenecks(snapshots: DataFrame, points: DataFrame, min_gain_kmh: float) -> DataFrame:
+    """The links on which queues end: traffic is slow at the start and at least ``min_gain_kmh`` faster at the end.
+
+    A slow location may only be standing in someone else's queue; the place where the queue clears is the
+    cause (Chen, Skabardonis and Varaiya, 2004). Gives each link that was so in any window, with the number
+    of windows in which it was measured and in which it was active, and its mean gain in those.
+    """
+
+    def mean_of(speeds: str) -> Column:
+        measured = F.filter(speeds, lambda speed: speed >= 0)
+        return F.try_divide(F.sum(F.aggregate(measured, F.lit(0.0), operator.add)), F.sum(F.size(measured)))
+
+    windows = (
+        _steps(snapshots)
+        .groupBy("from_code", "to_code", window_end_ms(F.col("ts_ms")))
+        .agg(mean_of("from_speeds").alias("start_speed"), mean_of("speeds").alias("end_speed"))
+    )
+    gain = F.col("end_speed") - F.col("start_speed")
+    active_gain = F.when(is_slow(F.round("start_speed", 6)) & (F.round(gain, 6) >= min_gain_kmh), gain)
+    pairs = windows.groupBy("from_code", "to_code").agg(
+        F.count(gain).alias("n_windows"), F.count(active_gain).alias("n_active"), F.avg(active_gain).alias("avg_gain")
+    )
+    return _as_links(pairs.where("n_active > 0"), points)
+
+
 def road_networks(events: DataFrame) -> DataFrame:
     """Each code's network, where a shared roadway joins two codes: ``tmc_code, network_code, n_codes``.
 
@@ -84,15 +111,16 @@ def road_networks(events: DataFrame) -> DataFrame:
 
 
 def _steps(snapshots: DataFrame) -> DataFrame:
-    """One row per flow item with a code and a valid reading: ``mid, ts_ms, from_code, to_code, speeds``.
+    """One row per flow item with a code and a valid reading: ``mid, ts_ms, to_code, speeds``.
 
-    ``from_code`` is that of the item before, if it is such an item too. Neighbours are paired inside their
-    list, so nothing is shuffled.
+    ``from_code`` and ``from_speeds`` are those of the item before; the code is null unless that is such an
+    item too. Neighbours are paired inside their list, so nothing is shuffled.
     """
     codes = F.transform("items", lambda item: F.when(F.size(item["speeds"]) > 0, item["tmc_code"]))
     paired = F.arrays_zip(
         F.array_prepend("codes", None).alias("from_code"),
         F.col("codes").alias("to_code"),
+        F.array_prepend("items.speeds", None).alias("from_speeds"),
         F.col("items.speeds").alias("speeds"),
     )
     steps = sound_item_lists(snapshots).withColumn("codes", codes).select("mid", "ts_ms", F.inline(paired))

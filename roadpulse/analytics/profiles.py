@@ -7,7 +7,8 @@ per day, so its percentiles come from a plain sort. Percentiles of a location's
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import hour_of_day, is_weekend, utc_date
+from roadpulse.functions.clock import hour_of_day, hour_start, is_weekend, utc_date
+from roadpulse.functions.geohash import own_tile, tile_name
 from roadpulse.operators.documents import SAMPLE_KEY
 from roadpulse.operators.layout import lookup_table
 from roadpulse.operators.percentiles import percentile, speed_percentiles, with_rank
@@ -87,6 +88,27 @@ def congestion(series: DataFrame, min_windows: int) -> DataFrame:
     return episodes.withColumn("avg_speed", F.col("total") / F.col("n_windows")).drop("total")
 
 
+def congestion_level(series: DataFrame, chars: int) -> DataFrame:
+    """Per tile and hour: how much longer driving takes than in free flow, and the share of congested samples.
+
+    Each positive speed is compared with its own location's free-flow speed, so streets and motorways count
+    alike. A level of 0.3 means 30% more time; driving faster than free flow earns nothing back.
+    """
+    hour = hour_start(F.col("window_end")).alias("hour_start")
+    moving = staged(series.where("speed > 0").select("tmc_code", "speed", own_tile(chars), hour), "moving-samples")
+    speed, free_flow = F.col("speed"), F.col("p85")
+    levels = (
+        moving.join(lookup_table(speed_percentiles(moving, ["tmc_code"], [85])), "tmc_code")
+        .groupBy("tile", "hour_start")
+        .agg(
+            F.count("*").alias("n_samples"),
+            F.avg(F.greatest(free_flow / speed - 1, F.lit(0.0))).alias("congestion_level"),
+            F.avg((speed < free_flow / 2).cast("int")).alias("congested_share"),
+        )
+    )
+    return levels.select(tile_name(F.col("tile"), chars), *levels.columns[1:])
+
+
 def _in_slots(series: DataFrame) -> DataFrame:
     end = F.col("window_end")
     return series.withColumns({"is_weekend": is_weekend(end), "hour_of_day": hour_of_day(end)})

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.analytics.feeds import box_coverage, poll_health, unknown_codes
+from roadpulse.analytics.feeds import box_coverage, poll_health, staleness, unknown_codes
+from roadpulse.functions.clock import MAX_DELAY_S
 from roadpulse.functions.text import print_hex
 from roadpulse.jobs.log import ingest_until_fault
 from roadpulse.operators.documents import to_speed_documents
@@ -70,6 +71,11 @@ def feed_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_health(DataFolder(spark, data_dir).read("flow_snapshots"))
 
 
+def feed_staleness(spark: SparkSession, data_dir: str, max_age_s: int = MAX_DELAY_S) -> DataFrame:
+    """Which feeds send readings that are already older than the live job's tolerance, and so risk being dropped."""
+    return staleness(valid_readings(DataFolder(spark, data_dir).snapshots()), max_age_s)
+
+
 def feed_box_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many catalogued locations each feed's rectangle holds, and how many it shares with other feeds."""
     data = DataFolder(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.analytics.maps import sample_per_tile, serve_requests, slowest_locations, speed_histogram
 from roadpulse.analytics.neighbours import estimate_unmeasured
+from roadpulse.analytics.profiles import congestion_level
 from roadpulse.analytics.summaries import daily_histograms, trailing_percentiles
 from roadpulse.functions.clock import utc_date
 from roadpulse.jobs.index import import_documents
@@ -55,6 +56,11 @@ def daily_slowest_locations(spark: SparkSession, data_dir: str, chars: int = 4,
     return slowest_locations(DataFolder(spark, data_dir).measured_series(), chars, top, min_samples=6)
 
 
+def district_congestion_level(spark: SparkSession, data_dir: str, chars: int = 4) -> DataFrame:
+    """One figure per district and hour for how much longer driving takes than on free roads."""
+    return congestion_level(DataFolder(spark, data_dir).series(), chars)
+
+
 def approx_trailing_week_percentiles(spark: SparkSession, data_dir: str, chars: int = 5) -> DataFrame:
     """The median and 85th percentile of each tile's last seven days, from stored daily histograms."""
     histograms = daily_histograms(DataFolder(spark, data_dir).measured_series(), chars)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.analytics.neighbours import find_jams, lag_correlation
-from roadpulse.analytics.network import link_table, reachable_within, road_networks, travel_times
+from roadpulse.analytics.network import bottlenecks, link_table, reachable_within, road_networks, travel_times
 from roadpulse.operators.routes import betweenness
 from roadpulse.sources.data_folder import DataFolder
 
@@ -20,6 +20,12 @@ def roadway_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel_times(data.snapshots(), data.points())
 
 
+def active_bottlenecks(spark: SparkSession, data_dir: str, min_gain_kmh: float = 20) -> DataFrame:
+    """The links at the head of a queue, where slow traffic speeds up again, and how often each one is."""
+    data = DataFolder(spark, data_dir)
+    return bottlenecks(data.snapshots(), data.points(), min_gain_kmh)
+
+
 def road_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed locations split into connected road networks, to find islands of coverage."""
     return road_networks(DataFolder(spark, data_dir).events())
