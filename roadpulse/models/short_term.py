@@ -23,11 +23,12 @@ HORIZON_S = SLOT_S
 LOOKBACK_S = HOUR_S
 # Below this share of the expected speed, something other than the calendar is at work.
 _DIP = 0.6
+_REGIMES = ("normal", "new dip", "lasting dip", "stuck")
 
 
 @dataclass(frozen=True)
 class SpeedForecaster:
-    """A linear model of the change in speed, with separate weights for normal, dipped and stuck readings."""
+    """A linear model of the change in speed, with separate weights for normal traffic, dips and stuck sensors."""
 
     profile: CalendarProfile
     regression: LinearRegressionModel
@@ -90,6 +91,7 @@ def _situations(series: DataFrame, profile: CalendarProfile, is_training: bool =
     last_hour = by_time().rangeBetween(1 - LOOKBACK_S, 0)
     context = {
         "previous_speed": speed_at(-WINDOW_S),
+        "earlier_speed": speed_at(-SLOT_S),
         "quarter_mean": F.avg("speed").over(by_time().rangeBetween(-SLOT_S, 0)),
         "hour_mean": F.avg("speed").over(last_hour),
         "hour_min": F.min("speed").over(last_hour),
@@ -109,14 +111,16 @@ def _situations(series: DataFrame, profile: CalendarProfile, is_training: bool =
 
 def _pulls() -> list[Column]:
     """How far the speed is from each level that it might move towards, in the regime that it is in."""
-    speed = F.col("speed")
+    speed, dip_below = F.col("speed"), _DIP * F.col("expected_now")
     regime = (
         F.when(speed == F.col("previous_speed"), "stuck")
-        .when(speed < _DIP * F.col("expected_now"), "dipped")
+        .when(speed >= dip_below, "normal")
+        .when(F.col("earlier_speed") < dip_below, "lasting dip")
+        .when(speed < dip_below, "new dip")
         .otherwise("normal")
     )
     levels = ("quarter_mean", "hour_mean", "mean_speed", "expected_now", "expected_then")
-    return [F.when(regime == name, F.col(level) - speed) for name in ("normal", "dipped", "stuck") for level in levels]
+    return [F.when(regime == name, F.col(level) - speed) for name in _REGIMES for level in levels]
 
 
 def _margins() -> list[Column]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType
 
 MIN_CHUNK_ROWS = "spark.roadpulse.minChunkRows"
-_DEFAULT_MIN_CHUNK_ROWS = 20_000
+_DEFAULT_MIN_CHUNK_ROWS = 1_000
 _CHUNKS_PER_PARTITION = 4
 _MAX_CHUNKS = 50_000
 _SAMPLES_PER_CHUNK = 10
@@ -100,7 +100,7 @@ def _choose_cuts(positions: DataFrame, n_keys: int) -> list[Row]:
     sample = sorted(positions.sample(min(1.0, n_samples / n_rows), seed=0).collect())
     cuts = sample[_SAMPLES_PER_CHUNK::_SAMPLES_PER_CHUNK]
     cuts_per_group = Counter(cut[:n_keys] for cut in cuts)
-    return [cut for cut in cuts if cuts_per_group[cut[:n_keys]] > 1]
+    return [cut for cut in cuts if n_keys == 0 or cuts_per_group[cut[:n_keys]] > 1]
 
 
 def _array_literal(values: list, element: DataType) -> Column:

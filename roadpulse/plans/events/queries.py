@@ -11,9 +11,10 @@ from roadpulse.functions.text import print_hex
 from roadpulse.jobs.log import archive_log, read_archive
 from roadpulse.operators import events, lateness, windows
 from roadpulse.schemas import EVENT_FIELDS
-from roadpulse.session import scratch_folder, staged
+from roadpulse.session import scratch_folder
 from roadpulse.sources.data_folder import DataFolder
 from roadpulse.sources.exports import write_events_tsv
+from roadpulse.sources.summary_tables import coverage_table
 
 
 def window_average_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,8 +90,9 @@ def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_coverage(spark: SparkSession, data_dir: str, chars: int = 3) -> DataFrame:
     """Distinct locations, roadways and identities per region, daily and overall, from stored sketches."""
-    sketches = coverage_sketches(DataFolder(spark, data_dir).events(), chars)
-    return distinct_coverage(staged(sketches, "coverage-sketches"))
+    sketches = coverage_table(spark, scratch_folder(spark, "coverage-sketches"))
+    sketches.replace_partitions(coverage_sketches(DataFolder(spark, data_dir).events(), chars))
+    return distinct_coverage(sketches.read())
 
 
 def approx_heavy_locations(spark: SparkSession, data_dir: str, one_in: int = 1_000) -> DataFrame:

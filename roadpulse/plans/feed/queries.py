@@ -11,10 +11,11 @@ from roadpulse.operators.documents import to_speed_documents
 from roadpulse.operators.events import decode_messages
 from roadpulse.operators.feed import numbered_readings, valid_readings
 from roadpulse.operators.screening import faults_of, screen_snapshots
-from roadpulse.schemas import EVENT_FIELDS
-from roadpulse.session import scratch_folder, staged
+from roadpulse.schemas import EVENT_FIELDS, SNAPSHOT_FAULTS
+from roadpulse.session import scratch_folder
 from roadpulse.sources.data_folder import DataFolder
 from roadpulse.sources.event_log import read_event_log
+from roadpulse.sources.files import append_segment, read_files
 from roadpulse.sources.snapshots import land_snapshots
 from roadpulse.sources.speed_index import index_table
 from roadpulse.streaming.aggregate import AggregateJob
@@ -50,9 +51,9 @@ def ingest_stop_at_first_fault(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_snapshot_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every fault that would stop strict ingest, and list each with its place and field."""
-    data = DataFolder(spark, data_dir)
-    quarantine = staged(faults_of(screen_snapshots(data.snapshots(), data.points())), "snapshot-quarantine")
-    return quarantine.select("snapshot_id", "path", "field")
+    data, quarantine = DataFolder(spark, data_dir), scratch_folder(spark, "snapshot-quarantine")
+    append_segment(faults_of(screen_snapshots(data.snapshots(), data.points())), quarantine)
+    return read_files(spark, quarantine, SNAPSHOT_FAULTS).select("snapshot_id", "path", "field")
 
 
 def flatten_typed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

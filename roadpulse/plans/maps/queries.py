@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roadpulse.analytics.maps import sample_per_tile, serve_requests, slowest_locations, speed_histogram
 from roadpulse.analytics.neighbours import estimate_unmeasured
 from roadpulse.analytics.profiles import congestion_level
 from roadpulse.analytics.summaries import daily_histograms, trailing_percentiles
-from roadpulse.functions.clock import utc_date
 from roadpulse.jobs.index import import_documents
 from roadpulse.operators.tiles import speed_tiles, tile_pyramid
-from roadpulse.session import scratch_folder, staged
+from roadpulse.session import scratch_folder
 from roadpulse.sources.data_folder import DataFolder
 from roadpulse.sources.speed_index import read_speed_index
+from roadpulse.sources.summary_tables import histogram_table, read_tile_pyramid, write_tile_pyramid
 
 
 def explore_index_tile_map(
@@ -29,9 +28,9 @@ def explore_index_tile_map(
 
 def tile_pyramid_by_hour(spark: SparkSession, data_dir: str, lengths: Sequence[int] = (3, 4, 5, 6, 7)) -> DataFrame:
     """Precompute the animated speed map: tiles for every zoom level and hour, stored by level and date."""
-    tiles = tile_pyramid(DataFolder(spark, data_dir).series(), lengths)
-    dated = tiles.withColumn("tile_date", utc_date(F.col("hour_start")))
-    return staged(dated, "tile-pyramid", partition_by=["tile_chars", "tile_date"]).select(*tiles.columns)
+    folder = scratch_folder(spark, "tile-pyramid")
+    write_tile_pyramid(tile_pyramid(DataFolder(spark, data_dir).series(), lengths), folder)
+    return read_tile_pyramid(spark, folder).drop("tile_date")
 
 
 def serve_map_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +62,9 @@ def district_congestion_level(spark: SparkSession, data_dir: str, chars: int = 4
 
 def approx_trailing_week_percentiles(spark: SparkSession, data_dir: str, chars: int = 5) -> DataFrame:
     """The median and 85th percentile of each tile's last seven days, from stored daily histograms."""
-    histograms = daily_histograms(DataFolder(spark, data_dir).measured_series(), chars)
-    return trailing_percentiles(staged(histograms, "daily-histograms"), n_days=7, percents=(50, 85))
+    histograms = histogram_table(spark, scratch_folder(spark, "daily-histograms"))
+    histograms.replace_partitions(daily_histograms(DataFolder(spark, data_dir).measured_series(), chars))
+    return trailing_percentiles(histograms.read(), n_days=7, percents=(50, 85))
 
 
 def sample_map_points(spark: SparkSession, data_dir: str, chars: int = 5, size: int = 50) -> DataFrame:

@@ -1,6 +1,7 @@
 """Declared schemas of everything the library reads. No reader infers one."""
 
 SNAPSHOTS = "snapshot_id bigint, feed_id bigint, fetched_at timestamp, body string"
+SNAPSHOT_FAULTS = "snapshot_id bigint, feed_id bigint, fetched_at timestamp, path string, field string, reason string"
 FEED_BOXES = "feed_id bigint, bbox string"
 CATALOG_ENTRIES = "entry_id bigint, tmc_code bigint, lat double, lon double"
 CATALOG_EDITS = "edit_id bigint, edited_at timestamp, tmc_code bigint, lat double, lon double"

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,11 +69,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def staged(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpointed`, as Parquet: for large results whose readers want few columns or rows."""
     path = scratch_folder(rows.sparkSession, label)
-    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    arranged.write.partitionBy(*partition_by).parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

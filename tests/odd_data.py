@@ -84,7 +84,8 @@ def _boxes(rng: random.Random, places: dict) -> list[str | None]:
 
 def _requests(rng: random.Random, places: dict) -> list[tuple]:
     def bound():
-        return rng.choice([None, at("2025-03-03") + timedelta(days=rng.randrange(15), minutes=5 * rng.randrange(-6, 6))])
+        near_midnight = timedelta(days=rng.randrange(15), minutes=5 * rng.randrange(-6, 6))
+        return rng.choice([None, at("2025-03-03") + near_midnight])
 
     views = [(box, bound(), bound(), rng.choice([None, 0, 13, *range(1, 13)])) for box in _boxes(rng, places) * 3]
     requests = [(request_id, *view) for request_id, view in enumerate(views + views[:30])]
@@ -96,7 +97,7 @@ def _snapshots(rng: random.Random, places: dict) -> list[tuple]:
     roads += [("ring", [-4, -3, -2, -1, 0, 30, 31, 1, 2, -4]), (12, [0, 3, 99, 1, 2**63 - 1]), ("none", [])]
     snapshots, text = [], None
     for snapshot_id in rng.sample(range(160), 160):
-        fetched = at("2025-03-21 23:40") + timedelta(seconds=60 * rng.randrange(40), microseconds=rng.choice([0, 1, 999]))
+        fetched = at("2025-03-21 23:40") + timedelta(minutes=rng.randrange(40), microseconds=rng.choice([0, 1, 999]))
         if rng.random() > 0.15:
             chosen = [_roadway(rng, mid, codes, fetched) for mid, codes in rng.sample(roads, 3)]
             text = _body(rng, {"RWS": [{"RW": chosen[:2]}, {"RW": chosen[2:], "note": '"PC": 1.50'}]})
@@ -106,7 +107,8 @@ def _snapshots(rng: random.Random, places: dict) -> list[tuple]:
 
 def _roadway(rng: random.Random, mid, codes: list[int], fetched) -> dict:
     def written(code: int):
-        return rng.choice([code] * 12 + [str(code), str(code), f"0{code}", f"{code} ", f"+{code}", "n/a", code % 100 + 0.0])
+        unknown = [f"0{code}", f"{code} ", f"+{code}", "n/a", float(code % 100)]
+        return rng.choice([code] * 12 + [str(code)] * 2 + unknown)
 
     def speed():
         return rng.choice([_speed(rng)] * 12 + [str(_speed(rng)), "+1e1", 25, rng.choice(_BAD_NUMBERS)])

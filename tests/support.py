@@ -68,14 +68,14 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
 def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a small result as sorted tuples, with timestamps as UTC text and nulls first."""
     table = (result.select(*columns) if columns else result).toArrow()
-    values = [
-        pc.strftime(column.cast(pa.timestamp("s")), "%Y-%m-%d %H:%M:%S") if pa.types.is_timestamp(column.type) else column
-        for column in table.columns
-    ]
-    found = zip(*[column.to_pylist() for column in values])
+    found = zip(*[_readable(column).to_pylist() for column in table.columns])
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def _readable(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    return column.cast(pa.timestamp("s")).cast(pa.string()) if pa.types.is_timestamp(column.type) else column
+
+
 def _in_order(table: pa.Table) -> pa.Table:
     columns = [c.cast(pa.timestamp("us")) if pa.types.is_timestamp(c.type) else c for c in table.columns]
     exact = [column for column in columns if not pa.types.is_floating(column.type)]

@@ -51,13 +51,17 @@ def test_doubles_print_in_their_documented_form(spark):
     assert applied(spark, "double", map(float, printed), print_double) == printed
 
 
+def significant_digits(text: str) -> int:
+    return len(Decimal(text).normalize().as_tuple().digits)
+
+
 def test_doubles_print_with_the_fewest_digits(spark):
     rng = random.Random(1)
     values = [float(f"{rng.randrange(1, 10 ** rng.randrange(1, 18))}e{rng.randrange(-30, 30)}") for _ in range(3000)]
     values += [value for value in struct.unpack("<1000d", rng.randbytes(8000)) if 1e-300 < abs(value) < math.inf]
     for value, text in zip(values, applied(spark, "double", values, print_double)):
         assert float(text) == value
-        assert len(Decimal(text).normalize().as_tuple().digits) == len(Decimal(repr(value)).normalize().as_tuple().digits)
+        assert significant_digits(text) == significant_digits(repr(value))
 
 
 def test_calendar_functions_are_utc_in_any_session_zone(spark):
@@ -85,13 +89,15 @@ def test_boxes_parse_alike_as_arguments_and_as_columns(spark):
 
 
 def test_distances_follow_the_great_circle(spark):
-    pairs = frame(spark, "a double, b double, c double, d double", [(0, 179.5, 0, -179.5), (90, 0, -90, 7), (5, 5, 5, 5)])
+    coordinates = [(0, 179.5, 0, -179.5), (90, 0, -90, 7), (5, 5, 5, 5)]
+    pairs = frame(spark, "a double, b double, c double, d double", coordinates)
     metres = [row[0] for row in pairs.select(distance_m(*map(F.col, "abcd"))).collect()]
     assert metres == pytest.approx([6_371_000 * math.pi / 180, 6_371_000 * math.pi, 0])
 
 
 def geohash_by_fractions(lat: float, lon: float) -> str:
-    x, y = (min(int((Fraction(value) / span + Fraction(1, 2)) * 2**30), 2**30 - 1) for value, span in ((lon, 360), (lat, 180)))
+    shares = (Fraction(lon) + 180) / 360, (Fraction(lat) + 90) / 180
+    x, y = (min(int(share * 2**30), 2**30 - 1) for share in shares)
     bits = "".join(east + north for east, north in zip(f"{x:030b}", f"{y:030b}"))
     return "".join("0123456789bcdefghjkmnpqrstuvwxyz"[int(bits[i : i + 5], 2)] for i in range(0, 60, 5))
 

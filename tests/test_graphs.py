@@ -23,7 +23,8 @@ def roads() -> dict[tuple[int, int], float]:
     """A tangle, a diamond and a ring that all lead into the dead end 99, and a lone link."""
     rng = random.Random(8)
     tangle = {tuple(rng.sample(range(8), 2)) for _ in range(22)}
-    others = [(10, 11), (10, 12), (11, 13), (12, 13), (13, 99), (20, 21), (21, 22), (22, 20), (22, 99), (3, 99), (-1, -2)]
+    diamond, ring = [(10, 11), (10, 12), (11, 13), (12, 13)], [(20, 21), (21, 22), (22, 20)]
+    others = [*diamond, (13, 99), *ring, (22, 99), (3, 99), (-1, -2)]
     return {link: rng.choice([0.0, 50.0, 100.0, 150.0, 301.0]) for link in sorted(tangle) + others}
 
 

@@ -75,7 +75,8 @@ def test_compacting_again_keeps_the_means_right(spark, tmp_path, path):
         return rows(read_speed_index(spark, path("index")), "window_end", "span_minutes", "n_samples", "speed")
 
     first_hour = ("2024-01-01 23:00:00", 60, 3, 20.0)
-    assert compacted("2024-01-01 23:00") == [first_hour, ("2024-01-01 23:05:00", 5, 1, 40), ("2024-01-01 23:10:00", 5, 1, 60)]
+    recent = [("2024-01-01 23:05:00", 5, 1, 40), ("2024-01-01 23:10:00", 5, 1, 60)]
+    assert compacted("2024-01-01 23:00") == [first_hour, *recent]
     assert compacted("2024-01-03") == [first_hour, ("2024-01-02 00:00:00", 60, 2, 50.0)]
     assert compacted("2024-01-01") == [first_hour, ("2024-01-02 00:00:00", 60, 2, 50.0)]
 

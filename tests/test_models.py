@@ -76,16 +76,24 @@ def test_imputation_beats_the_locations_mean(spark, data):
     assert rmse(result, "imputed_speed") < 0.7 * rmse(result, "baseline_speed")
 
 
+def later_than(time: str):
+    return lambda code, end: end > at(time)
+
+
+def is_held_out(code: int, end) -> bool:
+    return (code + end.timestamp() // 300) % 10 == 0
+
+
 @pytest.mark.parametrize(
     ("query", "column", "is_secret", "last_compared"),
     [
-        (queries.forecast_speed_15_minutes, "predicted_speed", lambda _, end: end > at("2025-03-12 23:45"), "2025-03-13 00:00"),
-        (queries.forecast_speed_days_ahead, "predicted_speed", lambda _, end: end >= at("2025-03-13"), "2025-04-01"),
-        (queries.predict_congestion_onset, "risk", lambda _, end: end > at("2025-03-13 08:00"), "2025-03-13 08:00"),
-        (queries.impute_missing_speeds, "imputed_speed", lambda code, end: (code + end.timestamp() // 300) % 10 == 0, "2025-04-01"),
+        (queries.forecast_speed_15_minutes, "predicted_speed", later_than("2025-03-12 23:45"), "2025-03-13 00:00"),
+        (queries.forecast_speed_days_ahead, "predicted_speed", later_than("2025-03-12 23:59:59"), "2025-04-01"),
+        (queries.predict_congestion_onset, "risk", later_than("2025-03-13 08:00"), "2025-03-13 08:00"),
+        (queries.impute_missing_speeds, "imputed_speed", is_held_out, "2025-04-01"),
     ],
 )
-def test_speeds_that_a_model_may_not_know_change_no_prediction(spark, tmp_path, query, column, is_secret, last_compared):
+def test_speeds_that_a_model_may_not_know_change_nothing(spark, tmp_path, query, column, is_secret, last_compared):
     series = commuter_days(1, "2025-03-10", 4, random.Random(10)) + samples(1, "2025-03-12 23:00", range(50, 74))
     changed = [(code, end, lat, lon, speed + 40 * is_secret(code, end)) for code, end, lat, lon, speed in series]
     predictions = []

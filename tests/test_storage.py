@@ -122,7 +122,8 @@ def test_a_log_address_names_a_folder_or_a_topic(spark):
     with pytest.raises(ValueError):
         open_log("kafka://a:9092")
     records = [(0, 5, at("10:00"), b"x"), (1, 5, at("10:00"), b"y"), (0, 6, at("10:00"), b"z")]
-    messages = topic.as_messages(frame(spark, "partition int, offset bigint, timestamp timestamp, value binary", records))
+    columns = "partition int, offset bigint, timestamp timestamp, value binary"
+    messages = topic.as_messages(frame(spark, columns, records))
     assert [row.payload for row in messages.orderBy("message_id").collect()] == [b"x", b"y", b"z"]
 
 

@@ -61,8 +61,11 @@ def test_the_earliest_of_equally_good_level_shifts_wins(spark):
 
 def test_percentiles_are_exact_for_every_group_size(large_spark):
     rng = random.Random(5)
-    choices = [-3.0, 0.0, 50.0, 1e300]
-    groups = {n: [rng.choice([*choices, rng.uniform(49, 52), rng.uniform(0, 400)]) for _ in range(n)] for n in range(1, 102)}
+
+    def speed() -> float:
+        return rng.choice([-3.0, 0.0, 50.0, 1e300, rng.uniform(49, 52), rng.uniform(0, 400)])
+
+    groups = {n: [speed() for _ in range(n)] for n in range(1, 102)}
     speeds = frame(large_spark, "key bigint, speed double", [(n, v) for n, values in groups.items() for v in values])
     percents = [1, 5, 15, 50, 85, 100]
     assert rows(speed_percentiles(speeds, ["key"], percents)) == [

@@ -55,7 +55,8 @@ def test_only_events_of_closed_windows_are_late(spark):
 
 def test_a_large_group_is_cut_into_chunks_without_changing_its_running_values(large_spark):
     rng = random.Random(3)
-    groups = {key: [rng.choice([None, rng.randrange(10 * n + 1)]) for n in range(size)] for key, size in enumerate([3, 400, 1, 200, 9])}
+    sizes = enumerate([3, 400, 1, 200, 9])
+    groups = {key: [rng.choice([None, rng.randrange(10 * n + 1)]) for n in range(size)] for key, size in sizes}
     records = [(key, place, value) for key, values in groups.items() for place, value in enumerate(values)]
     shuffled = frame(large_spark, "key bigint, place bigint, value bigint", rng.sample(records, len(records)))
 

@@ -92,4 +92,5 @@ def test_an_event_with_a_null_field_is_refused():
 
 
 def test_a_text_line_holds_the_fields_in_wire_order(spark):
-    assert rows(events_to_tsv(frame(spark, FIELDS, [FIRST]))) == [("m1\t1704103260000\t11.56305\t48.1598\t30.0\t27944",)]
+    lines = events_to_tsv(frame(spark, FIELDS, [FIRST]))
+    assert rows(lines) == [("m1\t1704103260000\t11.56305\t48.1598\t30.0\t27944",)]
