@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import utc_date
 from roadpulse.functions.geo import parse_box
+from roadpulse.operators.boxes import BLOCK, cover_boxes
 from roadpulse.operators.feed import sound_item_lists
 from roadpulse.operators.layout import lookup_table, with_computed
 from roadpulse.operators.ordering import OrderedRows
-from roadpulse.operators.spatial import POINT, points_in_boxes
+from roadpulse.operators.spatial import POINT
 from roadpulse.session import checkpointed
 
 
@@ -73,18 +74,19 @@ def box_coverage(feed_boxes: DataFrame, points: DataFrame) -> DataFrame:
 
     Equal boxes and equal points are merged before they meet.
     """
-    feeds = checkpointed(with_computed(feed_boxes, box=parse_box(F.col("bbox"))).drop("bbox"))
+    feeds = with_computed(feed_boxes, box=parse_box(F.col("bbox")))
     boxes = feeds.where("box IS NOT NULL").groupBy("box").agg(F.count("*").alias("n_feeds"))
-    inside = checkpointed(points_in_boxes(boxes, points.groupBy(*POINT).agg(F.count("*").alias("n_codes"))))
-    covers = lookup_table(inside.groupBy(*POINT).agg(F.sum("n_feeds").alias("n_covers")))
-    counts = (
-        inside.join(covers, POINT)
-        .groupBy("box")
-        .agg(
-            F.sum("n_codes").alias("n_locations"),
-            F.sum(F.when(F.col("n_covers") > 1, F.col("n_codes"))).alias("n_shared"),
-        )
+    cover = cover_boxes(boxes, checkpointed(points.groupBy(*POINT).agg(F.count("*").alias("n_codes"))))
+    blocks = checkpointed(cover.boxes)
+    n_covers = F.sum("n_feeds").over(Window.partitionBy(*POINT))
+    sums = [F.sum(name).alias(name) for name in ("n_locations", "n_shared")]
+    per_block = (
+        cover.points.join(blocks.groupBy(BLOCK).agg(F.sum("n_feeds").alias("n_feeds")), BLOCK)
+        .withColumns({"n_locations": F.col("n_codes"), "n_shared": F.when(n_covers > 1, F.col("n_codes"))})
+        .groupBy(BLOCK)
+        .agg(*sums)
     )
+    counts = blocks.join(lookup_table(per_block), BLOCK).groupBy("box").agg(*sums)
     is_valid = F.col("box").isNotNull()
     return feeds.join(lookup_table(counts), "box", "left").select(
         "feed_id",

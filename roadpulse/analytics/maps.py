@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import hour_of_day, utc_date
 from roadpulse.functions.geo import has_valid_point, parse_box
-from roadpulse.functions.geohash import MAX_CHARS, own_tile, tile_key, tile_name
-from roadpulse.operators.layout import with_computed
-from roadpulse.operators.spatial import POINT, points_in_boxes
+from roadpulse.functions.geohash import MAX_CHARS, coarser_key, own_tile, tile_key, tile_name
+from roadpulse.operators.boxes import BLOCK, cover_boxes, is_cell, with_point_block
+from roadpulse.operators.layout import lookup_table, with_computed
+from roadpulse.operators.spatial import POINT
 from roadpulse.session import checkpointed, staged
 
+_SUMS_KEY = [*BLOCK, "summed_chars"]
 _BAND_KMH = 10
 _TOP_BAND_KMH = 130
 
@@ -17,41 +19,32 @@ _TOP_BAND_KMH = 130
 def serve_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """The tiles of every valid map request: ``request_id, geohash, n_docs, avg_speed``.
 
-    Requests for the same view are answered once. A view meets the distinct points in its box, not their
-    documents: it takes daily sums for the days inside its range, and single windows only on its two end days.
+    Requests for the same view are answered once. A view meets no documents, only sums of the blocks that
+    cover its box: daily sums for the days inside its range, and sums per window on its two end days.
     """
-    view = ["box", "from_ts", "to_ts", "tile_chars"]
     start, end = F.col("from_ts"), F.col("to_ts")
     asked = checkpointed(
         with_computed(requests.distinct(), box=parse_box(F.col("bbox")))
         .where(F.col("box").isNotNull() & F.col("tile_chars").between(1, MAX_CHARS))
         .where(F.coalesce(start <= end, F.lit(True)))
-        .select("request_id", F.struct(*view).alias("view"))
+        .select("request_id", F.struct("box", "from_ts", "to_ts", "tile_chars").alias("view"))
     )
     views = checkpointed(asked.groupBy("view").agg(F.min("request_id").alias("view_id")))
-
-    windows = documents.groupBy(*POINT, "window_end").agg(F.count("*").alias("n"), F.sum("speed").alias("total"))
-    windows = staged(windows.withColumn("day", utc_date(F.col("window_end"))), "point-windows")
-    days = checkpointed(windows.groupBy(*POINT, "day").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
-    seen = checkpointed(
-        points_in_boxes(views.select("view_id", "view.*"), days.select(*POINT).distinct())
-        .withColumn("tile", tile_key(F.col("lat"), F.col("lon"), F.col("tile_chars")))
-        .drop("box", "tile_chars")
-    )
+    blocks, days, windows = _block_sums(views.select("view_id", "view.*"), documents)
     inner_days = (
-        seen.join(days, POINT)
+        blocks.join(days, _SUMS_KEY)
         .where(start.isNull() | (F.col("day") > utc_date(start)))
         .where(end.isNull() | (F.col("day") < utc_date(end)))
     )
     end_days = (
-        seen.withColumn("day", F.explode(F.array_distinct(F.array(utc_date(start), utc_date(end)))))
-        .join(windows, [*POINT, "day"])
+        blocks.withColumn("day", F.explode(F.array_distinct(F.array(utc_date(start), utc_date(end)))))
+        .join(windows, [*_SUMS_KEY, "day"])
         .where(start.isNull() | (F.col("window_end") >= start))
         .where(end.isNull() | (F.col("window_end") <= end))
     )
     tiles = (
         inner_days.unionByName(end_days.drop("window_end"))
-        .groupBy("view_id", "tile")
+        .groupBy("view_id", coarser_key(F.col("tile"), F.col("tile_chars")).alias("tile"))
         .agg(F.sum("n").alias("n_docs"), (F.sum("total") / F.sum("n")).alias("avg_speed"))
     )
     askers = asked.join(views, "view").select("request_id", "view_id", "view.tile_chars")
@@ -110,3 +103,29 @@ def sample_per_tile(documents: DataFrame, chars: int, size: int, seed: int = 0)
     return drawn.join(tiled.groupBy("tile").count(), "tile").select(
         tile_name(F.col("tile"), chars), "pick_no", weight.alias("weight"), "doc_id", "speed"
     )
+
+
+def _block_sums(views: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The blocks of each view, and the blocks' documents summed up by tile, per day and per window.
+
+    The sums of a single point serve every zoom level. Those of a cell are kept per level that asks for them.
+    """
+    sums = F.sum("n").alias("n"), F.sum("total").alias("total")
+    windows = documents.groupBy(*POINT, "window_end").agg(F.count("*").alias("n"), F.sum("speed").alias("total"))
+    windows = staged(windows.withColumn("day", utc_date(F.col("window_end"))), "point-windows")
+    days = checkpointed(windows.groupBy(*POINT, "day").agg(*sums))
+    cover = cover_boxes(views, checkpointed(days.select(*POINT).distinct()))
+    summed_chars = F.when(is_cell(), F.col("tile_chars")).otherwise(MAX_CHARS)
+    blocks = checkpointed(cover.boxes.drop("box").withColumn("summed_chars", summed_chars))
+    cells = blocks.where(is_cell()).select(*_SUMS_KEY)
+    members = None if cells.isEmpty() else lookup_table(cover.points.join(cells.distinct(), BLOCK))
+    tile = tile_key(F.col("lat"), F.col("lon"), F.col("summed_chars")).alias("tile")
+
+    def by_block(of_points: DataFrame, *times: str) -> DataFrame:
+        single = with_point_block(of_points).withColumn("summed_chars", F.lit(MAX_CHARS))
+        single = single.select(*_SUMS_KEY, tile, *times, "n", "total")
+        if members is None:
+            return single
+        return single.union(of_points.join(members, POINT).groupBy(*_SUMS_KEY, tile, *times).agg(*sums))
+
+    return blocks, by_block(days, "day"), by_block(windows, "day", "window_end")

@@ -3,10 +3,9 @@
 *Points* are rows of ``tmc_code, lat, lon`` with one row per code.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import HOUR_S, floor_to
 from roadpulse.functions.geo import has_valid_point, point_fault
 from roadpulse.operators.layout import lookup_table
 from roadpulse.operators.ordering import OrderedRows
@@ -14,6 +13,7 @@ from roadpulse.session import checkpointed
 
 # Stands for "since always" among epoch microseconds.
 _ALWAYS_US = -(2**62)
+_MAX_JOINED_VERSIONS = 16
 
 
 def current_points(entries: DataFrame) -> DataFrame:
@@ -104,47 +104,49 @@ def version_history(points: DataFrame, edits: DataFrame) -> DataFrame:
 def relocate_as_of(events: DataFrame, history: DataFrame) -> DataFrame:
     """Replace each event's point by the one in force at its time, according to :func:`version_history`.
 
-    ``status`` is same, corrected, or unlocated if no version was in force. Events meet only the versions of
-    their own code and hour, so a busy location with a long history does not multiply.
+    ``status`` is same, corrected, or unlocated if no version was in force. An event meets all versions of its
+    code only if there are few, so a busy location with a long history does not multiply.
     """
-    hour_us = HOUR_S * 1_000_000
-    timed = events.withColumn("hour_us", floor_to(F.col("ts_ms") * 1000, hour_us))
-    from_us = F.coalesce(F.unix_micros("valid_from"), F.lit(_ALWAYS_US))
-    version = F.struct(from_us.alias("from_us"), F.unix_micros("valid_to").alias("to_us"), "lat", "lon")
-    begun = checkpointed(
-        history.select("tmc_code", floor_to(from_us, hour_us).alias("hour_us"), version.alias("version"))
-    )
-    hours = (
-        begun.unionByName(timed.select("tmc_code", "hour_us").distinct(), allowMissingColumns=True)
-        .groupBy("tmc_code", "hour_us")
-        .agg(F.max("version").alias("version"))
-    )
-    earlier = Window.partitionBy("tmc_code").orderBy("hour_us").rowsBetween(Window.unboundedPreceding, -1)
-    inherited = hours.withColumn("version", F.max("version").over(earlier)).where("version IS NOT NULL")
-    in_force = begun.unionByName(inherited).toDF("version_code", "version_hour_us", "version")
-
-    time_us = F.col("ts_ms") * 1000
-    located = timed.join(
-        lookup_table(in_force),
-        (F.col("tmc_code") == F.col("version_code"))
-        & (F.col("hour_us") == F.col("version_hour_us"))
-        & (F.col("version.from_us") <= time_us)
-        & (F.col("version.to_us").isNull() | (time_us < F.col("version.to_us"))),
-        "left",
+    history = checkpointed(history.select("tmc_code", "version_no", "valid_from", "valid_to", _point()))
+    long_lived = history.where(F.col("version_no") == _MAX_JOINED_VERSIONS + 1).select("tmc_code")
+    versions = history.join(long_lived, "tmc_code", "left_anti").withColumnRenamed("tmc_code", "version_code")
+    in_force = F.expr(
+        "tmc_code = version_code AND (valid_from IS NULL OR valid_from <= timestamp_millis(ts_ms)) "
+        "AND (valid_to IS NULL OR timestamp_millis(ts_ms) < valid_to)"
     )
-    lat, lon = F.col("version.lat"), F.col("version.lon")
-    is_same = (lat == F.col("lat")) & (lon == F.col("lon"))
-    status = F.when(lat.isNull(), "unlocated").when(is_same, "same").otherwise("corrected")
-    return located.withColumns({"status": status, "lat": lat, "lon": lon}).select(*events.columns, "status")
+    located = events.join(lookup_table(versions), in_force, "left")
+    if not long_lived.isEmpty():
+        moments = filter_known_tmc(events, long_lived).select("tmc_code", "ts_ms").distinct()
+        merged = _points_at(moments, history.join(long_lived, "tmc_code")).withColumnRenamed("point", "merged")
+        located = located.join(lookup_table(merged), moments.columns, "left")
+        located = located.withColumn("point", F.coalesce("point", "merged"))
+    point = F.col("point")
+    status = F.when(point.isNull(), "unlocated").when(point == _point(), "same").otherwise("corrected")
+    relocated = located.withColumns({"status": status, "lat": point["lat"], "lon": point["lon"]})
+    return relocated.select(*events.columns, "status")
+
+
+def _points_at(moments: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the ``point`` in force to distinct ``tmc_code, ts_ms``, by sorting them in among the versions."""
+    from_us = F.coalesce(F.unix_micros("valid_from"), F.lit(_ALWAYS_US))
+    changes = history.select("tmc_code", from_us.alias("time_us"), "point")
+    timeline = moments.withColumn("time_us", F.col("ts_ms") * 1000).unionByName(changes, allowMissingColumns=True)
+    is_moment = F.col("ts_ms").isNotNull()
+    ordered = OrderedRows(checkpointed(timeline), [F.col("tmc_code")], [F.col("time_us"), is_moment])
+    latest = ordered.earlier_max(F.when(~is_moment, F.struct("time_us", "point")))
+    return ordered.rows.withColumn("point", latest["point"]).where(is_moment).select(*moments.columns, "point")
+
+
+def _point() -> Column:
+    return F.struct("lat", "lon").alias("point")
 
 
 def _versions(points: DataFrame, edits: DataFrame) -> DataFrame:
     """``tmc_code, from_us, point``. Of a code's edits at one instant, the last delivered counts."""
-    point = F.struct("lat", "lon")
     edited = (
         edits.where(has_valid_point())
         .groupBy("tmc_code", F.unix_micros("edited_at").alias("from_us"))
-        .agg(F.max_by(point, "edit_id").alias("point"))
+        .agg(F.max_by(_point(), "edit_id").alias("point"))
     )
-    original = points.select("tmc_code", F.lit(_ALWAYS_US).alias("from_us"), point.alias("point"))
+    original = points.select("tmc_code", F.lit(_ALWAYS_US).alias("from_us"), _point())
     return original.unionByName(edited)

@@ -9,14 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from roadpulse.operators.boxes import MAX_LISTED_POINTS
 from roadpulse.operators.layout import BROADCAST_BYTES
 from roadpulse.operators.ordering import MIN_CHUNK_ROWS
 from roadpulse.plans.registry import expand_sql
 from roadpulse.schemas import TABLES
 
-# Settings under which nothing is broadcast, small partitions stay apart, and small groups are cut in chunks.
+# Settings under which nothing is broadcast, small partitions stay apart, and a few rows count as a crowd.
 AS_IF_LARGE = {
     BROADCAST_BYTES: "0",
+    MAX_LISTED_POINTS: "2",
     MIN_CHUNK_ROWS: "5",
     "spark.sql.shuffle.partitions": "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",

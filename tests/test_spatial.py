@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import Box, parse_box
-from roadpulse.operators.spatial import nearest_neighbours, pairs_within, points_in_boxes, proximity_edges
+from roadpulse.operators.boxes import BLOCK, cover_boxes
+from roadpulse.operators.spatial import nearest_neighbours, pairs_within, proximity_edges
 from tests.brute_force import components, metres
 from tests.builders import frame
 from tests.support import rows
@@ -52,6 +53,17 @@ def test_few_edges_connect_what_all_close_pairs_connect(points, places, radius_m
     assert len(edges) < 3 * len(places)
 
 
+@pytest.mark.parametrize(("gap_m", "n_components"), [(599.99, 1), (600.01, 2)])
+def test_two_crowds_touch_only_if_their_nearest_points_do(spark, gap_m, n_components):
+    rng = random.Random(12)
+    degrees_per_metre = 1 / metres((0, 0), (1, 0))
+    edges_m = [(0, -1), (gap_m, 1)]
+    along = [edge + away * rng.uniform(0, 200) for edge, away in edges_m for _ in range(300)] + [0, gap_m]
+    crowds = [(node, 48 + place * degrees_per_metre, 11.0) for node, place in enumerate(along)]
+    edges = proximity_edges(frame(spark, "node bigint, lat double, lon double", crowds), 600)
+    assert len(components(rows(edges))) == n_components
+
+
 def test_boxes_of_every_size_find_their_points(large_spark, points, places):
     rng = random.Random(7)
     texts = {"{},{};{},{}".format(*rng.choice(places), *rng.choice(places)) for _ in range(150)}
@@ -63,4 +75,6 @@ def test_boxes_of_every_size_find_their_points(large_spark, points, places):
         for node, (lat, lon) in places.items()
         if box.south <= lat <= box.north and box.west <= lon <= box.east
     ]
-    assert rows(points_in_boxes(boxes, points), "text", "node") == expected
+    cover = cover_boxes(boxes, points.select("lat", "lon").distinct())
+    assert rows(cover.boxes.join(cover.points, BLOCK).join(points, ["lat", "lon"]), "text", "node") == expected
+    assert cover.boxes.count() < len(expected) / 2
