@@ -15,8 +15,9 @@ from roadpulse.session import checkpointed, staged
 
 # A source that is nearer than this weighs no more than one at this distance.
 _NEAREST_SOURCE_M = 10.0
-# The side of a district, in search radii.
+# The side of a district in search radii, and about how many locations it holds at most.
 _DISTRICT_RADII = 20
+_DISTRICT_CODES = 1_000
 
 
 def estimate_unmeasured(series: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
@@ -25,12 +26,13 @@ def estimate_unmeasured(series: DataFrame, points: DataFrame, radius_m: float) -
     Sources are weighted by inverse squared distance. Codes that share a point are summed up first and get
     one estimate between them, and distances are worked out once per pair of points, not once per window.
     """
-    located = lookup_table(points)
+    located = lookup_table(_in_districts(points, _DISTRICT_RADII * radius_m))
     samples = staged(series.select(*SAMPLE_KEY, "speed").join(located, "tmc_code"), "located-samples")
     # With a district's sources of one window in one task, most estimates are complete before their shuffle.
-    districts = with_cell(samples, _DISTRICT_RADII * radius_m).repartition(*CELL, "window_end")
-    sources = districts.groupBy(*CELL, "window_end", *POINT).agg(
-        F.count("*").alias("n"), F.sum("speed").alias("total")
+    sources = (
+        samples.repartition("district", "window_end")
+        .groupBy("district", "window_end", *POINT)
+        .agg(F.count("*").alias("n"), F.sum("speed").alias("total"))
     )
     pairs = pairs_within(samples.select(*POINT).distinct(), points.select(*POINT).distinct(), radius_m)
     weights = pairs.select(
@@ -131,3 +133,11 @@ def find_jams(series: DataFrame, radius_m: float) -> DataFrame:
         (F.sum("total") / F.sum("n")).alias("avg_speed"),
     )
     return jams.drop("component")
+
+
+def _in_districts(points: DataFrame, side_m: float) -> DataFrame:
+    """Add ``district``, which nearby points share. The points of a crowded cell are dealt into several."""
+    placed = checkpointed(with_cell(points, side_m))
+    share = F.pmod(F.xxhash64("tmc_code"), F.ceil(F.col("count") / _DISTRICT_CODES))
+    counted = placed.join(checkpointed(placed.groupBy(CELL).count()), CELL)
+    return counted.select(*points.columns, F.xxhash64(*CELL, share).alias("district"))

@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,7 @@ from roadpulse.streaming.aggregate import AggregateJob
 from roadpulse.streaming.chain import run_feed_to_index
 from roadpulse.streaming.ingest import IngestJob
 from roadpulse.streaming.runner import Run, wait_for
+from roadpulse.streaming.watch import APPENDING, KEEPING, watch_log
 
 Handler = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -43,6 +45,7 @@ def box(text: str) -> str:
 
 _ARGUMENTS = {
     "name": {"help": "a name from 'roadpulse list'", "metavar": "NAME", "choices": all_queries()},
+    "view": {"help": "what to keep up to date", "choices": [*APPENDING, *KEEPING]},
     "--data": {"help": "folder of the standard tables", "required": True},
     "--snapshots": {"help": "folder of feed snapshots", "required": True},
     "--format": {"help": "how snapshots are stored", "choices": FORMATS, "default": "parquet"},
@@ -64,9 +67,11 @@ _ARGUMENTS = {
     "--start": {"help": "earliest window end, in ISO form; UTC unless it has an offset", "type": as_utc},
     "--end": {"help": "latest window end, included", "type": as_utc},
     "--hourly-until": {"help": "full hour up to which windows become hours", "type": as_utc, "required": True},
+    "--dates": {"help": "only these dates of the index", "type": date.fromisoformat, "nargs": "+"},
+    "--max-files": {"help": "most snapshot files in one micro-batch", "type": positive},
     "--since": {"help": "leave alone what is older than this time", "type": as_utc},
     "--chars": {"help": "geohash length", "type": int, "choices": range(1, MAX_CHARS + 1), "default": 6},
-    "--to": {"help": "new folder for the exported files", "required": True},
+    "--to": {"help": "folder to write to", "required": True},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are printed"},
 }
 _SNAPSHOTS = "--snapshots --format --catalog"
@@ -118,7 +123,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data)
 
 
-@_command("ingest", f"{_SNAPSHOTS} --bbox --log {_STREAM}")
+@_command("ingest", f"{_SNAPSHOTS} --max-files --bbox --log {_STREAM}")
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream feed snapshots into the event log."""
     wait_for(_ingest_job(args).start(spark, _run(args).part("ingest")))
@@ -130,12 +135,18 @@ def _aggregate(spark: SparkSession, args: argparse.Namespace) -> None:
     wait_for(_aggregate_job(args).start(spark, _run(args).part("aggregate")))
 
 
-@_command("live", f"{_SNAPSHOTS} --bbox --log --index --window --max-delay {_STREAM}")
+@_command("live", f"{_SNAPSHOTS} --max-files --bbox --log --index --window --max-delay {_STREAM}")
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest and aggregate together."""
     run_feed_to_index(spark, _ingest_job(args), _aggregate_job(args), _run(args))
 
 
+@_command("watch", "view --log --to --state --every")
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stream the event log into a live view or alert."""
+    wait_for([watch_log(spark, args.view, args.log, args.to, _run(args).part(args.view))])
+
+
 @_command("search", f"{_SEARCH} --output")
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the index's documents of a time range."""
@@ -166,10 +177,11 @@ def _import_documents(spark: SparkSession, args: argparse.Namespace) -> None:
     import_documents(spark, args.documents, args.index, args.quarantine)
 
 
-@_command("backfill", f"{_SNAPSHOTS} --index --quarantine --window")
+@_command("backfill", f"{_SNAPSHOTS} --index --quarantine --window --dates")
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Replace dates of the index with what archived snapshots give."""
-    backfill_index(spark, args.snapshots, args.catalog, args.index, args.quarantine, args.window, args.format)
+    paths = args.snapshots, args.catalog, args.index, args.quarantine
+    backfill_index(spark, *paths, args.window, args.format, args.dates)
 
 
 @_command("replay", "--log --index --window")
@@ -230,7 +242,7 @@ def _quarantine(args: argparse.Namespace, kind: str) -> str | None:
 
 def _ingest_job(args: argparse.Namespace) -> IngestJob:
     quarantine = _quarantine(args, "snapshots")
-    return IngestJob(args.snapshots, args.catalog, args.log, quarantine, args.bbox, args.format)
+    return IngestJob(args.snapshots, args.catalog, args.log, quarantine, args.bbox, args.format, args.max_files)
 
 
 def _aggregate_job(args: argparse.Namespace) -> AggregateJob:

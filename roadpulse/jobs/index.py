@@ -1,6 +1,7 @@
 """Jobs that fill and maintain the speed index. Each makes one change, which readers see whole or not at all."""
 
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +40,23 @@ def backfill_index(
     quarantine: str,
     minutes: int = WINDOW_MINUTES,
     snapshot_format: str = "parquet",
+    dates: Collection[date | str] | None = None,
 ) -> None:
-    """Compute documents straight from archived snapshots, and replace the index's dates in which they fall."""
+    """Compute documents straight from archived snapshots, and replace the index's dates in which they fall.
+
+    A single stale reading is enough to replace its date. Unless the archive is complete, name the ``dates``
+    that it covers in full; all others then stay as they are.
+    """
     archive = spread(read_flow_payloads(spark, snapshots, snapshot_format), "snapshot_id")
     with cached(screen_snapshots(archive, load_tmc_catalog(spark, catalog))) as screened:
         append_segment(faults_of(screened), quarantine)
         # One catalog locates the whole run, so all events of a code have the same point.
         point = F.first("lat").alias("lat"), F.first("lon").alias("lon")
         means = per_window(events_of(screened), *point, F.avg("speed").alias("speed"), minutes=minutes)
-        index_table(spark, index).replace_partitions(as_index_rows(means, minutes))
+        documents = as_index_rows(means, minutes)
+        if dates is not None:
+            documents = documents.where(F.col("index_date").cast("string").isin([str(day) for day in dates]))
+        index_table(spark, index).replace_partitions(documents)
 
 
 def replay_log(spark: SparkSession, log: str, index: str, minutes: int = WINDOW_MINUTES) -> None:
@@ -63,6 +72,7 @@ def repair_index(spark: SparkSession, log: str, index: str, quarantine: str, min
     """Recompute every window of the log, late events included, and upsert it by code and window end.
 
     Only the dates of those windows are rewritten. There, ``outcome`` becomes replaced, inserted or kept.
+    The time that :func:`compact_index` has rolled up is final, because its windows would count twice.
     """
     with cached(decode_messages(read_event_log(spark, log))) as messages:
         append_segment(messages.where("reason IS NOT NULL").drop(*EVENT_FIELDS), quarantine)
@@ -70,6 +80,10 @@ def repair_index(spark: SparkSession, log: str, index: str, quarantine: str, min
         computed = staged(as_index_rows(means, minutes), "repaired-windows")
     table = index_table(spark, index)
     stored = table.read_partitions_of(computed)
+    end_s = F.unix_seconds("window_end")
+    (final_until_s,) = stored.where(F.col("span_minutes") > minutes).agg(F.max(end_s)).first()
+    if final_until_s is not None:
+        computed = computed.where(end_s > final_until_s)
     kept = stored.join(computed, SAMPLE_KEY, "left_anti").withColumn("outcome", F.lit("kept"))
     known = stored.select(*SAMPLE_KEY, F.lit(True).alias("was_stored")).distinct()
     outcome = F.when(F.col("was_stored"), "replaced").otherwise("inserted")

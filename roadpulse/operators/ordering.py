@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, DataType, LongType
 MIN_CHUNK_ROWS = "spark.roadpulse.minChunkRows"
 _DEFAULT_MIN_CHUNK_ROWS = 1_000
 _CHUNKS_PER_PARTITION = 4
+# These two bound the sample at about half a million positions.
 _MAX_CHUNKS = 50_000
 _SAMPLES_PER_CHUNK = 10
 

@@ -14,6 +14,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # These tables compress so well that even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # Let adaptive execution size the partitions of cached results too.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Unlike INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A JSON object that repeats a name is still an object; the last value counts.

@@ -15,7 +15,7 @@ def land_snapshots(snapshots: DataFrame, path: str) -> None:
 
 
 def read_flow_payloads(
-    spark: SparkSession, path: str, file_format: str = "parquet", streaming: bool = False
+    spark: SparkSession, path: str, file_format: str = "parquet", streaming: bool = False, **options
 ) -> DataFrame:
     """One row per snapshot: ``snapshot_id, feed_id, fetched_at, body``.
 
@@ -25,8 +25,8 @@ def read_flow_payloads(
     if file_format not in FORMATS:
         raise ValueError(f"snapshots are stored as one of {FORMATS}, not {file_format!r}")
     if file_format != "raw":
-        return read_files(spark, path, SNAPSHOTS, file_format, streaming)
-    files = read_files(spark, path, "body string", "text", streaming, wholetext=True)
+        return read_files(spark, path, SNAPSHOTS, file_format, streaming, **options)
+    files = read_files(spark, path, "body string", "text", streaming, wholetext=True, **options)
     feed = F.regexp_extract("_metadata.file_path", r"/feed_id=(\d+)/", 1).try_cast("bigint")
     return files.select(
         F.xxhash64("_metadata.file_path").alias("snapshot_id"),

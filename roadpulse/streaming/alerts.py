@@ -15,7 +15,7 @@ from roadpulse.operators.windows import keyed_windows, time_window, window_end,
 _NOISE_KMH = 1e-6
 
 
-def slow_sessions(events: DataFrame, gap_s: int) -> DataFrame:
+def slow_sessions(events: DataFrame, gap_s: int = 300) -> DataFrame:
     """Each spell of slow events at a location, at most ``gap_s`` apart, as soon as it is over."""
     # A gap of zero keeps a fast event out of all sessions. Unlike a filter, it still moves the watermark.
     gap = F.when(is_slow(F.col("speed")), F.make_interval(secs=F.lit(gap_s))).otherwise(F.make_interval())
@@ -28,7 +28,7 @@ def slow_sessions(events: DataFrame, gap_s: int) -> DataFrame:
     ).drop("session_window")
 
 
-def silences(events: DataFrame, silence_s: int) -> DataFrame:
+def silences(events: DataFrame, silence_s: int = 600) -> DataFrame:
     """A location's last time and greatest speed then, whenever it stays silent for over ``silence_s``.
 
     A silence is the end of a session, so the watermark raises the alert without a further event of the code.
@@ -53,7 +53,7 @@ def sudden_drops(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     return drops.select("tmc_code", window_end(), "speed", "previous_speed")
 
 
-def slowdown_spread(events: DataFrame, within_s: int) -> DataFrame:
+def slowdown_spread(events: DataFrame, within_s: int = 120) -> DataFrame:
     """Pairs of slow readings on one roadway, the second at another code and at most ``within_s`` later.
 
     Repeats are removed first. The join's key includes a slot of time, so a reading is compared only with

@@ -29,6 +29,7 @@ class IngestJob:
     With a ``quarantine`` folder, faults are set aside there and cost only the readings inside them. Without
     one, the first fault fails the job before anything of its micro-batch is published. ``bbox`` limits the
     job to the locations in a rectangle. The catalog is read for every micro-batch, so edits need no restart.
+    ``max_files`` makes the job work off a long backlog in micro-batches of that many files.
     """
 
     snapshots: str
@@ -37,6 +38,7 @@ class IngestJob:
     quarantine: str | None = None
     bbox: str | None = None
     snapshot_format: str = "parquet"
+    max_files: int | None = None
 
     def __post_init__(self) -> None:
         if self.bbox is not None:
@@ -44,7 +46,8 @@ class IngestJob:
 
     def start(self, spark: SparkSession, run: Run) -> list[StreamingQuery]:
         open_log(self.log).create(spark)
-        snapshots = read_flow_payloads(spark, self.snapshots, self.snapshot_format, streaming=True)
+        pace = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
+        snapshots = read_flow_payloads(spark, self.snapshots, self.snapshot_format, streaming=True, **pace)
         return [for_each_batch(snapshots, self._publish, run)]
 
     def _publish(self, snapshots: DataFrame, batch: BatchId) -> None:

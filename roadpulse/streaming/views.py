@@ -15,7 +15,7 @@ def window_means(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     return per_window(events, F.count("*").alias("n_events"), F.avg("speed").alias("speed"), minutes=minutes)
 
 
-def sliding_means(events: DataFrame, minutes: int, slide_minutes: int) -> DataFrame:
+def sliding_means(events: DataFrame, minutes: int = 15, slide_minutes: int = WINDOW_MINUTES) -> DataFrame:
     """Like :func:`window_means`, over windows that start every ``slide_minutes``."""
     means = keyed_windows(events, minutes, slide_minutes).agg(
         F.count("*").alias("n_events"), F.avg("speed").alias("speed")
@@ -23,7 +23,7 @@ def sliding_means(events: DataFrame, minutes: int, slide_minutes: int) -> DataFr
     return means.select("tmc_code", window_end(), "n_events", "speed")
 
 
-def tile_speeds(events: DataFrame, chars: int, minutes: int) -> DataFrame:
+def tile_speeds(events: DataFrame, chars: int = 6, minutes: int = 15) -> DataFrame:
     """Per tile and window of ``minutes``, the mean of its locations' five-minute means.
 
     A busy location so weighs no more than a quiet one.

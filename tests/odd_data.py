@@ -193,7 +193,11 @@ def _documents(rng: random.Random, places: dict) -> list[tuple]:
     for document in rng.sample(documents, 80):
         column = rng.randrange(4)
         document[column] = rng.choice(unreadable[column])
-    documents.append([600, None, 1.0, "2025-03-05T00:00:00Z"])
+    documents += [
+        [600, None, 1.0, "2025-03-05T00:00:00Z"],
+        [-(2**63), "90,180", 5.0, "9999-12-31T23:59:59Z"],
+        [-(2**63), "-0.0,-0.0", 1e15, "0001-01-01T00:00:00Z"],
+    ]
     return _shuffled(rng, [(doc_id, *document) for doc_id, document in enumerate(documents)])
 
 

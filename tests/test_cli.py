@@ -4,6 +4,7 @@ import pytest
 
 from roadpulse.cli import main
 from roadpulse.schemas import CATALOG_EDITS, RAW_DOCUMENTS
+from roadpulse.streaming.tables import latest_speed_table
 from tests.builders import at, body, documents, item, roadway, samples, write_file
 from tests.support import rows, sample_data
 
@@ -31,6 +32,15 @@ def test_live_jobs_fill_an_index_that_can_be_explored_and_exported(spark, tmp_pa
     assert (tmp_path / "bulk/mapping.json").exists() and spark.read.text(f"{tmp_path}/tsv").count() == 3
 
 
+def test_views_and_tables_follow_a_log_that_was_ingested_in_portions(spark, tmp_path, run):
+    run("ingest --snapshots @feed --format raw --max-files 1 --log @log --state @state")
+    assert len(list(tmp_path.glob("log/segment-*"))) == 2
+    run("watch sliding-means --log @log --to @sliding --state @state")
+    run("watch latest-speeds --log @log --to @latest --state @state")
+    assert rows(spark.read.parquet(f"{tmp_path}/sliding")) == [(27944, "2024-01-01 10:05:00", 2, 40.0)]
+    assert rows(latest_speed_table(spark, tmp_path / "latest").read(), "speed", "n_events") == [(10.0, 3)]
+
+
 def test_maintenance_jobs_work_on_each_others_output(spark, tmp_path, run):
     write_file(tmp_path / "edits.parquet", CATALOG_EDITS, [(1, at("11:00"), 5, 1.0, 2.0)])
     write_file(tmp_path / "old.parquet", RAW_DOCUMENTS, documents(samples(1, "2023-12-01 10:05", [20, 40])))
@@ -42,7 +52,7 @@ def test_maintenance_jobs_work_on_each_others_output(spark, tmp_path, run):
         "archive --log @log --archive @archive --quarantine @unarchived",
         "replay --log @log --index @index",
         "import-documents --documents @old.parquet --index @index --quarantine @unreadable",
-        "backfill --snapshots @feed --format raw --index @index --quarantine @faults",
+        "backfill --snapshots @feed --format raw --index @index --quarantine @faults --dates 2024-01-01",
         "repair --log @log --index @index --quarantine @corrupt",
         "compact --index @index --hourly-until 2024-01-01",
         "search --index @index --output @found",

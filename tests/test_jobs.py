@@ -48,6 +48,22 @@ def test_a_backfill_replaces_only_its_dates_and_can_be_repeated(spark, tmp_path,
     assert set(rows(read_files(spark, path("faults"), "snapshot_id bigint, field string"))) == {(2, "RWS")}
 
 
+def test_a_stale_reading_replaces_no_date_outside_those_named(spark, tmp_path, path):
+    write_speed_index(frame(spark, SERIES, samples(1, "2023-12-31 10:00", [11])), path("index"))
+    text = body(roadway("m", TIME, item(27944, 30)), roadway("stale", "2023-12-31T08:00:00Z", item(27944, 50)))
+    archive = write_file(tmp_path / "archive.parquet", SNAPSHOTS, [(1, 1, at("10:02"), text)])
+    backfill_index(spark, archive, None, path("index"), path("faults"), dates=["2024-01-01"])
+    assert rows(read_speed_index(spark, path("index")), "speed") == [(11,), (30,)]
+
+
+def test_a_repair_leaves_rolled_up_hours_alone(spark, tmp_path, path):
+    write_speed_index(frame(spark, SERIES, samples(1, "10:55", [10, 20, 30])), path("index"))
+    compact_index(spark, path("index"), "2024-01-01 11:00")
+    log = write_file(tmp_path / "log.parquet", MESSAGES, map(message, [event(1, "10:56", 70), event(2, "11:01", 60)]))
+    repair_index(spark, log, path("index"), path("corrupt"))
+    assert rows(read_speed_index(spark, path("index")), "speed", "n_samples") == [(15, 2), (60, 1)]
+
+
 def test_a_repair_upserts_by_code_and_window_and_can_be_repeated(spark, tmp_path, path):
     stored = samples(1, "10:05", [11, 22]) * 2 + samples(1, "2024-01-05 10:05", [33])
     write_speed_index(frame(spark, SERIES, stored), path("index"))
