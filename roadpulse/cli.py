@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -10,6 +11,7 @@ from roadpulse.functions.clock import MAX_DELAY_S, WINDOW_MINUTES, as_utc
 from roadpulse.functions.geo import Box
 from roadpulse.functions.geohash import MAX_CHARS
 from roadpulse.jobs.catalog import apply_catalog_edits, recover_added_locations, store_catalog
+from roadpulse.jobs.forecast import forecast_from, train_forecast
 from roadpulse.jobs.index import backfill_index, compact_index, import_documents, repair_index, replay_log
 from roadpulse.jobs.log import archive_log, ingest_until_fault
 from roadpulse.operators.documents import to_speed_documents
@@ -43,10 +45,20 @@ def box(text: str) -> str:
     return text
 
 
+def parameter(text: str) -> tuple[str, object]:
+    """An argument ``name=value``. The value is a number or list if it reads as JSON, and otherwise text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 _ARGUMENTS = {
     "name": {"help": "a name from 'roadpulse list'", "metavar": "NAME", "choices": all_queries()},
     "view": {"help": "what to keep up to date", "choices": [*APPENDING, *KEEPING]},
     "--data": {"help": "folder of the standard tables", "required": True},
+    "--set": {"help": "parameters of the query", "type": parameter, "nargs": "+", "metavar": "NAME=VALUE"},
     "--snapshots": {"help": "folder of feed snapshots", "required": True},
     "--format": {"help": "how snapshots are stored", "choices": FORMATS, "default": "parquet"},
     "--catalog": {"help": "stored catalog, or entries as *.csv or Parquet; five starter points if left out"},
@@ -67,6 +79,8 @@ _ARGUMENTS = {
     "--start": {"help": "earliest window end, in ISO form; UTC unless it has an offset", "type": as_utc},
     "--end": {"help": "latest window end, included", "type": as_utc},
     "--hourly-until": {"help": "full hour up to which windows become hours", "type": as_utc, "required": True},
+    "--model": {"help": "folder of the fitted models", "required": True},
+    "--at": {"help": "end of the window from which to look ahead", "type": as_utc, "required": True},
     "--dates": {"help": "only these dates of the index", "type": date.fromisoformat, "nargs": "+"},
     "--max-files": {"help": "most snapshot files in one micro-batch", "type": positive},
     "--since": {"help": "leave alone what is older than this time", "type": as_utc},
@@ -117,10 +131,10 @@ def _command(name: str, arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
-@_command("query", "name --data --output")
+@_command("query", "name --data --set --output")
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
-    return all_queries()[args.name](spark, args.data)
+    return all_queries()[args.name](spark, args.data, **dict(args.set or ()))
 
 
 @_command("ingest", f"{_SNAPSHOTS} --max-files --bbox --log {_STREAM}")
@@ -232,6 +246,18 @@ def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
     recover_added_locations(spark, args.snapshots, args.catalog, args.edits, args.log, args.ledger, args.format)
 
 
+@_command("train", "--index --start --end --model")
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fit the short-term speed and congestion models on the index."""
+    train_forecast(spark, args.index, args.model, args.start, args.end)
+
+
+@_command("forecast", "--index --model --at --output")
+def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Forecast each location's speed and risk of congestion a quarter of an hour ahead."""
+    return forecast_from(spark, args.index, args.model, args.at)
+
+
 def _run(args: argparse.Namespace) -> Run:
     return Run(f"{args.state}/checkpoints", args.every)
 

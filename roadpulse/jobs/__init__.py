@@ -1 +1 @@
-"""Batch jobs that maintain stored data: backfills, repairs, merges and archives."""
+"""Batch jobs on stored data: backfills, repairs, merges, archives and forecasts."""

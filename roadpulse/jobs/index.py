@@ -19,7 +19,7 @@ from roadpulse.sources.catalog import load_tmc_catalog
 from roadpulse.sources.event_log import read_event_log
 from roadpulse.sources.files import append_segment, read_files
 from roadpulse.sources.snapshots import read_flow_payloads
-from roadpulse.sources.speed_index import as_index_rows, index_table, write_speed_index
+from roadpulse.sources.speed_index import as_index_rows, index_table, without_replays, write_speed_index
 
 
 def import_documents(
@@ -106,12 +106,7 @@ def compact_index(
     stored = table.read(with_write_id=True)
     if since is not None:
         stored = stored.where(F.col("index_date") >= utc_date(instant(since)))
-    values = ["lat", "lon", "speed", "n_samples"]
-    latest = (
-        stored.groupBy(*SAMPLE_KEY, "span_minutes")
-        .agg(F.max(F.struct("write_id", "doc_id", *values)).alias("latest"))
-        .select(*SAMPLE_KEY, "span_minutes", *[f"latest.{name}" for name in values])
-    )
+    latest = without_replays(stored)
     is_old = F.col("window_end") <= instant(hourly_until)
     hour_end = hour_start(plus_seconds(F.col("window_end"), HOUR_S - 1))
     hours = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import WINDOW_MINUTES, instant, utc_date
-from roadpulse.operators.documents import in_time_range
+from roadpulse.operators.documents import SAMPLE_KEY, in_time_range
 from roadpulse.sources.table import Table
 
 _SCHEMA = """
@@ -49,10 +49,29 @@ def read_speed_index(
     spark: SparkSession, path: str, start: datetime | str | None = None, end: datetime | str | None = None
 ) -> DataFrame:
     """The documents whose window end lies from ``start`` to ``end``. Other dates' files are not opened."""
+    return _in_range(spark, path, start, end).drop("write_id")
+
+
+def read_speed_series(
+    spark: SparkSession, path: str, start: datetime | str | None = None, end: datetime | str | None = None
+) -> DataFrame:
+    """The index's five-minute documents as a speed series, which is what analyses and models take."""
+    windows = _in_range(spark, path, start, end).where(F.col("span_minutes") == WINDOW_MINUTES)
+    return without_replays(windows).drop("span_minutes", "n_samples")
+
+
+def without_replays(stored: DataFrame) -> DataFrame:
+    """Of the index rows of one code and window, read with their ``write_id``, the one that was stored last."""
+    key, values = [*SAMPLE_KEY, "span_minutes"], ["lat", "lon", "speed", "n_samples"]
+    latest = stored.groupBy(key).agg(F.max(F.struct("write_id", "doc_id", *values)).alias("latest"))
+    return latest.select(*key, *[f"latest.{name}" for name in values])
+
+
+def _in_range(spark: SparkSession, path: str, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
     index = index_table(spark, path)
     if not index.exists:
         raise FileNotFoundError(f"there is no speed index at {path}")
-    documents = in_time_range(index.read(), start, end)
+    documents = in_time_range(index.read(with_write_id=True), start, end)
     if start is not None:
         documents = documents.where(F.col("index_date") >= utc_date(instant(start)))
     if end is not None:

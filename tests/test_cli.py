@@ -4,8 +4,9 @@ import pytest
 
 from roadpulse.cli import main
 from roadpulse.schemas import CATALOG_EDITS, RAW_DOCUMENTS
+from roadpulse.sources.speed_index import write_speed_index
 from roadpulse.streaming.tables import latest_speed_table
-from tests.builders import at, body, documents, item, roadway, samples, write_file
+from tests.builders import SERIES, at, body, documents, frame, item, roadway, samples, write_file
 from tests.support import rows, sample_data
 
 
@@ -65,8 +66,20 @@ def test_maintenance_jobs_work_on_each_others_output(spark, tmp_path, run):
 def test_ready_made_queries_are_listed_and_run(spark, capsys):
     main(["list"])
     assert "window_average_speed" in capsys.readouterr().out
-    main(["query", "approx_heavy_locations", "--data", sample_data("sf0.001")])
-    assert "|tmc_code|n_events|n_total|" in capsys.readouterr().out
+    main(["query", "approx_heavy_locations", "--data", sample_data("sf0.001"), "--set", "one_in=1"])
+    assert [line for line in capsys.readouterr().out.split() if "|" in line] == ["|tmc_code|n_events|n_total|"]
+
+
+def test_a_model_trained_on_the_index_foresees_the_daily_slowdown(spark, tmp_path, run):
+    speeds = [60, 61] * 6 + [10, 11] * 6
+    series = [sample for day in range(1, 29) for sample in samples(1, f"2024-02-{day:02d} 07:00", speeds)]
+    write_speed_index(frame(spark, SERIES, series + samples(1, "2024-02-29 07:55", [5])), f"{tmp_path}/index")
+    write_speed_index(frame(spark, SERIES, samples(1, "2024-02-29 07:00", speeds[:12])), f"{tmp_path}/index")
+    run("train --index @index --end 2024-02-29 --model @model")
+    run("forecast --index @index --model @model --at 2024-02-29T07:55 --output @forecast")
+    ((code, window_end, last_speed, predicted_speed, risk),) = rows(spark.read.parquet(f"{tmp_path}/forecast"))
+    assert (code, window_end, last_speed) == (1, "2024-02-29 08:10:00", 61)
+    assert predicted_speed < 20 and risk > 0.5
 
 
 @pytest.mark.parametrize("options", ["--chars 13", "--bbox 1,2", "--start yesterday"])
