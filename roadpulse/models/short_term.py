@@ -35,15 +35,18 @@ class SpeedForecaster:
 
     @classmethod
     def fit(cls, series: DataFrame) -> "SpeedForecaster":
+        """Learn from every sample whose location has a sample 15 minutes later."""
         profile = CalendarProfile.fit(series)
         examples = _situations(series, profile, is_training=True).where("later_speed IS NOT NULL")
         return cls(profile, fit_linear(examples, _pulls(), F.col("later_speed") - F.col("speed")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SpeedForecaster":
+        """Read what :meth:`save` wrote."""
         return cls(CalendarProfile.load(spark, f"{path}/profile"), LinearRegressionModel.load(f"{path}/regression"))
 
     def save(self, path: str) -> None:
+        """Write the model to a new folder."""
         self.profile.save(f"{path}/profile")
         self.regression.save(f"{path}/regression")
 
@@ -63,6 +66,7 @@ class OnsetModel:
 
     @classmethod
     def fit(cls, series: DataFrame) -> "OnsetModel":
+        """Learn from every sample that is not slow and whose outcome the series holds."""
         profile = CalendarProfile.fit(series)
         situations = _situations(series, profile, is_training=True)
         cases = situations.where((F.col("speed") >= SLOW_KMH) & F.col("later_speed").isNotNull())
@@ -72,9 +76,11 @@ class OnsetModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "OnsetModel":
+        """Read what :meth:`save` wrote."""
         return cls(CalendarProfile.load(spark, f"{path}/profile"), LogisticRegressionModel.load(f"{path}/classifier"))
 
     def save(self, path: str) -> None:
+        """Write the model to a new folder."""
         self.profile.save(f"{path}/profile")
         self.classifier.save(f"{path}/classifier")
 

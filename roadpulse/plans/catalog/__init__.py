@@ -1,0 +1 @@
+"""Ready-made queries on the location catalog, with their SQL."""

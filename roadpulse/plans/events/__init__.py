@@ -1,0 +1 @@
+"""Ready-made queries on events and the log, with their SQL."""

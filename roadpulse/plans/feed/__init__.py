@@ -1,0 +1 @@
+"""Ready-made queries on feed snapshots, with their SQL."""

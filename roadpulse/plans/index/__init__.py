@@ -1,0 +1 @@
+"""Ready-made queries on the speed index, with their SQL."""

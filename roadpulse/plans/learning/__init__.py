@@ -1,0 +1 @@
+"""Ready-made queries on learned models, with their SQL."""

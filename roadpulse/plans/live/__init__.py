@@ -1,0 +1 @@
+"""Ready-made queries on live streams, with their SQL."""

@@ -1,0 +1 @@
+"""Ready-made queries on maps, with their SQL."""

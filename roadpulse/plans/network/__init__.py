@@ -1,0 +1 @@
+"""Ready-made queries on the road network, with their SQL."""

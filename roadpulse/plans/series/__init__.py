@@ -1,0 +1 @@
+"""Ready-made queries on speeds over time, with their SQL."""

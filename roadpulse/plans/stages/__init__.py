@@ -1,0 +1 @@
+"""Ready-made queries on the live jobs' single stages, with their SQL."""

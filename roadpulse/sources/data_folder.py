@@ -27,12 +27,15 @@ class DataFolder:
         self._root = str(root).rstrip("/")
 
     def path(self, table: str) -> str:
+        """Where a table is stored."""
         return f"{self._root}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
+        """A table with its declared schema."""
         return read_files(self._spark, self.path(table), TABLES[table])
 
     def stream(self, table: str) -> DataFrame:
+        """A table as a stream whose first micro-batch holds all its present rows."""
         return read_files(self._spark, self.path(table), TABLES[table], streaming=True)
 
     def snapshots(self) -> DataFrame:

@@ -28,12 +28,15 @@ class FolderLog:
     path: str
 
     def create(self, spark: SparkSession) -> None:
+        """Make the folder, so that consumers can start before the first append."""
         Folder(spark, self.path).create()
 
     def read(self, spark: SparkSession, streaming: bool) -> DataFrame:
+        """The messages of all segments."""
         return read_files(spark, self.path, MESSAGES, streaming=streaming)
 
     def append(self, payloads: DataFrame, segment: str | None) -> None:
+        """Number the rows' ``payload`` and add them as one segment, unless the log has ``segment`` already."""
         messages = payloads.withColumn("message_id", F.monotonically_increasing_id()).select(
             "message_id",
             F.xxhash64(F.current_timestamp(), F.shiftright("message_id", _ROW_BITS)).alias("log_partition"),
@@ -56,11 +59,13 @@ class KafkaLog:
         """Topics are made by the brokers or their administrators."""
 
     def read(self, spark: SparkSession, streaming: bool) -> DataFrame:
+        """The topic's messages from the earliest offset, unless the options name another."""
         reader = (spark.readStream if streaming else spark.read).format("kafka")
         records = reader.options(**self._options(subscribe=self.topic, startingOffsets="earliest")).load()
         return self.as_messages(records)
 
     def append(self, payloads: DataFrame, segment: str | None) -> None:
+        """Send the rows' ``payload``. A topic has no segments, so a repeated append repeats its messages."""
         records = payloads.select(F.col("payload").alias("value"))
         records.write.format("kafka").options(**self._options(topic=self.topic)).save()
 

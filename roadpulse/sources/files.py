@@ -21,6 +21,7 @@ class Folder:
 
     @property
     def is_local(self) -> bool:
+        """Whether the folder is on this machine's own file system."""
         return self._system.getUri().getScheme() == "file"
 
     def create(self) -> None:
@@ -29,6 +30,7 @@ class Folder:
             self._system.mkdirs(self._child(""))
 
     def has(self, name: str) -> bool:
+        """Whether a file or subfolder exists."""
         return self._system.exists(self._child(name))
 
     def names(self, subfolder: str = "") -> list[str]:
@@ -39,6 +41,7 @@ class Folder:
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()

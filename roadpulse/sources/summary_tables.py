@@ -32,7 +32,10 @@ def write_tile_pyramid(tiles: DataFrame, path: str) -> None:
     """Write :func:`roadpulse.operators.tiles.tile_pyramid` to a new folder, by geohash length and date."""
     partitions = ["tile_chars", "tile_date"]
     dated = tiles.withColumn("tile_date", utc_date(F.col("hour_start")))
-    dated.hint("rebalance", *partitions).write.parquet(path, partitionBy=partitions)
+    # Ranges of geohashes share a large partition among tasks, and let a viewer skip the files of other regions.
+    n_tasks = tiles.sparkSession.sparkContext.defaultParallelism
+    ordered = dated.repartitionByRange(n_tasks, *partitions, "geohash").sortWithinPartitions(*partitions, "geohash")
+    ordered.write.parquet(path, partitionBy=partitions)
 
 
 def read_tile_pyramid(spark: SparkSession, path: str) -> DataFrame:

@@ -31,6 +31,7 @@ class AggregateJob:
     max_delay_s: int = MAX_DELAY_S
 
     def start(self, spark: SparkSession, run: Run) -> list[StreamingQuery]:
+        """Start or resume the job, and return its streams."""
         messages = read_event_log(spark, self.log, streaming=True)
         events = decode_events(messages, strict=self.quarantine is None)
         means = window_avg_speed(events, self.minutes, "message_id", self.max_delay_s)

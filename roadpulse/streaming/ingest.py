@@ -45,6 +45,7 @@ class IngestJob:
             Box.parse(self.bbox)
 
     def start(self, spark: SparkSession, run: Run) -> list[StreamingQuery]:
+        """Start or resume the job, and return its stream."""
         open_log(self.log).create(spark)
         pace = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
         snapshots = read_flow_payloads(spark, self.snapshots, self.snapshot_format, streaming=True, **pace)
