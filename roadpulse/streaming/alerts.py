@@ -60,19 +60,20 @@ def slowdown_spread(events: DataFrame, within_s: int = 120) -> DataFrame:
     those of two slots of its roadway, and a busy roadway is shared among tasks.
     """
     readings = _without_nearby_copies(events.where(is_slow(F.col("speed"))).select(*IDENTITY))
-    slow = (
-        with_event_time(readings)
-        .select(*IDENTITY, "stream_time")
-        .dropDuplicates()
-        .withColumn("slot", F.floor(F.col("ts_ms") / (1000 * within_s)))
-    )
-    earlier, later = (slow.toDF(*[f"{side}_{name}" for name in slow.columns]) for side in ("from", "to"))
-    earlier = earlier.withColumn("from_slot", F.explode(F.array(F.col("from_slot"), F.col("from_slot") + 1)))
+
+    # Each side needs its own watermark. With a shared one Spark reuses the shuffle behind it, and the side
+    # that reads the reused shuffle never learns the watermark, so its state would grow for ever.
+    def side(prefix: str) -> DataFrame:
+        distinct = with_event_time(readings).select(*IDENTITY, "stream_time").dropDuplicates()
+        slotted = distinct.withColumn("slot", F.floor(F.col("ts_ms") / (1000 * within_s)))
+        return slotted.toDF(*[f"{prefix}_{name}" for name in slotted.columns])
+
+    earlier = side("from").withColumn("from_slot", F.explode(F.array(F.col("from_slot"), F.col("from_slot") + 1)))
     follows = F.expr(
         "from_mid = to_mid AND from_slot = to_slot AND from_tmc_code != to_tmc_code "
         f"AND to_stream_time > from_stream_time AND to_stream_time <= from_stream_time + INTERVAL {within_s} SECONDS"
     )
-    return earlier.join(later, follows).select(
+    return earlier.join(side("to"), follows).select(
         F.col("from_mid").alias("mid"),
         F.col("from_tmc_code").alias("from_code"),
         "from_ts_ms",

@@ -15,6 +15,7 @@ from roadpulse.streaming import alerts, tables, views
 from roadpulse.streaming.aggregate import AggregateJob
 from roadpulse.streaming.ingest import IngestJob
 from roadpulse.streaming.runner import Run, append_to_files, wait_for
+from roadpulse.streaming.watch import APPENDING, watch_log
 from tests.builders import OUT_OF_ORDER, at, body, event, frame, item, message, ms, roadway, write_file
 from tests.support import rows
 
@@ -215,3 +216,17 @@ def test_late_events_correct_a_published_window_and_a_repeated_delivery_counts_o
     feed(tables.keep_corrected_windows, [])
     stored = tables.corrected_windows_table(spark, tmp_path / "out").read()
     assert rows(stored, "n_events", "speed", "n_versions", "first_speed") == [(1, 70, 1, 70), (3, 30, 2, 10)]
+
+
+@pytest.mark.parametrize("name", [*APPENDING, "distinct-events"])
+def test_state_is_forgotten_once_the_watermark_has_passed(spark, tmp_path, name):
+    counting = spark.newSession()
+    counting.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "true")
+    busy_minute, much_later = [event(code, "10:00", 5, code) for code in range(40)], [event(40, "11:00", 5)]
+    state_sizes = []
+    for number, events in enumerate([busy_minute, much_later]):
+        write_file(tmp_path / f"log/{number}.parquet", MESSAGES, map(message, events))
+        stream = watch_log(counting, name, f"{tmp_path}/log", f"{tmp_path}/out", Run(f"{tmp_path}/checkpoint"))
+        wait_for([stream])
+        state_sizes.append(sum(operator.numRowsTotal for operator in stream.lastProgress.stateOperators))
+    assert state_sizes[0] >= 40 and state_sizes[1] <= 5
