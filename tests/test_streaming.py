@@ -1,15 +1,19 @@
 """Streams that are fed step by step, and stopped and restarted between the steps."""
 
 import time
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadpulse.operators.events import decode_events
+from roadpulse.plans.live import queries
+from roadpulse.plans.registry import expected_sql
 from roadpulse.schemas import EVENTS, MESSAGES, SNAPSHOTS
+from roadpulse.sources.data_folder import DataFolder
 from roadpulse.sources.event_log import read_event_log
-from roadpulse.sources.files import read_files
+from roadpulse.sources.files import append_segment, read_files
 from roadpulse.sources.speed_index import index_table
 from roadpulse.streaming import alerts, tables, views
 from roadpulse.streaming.aggregate import AggregateJob
@@ -17,7 +21,7 @@ from roadpulse.streaming.ingest import IngestJob
 from roadpulse.streaming.runner import Run, append_to_files, wait_for
 from roadpulse.streaming.watch import APPENDING, watch_log
 from tests.builders import OUT_OF_ORDER, at, body, event, frame, item, message, ms, roadway, write_file
-from tests.support import rows
+from tests.support import assert_matches_sql, rows, sample_data
 
 
 def forget_last_commits(checkpoint: Path) -> None:
@@ -230,3 +234,24 @@ def test_state_is_forgotten_once_the_watermark_has_passed(spark, tmp_path, name)
         wait_for([stream])
         state_sizes.append(sum(operator.numRowsTotal for operator in stream.lastProgress.stateOperators))
     assert state_sizes[0] >= 40 and state_sizes[1] <= 5
+
+
+def test_events_in_time_order_give_the_same_rows_in_portions_as_in_one_backlog(spark, tmp_path):
+    backlog_queries = {
+        "sliding-means": queries.stream_sliding_average,
+        "tile-speeds": queries.stream_tile_speeds,
+        "slow-sessions": queries.stream_slow_sessions,
+        "silences": queries.stream_silence_alerts,
+        "sudden-drops": queries.stream_sudden_drops,
+        "slowdown-spread": queries.stream_slowdown_spread,
+    }
+    data = sample_data("sf0.01")
+    cuts = ["2025-03-01", "2025-03-19 08:12:30", "2025-03-19 08:16", "2025-03-20 16:21", "2025-04-01"]
+    for first, last in pairwise(map(ms, cuts)):
+        portion = DataFolder(spark, data).events().where(f"ts_ms >= {first} AND ts_ms < {last}")
+        append_segment(portion, tmp_path / "inbox")
+        events = read_files(spark, tmp_path / "inbox", EVENTS, streaming=True)
+        run = Run(f"{tmp_path}/checkpoints")
+        wait_for([append_to_files(view(events), f"{tmp_path}/{n}", run.part(n)) for n, view in APPENDING.items()])
+    for name, query in backlog_queries.items():
+        assert assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), expected_sql(query), data) > 0
