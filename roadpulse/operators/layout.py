@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StructType, TimestampType
+from pyspark.sql import types as T
 
 from roadpulse.session import checkpointed
 
@@ -39,7 +39,7 @@ def lookup_table(table: DataFrame, max_elements: int | None = None) -> DataFrame
     the large side stays where it is. Beyond that the join shuffles; because the table is then a plain scan
     and not an aggregate, adaptive execution can split the partitions of hot keys.
 
-    Rows must have a known greatest size: no texts, and arrays only with their ``max_elements``.
+    Rows must have a known greatest size: no texts, and arrays or bytes only with their ``max_elements``.
     """
     row_bytes = _ROW_OVERHEAD_BYTES + _max_bytes(table.schema, max_elements)
     table = checkpointed(table)
@@ -47,11 +47,13 @@ def lookup_table(table: DataFrame, max_elements: int | None = None) -> DataFrame
     return F.broadcast(table) if table.count() * row_bytes <= limit else table
 
 
-def _max_bytes(kind: DataType, max_elements: int | None) -> int:
-    if isinstance(kind, NumericType | BooleanType | DateType | TimestampType):
+def _max_bytes(kind: T.DataType, max_elements: int | None) -> int:
+    if isinstance(kind, T.NumericType | T.BooleanType | T.DateType | T.TimestampType):
         return 8
-    if isinstance(kind, StructType):
+    if isinstance(kind, T.StructType):
         return 16 + sum(_max_bytes(field.dataType, max_elements) for field in kind)
-    if isinstance(kind, ArrayType) and max_elements is not None:
+    if isinstance(kind, T.BinaryType) and max_elements is not None:
+        return 16 + max_elements
+    if isinstance(kind, T.ArrayType) and max_elements is not None:
         return 24 + max_elements * (1 + _max_bytes(kind.elementType, max_elements))
     raise TypeError(f"the size of a lookup table with a column of {kind.simpleString()} is not known")
