@@ -38,6 +38,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 0)
 
     A network learns to tell the two sets apart and scores the rows that it has not seen. Above a threshold that only
     positives pass, the sets' shares differ by the prior. The threshold with the least upper confidence bound is taken.
+    Few rows lower the estimate a little, since too high a prior hides negatives and too low a one does little harm.
     """
     if min(len(positive), len(unlabelled)) < 2:
         return 1.0
@@ -50,7 +51,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 0)
     unlabelled_share = 1 - np.searchsorted(of_unlabelled, of_positive) / len(unlabelled)
     doubt = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in (positive, unlabelled))
     best = np.argmin((unlabelled_share + doubt) / positive_share)
-    return float(np.clip(unlabelled_share[best] / positive_share[best], _LEAST_PRIOR, 1.0))
+    return float(np.clip((unlabelled_share[best] - doubt / 3) / positive_share[best], _LEAST_PRIOR, 1.0))
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> Network:
