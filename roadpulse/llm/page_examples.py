@@ -6,7 +6,7 @@ set in random layouts whose labels are known: with semantic tags, with telling c
 
 import html
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from random import Random
 
 import numpy as np
@@ -45,7 +45,7 @@ _FURNITURE = frozenset(
     + [f".{name}" for part, (_, names) in PARTS.items() if part not in ("article", "frame") for name in names.split()]
 )
 # A private-use character that marks article text in a composed page until it has been parsed.
-_MARK = ""
+_MARK = "\ue000"
 
 
 def markup_labels(blocks: Sequence[Block]) -> np.ndarray:
@@ -72,11 +72,12 @@ class PageComposer:
         stock = [phrase for phrases in PHRASES.values() for phrase in phrases]
         self._words = " ".join([*prose, *stock]).replace(_MARK, "").split()
         self._random = Random(seed)
-        self._tag_chance = self._name_chance = 0.0
+        self._tag_chance = self._name_chance = self._cell_chance = 0.0
 
     def page(self) -> tuple[list[Block], np.ndarray]:
         """The blocks of a new page and their labels."""
         self._tag_chance, self._name_chance = (self._random.choice([0.0, 0.0, 0.6, 1.0, 1.0]) for _ in range(2))
+        self._cell_chance = 0.8 * self._happens(0.1)
         after = self._some(0.3, self._share, self._related, self._advert, self._form) + self._some(0.5, self._comments)
         column = self._some(0.2, self._menu, self._advert) + self._some(0.95, self._article) + after
         middle = self._some(0.25, self._sidebar) + self._framed(column) + self._some(0.4, self._sidebar)
@@ -84,7 +85,8 @@ class PageComposer:
         body = top + self._framed(middle) + self._some(0.8, self._footer) + self._some(0.2, self._notice)
         if self._happens(0.05):
             body = self._article() if self._happens(0.5) else self._paragraphs("p", self._count(1, 6))
-        blocks = leaf_blocks(f"<body>{f'<form>{body}</form>' if self._happens(0.02) else self._framed(body)}</body>")
+        frame = "table" if self._cell_chance else "form" if self._happens(0.03) else "span"
+        blocks = leaf_blocks(f"<body><{frame}>{self._framed(body)}</{frame}></body>")
         labels = np.array([_MARK in block.text for block in blocks], float)
         return [block._replace(text=block.text.replace(_MARK, "")) for block in blocks], labels
 
@@ -185,12 +187,12 @@ class PageComposer:
         return self._random.choice([" ", " | ", " &gt; "]).join(links)
 
     def _framed(self, content: str) -> str:
-        if self._happens(0.05):
-            return f"<table><tr><td>{content}</td></tr></table>"
         return self._part("frame", content) if self._happens(0.5) else content
 
     def _part(self, part: str, content: str, tag: str | None = None) -> str:
         semantic, names = PARTS[part]
+        if tag is None and self._happens(self._cell_chance):
+            return f"<tr><td>{f'<table>{content}</table>' if '</td></tr>' in content else content}</td></tr>"
         tag = tag or (semantic if self._happens(self._tag_chance) else "div")
         if not self._happens(self._name_chance):
             names = PARTS["frame"][1] if self._happens(0.15) else "x"
@@ -208,7 +210,7 @@ class PageComposer:
         text = " ".join([self._words[place % len(self._words)] for place in range(start, start + n_words)])
         return mark + html.escape(text) + "." * self._happens(0.8 if most_words > 14 else 0.2)
 
-    def _some(self, chance: float, *makers) -> str:
+    def _some(self, chance: float, *makers: Callable[[], str]) -> str:
         return "".join(make() for make in self._random.sample(makers, len(makers)) if self._happens(chance))
 
     def _count(self, least: int, most: int) -> int:
