@@ -1,4 +1,4 @@
-"""Small helpers that decide where work runs. None of them changes a result."""
+"""Small helpers that decide where work runs. They change the order of rows, on which no result may depend."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +41,12 @@ def lookup_table(table: DataFrame, max_elements: int | None = None) -> DataFrame
 
     Rows must have a known greatest size: no texts, and arrays or bytes only with their ``max_elements``.
     """
+    return broadcast_if_small(checkpointed(table), max_elements)
+
+
+def broadcast_if_small(table: DataFrame, max_elements: int | None = None) -> DataFrame:
+    """:func:`lookup_table` for a table that is stored already."""
     row_bytes = _ROW_OVERHEAD_BYTES + _max_bytes(table.schema, max_elements)
-    table = checkpointed(table)
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
     return F.broadcast(table) if table.count() * row_bytes <= limit else table
 

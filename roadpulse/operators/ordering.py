@@ -55,8 +55,12 @@ class OrderedRows:
 
     def earlier_count(self) -> Column:
         """The number of the group's earlier rows."""
-        inherited = self._inherited(F.count("*"), operator.add)
-        return F.count("*").over(self._earlier) + F.coalesce(inherited, F.lit(0))
+        return self.earlier_sum(F.lit(1))
+
+    def earlier_sum(self, value: Column) -> Column:
+        """The sum of the integer ``value`` over the group's earlier rows, or 0 if there are none."""
+        inherited = self._inherited(F.sum(value), operator.add)
+        return F.coalesce(F.sum(value).over(self._earlier), F.lit(0)) + F.coalesce(inherited, F.lit(0))
 
     def _cut(self, number: Column) -> list[Column]:
         """The position at which chunk ``number`` ends and the next begins; nulls if there is no next."""

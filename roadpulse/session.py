@@ -21,12 +21,18 @@ SQL_DEFAULTS = {
     # A JSON object that repeats a name is still an object; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+# Settings that only take effect when a session starts.
+_START_DEFAULTS = {
+    # Spark removes the files of a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every expression would add most of a second to each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. The master comes from ``settings`` or ``spark-submit``."""
-    # Recording the Python call site of every expression would add most of a second to each micro-batch.
-    chosen = {"spark.python.sql.dataFrameDebugging.enabled": "false", **(settings or {})}
+    chosen = {**_START_DEFAULTS, **(settings or {})}
     return configure(SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate())
 
 
@@ -47,6 +53,20 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
+@contextmanager
+def overridden_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the duration of the block, whatever the session has set."""
+    own = {name: value for name in settings if (value := spark.conf.get(name, None)) is not None}
+    with default_settings(spark, settings):
+        try:
+            for name in own:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name, value in own.items():
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may fall back on a temporary one."""
     context = spark.sparkContext
@@ -60,9 +80,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """The library's own part of the shared folder."""
+    return f"{shared_folder(spark)}/roadpulse"
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/roadpulse/{label}-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -1,10 +1,19 @@
 """Folder operations on whatever file system a path names, through the session's Hadoop client."""
 
+import os
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from roadpulse.session import configure
+from roadpulse.session import configure, scratch_root
+
+SINGLE_WRITER = "spark.roadpulse.singleWriter"
+
+# File systems on which only one of two writers can take a name.
+_EXCLUSIVE_SCHEMES = ("file", "hdfs", "viewfs", "webhdfs", "swebhdfs", "abfs", "abfss", "ofs", "o3fs")
 
 
 class Folder:
@@ -12,9 +21,10 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._conf = spark.conf
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._new_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._scheme = self._system.getUri().getScheme()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -22,7 +32,7 @@ class Folder:
     @property
     def is_local(self) -> bool:
         """Whether the folder is on this machine's own file system."""
-        return self._system.getUri().getScheme() == "file"
+        return self._scheme == "file"
 
     def create(self) -> None:
         """Make the folder unless it is there."""
@@ -40,6 +50,17 @@ class Folder:
         found = (status.getPath().getName() for status in self._system.listStatus(self._child(subfolder)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def stamp(self) -> set[tuple[str, int, int]]:
+        """The path, size and time of every file here and below, to notice changes without reading any."""
+        stamps, waiting = set(), [self._child("")]
+        while waiting:
+            for status in self._system.listStatus(waiting.pop()):
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                else:
+                    stamps.add((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+        return stamps
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._system.open(self._child(name))
@@ -50,38 +71,92 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Write a new file that appears whole or not at all."""
-        draft = f"_drafts/{uuid.uuid4().hex}"
-        stream = self._system.create(self._child(draft), False)
+        with self.draft() as draft:
+            stream = self._system.create(self._child(draft), False)
+            try:
+                stream.write(text.encode())
+            finally:
+                stream.close()
+            self.publish(draft, name)
+
+    def claim(self, name: str, text: str) -> None:
+        """Like :meth:`write_text`, where it matters that of two writers one gets a FileExistsError.
+
+        A store that cannot promise this is refused, unless the session declares that it is the only writer.
+        """
+        if self._scheme not in _EXCLUSIVE_SCHEMES and self._conf.get(SINGLE_WRITER, "false") != "true":
+            raise OSError(f"{self.path} cannot keep two writers apart; set {SINGLE_WRITER}=true if there is only one")
+        self.write_text(name, text)
+
+    @contextmanager
+    def draft(self) -> Iterator[str]:
+        """A new name out of readers' sight. What the block writes there and does not publish is removed."""
+        name = f"_drafts/{uuid.uuid4().hex}"
         try:
-            stream.write(text.encode())
+            yield name
         finally:
-            stream.close()
-        self.publish(draft, name)
+            self._system.delete(self._child(name), True)
 
     def publish(self, draft: str, name: str) -> None:
-        """Give a finished file or subfolder its final name, which must be free."""
-        target = self._child(name)
+        """Give a finished file or subfolder its final name. A name that is taken is a FileExistsError."""
+        source, target = self._child(draft), self._child(name)
         self._system.mkdirs(target.getParent())
-        if self.has(name) or not self._system.rename(self._child(draft), target):
-            problem = FileExistsError if self.has(name) else OSError
-            raise problem(f"could not rename {self / draft} to {self / name}")
+        try:
+            if self.is_local:
+                # Hadoop's local rename overwrites. A hard link never does, nor does renaming onto a filled folder.
+                source, target = (self._system.pathToFile(path).getPath() for path in (source, target))
+                (os.rename if os.path.isdir(source) else os.link)(source, target)
+            elif self.has(name) or not self._system.rename(source, target):
+                raise OSError(f"could not rename {self / draft} to {self / name}")
+        except OSError as error:
+            if self.has(name):
+                raise FileExistsError(f"{self / name} is there already") from error
+            raise
 
     def _child(self, name: str):
         return self._new_path(self / name)
 
 
-def append_segment(rows: DataFrame, path: str, segment: str | None = None) -> None:
-    """Add rows to an append-only Parquet folder as one subfolder, unless ``segment`` is already there.
+def write_once(folder: Folder, name: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a new subfolder, given its path, unless ``name`` is there already.
 
-    The rows are written out of sight and then renamed. Readers never see half a segment, and a job that
-    repeats a step under the same segment name adds nothing.
+    It is written out of sight and then renamed. Readers never see half of it, and a repeated step adds nothing.
     """
-    folder = Folder(rows.sparkSession, path)
-    attempt = uuid.uuid4().hex
-    name = f"segment-{segment or attempt}"
     if not folder.has(name):
-        rows.write.parquet(folder / f"_drafts/{attempt}")
-        folder.publish(f"_drafts/{attempt}", name)
+        with folder.draft() as draft:
+            write(folder / draft)
+            folder.publish(draft, name)
+
+
+def append_segment(rows: DataFrame, path: str, segment: str | None = None) -> None:
+    """Add rows to an append-only Parquet folder as one subfolder, unless ``segment`` is already there."""
+    write_once(Folder(rows.sparkSession, path), f"segment-{segment or uuid.uuid4().hex}", rows.write.parquet)
+
+
+def append_missing(rows: DataFrame, path: str) -> None:
+    """Add those of ``rows`` that an append-only folder lacks, so that a job which is run again adds nothing."""
+    if Folder(rows.sparkSession, path).names():
+        rows = rows.exceptAll(read_files(rows.sparkSession, path, rows.schema.toDDL()))
+    append_segment(rows, path)
+
+
+def content_name(rows: DataFrame) -> str:
+    """A name for a step that follows from its input rows, whatever their order, to recognise it when it is repeated."""
+    total = F.sum(F.xxhash64(*rows.columns).cast("decimal(28, 0)"))
+    return rows.agg(F.md5(F.concat_ws(":", F.count("*"), total))).first()[0]
+
+
+@contextmanager
+def spooled(rows: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]:
+    """``rows`` computed once into the shared folder, and removed after the block. Nothing is held in memory.
+
+    A filter on the column ``split_by`` reads only the files of its values.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, scratch_root(spark))
+    with folder.draft() as draft:
+        rows.write.parquet(folder / draft, partitionBy=split_by)
+        yield spark.read.schema(rows.schema).parquet(folder / draft)
 
 
 def read_files(

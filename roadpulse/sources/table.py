@@ -1,14 +1,14 @@
 """Parquet tables that can be appended to and upserted while they are being read.
 
 Overwriting Parquet in place deletes the old files before the new ones are there, so a stop in between loses
-data. Here every write goes to a new folder, and a small version file, written last, lists the folders that
-make up the table. Nothing is ever deleted; :meth:`Table.superseded` tells what may be.
+data. Here every write goes to a new folder, and a small version file, written last, makes it part of the table.
+A version lists the folders only of the partitions that it changed, and points to older versions for the others, so
+neither a commit nor the read of one partition grows with the number of writes. No stored row is ever deleted;
+:meth:`Table.superseded` tells what may be.
 """
 
-import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,10 @@ from pyspark.sql.types import StructType
 
 from roadpulse.session import configure
 from roadpulse.sources.files import Folder
+from roadpulse.sources.journal import Journal
+
+# The partition column, with its one value, of a table that has none of its own.
+_WHOLE = "whole"
 
 
 class BatchId(NamedTuple):
@@ -35,7 +39,8 @@ class ConcurrentWriteError(RuntimeError):
 
 class _Version(NamedTuple):
     number: int
-    folders: list[str]
+    folders: dict[str, list[str]]
+    listed_in: dict[str, int]
     dropped: list[str]
     last_batches: dict[str, int]
     last_replacement: int
@@ -45,38 +50,54 @@ class Table:
     """A table as it was when this object was made, or after the last change made through it.
 
     A stream may append while another job replaces rows; the appended rows stay. Of two jobs that replace
-    rows at the same time, the slower one fails.
+    rows at the same time, the slower one fails. A change without any effect adds no version.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
         self._spark = configure(spark)
         self._folder = Folder(spark, path)
+        self._journal = Journal(self._folder, "_versions")
         self._schema = StructType.fromDDL(schema)
         self._partition_by = partition_by
-        self._version = self._newest()
+        self._loaded = {0: _Version(0, {}, {}, [], {}, 0)}
+        self._version = self._load(self._journal.last_number())
 
     @property
     def exists(self) -> bool:
         """Whether anything, even no rows, has been written."""
         return self._version.number > 0
 
+    @property
+    def partitions(self) -> list[str]:
+        """The values, as text, of the partitions that hold rows."""
+        return sorted(self._version.listed_in)
+
+    def last_batch(self, stream: str) -> int:
+        """The number of the stream's newest micro-batch that changed the table, or -1."""
+        return self._version.last_batches.get(stream, -1)
+
     def has(self, batch: BatchId) -> bool:
         """Whether a micro-batch has already been applied."""
-        return batch.number <= self._version.last_batches.get(batch.stream, -1)
+        return batch.number <= self.last_batch(batch.stream)
 
-    def read(self, with_write_id: bool = False) -> DataFrame:
-        """The rows. Their ``write_id`` sorts in the order in which the writes that stored them began."""
-        rows = self._read(self._version.folders)
-        return rows if with_write_id else rows.drop("write_id")
+    def read(self, partitions: Iterable[str] | None = None, with_write_id: bool = False) -> DataFrame:
+        """The rows of all or some ``partitions``. Other partitions are not even listed.
+
+        The ``write_id`` of rows sorts in the order in which the writes that stored them began.
+        """
+        folders = self._folders_of(self._version, self.partitions if partitions is None else partitions)
+        schema = StructType(list(self._schema)).add("write_id", "string")
+        if folders:
+            reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
+            rows = reader.parquet(*[self._folder / name for name in folders])
+        else:
+            rows = self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
+        return rows.select(schema.names if with_write_id else self._schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The values, as text, of the partitions in which ``rows`` fall."""
         return {value for (value,) in rows.select(F.col(self._partition_by).cast("string")).distinct().collect()}
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which ``rows`` fall. Other partitions are not even listed."""
-        return self._read(self._folders_of(self.partitions_of(rows))).drop("write_id")
-
     def append(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Add rows."""
         self._commit(self._write(rows), None, batch)
@@ -84,74 +105,61 @@ class Table:
     def replace_partitions(self, rows: DataFrame, batch: BatchId | None = None, also: Iterable[str] = ()) -> None:
         """Replace the partitions in which ``rows`` fall and those in ``also``. Other files stay as they are."""
         added = self._write(rows)
-        self._commit(added, self._folders_of({*map(_partition_of, added), *also}), batch)
+        self._commit(added, self._folders_of(self._version, {*map(_partition_of, added), *also}), batch)
 
     def replace(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Replace all rows."""
-        self._commit(self._write(rows), self._version.folders, batch)
+        self.replace_partitions(rows, batch, also=self.partitions)
 
     def superseded(self) -> list[str]:
         """The folders that no longer belong to the table. Remove them once their last readers are done."""
-        dropped = (name for number in range(self._version.number) for name in self._load(number + 1).dropped)
-        return [self._folder / name for name in dropped if self._folder.has(name)]
-
-    def _read(self, folders: list[str]) -> DataFrame:
-        schema = StructType(list(self._schema)).add("write_id", "string")
-        if not folders:
-            return self._spark.range(0).select([F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).limit(0)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder.path)
-        return reader.parquet(*[self._folder / name for name in folders]).select(schema.names)
+        versions = (self._journal.read(number + 1) for number in range(self._version.number))
+        return [self._folder / name for version in versions for name in version["dropped"] if self._folder.has(name)]
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"write_id={self._version.number + 1:010d}-{uuid.uuid4().hex}"
         rows = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        if not self._partition_by:
-            rows.write.parquet(self._folder / write)
-            return [write]
         # Rebalancing gives few files per partition, yet still splits a large partition among tasks.
-        rows.hint("rebalance", self._partition_by).write.parquet(self._folder / write, partitionBy=self._partition_by)
-        return [f"{write}/{name}" for name in self._folder.names(write)]
+        rows = rows.hint("rebalance", self._partition_by) if self._partition_by else rows.withColumn(_WHOLE, F.lit(0))
+        write = f"write_id={self._version.number + 1:010d}-{uuid.uuid4().hex}"
+        with self._folder.draft() as draft:
+            rows.write.parquet(self._folder / draft, partitionBy=self._partition_by or _WHOLE)
+            if names := self._folder.names(draft):
+                self._folder.publish(draft, write)
+        return [f"{write}/{name}" for name in names]
 
-    def _commit(self, added: list[str], replaced: list[str] | None, batch: BatchId | None) -> None:
+    def _commit(self, added: list[str], replaced: Collection[str] | None, batch: BatchId | None) -> None:
         dropped, base = set(replaced or ()), self._version
+        changed = sorted({*map(_partition_of, [*added, *dropped])})
+        if self.exists and not changed:
+            return
         while replaced is None or base.last_replacement == self._version.last_replacement:
+            number, folders = base.number + 1, {}
+            for name in self._folders_of(base, changed) + added:
+                if name not in dropped:
+                    folders.setdefault(_partition_of(name), []).append(name)
+            unchanged = {partition: base.listed_in[partition] for partition in base.listed_in.keys() - changed}
             version = _Version(
-                number=base.number + 1,
-                folders=[name for name in base.folders if name not in dropped] + added,
+                number=number,
+                folders=folders,
+                listed_in=unchanged | dict.fromkeys(folders, number),
                 dropped=sorted(dropped),
                 last_batches=base.last_batches | ({batch.stream: batch.number} if batch else {}),
-                last_replacement=base.last_replacement if replaced is None else base.number + 1,
+                last_replacement=base.last_replacement if replaced is None else number,
             )
-            try:
-                self._folder.write_text(_version_file(version.number), json.dumps(version._asdict()))
-            except FileExistsError:
-                base = self._newest()
-            else:
-                self._version = version
+            if self._journal.try_add(number, version._asdict()):
+                self._version = self._loaded[number] = version
                 return
+            base = self._load(self._journal.last_number())
         raise ConcurrentWriteError(f"version {base.last_replacement} of {self._folder.path} replaced rows first")
 
-    def _folders_of(self, partitions: set[str]) -> list[str]:
-        return [name for name in self._version.folders if _partition_of(name) in partitions]
-
-    def _newest(self) -> _Version:
-        # Versions are numbered without gaps, so a few probes replace a listing that grows with every batch.
-        def is_free(number: int) -> bool:
-            return not self._folder.has(_version_file(number))
-
-        bound = 1
-        while not is_free(bound):
-            bound *= 2
-        return self._load(bisect_left(range(1, bound), True, key=is_free))
+    def _folders_of(self, version: _Version, partitions: Iterable[str]) -> list[str]:
+        stored = sorted(version.listed_in.keys() & set(partitions))
+        return [name for partition in stored for name in self._load(version.listed_in[partition]).folders[partition]]
 
     def _load(self, number: int) -> _Version:
-        if number == 0:
-            return _Version(0, [], [], {}, 0)
-        return _Version(**json.loads(self._folder.read_text(_version_file(number))))
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:010d}.json"
+        if number not in self._loaded:
+            self._loaded[number] = _Version(**self._journal.read(number))
+        return self._loaded[number]
 
 
 def _partition_of(folder: str) -> str:
