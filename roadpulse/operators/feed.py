@@ -5,6 +5,8 @@ order) → ``CF`` (readings). The body or an element is *faulty* if it is no JSO
 should have is missing, null or unusable. A fault spoils only what lies inside the faulty element.
 """
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ _FIELD_DEPTHS = {"RWS": 0, "RW": 1, "mid": 2, "PBT": 2, "FIS": 2, "FI": 3, "TMC"
 
 _ITEM = "struct<TMC: struct<PC: variant>, CF: array<struct<SP: string>>>"
 _ROADWAY = f"struct<mid: variant, PBT: string, FIS: array<struct<FI: array<{_ITEM}>>>>"
-_BODY = f"struct<RWS: array<struct<RW: array<{_ROADWAY}>>>>"
+_BODY = f"struct<RWS: array<struct<RW: array<{_ROADWAY}>>>, END: string>"
 
 # Parsing rewrites numbers, so those for which it matters are quoted first: ids that are no short plain
 # integers (the code 123.0 is not the code 123), and speeds that may be a negative zero.
@@ -32,15 +34,21 @@ def parse_flow_json(snapshots: DataFrame) -> DataFrame:
 
     The text goes through a variant, because that cast turns an element of the wrong kind into a null in
     its place, where ``from_json`` would lose its neighbours too. Parsing the body as the first element of
-    a list of two makes text after the closing brace a fault.
+    a list, before an end mark that it cannot know, makes text after the closing brace a fault.
     """
-    quoted = F.col("body")
+    plain = body = F.col("body")
+    for name in _FRAGILE_NUMBERS:
+        spellings = "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in name)
+        plain = F.regexp_replace(plain, f'"{spellings}"', f'"{name}"')
+    quoted = F.when(body.contains("\\u00"), plain).otherwise(body)
     # One pass per name is the faster way, because a pattern that starts with plain text can skip ahead.
     for name, condition in _FRAGILE_NUMBERS.items():
         quoted = F.regexp_replace(quoted, rf'"{name}"\s*+:\s*+{condition}({_JSON_NUMBER})', f'"{name}":"$1"')
-    pair = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit(",null]")))
+    mark = uuid.uuid4().hex
+    pair = F.try_parse_json(F.concat(F.lit("["), quoted, F.lit(f',{{"END":"{mark}"}}]')))
     parsed = snapshots.withColumn("body", F.try_variant_get(pair, "$", f"array<{_BODY}>"))
-    return parsed.withColumn("RWS", F.when(F.size("body") == 2, F.get("body", 0)["RWS"])).drop("body")
+    is_whole = (F.size(body) == 2) & (F.get(body, 1)["END"] == mark)
+    return parsed.withColumn("RWS", F.when(is_whole, F.get(body, 0)["RWS"])).drop("body")
 
 
 def flatten_flow(parsed: DataFrame) -> DataFrame:

@@ -48,6 +48,7 @@ def test_each_fault_is_reported_once_at_its_outermost_place(spark):
     road, good = "$.RWS[0].RW[0]", item(KNOWN, 1, 2)
     cases = [
         *[(text, [("$", "RWS")]) for text in (None, "", "{bad", "{}", "[]", '{"rws":[]}', '{"RWS":[]}}', "{'RWS':[]}")],
+        *[(body(roadway("m", TIME, good)) + rest, [("$", "RWS")]) for rest in (",1]junk", ',{"END":""}]', ",null]")],
         ('{"RWS":[]}', []),
         ('{"RWS":[{"RW":[]},7,{"RW":{}}]}', [("$.RWS[1]", "RW"), ("$.RWS[2]", "RW")]),
         (body("road"), [(road, "mid")]),
@@ -81,6 +82,12 @@ def test_numbers_keep_the_text_in_which_they_were_written(spark):
     assert {math.copysign(1, row.speed) for row in readings} == {-1}
 
 
+def test_names_may_be_spelled_with_escapes(spark):
+    text = body(roadway("MID", TIME, item("CODE", 7))).replace('"MID"', "1.50").replace('"CODE"', "2.50")
+    escaped = text.replace('"mid"', r'"\u006Did"').replace('"PC"', r'"\u0050\u0043"')
+    assert rows(valid_readings(snapshots(spark, [escaped])), "mid", "pc") == [("1.50", "2.50")]
+
+
 def test_text_that_looks_like_json_and_repeated_names_do_no_harm(spark):
     tricky = '"PC": 1.50, {"mid":2e3}'
     text = body(roadway(tricky, TIME, item(KNOWN, 7))).replace('"SP": 7', '"SP": "old", "SP": 7')
