@@ -50,9 +50,9 @@ def filter_known_tmc(readings: DataFrame, points: DataFrame) -> DataFrame:
     return readings.join(lookup_table(points.select("tmc_code")), "tmc_code", "left_semi")
 
 
-def locate_readings(readings: DataFrame, points: DataFrame, keep_unknown: bool = False) -> DataFrame:
-    """Add ``lat`` and ``lon`` to readings. Those of unknown codes are dropped, or get a null point."""
-    return readings.join(lookup_table(points), "tmc_code", "left" if keep_unknown else "inner")
+def locate_readings(readings: DataFrame, points: DataFrame) -> DataFrame:
+    """Add ``lat`` and ``lon`` to readings. Those of unknown codes are dropped."""
+    return readings.join(lookup_table(points), "tmc_code")
 
 
 def edited_points(edits: DataFrame) -> DataFrame:

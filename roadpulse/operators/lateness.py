@@ -7,7 +7,7 @@ minus the tolerated delay. Merely being older than that bound is not enough.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import MAX_DELAY_S, WINDOW_MINUTES, window_end_ms
@@ -22,6 +22,11 @@ def with_watermark(events: DataFrame, id_column: str, max_delay_s: int) -> DataF
     return arrivals.rows.withColumn("watermark_ms", watermark).drop("chunk")
 
 
+def is_late(minutes: int = WINDOW_MINUTES) -> Column:
+    """Whether an event of :func:`with_watermark` found its window closed."""
+    return F.coalesce(window_end_ms(F.col("ts_ms"), minutes) <= F.col("watermark_ms"), F.lit(False))
+
+
 def drop_late_events(
     events: DataFrame,
     id_column: str = "event_id",
@@ -29,9 +34,7 @@ def drop_late_events(
     max_delay_s: int = MAX_DELAY_S,
 ) -> DataFrame:
     """The events that are not late, each with its ``watermark_ms``."""
-    watermark = F.col("watermark_ms")
-    is_open = watermark.isNull() | (window_end_ms(F.col("ts_ms"), minutes) > watermark)
-    return with_watermark(events, id_column, max_delay_s).where(is_open)
+    return with_watermark(events, id_column, max_delay_s).where(~is_late(minutes))
 
 
 def live_window_means(

@@ -1,30 +1,43 @@
 """Sorting the contents of snapshots into located events and faults, with one parse and one lookup."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.operators.catalog import locate_readings
 from roadpulse.operators.feed import (
+    POSITIONS,
     fault_report,
     flatten_flow,
     is_reported_fault,
     is_valid_reading,
     parse_flow_json,
 )
+from roadpulse.operators.layout import lookup_table
 
 
 def screen_snapshots(snapshots: DataFrame, points: DataFrame) -> DataFrame:
     """One flattened row, with ``lat`` and ``lon``, for each event and each fault that ingest would meet."""
-    rows = locate_readings(flatten_flow(parse_flow_json(snapshots)), points, keep_unknown=True)
+    return screen_against(snapshots, lookup_table(points))
+
+
+def screen_against(snapshots: DataFrame, lookup: DataFrame) -> DataFrame:
+    """:func:`screen_snapshots` with the points as a lookup table, which a stream keeps from batch to batch."""
+    rows = flatten_flow(parse_flow_json(snapshots)).join(lookup, "tmc_code", "left")
     is_known = F.col("lat").isNotNull()
-    return rows.where((is_valid_reading() & is_known) | is_reported_fault(is_known)).drop("pc")
+    met = rows.where((is_valid_reading() & is_known) | is_reported_fault(is_known))
+    return met.drop("pc").withColumn("is_event", F.col("fault").isNull())
+
+
+def poll_order() -> list[Column]:
+    """The order in which screened rows were fetched: by poll, then by their place in its body."""
+    poll = [F.coalesce(part, F.lit(0)) for part in (F.unix_micros("fetched_at"), F.col("snapshot_id"))]
+    return [*poll, *map(F.col, POSITIONS.values())]
 
 
 def events_of(screened: DataFrame) -> DataFrame:
     """The events among the rows of :func:`screen_snapshots`."""
-    return screened.where("fault IS NULL")
+    return screened.where("is_event")
 
 
 def faults_of(screened: DataFrame) -> DataFrame:
     """The faults among the rows of :func:`screen_snapshots`, as they are quarantined."""
-    return screened.where("fault IS NOT NULL").select("snapshot_id", "feed_id", "fetched_at", *fault_report())
+    return screened.where("NOT is_event").select("snapshot_id", "feed_id", "fetched_at", *fault_report())

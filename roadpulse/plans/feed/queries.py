@@ -1,5 +1,7 @@
 """Queries on raw feed snapshots: ingesting them, and watching the feeds that send them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from roadpulse.functions.clock import MAX_DELAY_S
 from roadpulse.functions.text import print_hex
 from roadpulse.jobs.log import ingest_until_fault
 from roadpulse.operators.documents import to_speed_documents
-from roadpulse.operators.events import decode_messages
+from roadpulse.operators.events import decode_events, decode_messages
 from roadpulse.operators.feed import numbered_readings, valid_readings
+from roadpulse.operators.lateness import is_late, with_watermark
 from roadpulse.operators.screening import faults_of, screen_snapshots
 from roadpulse.schemas import EVENT_FIELDS, SNAPSHOT_FAULTS
 from roadpulse.session import scratch_folder
@@ -20,9 +23,13 @@ from roadpulse.sources.snapshots import land_snapshots
 from roadpulse.sources.speed_index import index_table
 from roadpulse.streaming.aggregate import AggregateJob
 from roadpulse.streaming.chain import run_feed_to_index
+from roadpulse.streaming.deliveries import deliver
 from roadpulse.streaming.ingest import IngestJob
 from roadpulse.streaming.runner import Run, wait_for
 
+# The times of fetching at which the ordered ingest is stopped and started again.
+POLL_STOPS = ("2025-03-21 16:30", "2025-03-22 08:10")
+
 
 def ingest_feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the snapshots through the ingest job and return its log, decoded, with each message's bytes."""
@@ -33,6 +40,17 @@ def ingest_feed_to_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.select(*EVENT_FIELDS, print_hex(F.col("payload")).alias("payload_hex"))
 
 
+def ingest_in_poll_order(spark: SparkSession, data_dir: str, stops: Sequence[str] = POLL_STOPS) -> DataFrame:
+    """Ingest across restarts, and return the stored log in its order of arrival with what a replay finds late."""
+    data, work = DataFolder(spark, data_dir), scratch_folder(spark, "ordered-ingest")
+    ingest = IngestJob(f"{work}/landing", data.path("tmc_catalog"), f"{work}/log", quarantine=f"{work}/faults")
+    for _ in deliver(data.snapshots(), stops, ingest.snapshots, time="fetched_at"):
+        wait_for(ingest.start(spark, Run(f"{work}/checkpoint")))
+    events = with_watermark(decode_events(read_event_log(spark, ingest.log), strict=True), "message_id", MAX_DELAY_S)
+    position = (F.col("log_offset") + 1).alias("log_position")
+    return events.select(position, "mid", "ts_ms", "speed", "tmc_code", is_late().alias("is_late"))
+
+
 def feed_to_index_live(spark: SparkSession, data_dir: str, minutes: int = 3) -> DataFrame:
     """Stream the snapshots through ingest, the log and aggregation, and return the closed windows' documents."""
     work = scratch_folder(spark, "feed-to-index")
@@ -84,5 +102,5 @@ def feed_box_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landed_ingest(data: DataFolder, work: str) -> IngestJob:
-    land_snapshots(data.read("flow_snapshots"), f"{work}/landing")
+    land_snapshots(data.snapshots(), f"{work}/landing")
     return IngestJob(f"{work}/landing", data.path("tmc_catalog"), f"{work}/log", quarantine=f"{work}/faults")

@@ -69,7 +69,8 @@ def locate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the event table to a new log, and return the events as a consumer of that log sees them."""
     log = scratch_folder(spark, "log")
-    event_log.write_event_log(DataFolder(spark, data_dir).events(), log)
+    arrival = [F.unix_micros("arrived_at"), F.col("event_id")]
+    event_log.write_event_log(DataFolder(spark, data_dir).events(), log, order=arrival)
     return events.decode_events(event_log.read_event_log(spark, log), strict=True).select(*EVENT_FIELDS)
 
 

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.geo import point_fault
 from roadpulse.operators.catalog import current_points
+from roadpulse.operators.events import filter_bbox
+from roadpulse.operators.layout import lookup_table
 from roadpulse.schemas import CATALOG_ENTRIES
-from roadpulse.sources.files import append_segment, read_files
+from roadpulse.sources.files import Folder, append_missing, read_files
 from roadpulse.sources.table import Table
 
 _POINTS = "tmc_code bigint, lat double, lon double"
@@ -38,6 +40,23 @@ def load_tmc_catalog(spark: SparkSession, path: str | None = None) -> DataFrame:
     return current_points(read_files(spark, path, CATALOG_ENTRIES))
 
 
+class CatalogLookup:
+    """The points of a catalog, or of a box in it, as a lookup table that is built anew only when its files change."""
+
+    def __init__(self, path: str | None, bbox: str | None = None):
+        self._path, self._bbox = path, bbox
+        self._stamp = self._lookup = None
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The lookup table as of now."""
+        stamp = set() if self._path is None else Folder(spark, self._path).stamp()
+        if stamp != self._stamp:
+            points = load_tmc_catalog(spark, self._path)
+            self._lookup = lookup_table(points if self._bbox is None else filter_bbox(points, self._bbox))
+            self._stamp = stamp
+        return self._lookup
+
+
 def write_catalog_csv(entries: DataFrame, path: str) -> None:
     """Write entries as CSV files with a header, the form in which they are edited by hand."""
     entries.select("entry_id", "tmc_code", "lat", "lon").write.csv(path, header=True)
@@ -54,5 +73,5 @@ def read_catalog_csv(spark: SparkSession, path: str, quarantine: str | None = No
     )
     judged = lines.withColumn("reason", reason)
     if quarantine:
-        append_segment(judged.where("reason IS NOT NULL"), quarantine)
+        append_missing(judged.where("reason IS NOT NULL"), quarantine)
     return judged.where("reason IS NULL").drop("malformed_line", "reason")

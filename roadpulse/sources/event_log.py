@@ -4,26 +4,34 @@ Both read as ``message_id, log_partition, log_offset, arrived_at, payload``. Tog
 ``message_id`` identify a message and give its place in arrival order.
 """
 
+import time
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators.events import encode_events
+from roadpulse.operators.events import decode_messages, encode_events
+from roadpulse.operators.ordering import OrderedRows
 from roadpulse.schemas import EVENT_FIELDS, MESSAGES
-from roadpulse.sources.files import Folder, append_segment, read_files
+from roadpulse.sources.files import Folder, read_files, spooled, write_once
+from roadpulse.sources.journal import Journal
 
 MESSAGE_KEY = ["arrived_at", "message_id"]
 
-# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
-_ROW_BITS = 33
 _KAFKA_PARTITION_BITS = 16
 
 
 @dataclass(frozen=True)
 class FolderLog:
-    """A log in which each append is a segment and each file a partition. Appends are exactly-once."""
+    """A log with one partition, in which each append is a segment of any number of files. Appends are exactly-once.
+
+    An append first reserves its range of offsets in a journal. Offsets, which are also the message ids, therefore run
+    on from segment to segment, and a lost segment shows as a gap.
+    """
 
     path: str
 
@@ -31,20 +39,28 @@ class FolderLog:
         """Make the folder, so that consumers can start before the first append."""
         Folder(spark, self.path).create()
 
-    def read(self, spark: SparkSession, streaming: bool) -> DataFrame:
+    def read(self, spark: SparkSession, streaming: bool, max_files: int | None = None) -> DataFrame:
         """The messages of all segments."""
-        return read_files(spark, self.path, MESSAGES, streaming=streaming)
-
-    def append(self, payloads: DataFrame, segment: str | None) -> None:
-        """Number the rows' ``payload`` and add them as one segment, unless the log has ``segment`` already."""
-        messages = payloads.withColumn("message_id", F.monotonically_increasing_id()).select(
+        pace = {"maxFilesPerTrigger": max_files} if max_files else {}
+        return read_files(spark, self.path, MESSAGES, streaming=streaming, **pace)
+
+    def append(self, events: DataFrame, order: Sequence[Column], segment: str | None) -> None:
+        """Number the events in ``order`` and add them as one segment, unless the log has ``segment`` already."""
+        folder, name = Folder(events.sparkSession, self.path), f"segment-{segment or uuid.uuid4().hex}"
+        folder.create()
+        if folder.has(name) or not (n_events := events.count()):
+            return
+        reserved = _reserve(Journal(folder, "_offsets"), name, n_events)
+        ordered = OrderedRows(events, [], order)
+        numbered = ordered.rows.select(*EVENT_FIELDS, (ordered.earlier_count() + reserved["first"]).alias("message_id"))
+        messages = encode_events(numbered).select(
             "message_id",
-            F.xxhash64(F.current_timestamp(), F.shiftright("message_id", _ROW_BITS)).alias("log_partition"),
-            (F.col("message_id") % (1 << _ROW_BITS)).alias("log_offset"),
-            F.current_timestamp().alias("arrived_at"),
+            F.lit(0).cast("bigint").alias("log_partition"),
+            F.col("message_id").alias("log_offset"),
+            F.timestamp_micros(F.lit(reserved["arrived_us"])).alias("arrived_at"),
             "payload",
         )
-        append_segment(messages, self.path, segment)
+        write_once(folder, name, messages.write.parquet)
 
 
 @dataclass(frozen=True)
@@ -58,15 +74,17 @@ class KafkaLog:
     def create(self, spark: SparkSession) -> None:
         """Topics are made by the brokers or their administrators."""
 
-    def read(self, spark: SparkSession, streaming: bool) -> DataFrame:
+    def read(self, spark: SparkSession, streaming: bool, max_files: int | None = None) -> DataFrame:
         """The topic's messages from the earliest offset, unless the options name another."""
+        if max_files:
+            raise ValueError("a topic has no files; pace it with maxOffsetsPerTrigger in its address")
         reader = (spark.readStream if streaming else spark.read).format("kafka")
         records = reader.options(**self._options(subscribe=self.topic, startingOffsets="earliest")).load()
         return self.as_messages(records)
 
-    def append(self, payloads: DataFrame, segment: str | None) -> None:
-        """Send the rows' ``payload``. A topic has no segments, so a repeated append repeats its messages."""
-        records = payloads.select(F.col("payload").alias("value"))
+    def append(self, events: DataFrame, order: Sequence[Column], segment: str | None) -> None:
+        """Send the events, each task in ``order``. A topic has no segments, so a repeated append repeats them."""
+        records = encode_events(events.sortWithinPartitions(*order)).select(F.col("payload").alias("value"))
         records.write.format("kafka").options(**self._options(topic=self.topic)).save()
 
     @staticmethod
@@ -95,11 +113,46 @@ def open_log(address: str) -> FolderLog | KafkaLog:
     return KafkaLog(parts.netloc, topic, dict(parse_qsl(parts.query)))
 
 
-def write_event_log(events: DataFrame, address: str, segment: str | None = None) -> None:
-    """Append one message per event. A folder log takes each named ``segment`` only once."""
-    open_log(address).append(encode_events(events.select(*EVENT_FIELDS)), segment)
-
-
-def read_event_log(spark: SparkSession, address: str, streaming: bool = False) -> DataFrame:
-    """The log's messages from the earliest on."""
-    return open_log(address).read(spark, streaming)
+def write_event_log(
+    events: DataFrame, address: str, segment: str | None = None, order: Sequence[Column] | None = None
+) -> None:
+    """Append one message per event. A folder log takes each named ``segment`` only once.
+
+    Messages arrive in ``order``, integer expressions that are never null, or else by event time. The layout of
+    ``events`` plays no part. They are scanned more than once, so they should be stored.
+    """
+    open_log(address).append(events, order or [F.col("ts_ms"), F.xxhash64(*EVENT_FIELDS)], segment)
+
+
+def read_event_log(
+    spark: SparkSession, address: str, streaming: bool = False, max_files: int | None = None
+) -> DataFrame:
+    """The log's messages from the earliest on. ``max_files`` limits the micro-batches of a stream over a folder."""
+    return open_log(address).read(spark, streaming, max_files)
+
+
+@contextmanager
+def sorted_messages(messages: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """For the duration of the block, the events among ``messages`` and the corrupt ones, from a single decoding."""
+    is_event = F.col("reason").isNull()
+    sorting = {"is_event": is_event, "payload": F.when(~is_event, F.col("payload"))}
+    with spooled(decode_messages(messages).withColumns(sorting), "is_event") as stored:
+        events, corrupt = stored.where("is_event"), stored.where("NOT is_event")
+        yield events.drop("is_event", "payload", "reason"), corrupt.drop("is_event", *EVENT_FIELDS)
+
+
+def _reserve(journal: Journal, segment: str, n_messages: int) -> dict:
+    """The next free offsets and a time of arrival that never goes back. A retry gets its own reservation again."""
+    while True:
+        number = journal.last_number()
+        last = journal.read(number) if number else {"segment": None, "first": 0, "n_messages": 0, "arrived_us": 0}
+        if (last["segment"], last["n_messages"]) == (segment, n_messages):
+            return last
+        reserved = {
+            "segment": segment,
+            "first": last["first"] + last["n_messages"],
+            "n_messages": n_messages,
+            "arrived_us": max(time.time_ns() // 1000, last["arrived_us"]),
+        }
+        if journal.try_add(number + 1, reserved):
+            return reserved

@@ -10,13 +10,13 @@ from roadpulse.functions.clock import instant
 from roadpulse.sources.files import Folder
 
 
-def deliver(rows: DataFrame, cuts: Sequence[datetime | str], inbox: str) -> Iterator[int]:
+def deliver(rows: DataFrame, cuts: Sequence[datetime | str], inbox: str, time: str = "arrived_at") -> Iterator[int]:
     """Add ``rows`` to the new folder ``inbox`` one delivery at a time, yielding its number after each.
 
-    Deliveries are split by ``arrived_at`` at ``cuts``; a row exactly at a cut goes to the later one.
+    Deliveries are split by the column ``time`` at ``cuts``; a row exactly at a cut goes to the later one.
     """
     folder = Folder(rows.sparkSession, inbox)
-    number = sum(((F.col("arrived_at") >= instant(cut)).cast("int") for cut in cuts), F.lit(0))
+    number = sum(((F.col(time) >= instant(cut)).cast("int") for cut in cuts), F.lit(0))
     rows.withColumn("delivery", number).write.partitionBy("delivery").parquet(folder / "_pending")
     for delivery in range(len(cuts) + 1):
         if folder.has(f"_pending/delivery={delivery}"):

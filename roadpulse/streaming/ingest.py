@@ -1,18 +1,16 @@
 """The ingest job: feed snapshots become located events in the binary log."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.geo import Box
-from roadpulse.operators.events import filter_bbox
-from roadpulse.operators.layout import spread
-from roadpulse.operators.screening import events_of, faults_of, screen_snapshots
-from roadpulse.session import cached
-from roadpulse.sources.catalog import load_tmc_catalog
+from roadpulse.operators.screening import events_of, faults_of, poll_order, screen_against
+from roadpulse.sources.catalog import CatalogLookup
 from roadpulse.sources.event_log import open_log, write_event_log
-from roadpulse.sources.files import append_segment
+from roadpulse.sources.files import append_segment, spooled
 from roadpulse.sources.snapshots import read_flow_payloads
 from roadpulse.sources.table import BatchId
 from roadpulse.streaming.runner import Run, for_each_batch
@@ -24,12 +22,12 @@ class FeedFaultError(ValueError):
 
 @dataclass(frozen=True)
 class IngestJob:
-    """Reads the snapshots that land in a folder and appends one message per event to ``log``.
+    """Reads the snapshots that land in a folder and appends one message per event to ``log``, in poll order.
 
     With a ``quarantine`` folder, faults are set aside there and cost only the readings inside them. Without
     one, the first fault fails the job before anything of its micro-batch is published. ``bbox`` limits the
-    job to the locations in a rectangle. The catalog is read for every micro-batch, so edits need no restart.
-    ``max_files`` makes the job work off a long backlog in micro-batches of that many files.
+    job to the locations in a rectangle. The catalog is read again when it changes, so edits need no restart.
+    ``max_files`` makes the job work off a long backlog in micro-batches of that many files, oldest first.
     """
 
     snapshots: str
@@ -49,15 +47,12 @@ class IngestJob:
         open_log(self.log).create(spark)
         pace = {"maxFilesPerTrigger": self.max_files} if self.max_files else {}
         snapshots = read_flow_payloads(spark, self.snapshots, self.snapshot_format, streaming=True, **pace)
-        return [for_each_batch(snapshots, self._publish, run)]
+        return [for_each_batch(snapshots, partial(self._publish, CatalogLookup(self.catalog, self.bbox)), run)]
 
-    def _publish(self, snapshots: DataFrame, batch: BatchId) -> None:
-        points = load_tmc_catalog(snapshots.sparkSession, self.catalog)
-        if self.bbox is not None:
-            points = filter_bbox(points, self.bbox)
-        with cached(screen_snapshots(spread(snapshots, "snapshot_id"), points)) as screened:
+    def _publish(self, catalog: CatalogLookup, snapshots: DataFrame, batch: BatchId) -> None:
+        with spooled(screen_against(snapshots, catalog.current(snapshots.sparkSession)), "is_event") as screened:
             if self.quarantine is not None:
                 append_segment(faults_of(screened), self.quarantine, str(batch))
-            elif fault := faults_of(screened).first():
+            elif fault := faults_of(screened).orderBy("fetched_at", "snapshot_id").first():
                 raise FeedFaultError(f"snapshot {fault.snapshot_id}: {fault.reason}")
-            write_event_log(events_of(screened), self.log, str(batch))
+            write_event_log(events_of(screened), self.log, str(batch), poll_order())
