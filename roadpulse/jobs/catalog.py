@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.operators.catalog import added_points, invalid_points, locate_readings, merge_edits
-from roadpulse.operators.feed import valid_readings
-from roadpulse.operators.layout import spread
-from roadpulse.schemas import CATALOG_EDITS, EVENT_FIELDS
+from roadpulse.operators.catalog import added_points, invalid_points, merge_edits
+from roadpulse.operators.screening import events_of, poll_order, screen_snapshots
+from roadpulse.schemas import CATALOG_EDITS
 from roadpulse.sources.catalog import catalog_table, load_tmc_catalog
 from roadpulse.sources.event_log import write_event_log
-from roadpulse.sources.files import Folder, append_segment, read_files
+from roadpulse.sources.files import Folder, append_missing, append_segment, read_files
 from roadpulse.sources.snapshots import read_flow_payloads
 
 _RECOVERED = "snapshot_id bigint, mid string, ts_ms bigint, lon double, lat double, speed double, tmc_code bigint"
@@ -23,7 +22,7 @@ def store_catalog(spark: SparkSession, entries: str | None, catalog: str) -> Non
 def apply_catalog_edits(spark: SparkSession, edits: str, catalog: str, quarantine: str) -> None:
     """Upsert the latest valid edit of each code into the stored catalog, and set invalid edits aside."""
     delivered = read_files(spark, edits, CATALOG_EDITS)
-    append_segment(invalid_points(delivered).distinct(), quarantine)
+    append_missing(invalid_points(delivered).distinct(), quarantine)
     table = catalog_table(spark, catalog)
     table.replace(merge_edits(table.read(), delivered))
 
@@ -45,11 +44,11 @@ def recover_added_locations(
     folder = Folder(spark, ledger)
     folder.create()
     added = added_points(load_tmc_catalog(spark, catalog), read_files(spark, edits, CATALOG_EDITS))
-    archive = spread(read_flow_payloads(spark, snapshots, snapshot_format), "snapshot_id")
-    recorded = read_files(spark, ledger, _RECOVERED)
-    events = locate_readings(valid_readings(archive), added).join(recorded, ["snapshot_id", "tmc_code"], "left_anti")
-    append_segment(events.select("snapshot_id", *EVENT_FIELDS), ledger)
+    events = events_of(screen_snapshots(read_flow_payloads(spark, snapshots, snapshot_format), added))
+    new = events.join(read_files(spark, ledger, _RECOVERED), ["snapshot_id", "tmc_code"], "left_anti")
+    append_segment(new, ledger)
     for segment in sorted(set(folder.names()) - set(folder.names("_sent"))):
-        write_event_log(read_files(spark, folder / segment, _RECOVERED), log, f"recovered-{segment}")
+        owed = read_files(spark, folder / segment, new.schema.toDDL())
+        write_event_log(owed, log, f"recovered-{segment}", poll_order())
         folder.write_text(f"_sent/{segment}", "")
     return read_files(spark, ledger, _RECOVERED)

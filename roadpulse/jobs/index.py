@@ -1,35 +1,45 @@
-"""Jobs that fill and maintain the speed index. Each makes one change, which readers see whole or not at all."""
+"""Jobs that fill and maintain the speed index. Each makes one change, which readers see whole or not at all.
+
+Running one again on the same input leaves the same documents and the same quarantine.
+"""
 
 from collections.abc import Collection
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import HOUR_S, WINDOW_MINUTES, as_utc, hour_start, instant, plus_seconds, utc_date
 from roadpulse.operators.documents import SAMPLE_KEY, parse_documents, readable, speed_series, unreadable
-from roadpulse.operators.events import decode_events, decode_messages
+from roadpulse.operators.events import decode_events
 from roadpulse.operators.lateness import live_window_means
 from roadpulse.operators.layout import spread
 from roadpulse.operators.screening import events_of, faults_of, screen_snapshots
 from roadpulse.operators.windows import per_window, window_avg_speed
-from roadpulse.schemas import EVENT_FIELDS, RAW_DOCUMENTS
-from roadpulse.session import cached, staged
+from roadpulse.schemas import RAW_DOCUMENTS
+from roadpulse.session import staged
 from roadpulse.sources.catalog import load_tmc_catalog
-from roadpulse.sources.event_log import read_event_log
-from roadpulse.sources.files import append_segment, read_files
+from roadpulse.sources.event_log import read_event_log, sorted_messages
+from roadpulse.sources.files import append_missing, content_name, read_files, spooled
 from roadpulse.sources.snapshots import read_flow_payloads
-from roadpulse.sources.speed_index import as_index_rows, index_table, without_replays, write_speed_index
+from roadpulse.sources.speed_index import as_index_rows, dates_between, index_table, without_replays
+from roadpulse.sources.table import BatchId, Table
 
 
 def import_documents(
     spark: SparkSession, documents: str, index: str, quarantine: str, drop_replays: bool = False
 ) -> None:
-    """Add text documents from Parquet files to the index, and set the unreadable ones aside."""
-    raw = spread(read_files(spark, documents, RAW_DOCUMENTS), "doc_id")
-    with cached(parse_documents(raw)) as parsed:
-        append_segment(unreadable(parsed), quarantine)
-        write_speed_index(speed_series(readable(parsed)) if drop_replays else readable(parsed), index)
+    """Add text documents from Parquet files to the index, and set the unreadable ones aside.
+
+    The index remembers a checksum of each set of documents that it has taken, and takes none twice.
+    """
+    raw, table = read_files(spark, documents, RAW_DOCUMENTS), index_table(spark, index)
+    batch = BatchId(f"import-{content_name(raw)}", 0)
+    if table.has(batch):
+        return
+    with spooled(parse_documents(spread(raw, "doc_id"))) as parsed:
+        append_missing(unreadable(parsed), quarantine)
+        table.append(as_index_rows(speed_series(readable(parsed)) if drop_replays else readable(parsed)), batch)
 
 
 def backfill_index(
@@ -48,8 +58,8 @@ def backfill_index(
     that it covers in full; all others then stay as they are.
     """
     archive = spread(read_flow_payloads(spark, snapshots, snapshot_format), "snapshot_id")
-    with cached(screen_snapshots(archive, load_tmc_catalog(spark, catalog))) as screened:
-        append_segment(faults_of(screened), quarantine)
+    with spooled(screen_snapshots(archive, load_tmc_catalog(spark, catalog)), "is_event") as screened:
+        append_missing(faults_of(screened), quarantine)
         # One catalog locates the whole run, so all events of a code have the same point.
         point = F.first("lat").alias("lat"), F.first("lon").alias("lon")
         means = per_window(events_of(screened), *point, F.avg("speed").alias("speed"), minutes=minutes)
@@ -72,18 +82,15 @@ def repair_index(spark: SparkSession, log: str, index: str, quarantine: str, min
     """Recompute every window of the log, late events included, and upsert it by code and window end.
 
     Only the dates of those windows are rewritten. There, ``outcome`` becomes replaced, inserted or kept.
-    The time that :func:`compact_index` has rolled up is final, because its windows would count twice.
+    A window would count twice in an hour that :func:`compact_index` has rolled up for its code. It goes to the
+    subfolder ``windows`` of ``quarantine``, as corrupt messages go to ``messages``.
     """
-    with cached(decode_messages(read_event_log(spark, log))) as messages:
-        append_segment(messages.where("reason IS NOT NULL").drop(*EVENT_FIELDS), quarantine)
-        means = window_avg_speed(messages.where("reason IS NULL"), minutes, "message_id")
-        computed = staged(as_index_rows(means, minutes), "repaired-windows")
+    with sorted_messages(read_event_log(spark, log)) as (events, corrupt):
+        append_missing(corrupt, f"{quarantine}/messages")
+        computed = staged(as_index_rows(window_avg_speed(events, minutes, "message_id"), minutes), "repaired-windows")
     table = index_table(spark, index)
-    stored = table.read_partitions_of(computed)
-    end_s = F.unix_seconds("window_end")
-    (final_until_s,) = stored.where(F.col("span_minutes") > minutes).agg(F.max(end_s)).first()
-    if final_until_s is not None:
-        computed = computed.where(end_s > final_until_s)
+    computed = _without_rolled_up(computed, table, f"{quarantine}/windows")
+    stored = table.read(table.partitions_of(computed))
     kept = stored.join(computed, SAMPLE_KEY, "left_anti").withColumn("outcome", F.lit("kept"))
     known = stored.select(*SAMPLE_KEY, F.lit(True).alias("was_stored")).distinct()
     outcome = F.when(F.col("was_stored"), "replaced").otherwise("inserted")
@@ -103,15 +110,12 @@ def compact_index(
     if as_utc(hourly_until).timestamp() % HOUR_S:
         raise ValueError(f"{hourly_until} is not a full hour")
     table = index_table(spark, index)
-    stored = table.read(with_write_id=True)
-    if since is not None:
-        stored = stored.where(F.col("index_date") >= utc_date(instant(since)))
-    latest = without_replays(stored)
+    dates = dates_between(table, since, None)
+    latest = without_replays(table.read(dates, with_write_id=True))
     is_old = F.col("window_end") <= instant(hourly_until)
-    hour_end = hour_start(plus_seconds(F.col("window_end"), HOUR_S - 1))
     hours = (
         latest.where(is_old)
-        .groupBy("tmc_code", hour_end.alias("window_end"))
+        .groupBy("tmc_code", _hour_end().alias("window_end"))
         .agg(
             *[F.min_by(name, "window_end").alias(name) for name in ("lat", "lon")],
             (F.sum(F.col("speed") * F.col("n_samples")) / F.sum("n_samples")).alias("speed"),
@@ -121,4 +125,22 @@ def compact_index(
     )
     # The last windows of a day move to the next date, which can leave their own empty.
     compacted = as_index_rows(latest.where(~is_old).unionByName(hours))
-    table.replace_partitions(compacted, also=table.partitions_of(stored))
+    table.replace_partitions(compacted, also=dates)
+
+
+def _hour_end() -> Column:
+    return hour_start(plus_seconds(F.col("window_end"), HOUR_S - 1))
+
+
+def _without_rolled_up(windows: DataFrame, table: Table, quarantine: str) -> DataFrame:
+    """Set aside the windows whose code has their hour as one document, unless they are that hour themselves."""
+    key = ["tmc_code", "hour_end"]
+    windows = windows.withColumn("hour_end", F.when(F.col("span_minutes") != 60, _hour_end()))
+    # The last hour of a day is stored under the next date.
+    stored = table.read(table.partitions_of(windows.withColumn("index_date", utc_date(F.col("hour_end")))))
+    hours = stored.where("span_minutes = 60").select(*SAMPLE_KEY).toDF(*key)
+    refused = windows.join(hours, key, "left_semi").select(*SAMPLE_KEY, "lat", "lon", "speed", "span_minutes")
+    # Rounded, because a mean's last bits vary between runs and would make the same window look new.
+    reason = {"speed": F.round("speed", 9), "reason": F.lit("its hour is rolled up")}
+    append_missing(refused.withColumns(reason), quarantine)
+    return windows.join(hours, key, "left_anti").drop("hour_end")

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import instant, utc_date
-from roadpulse.operators.events import decode_messages
 from roadpulse.operators.feed import POSITIONS
-from roadpulse.operators.layout import lookup_table, spread
-from roadpulse.operators.screening import events_of, faults_of, screen_snapshots
+from roadpulse.operators.layout import lookup_table
+from roadpulse.operators.screening import events_of, faults_of, poll_order, screen_snapshots
 from roadpulse.schemas import EVENT_FIELDS, MESSAGES
-from roadpulse.session import cached, staged
+from roadpulse.session import staged
 from roadpulse.sources.catalog import load_tmc_catalog
-from roadpulse.sources.event_log import MESSAGE_KEY, read_event_log, write_event_log
-from roadpulse.sources.files import append_segment
+from roadpulse.sources.event_log import MESSAGE_KEY, read_event_log, sorted_messages, write_event_log
+from roadpulse.sources.files import append_missing, content_name
 from roadpulse.sources.snapshots import read_flow_payloads
 from roadpulse.sources.table import Table
 
@@ -31,22 +30,22 @@ def ingest_until_fault(
 
     No feed is walked in order: its stop is the least position among its faults, and its events are those
     at lesser positions. Returns ``feed_id, stopped_snapshot_id, n_events, last_ts_ms`` for every feed.
+    The log's segment is named after its events, so running the job again on the same input adds nothing.
     """
     polls = read_flow_payloads(spark, snapshots, snapshot_format)
-    screened = screen_snapshots(spread(polls, "snapshot_id"), load_tmc_catalog(spark, catalog))
-    screened = staged(screened, "screened-snapshots")
+    screened = staged(screen_snapshots(polls, load_tmc_catalog(spark, catalog)), "screened-snapshots")
     position = F.struct("fetched_at", "snapshot_id", *POSITIONS.values())
     first_faults = (
         screened.where("fault IS NOT NULL")
         .groupBy("feed_id")
         .agg(F.min(position).alias("stop"), F.min_by("fault", position).alias("fault"))
     )
-    append_segment(faults_of(first_faults.select("feed_id", "stop.*", "fault")), stops)
+    append_missing(faults_of(first_faults.select("feed_id", "stop.*", "fault", F.lit(False).alias("is_event"))), stops)
 
     stop_of_feed = lookup_table(first_faults.drop("fault"))
     events = events_of(screened).join(stop_of_feed, "feed_id", "left")
     published = events.where(F.col("stop").isNull() | (position < F.col("stop")))
-    write_event_log(published, log)
+    write_event_log(published, log, f"until-fault-{content_name(published.drop('stop'))}", poll_order())
 
     progress = published.groupBy("feed_id").agg(F.count("*").alias("n_events"), F.max("ts_ms").alias("last_ts_ms"))
     feeds = polls.select("feed_id").distinct().join(stop_of_feed, "feed_id", "left").join(progress, "feed_id", "left")
@@ -65,10 +64,9 @@ def archive_log(
     is_recent = F.lit(True) if since is None else F.col("arrived_at") >= instant(since)
     done = events.read().select(*MESSAGE_KEY).union(rejects.read().select(*MESSAGE_KEY)).where(is_recent)
     new = read_event_log(spark, log).where(is_recent).join(done, MESSAGE_KEY, "left_anti")
-    with cached(decode_messages(new)) as messages:
-        rejects.append(messages.where("reason IS NOT NULL"))
-        event_date = utc_date(F.timestamp_millis("ts_ms"))
-        events.append(messages.where("reason IS NULL").withColumn("event_date", event_date))
+    with sorted_messages(new) as (sound, corrupt):
+        rejects.append(corrupt)
+        events.append(sound.withColumn("event_date", utc_date(F.timestamp_millis("ts_ms"))))
 
 
 def archive_tables(spark: SparkSession, archive: str, quarantine: str) -> tuple[Table, Table]:

@@ -4,12 +4,13 @@ Location and time are stored typed, so that box and time filters reach the Parqu
 :func:`roadpulse.operators.documents.to_speed_documents` gives their text form.
 """
 
+import warnings
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import WINDOW_MINUTES, instant, utc_date
+from roadpulse.functions.clock import WINDOW_MINUTES, as_utc, utc_date
 from roadpulse.operators.documents import SAMPLE_KEY, in_time_range
 from roadpulse.sources.table import Table
 
@@ -48,16 +49,30 @@ def write_speed_index(speeds: DataFrame, path: str, minutes: int = WINDOW_MINUTE
 def read_speed_index(
     spark: SparkSession, path: str, start: datetime | str | None = None, end: datetime | str | None = None
 ) -> DataFrame:
-    """The documents whose window end lies from ``start`` to ``end``. Other dates' files are not opened."""
+    """The documents whose window end lies from ``start`` to ``end``. Other dates' folders are not listed."""
     return _in_range(spark, path, start, end).drop("write_id")
 
 
 def read_speed_series(
-    spark: SparkSession, path: str, start: datetime | str | None = None, end: datetime | str | None = None
+    spark: SparkSession,
+    path: str,
+    start: datetime | str | None = None,
+    end: datetime | str | None = None,
+    minutes: int = WINDOW_MINUTES,
 ) -> DataFrame:
-    """The index's five-minute documents as a speed series, which is what analyses and models take."""
-    windows = _in_range(spark, path, start, end).where(F.col("span_minutes") == WINDOW_MINUTES)
-    return without_replays(windows).drop("span_minutes", "n_samples")
+    """The index's documents of windows of ``minutes`` as a speed series. Analyses and models take five minutes.
+
+    A range that holds only windows of other lengths, such as rolled-up hours, is a ValueError. One that holds some
+    gives a warning.
+    """
+    documents = _in_range(spark, path, start, end)
+    lengths = dict(documents.groupBy("span_minutes").count().collect())
+    if others := {length: n for length, n in sorted(lengths.items()) if length != minutes}:
+        found = ", ".join(f"{n} of {length} minutes" for length, n in others.items())
+        if minutes not in lengths:
+            raise ValueError(f"this range of {path} has no windows of {minutes} minutes, but {found}")
+        warnings.warn(f"the series leaves out windows of {path} that do not last {minutes} minutes: {found}")
+    return without_replays(documents.where(F.col("span_minutes") == minutes)).drop("span_minutes", "n_samples")
 
 
 def without_replays(stored: DataFrame) -> DataFrame:
@@ -67,13 +82,15 @@ def without_replays(stored: DataFrame) -> DataFrame:
     return latest.select(*key, *[f"latest.{name}" for name in values])
 
 
+def dates_between(index: Table, start: datetime | str | None, end: datetime | str | None) -> list[str]:
+    """The partitions of the index that can hold a window end from ``start`` to ``end``."""
+    first, last = (str(as_utc(bound).date()) for bound in (start or datetime.min, end or datetime.max))
+    # ISO dates sort as text. Only the end of the very last window lies in a year of five digits, written with a sign.
+    return [day for day in index.partitions if first <= day <= last or (end is None and day.startswith("+"))]
+
+
 def _in_range(spark: SparkSession, path: str, start: datetime | str | None, end: datetime | str | None) -> DataFrame:
     index = index_table(spark, path)
     if not index.exists:
         raise FileNotFoundError(f"there is no speed index at {path}")
-    documents = in_time_range(index.read(with_write_id=True), start, end)
-    if start is not None:
-        documents = documents.where(F.col("index_date") >= utc_date(instant(start)))
-    if end is not None:
-        documents = documents.where(F.col("index_date") <= utc_date(instant(end)))
-    return documents
+    return in_time_range(index.read(dates_between(index, start, end), with_write_id=True), start, end)

@@ -26,9 +26,11 @@ def files_of(spark, index: str, date: str) -> list[str]:
     return [file for file in read_speed_index(spark, index).inputFiles() if f"index_date={date}" in file]
 
 
-def test_importing_sets_unreadable_documents_aside(spark, tmp_path, path):
+def test_importing_sets_unreadable_documents_aside_and_can_be_repeated(spark, tmp_path, path):
     raw = [(1, 1, "1.0,2.0", 5.0, TIME), (2, 1, "1.0, 2.0", 5.0, TIME), (3, 1, "1.0,2.0", 5.0, "today")]
-    import_documents(spark, write_file(tmp_path / "raw.parquet", RAW_DOCUMENTS, raw), path("index"), path("aside"))
+    for order in (raw, raw[::-1]):
+        file = write_file(tmp_path / "raw.parquet", RAW_DOCUMENTS, order)
+        import_documents(spark, file, path("index"), path("aside"))
     assert rows(read_speed_index(spark, path("index")), "doc_id", "lat", "lon") == [(1, 1.0, 2.0)]
     assert rows(read_files(spark, path("aside"), "doc_id bigint, reason string")) == [
         (2, "location unreadable"),
@@ -45,7 +47,7 @@ def test_a_backfill_replaces_only_its_dates_and_can_be_repeated(spark, tmp_path,
         backfill_index(spark, archive, None, path("index"), path("faults"))
         assert rows(read_speed_index(spark, path("index")), "tmc_code", "speed") == [(1, 22), (27944, 40)]
     assert files_of(spark, path("index"), "2024-01-02") == untouched != []
-    assert set(rows(read_files(spark, path("faults"), "snapshot_id bigint, field string"))) == {(2, "RWS")}
+    assert rows(read_files(spark, path("faults"), "snapshot_id bigint, field string")) == [(2, "RWS")]
 
 
 def test_a_stale_reading_replaces_no_date_outside_those_named(spark, tmp_path, path):
@@ -64,6 +66,26 @@ def test_a_repair_leaves_rolled_up_hours_alone(spark, tmp_path, path):
     assert rows(read_speed_index(spark, path("index")), "speed", "n_samples") == [(15, 2), (60, 1)]
 
 
+def test_after_a_compaction_every_window_is_stored_or_set_aside_once(spark, tmp_path, path):
+    write_speed_index(frame(spark, SERIES, samples(1, "10:55", [10]) + samples(1, "23:30", [20])), path("index"))
+    compact_index(spark, path("index"), "2024-01-03")
+    events = [event(1, "10:01", 30), event(2, "23:01", 40), event(3, "08:01", 50), event(4, "10:01", 60, code=2)]
+    log = write_file(tmp_path / "log.parquet", MESSAGES, [*map(message, events), (5, 0, 5, at("12:00"), None)])
+    for _ in range(2):
+        repair_index(spark, log, path("index"), path("aside"))
+        assert rows(read_speed_index(spark, path("index")), "speed") == [(10,), (20,), (50,), (60,)]
+        assert rows(read_files(spark, path("aside/windows"), "speed double")) == [(30,), (40,)]
+        assert rows(read_files(spark, path("aside/messages"), "reason string")) == [("no payload",)]
+
+
+def test_a_repair_in_shorter_windows_takes_no_document_for_rolled_up(spark, tmp_path, path):
+    write_speed_index(frame(spark, SERIES, samples(1, "10:05", [10, 20, 30])), path("index"))
+    log = write_file(tmp_path / "log.parquet", MESSAGES, map(message, [event(1, "10:01", 70), event(2, "10:13", 60)]))
+    repair_index(spark, log, path("index"), path("aside"), minutes=3)
+    repaired = rows(read_speed_index(spark, path("index")), "speed", "outcome")
+    assert repaired == [(10, "kept"), (20, "kept"), (60, "replaced"), (70, "inserted")]
+
+
 def test_a_repair_upserts_by_code_and_window_and_can_be_repeated(spark, tmp_path, path):
     stored = samples(1, "10:05", [11, 22]) * 2 + samples(1, "2024-01-05 10:05", [33])
     write_speed_index(frame(spark, SERIES, stored), path("index"))
@@ -127,7 +149,8 @@ def test_a_feed_stops_for_good_at_its_first_fault_and_others_go_on(spark, tmp_pa
         (5, 2, at("10:03"), body(roadway("m", TIME, item(27944, 5)))),
     ]
     archive = write_file(tmp_path / "archive.parquet", SNAPSHOTS, polls)
-    report = ingest_until_fault(spark, archive, None, path("log"), path("stops"))
+    for _ in range(2):
+        report = ingest_until_fault(spark, archive, None, path("log"), path("stops"))
     assert rows(report, "feed_id", "stopped_snapshot_id", "n_events") == [(1, 2, 2), (2, None, 1)]
     assert rows(decode_events(read_event_log(spark, path("log"))), "speed") == [(1,), (2,), (5,)]
     assert rows(read_files(spark, path("stops"), "feed_id bigint, snapshot_id bigint, field string")) == [(1, 2, "SP")]
@@ -137,11 +160,11 @@ def test_merging_the_same_edits_again_changes_no_point(spark, tmp_path, path):
     edits = [(1, at("11:00"), 27944, 1.0, 1.0), (2, at("10:00"), 27944, 2.0, 2.0), (3, at("12:00"), 27944, 99.0, 0.0)]
     delivered = write_file(tmp_path / "edits.parquet", CATALOG_EDITS, [*edits * 2, (4, at("10:00"), 5, 3.0, 3.0)])
     catalog_jobs.store_catalog(spark, None, path("catalog"))
-    for attempt in range(2):
-        catalog_jobs.apply_catalog_edits(spark, delivered, path("catalog"), path(f"rejected{attempt}"))
+    for _ in range(2):
+        catalog_jobs.apply_catalog_edits(spark, delivered, path("catalog"), path("rejected"))
         points = rows(load_tmc_catalog(spark, path("catalog")))
         assert points[:2] == [(5, 3.0, 3.0), (27944, 1.0, 1.0)] and len(points) == 6
-    assert rows(read_files(spark, path("rejected0"), "edit_id bigint, reason string")) == [(3, "latitude out of range")]
+    assert rows(read_files(spark, path("rejected"), "edit_id bigint, reason string")) == [(3, "latitude out of range")]
 
 
 def test_recovered_events_reach_the_log_once_even_after_a_stop(spark, tmp_path, path, monkeypatch):

@@ -81,9 +81,10 @@ def test_series_analyses_add_one_shuffle_to_the_series(plan_of, name):
 
 def test_a_time_range_prunes_the_index(spark, tmp_path, explained):
     write_speed_index(frame(spark, SERIES, samples(1, "23:50", [1, 2, 3])), tmp_path)
-    plan = explained(read_speed_index(spark, tmp_path, start="2024-01-02"))
-    assert re.search(r"PartitionFilters: \[[^]]*index_date#\d+ >= 2024-01-02", plan)
-    assert "GreaterThanOrEqual(window_end" in plan
+    write_speed_index(frame(spark, SERIES, samples(1, "2024-01-03 10:00", [4])), tmp_path)
+    one_day = read_speed_index(spark, tmp_path, start="2024-01-02", end="2024-01-02 23:55")
+    assert [file.split("/")[-2] for file in one_day.inputFiles()] == ["index_date=2024-01-02"]
+    assert "GreaterThanOrEqual(window_end" in explained(one_day)
 
 
 def test_only_a_small_input_is_spread(spark):

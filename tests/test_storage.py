@@ -1,6 +1,7 @@
 """Tables, segment folders, logs, exports and the shared folder."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 
 from roadpulse.schemas import SNAPSHOTS
 from roadpulse.session import default_settings, shared_folder
-from roadpulse.sources.catalog import load_tmc_catalog, read_catalog_csv
+from roadpulse.sources.catalog import CatalogLookup, load_tmc_catalog, read_catalog_csv
 from roadpulse.sources.event_log import FolderLog, KafkaLog, open_log
 from roadpulse.sources.exports import write_bulk_files
-from roadpulse.sources.files import append_segment, read_files
+from roadpulse.sources.files import SINGLE_WRITER, Folder, append_segment, read_files, spooled
 from roadpulse.sources.snapshots import read_flow_payloads
-from roadpulse.sources.speed_index import read_speed_index, write_speed_index
+from roadpulse.sources.speed_index import read_speed_index, read_speed_series, write_speed_index
 from roadpulse.sources.table import BatchId, ConcurrentWriteError, Table
-from tests.builders import SERIES, at, frame, samples
+from tests.builders import SERIES, at, frame, samples, write_file
 from tests.support import rows
 
 SCHEMA = "value bigint, part string"
@@ -78,6 +79,65 @@ def test_a_table_remembers_each_streams_batches(spark, open_table):
     assert [open_table().has(batch) for batch in asked] == [True, False, False]
 
 
+def test_two_threads_lose_none_of_their_commits(spark, tmp_path, monkeypatch):
+    def write_without_spark(table, value):
+        write_file(tmp_path / f"write_id={value}/part=a/0.parquet", "value bigint", [(value,)])
+        return [f"write_id={value}/part=a"]
+
+    # Quick writes make the two threads' commits collide all the time.
+    monkeypatch.setattr(Table, "_write", write_without_spark)
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda value: Table(spark, tmp_path, SCHEMA, "part").append(value), range(120)))
+    assert rows(Table(spark, tmp_path, SCHEMA, "part").read(), "value") == list(zip(range(120)))
+
+
+def test_a_store_that_cannot_keep_writers_apart_needs_the_promise_of_a_single_one(spark, tmp_path):
+    session = spark.newSession()
+    folder = Folder(session, tmp_path)
+    folder._scheme = "s3a"
+    with pytest.raises(OSError, match=SINGLE_WRITER):
+        folder.claim("name", "")
+    session.conf.set(SINGLE_WRITER, "true")
+    folder.claim("name", "")
+    with pytest.raises(FileExistsError):
+        folder.claim("name", "")
+
+
+def test_an_empty_batch_leaves_nothing_and_a_version_lists_only_what_it_changed(spark, tmp_path, open_table):
+    open_table().append(frame(spark, SCHEMA, [(1, "a")]))
+    before = sorted(tmp_path.rglob("*"))
+    open_table().append(frame(spark, SCHEMA, []), BatchId("stream", 1))
+    assert sorted(tmp_path.rglob("*")) == before
+    open_table().append(frame(spark, SCHEMA, [(2, "b")]))
+    assert "part=a" not in (tmp_path / "table/_versions/0000000002.json").read_text()
+
+
+def test_a_series_is_never_silently_cut_to_one_window_length(spark, tmp_path):
+    write_speed_index(frame(spark, SERIES, samples(1, "10:03", [1])), tmp_path, minutes=3)
+    assert rows(read_speed_series(spark, tmp_path, minutes=3), "speed") == [(1,)]
+    with pytest.raises(ValueError, match="no windows of 5 minutes, but 1 of 3 minutes"):
+        read_speed_series(spark, tmp_path)
+    write_speed_index(frame(spark, SERIES, samples(1, "10:05", [2])), tmp_path)
+    with pytest.warns(UserWarning, match="1 of 3 minutes"):
+        assert rows(read_speed_series(spark, tmp_path), "speed") == [(2,)]
+
+
+def test_the_catalog_lookup_is_built_anew_only_after_an_edit(spark, tmp_path):
+    file = tmp_path / "catalog.csv"
+    file.write_text("entry_id,tmc_code,lat,lon\n1,7,1.5,2.5\n")
+    catalog = CatalogLookup(str(file))
+    assert catalog.current(spark) is catalog.current(spark)
+    file.write_text("entry_id,tmc_code,lat,lon\n1,7,1.5,2.5\n2,8,3.5,4.5\n")
+    assert rows(catalog.current(spark), "tmc_code") == [(7,), (8,)]
+
+
+def test_spooled_rows_are_removed_after_use(spark):
+    with spooled(frame(spark, SCHEMA, [(1, "a"), (2, "b")]), "part") as stored:
+        files = [Path(file.removeprefix("file:")) for file in stored.inputFiles()]
+        assert rows(stored.where("part = 'b'")) == [(2, "b")] and all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files)
+
+
 def test_a_segment_appears_whole_and_only_once(spark, tmp_path):
     data = frame(spark, SCHEMA, [(1, "a"), (2, "a")])
     with pytest.raises(Exception, match="stop"):
