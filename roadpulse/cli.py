@@ -24,6 +24,7 @@ from roadpulse.sources.exports import write_bulk_files, write_events_tsv
 from roadpulse.sources.snapshots import FORMATS
 from roadpulse.sources.speed_index import read_speed_index
 from roadpulse.streaming.aggregate import AggregateJob
+from roadpulse.streaming.catch_up import FETCH_BYTES, CatchUpJob
 from roadpulse.streaming.chain import run_feed_to_index
 from roadpulse.streaming.ingest import IngestJob
 from roadpulse.streaming.runner import Run, wait_for
@@ -83,13 +84,18 @@ _ARGUMENTS = {
     "--at": {"help": "end of the window from which to look ahead", "type": as_utc, "required": True},
     "--dates": {"help": "only these dates of the index", "type": date.fromisoformat, "nargs": "+"},
     "--max-files": {"help": "most snapshot files in one micro-batch", "type": positive},
+    "--max-log-files": {"help": "most files of the log in one micro-batch", "type": positive},
+    "--fetch-bytes": {"help": "most bytes per partition in one fetch", "type": positive, "default": FETCH_BYTES},
+    "--bulk": {"help": "folder that also gets each closed window, in bulk-load files for a search index"},
+    "--state-partitions": {"help": "parts of the stream's state, fixed at its first start", "type": positive},
     "--since": {"help": "leave alone what is older than this time", "type": as_utc},
     "--chars": {"help": "geohash length", "type": int, "choices": range(1, MAX_CHARS + 1), "default": 6},
     "--to": {"help": "folder to write to", "required": True},
     "--output": {"help": "new folder for the whole result as Parquet; without it the first rows are printed"},
 }
 _SNAPSHOTS = "--snapshots --format --catalog"
-_STREAM = "--state --on-error --every"
+_STREAM = "--state --on-error --every --state-partitions"
+_AGGREGATE = "--log --index --window --max-delay --bulk --max-log-files"
 _SEARCH = "--index --start --end --bbox"
 
 _COMMANDS: dict[str, tuple[Handler, list[str]]] = {}
@@ -143,19 +149,25 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     wait_for(_ingest_job(args).start(spark, _run(args).part("ingest")))
 
 
-@_command("aggregate", f"--log --index --window --max-delay {_STREAM}")
+@_command("aggregate", f"{_AGGREGATE} {_STREAM}")
 def _aggregate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the event log into the speed index."""
     wait_for(_aggregate_job(args).start(spark, _run(args).part("aggregate")))
 
 
-@_command("live", f"{_SNAPSHOTS} --max-files --bbox --log --index --window --max-delay {_STREAM}")
+@_command("live", f"{_SNAPSHOTS} --max-files --bbox {_AGGREGATE} {_STREAM}")
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run ingest and aggregate together."""
     run_feed_to_index(spark, _ingest_job(args), _aggregate_job(args), _run(args))
 
 
-@_command("watch", "view --log --to --state --every")
+@_command("catch-up", "--log --to --window --fetch-bytes --max-delay")
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Work off a backlog of the log in bounded fetches, into a table of window means."""
+    CatchUpJob(args.log, args.to, args.window, args.fetch_bytes, args.max_delay).run(spark)
+
+
+@_command("watch", "view --log --to --state --every --state-partitions")
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the event log into a live view or alert."""
     wait_for([watch_log(spark, args.view, args.log, args.to, _run(args).part(args.view))])
@@ -259,7 +271,7 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _run(args: argparse.Namespace) -> Run:
-    return Run(f"{args.state}/checkpoints", args.every)
+    return Run(f"{args.state}/checkpoints", args.every, args.state_partitions)
 
 
 def _quarantine(args: argparse.Namespace, kind: str) -> str | None:
@@ -272,7 +284,8 @@ def _ingest_job(args: argparse.Namespace) -> IngestJob:
 
 
 def _aggregate_job(args: argparse.Namespace) -> AggregateJob:
-    return AggregateJob(args.log, args.index, _quarantine(args, "messages"), args.window, args.max_delay)
+    quarantine = _quarantine(args, "messages")
+    return AggregateJob(args.log, args.index, quarantine, args.window, args.max_delay, args.bulk, args.max_log_files)
 
 
 def _chosen_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -59,7 +59,7 @@ def export_bulk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the window means as bulk-load files for a search index, and return what the files hold."""
     folder = scratch_folder(spark, "bulk-export")
     write_bulk_files(window_avg_speed(DataFolder(spark, data_dir).events()), folder)
-    return read_bulk_files(spark, folder)
+    return read_bulk_files(spark, folder).drop("folder")
 
 
 def search_index_by_date(

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.analytics.profiles import hourly_means
 from roadpulse.operators.events import decode_events
@@ -10,8 +11,11 @@ from roadpulse.schemas import EVENTS
 from roadpulse.session import scratch_folder
 from roadpulse.sources.data_folder import DataFolder
 from roadpulse.sources.event_log import read_event_log
-from roadpulse.sources.files import read_files
+from roadpulse.sources.exports import read_bulk_files
+from roadpulse.sources.files import Folder, read_files
 from roadpulse.streaming import alerts, tables, views
+from roadpulse.streaming.aggregate import AggregateJob
+from roadpulse.streaming.catch_up import FETCH_BYTES, CatchUpJob
 from roadpulse.streaming.deliveries import deliver
 from roadpulse.streaming.runner import Run, append_to_files, run_backlog, wait_for
 
@@ -29,6 +33,26 @@ def aggregate_resume_after_stops(spark: SparkSession, data_dir: str, stops: Sequ
     return spark.read.schema(means.schema).parquet(f"{work}/means")
 
 
+def stream_bulk_documents(spark: SparkSession, data_dir: str, stops: Sequence[str] = LOG_STOPS) -> DataFrame:
+    """The documents that the aggregation job sends to bulk-load files across restarts, each with its delivery."""
+    work = scratch_folder(spark, "live-bulk")
+    job = AggregateJob(f"{work}/log", f"{work}/index", f"{work}/corrupt", bulk=f"{work}/bulk")
+    published_by = []
+    for delivery in deliver(DataFolder(spark, data_dir).read("event_log"), stops, job.log):
+        wait_for(job.start(spark, Run(f"{work}/checkpoint")))
+        published_by.append(F.when(F.col("folder").isin(Folder(spark, job.bulk).names()), delivery + 1))
+    return read_bulk_files(spark, job.bulk).withColumn("delivery_no", F.coalesce(*published_by)).drop("folder")
+
+
+def catch_up_log_in_fetches(spark: SparkSession, data_dir: str, fetch_bytes: int = FETCH_BYTES) -> DataFrame:
+    """The closed windows of the log, read in bounded fetches with a stop after the first, and no event lost."""
+    log = DataFolder(spark, data_dir).path("event_log")
+    job = CatchUpJob(log, scratch_folder(spark, "catch-up"), fetch_bytes=fetch_bytes)
+    job.run(spark, max_fetches=1)
+    job.run(spark)
+    return job.windows(spark).read().drop("window_date")
+
+
 def stream_sliding_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """A fifteen-minute mean speed per location, every five minutes."""
     return run_backlog(views.sliding_means(_events(spark, data_dir), minutes=15, slide_minutes=5), "sliding")
@@ -78,7 +102,7 @@ def stream_latest_speed(spark: SparkSession, data_dir: str, stops: Sequence[str]
     for _ in deliver(DataFolder(spark, data_dir).events(), stops, f"{work}/inbox"):
         events = read_files(spark, f"{work}/inbox", EVENTS, streaming=True)
         wait_for([tables.keep_latest_speeds(events, f"{work}/table", Run(f"{work}/checkpoint"))])
-    return tables.latest_speed_table(spark, f"{work}/table").read().drop("arrived_at", "event_id")
+    return tables.latest_speed_table(spark, f"{work}/table").read().drop("arrived_at", "event_id", "code_bucket")
 
 
 def stream_corrected_windows(spark: SparkSession, data_dir: str, stops: Sequence[str] = EVENT_STOPS) -> DataFrame:
@@ -87,7 +111,7 @@ def stream_corrected_windows(spark: SparkSession, data_dir: str, stops: Sequence
     for _ in deliver(DataFolder(spark, data_dir).events(), stops, f"{work}/inbox"):
         events = read_files(spark, f"{work}/inbox", EVENTS, streaming=True)
         wait_for([tables.keep_corrected_windows(events, f"{work}/table", Run(f"{work}/checkpoint"))])
-    return tables.corrected_windows_table(spark, f"{work}/table").read().drop("window_date")
+    return tables.corrected_windows_table(spark, f"{work}/table").read().drop("hour_no")
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

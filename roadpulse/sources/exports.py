@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators.documents import to_speed_documents
 from roadpulse.operators.events import events_to_tsv
-from roadpulse.sources.files import Folder
+from roadpulse.sources.files import Folder, write_once
 
 # The field types of a document, as a search index has to be told them before the first load.
 MAPPING = {
@@ -19,35 +19,57 @@ MAPPING = {
     }
 }
 
+_DOCUMENTS_PER_FILE = 100_000
 _ACTION = '{"index":'
 _DOCUMENT = "tmc_code bigint, location string, speed double, timestamp string"
 
 
-def write_bulk_files(speeds: DataFrame, path: str, documents_per_file: int = 100_000) -> None:
+def write_bulk_files(speeds: DataFrame, path: str, documents_per_file: int = _DOCUMENTS_PER_FILE) -> None:
     """Write window means as bulk-load JSON lines, with ``mapping.json`` beside them.
 
     A document's id is its code and window end, so loading a file again overwrites instead of doubling.
     Action and document are written as one record, which keeps the two lines together in one file.
     """
-    key = F.concat_ws("-", "tmc_code", F.unix_millis("window_end")).alias("_id")
-    action = F.to_json(F.struct(F.struct("_id").alias("index")))
-    document = F.to_json(F.struct(*MAPPING["properties"]))
-    pairs = to_speed_documents(speeds, key).select(F.concat_ws("\n", action, document))
-    pairs.write.option("maxRecordsPerFile", documents_per_file).text(path)
-    Folder(speeds.sparkSession, path).write_text("mapping.json", json.dumps(MAPPING, indent=2) + "\n")
+    _write_pairs(speeds, path, documents_per_file)
+    _write_mapping(Folder(speeds.sparkSession, path))
+
+
+def publish_bulk_files(speeds: DataFrame, path: str, name: str) -> None:
+    """Add the files of :func:`write_bulk_files` to a folder that a loader watches, as the subfolder ``name``.
+
+    They appear together and never change. A repeated ``name`` adds nothing, and neither do no rows.
+    """
+    folder = Folder(speeds.sparkSession, path)
+    _write_mapping(folder)
+    if not speeds.isEmpty():
+        write_once(folder, name, lambda draft: _write_pairs(speeds, draft, _DOCUMENTS_PER_FILE))
 
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of :func:`write_bulk_files`, each with its id as ``doc_key``."""
-    records = spark.read.text(path, lineSep=_ACTION, pathGlobFilter="part-*").where("value != ''")
+    """The documents of :func:`write_bulk_files`, each with its id as ``doc_key`` and the name of its ``folder``."""
+    records = spark.read.text(path, lineSep=_ACTION, pathGlobFilter="part-*", recursiveFileLookup=True)
     action, document = (F.split_part("value", F.lit("\n"), F.lit(line)) for line in (1, 2))
-    parsed = records.select(
+    parsed = records.where("value != ''").select(
         F.get_json_object(F.concat(F.lit(_ACTION), action), "$.index._id").alias("doc_key"),
         F.from_json(document, _DOCUMENT, {"mode": "FAILFAST"}).alias("document"),
+        F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias("folder"),
     )
-    return parsed.select("doc_key", "document.*")
+    return parsed.select("doc_key", "document.*", "folder")
 
 
 def write_events_tsv(events: DataFrame, path: str) -> None:
     """Write one line per event to a new folder of UTF-8 text files."""
     events_to_tsv(events).write.text(path)
+
+
+def _write_pairs(speeds: DataFrame, path: str, documents_per_file: int) -> None:
+    key = F.concat_ws("-", "tmc_code", F.unix_millis("window_end")).alias("_id")
+    action = F.to_json(F.struct(F.struct("_id").alias("index")))
+    document = F.to_json(F.struct(*MAPPING["properties"]))
+    pairs = to_speed_documents(speeds, key).select(F.concat_ws("\n", action, document))
+    pairs.write.option("maxRecordsPerFile", documents_per_file).text(path)
+
+
+def _write_mapping(folder: Folder) -> None:
+    if not folder.has("mapping.json"):
+        folder.write_text("mapping.json", json.dumps(MAPPING, indent=2) + "\n")

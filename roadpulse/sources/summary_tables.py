@@ -33,7 +33,7 @@ def write_tile_pyramid(tiles: DataFrame, path: str) -> None:
     partitions = ["tile_chars", "tile_date"]
     dated = tiles.withColumn("tile_date", utc_date(F.col("hour_start")))
     # Ranges of geohashes share a large partition among tasks, and let a viewer skip the files of other regions.
-    n_tasks = tiles.sparkSession.sparkContext.defaultParallelism
+    n_tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = dated.repartitionByRange(n_tasks, *partitions, "geohash").sortWithinPartitions(*partitions, "geohash")
     ordered.write.parquet(path, partitionBy=partitions)
 

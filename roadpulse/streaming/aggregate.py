@@ -3,15 +3,17 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.clock import MAX_DELAY_S, WINDOW_MINUTES
 from roadpulse.operators.events import corrupt_messages, decode_events
 from roadpulse.operators.windows import window_avg_speed
 from roadpulse.sources.event_log import read_event_log
+from roadpulse.sources.exports import publish_bulk_files
+from roadpulse.sources.files import spooled
 from roadpulse.sources.speed_index import as_index_rows, index_table
-from roadpulse.sources.table import Table
+from roadpulse.sources.table import BatchId, Table
 from roadpulse.streaming.runner import Run, append_to_files, apply_to_table
 
 
@@ -21,7 +23,11 @@ class AggregateJob:
 
     A window closes when the newest event is ``max_delay_s`` past its end; events that come later are
     dropped. With a ``quarantine`` folder, a second stream sets corrupt messages aside there. Without one,
-    the first corrupt message fails the job.
+    the first corrupt message fails the job. With a ``bulk`` folder, each window also goes there once, as
+    soon as it closes, in bulk-load files for a search index.
+
+    ``max_files`` cuts a backlog into micro-batches, between which windows close, so events that are out of order
+    across files may be dropped. :class:`roadpulse.streaming.catch_up.CatchUpJob` paces without that loss.
     """
 
     log: str
@@ -29,14 +35,25 @@ class AggregateJob:
     quarantine: str | None = None
     minutes: int = WINDOW_MINUTES
     max_delay_s: int = MAX_DELAY_S
+    bulk: str | None = None
+    max_files: int | None = None
 
     def start(self, spark: SparkSession, run: Run) -> list[StreamingQuery]:
         """Start or resume the job, and return its streams."""
-        messages = read_event_log(spark, self.log, streaming=True)
+        messages = read_event_log(spark, self.log, streaming=True, max_files=self.max_files)
         events = decode_events(messages, strict=self.quarantine is None)
         means = window_avg_speed(events, self.minutes, "message_id", self.max_delay_s)
         index = partial(index_table, path=self.index)
-        streams = [apply_to_table(as_index_rows(means, self.minutes), index, Table.append, run.part("windows"))]
+        streams = [apply_to_table(as_index_rows(means, self.minutes), index, self._store, run.part("windows"))]
         if self.quarantine is not None:
             streams.append(append_to_files(corrupt_messages(messages), self.quarantine, run.part("quarantine")))
         return streams
+
+    def _store(self, index: Table, documents: DataFrame, batch: BatchId) -> None:
+        if self.bulk is None:
+            index.append(documents, batch)
+            return
+        # The index comes last, because a batch that it has is not repeated.
+        with spooled(documents) as closed:
+            publish_bulk_files(closed, self.bulk, f"batch-{batch}")
+            index.append(closed, batch)

@@ -6,10 +6,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadpulse.session import default_settings, scratch_folder
+from roadpulse.session import default_settings, overridden_settings, scratch_folder
 from roadpulse.sources.files import Folder
 from roadpulse.sources.table import BatchId, Table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE = "spark.sql.streaming.stateStore"
 _STREAM_DEFAULTS = {
     # State lives on the executors' disks instead of their heaps, and only its changes are uploaded.
@@ -34,10 +35,14 @@ class Run:
 
     It saves its progress in ``checkpoint`` and resumes from there. With ``every_s`` it looks for new input
     that often until it is stopped; without, it works off what is there and ends.
+
+    ``state_partitions`` is fixed for the life of the checkpoint, so choose it for the largest load to come. It
+    defaults to ``spark.sql.shuffle.partitions``, or to the cores of a local session that has not set that.
     """
 
     checkpoint: str
     every_s: int | None = None
+    state_partitions: int | None = None
 
     def part(self, name: str) -> "Run":
         """The same for one of several streams of a job, with a checkpoint of its own."""
@@ -101,8 +106,9 @@ def run_backlog(rows: DataFrame, label: str) -> DataFrame:
 
 def _start(spark: SparkSession, writer: DataStreamWriter, run: Run) -> StreamingQuery:
     trigger = {"availableNow": True} if run.every_s is None else {"processingTime": f"{run.every_s} seconds"}
-    # State cannot be repartitioned adaptively, so an unconfigured stream gets one partition per core.
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    context = spark.sparkContext
+    one_machine = {_PARTITIONS: str(context.defaultParallelism)} if context.master.partition("[")[0] == "local" else {}
     storage = _LOCAL_DEFAULTS if Folder(spark, run.checkpoint).is_local else {}
-    with default_settings(spark, _STREAM_DEFAULTS | partitions | storage):
+    chosen = {_PARTITIONS: str(run.state_partitions)} if run.state_partitions else {}
+    with default_settings(spark, _STREAM_DEFAULTS | one_machine | storage), overridden_settings(spark, chosen):
         return writer.option("checkpointLocation", run.checkpoint).trigger(**trigger).start()

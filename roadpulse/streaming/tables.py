@@ -1,15 +1,17 @@
 """Tables that a stream of events keeps up to date. A micro-batch that is repeated is not counted twice."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions.clock import WINDOW_MINUTES, utc_date
+from roadpulse.functions.clock import HOUR_S, WINDOW_MINUTES
 from roadpulse.operators.events import IDENTITY
+from roadpulse.operators.layout import broadcast_if_small
 from roadpulse.operators.windows import with_event_time
-from roadpulse.session import cached
+from roadpulse.sources.files import spooled
 from roadpulse.sources.table import BatchId, Table
 from roadpulse.streaming.runner import Run, apply_to_table
 from roadpulse.streaming.views import window_means
@@ -45,57 +47,66 @@ def keep_distinct_events(events: DataFrame, path: str, run: Run) -> StreamingQue
 def latest_speed_table(spark: SparkSession, path: str) -> Table:
     """The table of :func:`keep_latest_speeds`."""
     columns = f"tmc_code bigint, ts_ms bigint, mid string, arrived_at timestamp, {_READING}, n_events bigint"
-    return Table(spark, path, columns)
+    return Table(spark, path, f"{columns}, code_bucket int", partition_by="code_bucket")
 
 
-def keep_latest_speeds(events: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Keep one row per location: its newest reading by event time, and how many events it has had."""
+def keep_latest_speeds(events: DataFrame, path: str, run: Run, n_buckets: int = 16) -> StreamingQuery:
+    """Keep one row per location: its newest reading by event time, and how many events it has had.
+
+    Locations lie in ``n_buckets``, fixed for the life of the table, and a micro-batch rewrites those that it touches.
+    """
+
+    def newest_of(rows: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("ts_ms", "arrived_at", "event_id", "mid", "speed", "lat", "lon")).alias("newest")
+        merged = rows.groupBy("tmc_code", "code_bucket").agg(newest, F.sum("n_events").alias("n_events"))
+        return merged.select("tmc_code", "code_bucket", "newest.*", "n_events")
 
     def upsert(table: Table, batch: DataFrame, batch_id: BatchId) -> None:
-        newest = F.max(F.struct("ts_ms", "arrived_at", "event_id", "mid", "speed", "lat", "lon"))
-        merged = (
-            table.read()
-            .unionByName(batch.withColumn("n_events", F.lit(1)))
-            .groupBy("tmc_code")
-            .agg(newest.alias("newest"), F.sum("n_events").alias("n_events"))
-        )
-        table.replace(merged.select("tmc_code", "newest.*", "n_events"), batch_id)
+        news = {"n_events": F.lit(1), "code_bucket": F.pmod(F.hash("tmc_code"), F.lit(n_buckets))}
+        _merge(table, newest_of(batch.withColumns(news)), ["tmc_code"], newest_of, batch_id)
 
     return apply_to_table(events, partial(latest_speed_table, path=path), upsert, run)
 
 
 def corrected_windows_table(spark: SparkSession, path: str) -> Table:
-    """The table of :func:`keep_corrected_windows`."""
+    """The table of :func:`keep_corrected_windows`. ``hour_no`` counts the hours from 1970 to the window's end."""
     columns = (
         "tmc_code bigint, window_end timestamp, n_events bigint, speed double, "
-        "n_versions int, first_speed double, window_date date"
+        "n_versions int, first_speed double, hour_no bigint"
     )
-    return Table(spark, path, columns, partition_by="window_date")
+    return Table(spark, path, columns, partition_by="hour_no")
 
 
 def keep_corrected_windows(events: DataFrame, path: str, run: Run, minutes: int = WINDOW_MINUTES) -> StreamingQuery:
     """Publish each window's mean at once, and correct it whenever more of its events arrive.
 
-    The table itself is the state, so no event is too late, and a micro-batch rewrites only the dates that
+    The table itself is the state, so no event is too late, and a micro-batch rewrites only the hours that
     it touches. ``n_versions`` counts a window's publications and ``first_speed`` is the first of them.
     """
 
+    def pooled(rows: DataFrame) -> DataFrame:
+        mean = F.sum(F.col("speed") * F.col("n_events")) / F.sum("n_events")
+        return rows.groupBy("tmc_code", "window_end", "hour_no").agg(
+            F.sum("n_events").alias("n_events"),
+            F.when(F.count("*") > 1, mean).otherwise(F.max("speed")).alias("speed"),
+            F.sum("n_versions").alias("n_versions"),
+            F.min_by("first_speed", "is_new").alias("first_speed"),
+        )
+
     def upsert(table: Table, batch: DataFrame, batch_id: BatchId) -> None:
-        news = {"n_versions": F.lit(1), "first_speed": F.col("speed"), "window_date": utc_date(F.col("window_end"))}
-        with cached(window_means(batch, minutes).withColumns(news)) as arrived:
-            stored = table.read_partitions_of(arrived)
-            pooled = F.sum(F.col("speed") * F.col("n_events")) / F.sum("n_events")
-            merged = (
-                stored.withColumn("is_new", F.lit(False))
-                .unionByName(arrived.withColumn("is_new", F.lit(True)))
-                .groupBy("tmc_code", "window_end", "window_date")
-                .agg(
-                    F.sum("n_events").alias("n_events"),
-                    F.when(F.count("*") > 1, pooled).otherwise(F.max("speed")).alias("speed"),
-                    F.sum("n_versions").alias("n_versions"),
-                    F.min_by("first_speed", "is_new").alias("first_speed"),
-                )
-            )
-            table.replace_partitions(merged, batch_id)
+        hour_no = F.floor(F.unix_seconds("window_end") / HOUR_S)
+        news = {"n_versions": F.lit(1), "first_speed": F.col("speed"), "hour_no": hour_no}
+        _merge(table, window_means(batch, minutes).withColumns(news), ["tmc_code", "window_end"], pooled, batch_id)
 
     return apply_to_table(events, partial(corrected_windows_table, path=path), upsert, run)
+
+
+def _merge(
+    table: Table, changes: DataFrame, key: list[str], combine: Callable[[DataFrame], DataFrame], batch: BatchId
+) -> None:
+    """Upsert ``changes`` by ``key``. Only they, marked ``is_new``, and the stored rows of their keys are combined."""
+    with spooled(changes) as arrived:
+        stored, keys = table.read(table.partitions_of(arrived)), broadcast_if_small(arrived.select(key))
+        touched = stored.join(keys, key, "left_semi").withColumn("is_new", F.lit(False))
+        merged = combine(touched.unionByName(arrived.withColumn("is_new", F.lit(True))))
+        table.replace_partitions(stored.join(keys, key, "left_anti").unionByName(merged), batch)

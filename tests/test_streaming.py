@@ -7,16 +7,20 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from roadpulse.jobs.index import replay_log
 from roadpulse.operators.events import decode_events
 from roadpulse.plans.live import queries
 from roadpulse.plans.registry import expected_sql
 from roadpulse.schemas import EVENTS, MESSAGES, SNAPSHOTS
 from roadpulse.sources.data_folder import DataFolder
 from roadpulse.sources.event_log import read_event_log
+from roadpulse.sources.exports import read_bulk_files
 from roadpulse.sources.files import append_segment, read_files
 from roadpulse.sources.speed_index import index_table
+from roadpulse.sources.table import Table
 from roadpulse.streaming import alerts, tables, views
 from roadpulse.streaming.aggregate import AggregateJob
+from roadpulse.streaming.catch_up import CatchUpJob
 from roadpulse.streaming.ingest import IngestJob
 from roadpulse.streaming.runner import Run, append_to_files, wait_for
 from roadpulse.streaming.watch import APPENDING, watch_log
@@ -79,6 +83,65 @@ def test_ingest_resumes_without_lost_or_doubled_messages(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("session, n_files", [("spark", 1), ("large_spark", 7)])
+def test_the_log_is_in_poll_order_so_that_its_replay_drops_nothing(request, tmp_path, session, n_files):
+    spark = request.getfixturevalue(session)
+    job = IngestJob(str(tmp_path / "landing"), None, str(tmp_path / "log"))
+    times = [at(f"10:{minute:02d}") for minute in range(60)]
+    polls = [(-n, 1, time, body(roadway("m", time.isoformat(), item(27944, n)))) for n, time in enumerate(times)]
+    for half, delivery in enumerate((polls[:30], polls[30:])):
+        for file in range(n_files):
+            write_file(tmp_path / f"landing/{half}-{file}.parquet", SNAPSHOTS, delivery[::-1][file::n_files])
+        wait_for(job.start(spark, Run(str(tmp_path / "checkpoint"))))
+    logged = decode_events(read_event_log(spark, job.log)).orderBy("arrived_at", "message_id").collect()
+    assert [(row.message_id, row.log_offset, row.speed) for row in logged] == [(n, n, n) for n in range(60)]
+    replay_log(spark, job.log, str(tmp_path / "index"))
+    assert rows(index_table(spark, tmp_path / "index").read(), "speed") == list(zip(range(2, 55, 5)))
+
+
+def test_each_closed_window_reaches_the_bulk_files_once(spark, tmp_path, monkeypatch):
+    job = AggregateJob(str(tmp_path / "log"), str(tmp_path / "index"), bulk=str(tmp_path / "bulk"))
+    run = Run(str(tmp_path / "checkpoint"), state_partitions=3)
+    write_file(tmp_path / "log/0.parquet", MESSAGES, map(message, OUT_OF_ORDER[:4]))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, "append", None)
+        wait_for(job.start(spark, run))
+    published = {file: file.read_bytes() for file in (tmp_path / "bulk").glob("batch-*/part-*")}
+    write_file(tmp_path / "log/1.parquet", MESSAGES, map(message, OUT_OF_ORDER[4:]))
+    wait_for(job.start(spark, run))
+    assert published and all(file.read_bytes() == content for file, content in published.items())
+    stored = rows(index_table(spark, job.index).read(), "speed")
+    assert rows(read_bulk_files(spark, job.bulk), "speed") == stored == [(15,), (40,), (50,)]
+    assert len(list((tmp_path / "checkpoint/windows/state/0").glob("[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_a_paced_aggregation_takes_one_file_per_micro_batch(spark, tmp_path):
+    for row in OUT_OF_ORDER[:2]:
+        write_file(tmp_path / f"log/{row[0]}.parquet", MESSAGES, [message(row)])
+    job = AggregateJob(str(tmp_path / "log"), str(tmp_path / "index"), max_files=1)
+    wait_for(streams := job.start(spark, Run(str(tmp_path / "checkpoint"))))
+    assert [progress.numInputRows for progress in streams[0].recentProgress if progress.numInputRows] == [1, 1]
+
+
+def test_fetches_lose_no_event_and_an_interrupted_one_is_repeated_exactly(large_spark, tmp_path, monkeypatch):
+    # Messages have 33 bytes, so a fetch takes two. Partition 1 runs an hour ahead; its first message exceeds a fetch.
+    slow = [message(event(n, f"10:0{n}", 10 * n)) for n in range(1, 6)]
+    fast = [(n, 1, *message(event(n, "11:00", 1, mid=mid))[2:]) for n, mid in ((20, "long" * 50), (30, "m"))]
+    corrupt = [(n, 2, n, at("12:00"), content) for n, content in ((40, None), (41, b"\x01" * 70), (42, b"\x01"))]
+    write_file(tmp_path / "log/0.parquet", MESSAGES, slow[:3] + fast + corrupt)
+    job = CatchUpJob(str(tmp_path / "log"), str(tmp_path / "out"), fetch_bytes=70)
+    job.run(large_spark, max_fetches=1)
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Table, "append", None)
+        job.run(large_spark)
+    assert not job.windows(large_spark).exists
+    write_file(tmp_path / "log/1.parquet", MESSAGES, slow[3:])
+    job.run(large_spark)
+    assert rows(job.windows(large_spark).read(), "n_events", "speed", "first_fetch", "last_fetch") == [(4, 25, 1, 3)]
+    assert rows(read_files(large_spark, tmp_path / "out/quarantine", "message_id bigint")) == [(40,), (41,), (42,)]
+
+
 def test_strict_ingest_publishes_nothing_of_a_faulty_batch_and_keeps_to_its_box(spark, tmp_path):
     job = IngestJob(str(tmp_path / "landing"), None, str(tmp_path / "log"), bbox="48.17,11.54;48.15,11.57")
     run = Run(str(tmp_path / "checkpoint"))
@@ -222,6 +285,20 @@ def test_late_events_correct_a_published_window_and_a_repeated_delivery_counts_o
     assert rows(stored, "n_events", "speed", "n_versions", "first_speed") == [(1, 70, 1, 70), (3, 30, 2, 10)]
 
 
+@pytest.mark.parametrize(
+    "keep, table",
+    [
+        (tables.keep_corrected_windows, tables.corrected_windows_table),
+        (tables.keep_latest_speeds, tables.latest_speed_table),
+    ],
+)
+def test_one_late_event_rewrites_only_its_own_part(spark, tmp_path, feed, keep, table):
+    feed(keep, [event(n, f"{n:02d}:01", 10, code=n) for n in range(1, 9)])
+    before = set(table(spark, tmp_path / "out").read().inputFiles())
+    feed(keep, [event(20, "03:02", 40, code=3)])
+    assert len(before) > 4 and len(before - set(table(spark, tmp_path / "out").read().inputFiles())) == 1
+
+
 @pytest.mark.parametrize("name", [*APPENDING, "distinct-events"])
 def test_state_is_forgotten_once_the_watermark_has_passed(spark, tmp_path, name):
     counting = spark.newSession()
