@@ -1,196 +1,128 @@
 """Route searches from every node of a directed graph of ``from_code, to_code`` links.
 
-The graph is first split into networks that no route leaves. The start nodes of a network of checked size
-are dealt out to tasks, each of which gets a copy of that network and searches it without further shuffles.
-Larger networks are searched by joins, one link per pass. Both ways are exact.
+Searches advance their frontiers by joins with the links, so no task ever holds a network. Rows are partitioned by
+their start node. While the links are small enough to be broadcast, a pass therefore follows several links in a row
+without a shuffle, and only then is its result stored.
 """
 
-import sys
-from collections.abc import Callable, Iterator
+import math
 from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.operators.components import connected_components, with_component
 from roadpulse.operators.layout import lookup_table
 from roadpulse.session import checkpointed
 
-# Tasks carry this module's code with them, so executors need not have the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+MAX_STORED_PAIRS = 2_000_000_000
+_LINKS_PER_PASS = 6
 
-MAX_TASK_LINKS = 500_000
-_LINKS_PER_SHARE = 2_000
-_CELLS_PER_SEARCH = 4_000_000
 
+def fastest_routes(links: DataFrame, limit_s: float) -> DataFrame:
+    """``from_code, to_code, travel_s`` for all pairs within ``limit_s``, given each link's ``travel_s``.
 
-def fastest_routes(links: DataFrame, limit_s: float, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
-    """``from_code, to_code, travel_s`` for all pairs within ``limit_s``, given each link's ``travel_s``."""
-    routes = _search(
-        links.where(F.col("travel_s") <= limit_s).select("from_code", "to_code", "travel_s"),
-        max_task_links,
-        "from_code bigint, to_code bigint, travel_s double",
-        in_task=lambda share: _fastest_in_task(share, limit_s),
-        by_joins=lambda large: _fastest_by_joins(large, limit_s),
-    )
-    return routes.where(F.col("from_code") != F.col("to_code"))
-
-
-def betweenness(links: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+    A start whose routes have stopped improving is set aside, and later passes neither read nor rewrite it.
+    """
+    links = checkpointed(links.where(F.col("travel_s") <= limit_s).select("from_code", "to_code", "travel_s"))
+    steps = _steps(links.toDF("node", "next_node", "cost"))
+    routes, finished = links.toDF("start", "node", "travel_s").withColumn("is_new", F.lit(True)), []
+    while True:
+        routes = routes.repartition("start")
+        for _ in range(_LINKS_PER_PASS):
+            offers = _follow(routes, steps, F.col("is_new")).withColumn("offer", F.col("travel_s") + F.col("cost"))
+            known = F.min(F.when(F.col("stays"), F.col("offer")))
+            by_pair = offers.where(F.col("offer") <= limit_s).groupBy("start", "node")
+            routes = by_pair.agg(F.min("offer").alias("travel_s"), (~F.min("offer").eqNullSafe(known)).alias("is_new"))
+        stored = checkpointed(routes.withColumn("goes_on", F.max("is_new").over(Window.partitionBy("start"))))
+        finished.append(stored.where("NOT goes_on AND start != node").select("start", "node", "travel_s"))
+        routes = stored.where("goes_on").drop("goes_on")
+        if routes.isEmpty():
+            return reduce(DataFrame.union, finished).toDF(*links.columns)
+
+
+def betweenness(links: DataFrame, max_stored_pairs: int = MAX_STORED_PAIRS) -> DataFrame:
     """``tmc_code, n_reachable, betweenness`` over the routes with the fewest of the distinct ``links``.
 
-    Betweenness sums, over all pairs of other nodes, the share of their shortest routes that pass through
-    the node (Brandes, 2001).
+    Betweenness sums, over all pairs of other nodes, the share of their shortest routes that pass through the node
+    (Brandes, 2001). Every start is searched, in batches that reach about ``max_stored_pairs`` nodes in all at most.
+    Of a finished batch only the sums per node are kept.
     """
-    parts = _search(
-        links.select("from_code", "to_code"),
-        max_task_links,
-        "tmc_code bigint, n_reachable bigint, betweenness double",
-        in_task=_betweenness_in_task,
-        by_joins=_betweenness_by_joins,
-    )
-    return parts.groupBy("tmc_code").agg(*[F.sum(name).alias(name) for name in ("n_reachable", "betweenness")])
-
-
-def _search(
-    links: DataFrame,
-    max_task_links: int,
-    schema: str,
-    in_task: Callable[[pa.Table], pa.Table],
-    by_joins: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    links = checkpointed(links)
-    # No route passes through a dead end, so one that many networks lead into does not join them.
-    onward = links.join(lookup_table(links.select("from_code").distinct().toDF("to_code")), "to_code")
-    networks = connected_components(onward.select("from_code", "to_code").toDF("a", "b"))
-    labelled = with_component(links, "from_code", networks)
-    sized = checkpointed(labelled.join(lookup_table(labelled.groupBy("component").count()), "component"))
-
-    n_shares = F.ceil(F.col("count") / _LINKS_PER_SHARE)
-    # A search costs far more than the bytes of its links suggest, so the tasks must not be merged by size.
-    n_tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (
-        sized.where(F.col("count") <= max_task_links)
-        .withColumn("share", F.explode(F.sequence(F.lit(0), n_shares - 1)))
-        .withColumn("is_start", F.pmod(F.xxhash64("from_code"), n_shares) == F.col("share"))
-        .repartition(n_tasks, "component", "share")
-        .groupBy("component", "share")
-        .applyInArrow(in_task, schema)
-    )
-    large = sized.where(F.col("count") > max_task_links).select(*links.columns)
-    return found if large.isEmpty() else found.unionByName(by_joins(large))
-
-
-class _Share:
-    """A network and some of its start nodes. A *cell* is one node as seen from one start."""
-
-    def __init__(self, links: pa.Table):
-        self.links = links.sort_by("from_code")
-        codes = np.concatenate([self.links["from_code"], self.links["to_code"]])
-        self.codes, ends = np.unique(codes, return_inverse=True)
-        tails, self._heads = ends.reshape(2, -1)
-        self.size = len(self.codes)
-        self._first_link = np.searchsorted(tails, np.arange(self.size + 1))
-        self._starts = np.unique(tails[self.links["is_start"].to_numpy()])
-
-    def searches(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The start nodes and their own cells, as many at a time as fit a fixed amount of memory."""
-        n_searches = 1 + len(self._starts) * self.size // _CELLS_PER_SEARCH
-        for starts in np.array_split(self._starts, n_searches):
-            yield starts, np.arange(len(starts)) * self.size + starts
-
-    def follow(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Every link out of ``cells``: the cell it leaves, the cell it enters, and its row in ``links``."""
-        nodes = cells % self.size
-        first = self._first_link[nodes]
-        degree = self._first_link[nodes + 1] - first
-        link = np.arange(degree.sum()) + np.repeat(first + degree - np.cumsum(degree), degree)
-        return np.repeat(cells, degree), np.repeat(cells - nodes, degree) + self._heads[link], link
-
-
-def _fastest_in_task(links: pa.Table, limit_s: float) -> pa.Table:
-    share = _Share(links)
-    link_s = share.links["travel_s"].to_numpy()
-    routes = []
-    for starts, frontier in share.searches():
-        best = np.full(len(starts) * share.size, np.inf)
-        best[frontier] = 0
-        while frontier.size:
-            tail, head, link = share.follow(frontier)
-            offer = best[tail] + link_s[link]
-            is_better = (offer < best[head]) & (offer <= limit_s)
-            np.minimum.at(best, head[is_better], offer[is_better])
-            frontier = np.unique(head[is_better])
-        reached = np.flatnonzero(np.isfinite(best))
-        ends = share.codes[starts[reached // share.size]], share.codes[reached % share.size]
-        routes.append(pa.table([*ends, best[reached]], names=["from_code", "to_code", "travel_s"]))
-    return pa.concat_tables(routes)
-
-
-def _betweenness_in_task(links: pa.Table) -> pa.Table:
-    share = _Share(links)
-    n_reachable, total = np.zeros(share.size, np.int64), np.zeros(share.size)
-    for starts, own_cells in share.searches():
-        n_routes, dependency = np.zeros((2, len(starts) * share.size))
-        n_routes[own_cells] = 1
-        frontier, levels = own_cells, []
-        while frontier.size:
-            tail, head, _ = share.follow(frontier)
-            is_new = n_routes[head] == 0
-            tail, head = tail[is_new], head[is_new]
-            np.add.at(n_routes, head, n_routes[tail])
-            levels.append((tail, head))
-            frontier = np.unique(head)
-        for tail, head in reversed(levels[1:]):
-            np.add.at(dependency, tail, n_routes[tail] / n_routes[head] * (1 + dependency[head]))
-        n_reachable[starts] = np.count_nonzero(n_routes.reshape(-1, share.size), axis=1) - 1
-        total += dependency.reshape(-1, share.size).sum(axis=0)
-    return pa.table({"tmc_code": share.codes, "n_reachable": n_reachable, "betweenness": total})
-
-
-def _fastest_by_joins(links: DataFrame, limit_s: float) -> DataFrame:
-    onward = lookup_table(links.toDF("to_code", "next_code", "link_s"))
-    best = links.withColumn("is_new", F.lit(True))
-    while not (frontier := best.where("is_new")).isEmpty():
-        offers = frontier.join(onward, "to_code").select(
-            "from_code", "next_code", (F.col("travel_s") + F.col("link_s")).alias("travel_s"), F.lit(True)
-        )
-        known_s = F.min(F.when(~F.col("is_new"), F.col("travel_s")))
-        best = checkpointed(
-            best.withColumn("is_new", F.lit(False))
-            .union(offers.where(F.col("travel_s") <= limit_s))
-            .groupBy("from_code", "to_code")
-            .agg(F.min("travel_s").alias("travel_s"), (~F.min("travel_s").eqNullSafe(known_s)).alias("is_new"))
-        )
-    return best.drop("is_new")
-
-
-def _betweenness_by_joins(links: DataFrame) -> DataFrame:
-    onward = lookup_table(links.toDF("node", "next_node"))
+    links = checkpointed(links.select("from_code", "to_code"))
+    onward = _steps(links.select("from_code", "to_code", F.lit(1)).toDF("node", "next_node", "cost"))
+    back = _steps(links.select("to_code", "from_code", F.lit(1)).toDF("node", "next_node", "cost"))
     starts = links.select(F.col("from_code").alias("start")).distinct()
-    level = checkpointed(starts.select("start", F.col("start").alias("node"), F.lit(1.0).alias("n_routes")))
-    levels = []
-    while not level.isEmpty():
-        levels.append(level)
-        seen = reduce(DataFrame.union, levels)
-        level = checkpointed(
-            level.join(onward, "node")
-            .groupBy("start", F.col("next_node").alias("node"))
-            .agg(F.sum("n_routes").alias("n_routes"))
-            .join(seen, ["start", "node"], "left_anti")
-        )
-
-    # Going back, each node hands (1 + its dependency) / its number of routes to the nodes one level nearer.
-    settled = [levels[-1].withColumn("dependency", F.lit(0.0))]
-    for level in reversed(levels[1:-1]):
-        credit = ((1 + F.col("dependency")) / F.col("n_routes")).alias("credit")
-        credits = settled[-1].select("start", F.col("node").alias("next_node"), credit)
-        owed = level.join(onward, "node", "left").join(credits, ["start", "next_node"], "left")
-        dependency = F.col("n_routes") * F.coalesce(F.sum("credit"), F.lit(0.0))
-        settled.append(checkpointed(owed.groupBy(*level.columns).agg(dependency.alias("dependency"))))
-    reached = reduce(DataFrame.unionByName, settled)
-    as_target = reached.select("node", F.lit(0), "dependency").toDF("tmc_code", "n_reachable", "betweenness")
-    return as_target.union(reached.select("start", F.lit(1), F.lit(0.0)))
+    n_batches, totals = max(1, math.ceil(_most_pairs(links) / max_stored_pairs)), []
+    for batch in range(n_batches):
+        bands = _count_routes(starts.where(F.pmod(F.xxhash64("start"), F.lit(n_batches)) == batch), onward)
+        reached = reduce(DataFrame.union, _credit_routes(bands, back))
+        as_start = reached.select(F.col("start").alias("tmc_code"), F.lit(1).alias("n_reachable"), F.lit(0.0))
+        on_the_way = reached.select("node", F.lit(0), F.col("n_routes") * F.col("credit"))
+        parts = reduce(DataFrame.union, [as_start, on_the_way, *totals]).toDF("tmc_code", "n_reachable", "betweenness")
+        totals = [checkpointed(parts.groupBy("tmc_code").agg(*[F.sum(name).alias(name) for name in parts.columns[1:]]))]
+    return totals[0]
+
+
+def _steps(links: DataFrame) -> DataFrame:
+    """The links ``node, next_node, cost`` as a lookup table, with a free step by which a node ``stays`` as it is."""
+    stays = links.select("node", F.col("node").alias("next_node"), F.lit(0), F.lit(True)).distinct()
+    return lookup_table(links.withColumn("stays", F.lit(False)).union(stays).withColumn("moves", F.lit(True)))
+
+
+def _follow(rows: DataFrame, steps: DataFrame, moves: Column) -> DataFrame:
+    """Every row as it is, and for those that ``moves`` picks also one at the end of each link from their ``node``."""
+    stepped = rows.withColumn("moves", moves).join(steps, ["node", "moves"], "left")
+    return stepped.withColumn("node", F.coalesce("next_node", "node")).fillna({"cost": 0, "stays": True})
+
+
+def _most_pairs(links: DataFrame) -> float:
+    """A bound on the pairs that have a route. No route passes through a dead end, so those join no networks."""
+    onward = links.join(links.select(F.col("from_code").alias("to_code")), "to_code", "left_semi")
+    labelled = with_component(links, "from_code", connected_components(onward.toDF("a", "b")))
+    networks = labelled.groupBy("component").agg(*[F.count_distinct(end).alias(end) for end in links.columns])
+    return networks.agg(F.sum(F.col("from_code").cast("double") * F.col("to_code"))).first()[0] or 0
+
+
+def _count_routes(starts: DataFrame, onward: DataFrame) -> list[DataFrame]:
+    """Breadth-first search: ``start, node, level, n_routes`` in bands of a few levels each.
+
+    Levels count within a band, whose level 0 repeats the last one of the band before. A pass needs no earlier band to
+    count rightly, since a route back through one is never among the shortest. It drops known nodes at its end.
+    """
+    frontier = starts.select("start", F.col("start").alias("node"), F.lit(1.0).alias("n_routes"))
+    bands = []
+    while True:
+        band = frontier.withColumn("level", F.lit(0)).repartition("start")
+        for level in range(_LINKS_PER_PASS):
+            known = F.max(F.when(F.col("stays"), F.col("n_routes")))
+            by_pair = _follow(band, onward, F.col("level") == level).groupBy("start", "node")
+            n_routes = F.coalesce(known, F.sum("n_routes"))
+            band = by_pair.agg(F.expr("min(level + cost) AS level"), n_routes.alias("n_routes"))
+        if bands:
+            passed = reduce(DataFrame.union, bands).where(F.col("level") < _LINKS_PER_PASS)
+            band = band.join(passed.join(frontier, "start", "left_semi"), ["start", "node"], "left_anti")
+        bands.append(checkpointed(band))
+        frontier = bands[-1].where(F.col("level") == _LINKS_PER_PASS)
+        if frontier.isEmpty():
+            return bands
+
+
+def _credit_routes(bands: list[DataFrame], back: DataFrame) -> list[DataFrame]:
+    """Add the ``credit`` of each reached node: its dependency divided by its number of routes.
+
+    From the farthest level inwards, a node hands its credit plus one over its routes to the nodes a level nearer.
+    """
+    settled, handed_on = [], []
+    for band in reversed(bands):
+        own = band.where(F.col("level") < _LINKS_PER_PASS).withColumn("credit", F.lit(0.0))
+        band = reduce(DataFrame.unionByName, [own, *handed_on]).repartition("start")
+        for level in range(_LINKS_PER_PASS, 0, -1):
+            credit = F.col("credit") + F.when(F.col("stays"), 0).otherwise(1 / F.col("n_routes"))
+            n_routes = F.max(F.when(F.col("stays"), F.col("n_routes"))).alias("n_routes")
+            handed = _follow(band, back, F.col("level") == level)
+            by_pair = handed.groupBy("start", "node", F.expr("level - cost AS level"))
+            band = by_pair.agg(n_routes, F.sum(credit).alias("credit")).where("n_routes IS NOT NULL")
+        band = checkpointed(band)
+        settled.append(band.where("level > 0"))
+        handed_on = [band.where("level = 0")]
+    return settled

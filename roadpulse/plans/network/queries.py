@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.analytics.detours import detours, usable_reports, usable_streets
 from roadpulse.analytics.neighbours import find_jams, lag_correlation
 from roadpulse.analytics.network import bottlenecks, link_table, reachable_within, road_networks, travel_times
 from roadpulse.operators.routes import betweenness
@@ -42,6 +43,13 @@ def critical_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return betweenness(road_links(spark, data_dir))
 
 
+def closure_detours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fastest way round every reported closure through the whole city, and the passages that it cuts off."""
+    data = DataFolder(spark, data_dir)
+    closures = usable_reports(data.read("city_reports")).where("kind = 'closure'")
+    return detours(usable_streets(data.read("city_links")), closures)
+
+
 def neighbour_lag_correlation(spark: SparkSession, data_dir: str, radius_m: float = 500) -> DataFrame:
     """Which nearby locations lead or follow each other in speed, and by how many minutes."""
     data = DataFolder(spark, data_dir)

@@ -12,6 +12,8 @@ EVENTS = (
 )
 RAW_DOCUMENTS = "doc_id bigint, tmc_code bigint, latlon string, speed double, end_text string"
 MAP_REQUESTS = "request_id bigint, bbox string, from_ts timestamp, to_ts timestamp, tile_chars int"
+CITY_LINKS = "link_id bigint, from_code bigint, to_code bigint, length_m double, limit_kmh double"
+CITY_REPORTS = "report_id bigint, tmc_code bigint, from_ts timestamp, to_ts timestamp, kind string"
 
 # The fields of a speed event, in the order in which messages and text exports hold them.
 EVENT_FIELDS = ("mid", "ts_ms", "lon", "lat", "speed", "tmc_code")
@@ -26,4 +28,7 @@ TABLES = {
     "speed_events": EVENTS,
     "speed_docs": RAW_DOCUMENTS,
     "map_requests": MAP_REQUESTS,
+    "city_links": CITY_LINKS,
+    "city_docs": RAW_DOCUMENTS,
+    "city_reports": CITY_REPORTS,
 }

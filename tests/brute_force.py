@@ -30,3 +30,14 @@ def all_routes(links: Iterable[tuple[int, int]]) -> Iterator[tuple[int, ...]]:
     while routes:
         yield from routes
         routes = [(*route, b) for route in routes for a, b in links if a == route[-1] and b not in route]
+
+
+def fastest_from(start: int, links: dict[tuple[int, int], float]) -> dict[int, float]:
+    """The least time to every node that ``start`` has a route to, by relaxing links until nothing changes."""
+    times, before = {start: 0.0}, {}
+    while times != before:
+        before = dict(times)
+        for (a, b), seconds in links.items():
+            if a in times and (b not in times or times[a] + seconds < times[b]):
+                times[b] = times[a] + seconds
+    return times

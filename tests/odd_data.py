@@ -43,9 +43,25 @@ def write_odd_folder(folder: Path, seed: int = 0) -> str:
         speed_events=_events(rng, places, "2025-03-19"),
         speed_docs=_documents(rng, places),
         map_requests=_requests(rng, places),
+        **city(rng),
     )
 
 
+def city(rng: random.Random, side: int = 6) -> dict[str, list[tuple]]:
+    """A grid with missing, one-way, doubled and unusable streets, and reports that touch, overlap or are unusable."""
+    pairs = [(a, a + step) for a in range(side * side) for step in (1, side) if (a + step) % side or step > 1]
+    streets = [(*ends, rng.choice([80.0, 100.0, 900.0]), 50.0) for a, b in pairs for ends in ((a, b), (b, a))]
+    streets = rng.choices(streets, k=int(1.6 * len(streets)))
+    streets += [(7, 7, 1.0, 50.0), (7, 30, 0.0, 50.0), (7, 30, 1.0, -5.0), (7, None, 1.0, 50.0), (30, 7, None, 50.0)]
+    times = [at("2025-03-03 10:00") + timedelta(minutes=10 * step) for step in range(12)]
+    starts = [rng.randrange(10) for _ in range(side * side)]
+    reports = [(rng.randrange(side * side), times[n], times[n + rng.randrange(3)], "closure") for n in starts]
+    reports += [(8, times[0], times[11], kind) for kind in ("accident", "Closure", None)]
+    reports += [reports[0], (9, times[5], times[1], "closure"), (9, None, times[9], "closure"), (999, *reports[0][1:])]
+    numbered = [(number, *report) for number, report in enumerate(reports)]
+    return {"city_links": [(n, *street) for n, street in enumerate(streets)], "city_reports": numbered + numbered[:3]}
+
+
 def _places(rng: random.Random) -> dict[int, tuple[float, float]]:
     places = {}
     for code in range(-4, 28):

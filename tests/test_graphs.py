@@ -1,5 +1,6 @@
 """Components and route searches against brute force."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
@@ -7,16 +8,15 @@ from itertools import pairwise
 import pytest
 
 from roadpulse.operators.components import connected_components
-from roadpulse.operators.routes import MAX_TASK_LINKS, betweenness, fastest_routes
-from tests.brute_force import all_routes, components
-from tests.builders import frame
+from roadpulse.operators.routes import MAX_STORED_PAIRS, betweenness, fastest_routes
+from roadpulse.plans.network.queries import closure_detours
+from tests.brute_force import all_routes, components, fastest_from
+from tests.builders import frame, write_data_folder
+from tests.odd_data import city
 from tests.support import rows
 
 LINKS = "from_code bigint, to_code bigint, travel_s double"
 
-# All networks in tasks, the small ones in tasks and the others by joins, and all by joins.
-both_ways = pytest.mark.parametrize("max_task_links", [MAX_TASK_LINKS, 8, 0])
-
 
 @pytest.fixture(scope="module")
 def roads() -> dict[tuple[int, int], float]:
@@ -41,18 +41,20 @@ def test_components_survive_being_cut_into_many_batches(large_spark):
     assert len(set(dict(labels).values())) == len(components(edges))
 
 
-@both_ways
-def test_fastest_routes_within_the_limit(spark, roads, max_task_links):
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_fastest_routes_within_the_limit(request, roads, session):
+    spark = request.getfixturevalue(session)
     times = defaultdict(list)
     for route in all_routes(roads):
         times[route[0], route[-1]].append(sum(roads[link] for link in pairwise(route)))
     links = frame(spark, LINKS, [(*link, seconds) for link, seconds in roads.items()])
     expected = sorted((*ends, min(found)) for ends, found in times.items() if min(found) <= 300)
-    assert rows(fastest_routes(links, 300, max_task_links)) == expected
+    assert rows(fastest_routes(links, 300)) == expected
 
 
-@both_ways
-def test_betweenness_counts_shares_of_shortest_routes(spark, roads, max_task_links):
+@pytest.mark.parametrize("session, max_stored_pairs", [("spark", 40), ("large_spark", MAX_STORED_PAIRS)])
+def test_betweenness_counts_shares_of_shortest_routes(request, roads, session, max_stored_pairs):
+    spark = request.getfixturevalue(session)
     shortest = defaultdict(list)
     for route in all_routes(roads):
         known = shortest[route[0], route[-1]]
@@ -63,12 +65,40 @@ def test_betweenness_counts_shares_of_shortest_routes(spark, roads, max_task_lin
         for node, n_routes in Counter(node for route in routes for node in route[1:-1]).items():
             shares[node] += n_routes / len(routes)
 
-    found = rows(betweenness(frame(spark, LINKS, [(*link, 1.0) for link in roads]), max_task_links))
+    found = rows(betweenness(frame(spark, LINKS, [(*link, 1.0) for link in roads]), max_stored_pairs))
     assert {code: share for code, _, share in found} == pytest.approx(shares)
     assert Counter({code: n for code, n, _ in found}) == Counter(start for start, _ in shortest)
 
 
-def test_a_network_that_several_tasks_share_is_counted_once(spark):
-    n = 4500
-    found = rows(betweenness(frame(spark, LINKS, [(*link, 1.0) for link in pairwise(range(n))])))
-    assert found == [(code, n - 1 - code, code * (n - 1 - code)) for code in range(n)]
+def test_routes_that_take_several_passes_are_counted_once(spark):
+    n = 19
+    chain, ring = list(pairwise(range(n))), list(pairwise([*range(100, 100 + n), 100]))
+    two_way = [ends for a, b in pairwise(range(200, 200 + n)) for ends in ((a, b), (b, a))]
+    links = frame(spark, LINKS, [(*link, 1.0) for link in chain + ring + two_way])
+    assert rows(betweenness(links)) == [
+        *[(place, n - 1 - place, place * (n - 1 - place)) for place in range(n)],
+        *[(100 + place, n - 1, (n - 1) * (n - 2) / 2) for place in range(n)],
+        *[(200 + place, n - 1, 2 * place * (n - 1 - place)) for place in range(n)],
+    ]
+    in_reach = [(a, b, b - a) for a in range(n) for b in range(a + 1, min(a + 17, n))]
+    assert rows(fastest_routes(links, 16).where("from_code < 100")) == in_reach
+
+
+def test_detours_are_the_fastest_ways_round_all_that_is_shut(spark, tmp_path):
+    tables = city(random.Random(3), side=7)
+    streets = defaultdict(lambda: math.inf)
+    for _, a, b, length_m, limit_kmh in (row for row in tables["city_links"] if None not in row):
+        if a != b and length_m > 0 and limit_kmh > 0:
+            streets[a, b] = min(streets[a, b], 3.6 * length_m / limit_kmh)
+    complete = [row for row in tables["city_reports"] if None not in row]
+    closures = {row[:4] for row in complete if row[4] == "closure" and row[2] <= row[3]}
+    expected = []
+    for report_id, code, start, end in closures:
+        shut = {other for _, other, first, last in closures if first <= end and start <= last}
+        for first in (a for a, b in streets if b == code and a not in shut):
+            times = fastest_from(first, {ends: seconds for ends, seconds in streets.items() if shut.isdisjoint(ends)})
+            lasts = [b for a, b in streets if a == code and b not in shut and b != first]
+            expected += [(report_id, first, b, streets[first, code] + streets[code, b], times.get(b)) for b in lasts]
+    found = rows(closure_detours(spark, write_data_folder(tmp_path, **tables)))
+    assert found == [pytest.approx(row) for row in sorted(expected)]
+    assert 10 < sum(row[4] is None for row in found) < len(found) - 10
