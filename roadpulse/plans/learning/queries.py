@@ -67,10 +67,12 @@ def impute_missing_speeds(spark: SparkSession, data_dir: str, hold_out_one_in: i
     return imputed.withColumnsRenamed({"speed": "actual_speed", "mean_speed": "baseline_speed"})
 
 
-def cluster_daily_profiles(spark: SparkSession, data_dir: str, n_clusters: int = 4) -> DataFrame:
-    """Group locations by the shape of their day, and store each group's mean shape."""
+def cluster_daily_profiles(
+    spark: SparkSession, data_dir: str, n_clusters: int = 4, shapes: str | None = None
+) -> DataFrame:
+    """Group locations by the shape of their day, and store each group's mean shape in the new folder ``shapes``."""
     clustered = cluster_shapes(daily_shapes(DataFolder(spark, data_dir).series()), n_clusters)
-    mean_shapes(clustered).write.parquet(scratch_folder(spark, "cluster-shapes"))
+    mean_shapes(clustered).write.parquet(shapes or scratch_folder(spark, "cluster-shapes"))
     return clustered.select("tmc_code", "n_hours", "cluster_no")
 
 

@@ -108,18 +108,22 @@ def test_without_training_data_the_forecast_is_the_last_speed(spark, tmp_path):
     assert rows(queries.forecast_speed_15_minutes(spark, folder), "predicted_speed") == [(0,), (10,), (1e300,)]
 
 
-def test_clusters_are_tight_and_each_location_is_in_its_nearest(spark, data):
+def test_clusters_are_tight_and_each_location_is_in_its_nearest(spark, data, tmp_path):
     sql = """SELECT tmc_code, hour(window_end) AS hour, avg(speed) / any_value(overall) AS value
              FROM (SELECT *, avg(speed) OVER (PARTITION BY tmc_code) AS overall FROM {{series}} WHERE speed > 0)
              GROUP BY ALL"""
     hours = run_sql(sql, data).to_pandas().pivot(index="tmc_code", columns="hour", values="value")
-    found = queries.cluster_daily_profiles(spark, data).toPandas().set_index("tmc_code").sort_index()
+    clustered = queries.cluster_daily_profiles(spark, data, shapes=f"{tmp_path}/shapes")
+    found = clustered.toPandas().set_index("tmc_code").sort_index()
     assert found["n_hours"].to_dict() == hours.count(axis=1).to_dict()
 
     shapes, own = hours.fillna(1.0), found["cluster_no"].to_numpy()
     squared = ((shapes.to_numpy()[:, None] - shapes.groupby(own).mean().to_numpy()) ** 2).sum(axis=2)
     assert (squared.argmin(axis=1) == own).all()
     assert squared.min(axis=1).sum() < 0.85 * ((shapes - shapes.mean()) ** 2).to_numpy().sum()
+    stored = rows(spark.read.parquet(f"{tmp_path}/shapes"), "cluster_no", "hour_of_day", "relative_speed")
+    means = shapes.groupby(own).mean().reindex(columns=range(24), fill_value=1.0).stack().to_dict()
+    assert {row[:2]: row[2] for row in stored} == pytest.approx(means)
 
 
 def test_equal_shapes_share_a_cluster_whatever_their_level(spark):
@@ -137,6 +141,7 @@ def test_planted_incidents_are_told_from_rush_hours_and_sensor_faults(spark):
         ((0, 1, 2), "2025-03-04 11:00", lambda speed: speed * 0.25, "incident"),
         ((5, 6, 7), "2025-03-08 08:00", lambda speed: speed * 0.35, "incident"),
         ((8, 9), "2025-03-11 07:50", lambda speed: speed * 0.2, "incident"),
+        ((8, 9, 10, 11), "2025-03-05 11:00", lambda speed: 0.0, "incident"),
         ((1,), "2025-03-06 11:00", lambda speed: 0.0, "sensor_fault"),
         ((4,), "2025-03-07 11:30", lambda speed: 63.0, "sensor_fault"),
         ((10,), "2025-03-09 09:00", lambda speed: -1.0, "sensor_fault"),
@@ -154,4 +159,4 @@ def test_planted_incidents_are_told_from_rush_hours_and_sensor_faults(spark):
         inside = {verdict for (c, end), verdict in verdicts.items() if c == code and at(first) <= end <= at(last)}
         assert {kind} == (inside or {"rush_hour"})
     kinds = [kind for *_, kind in spells]
-    assert (kinds.count("incident"), kinds.count("sensor_fault")) == (8, 3) and kinds.count("rush_hour") > 100
+    assert (kinds.count("incident"), kinds.count("sensor_fault")) == (12, 3) and kinds.count("rush_hour") > 100
