@@ -7,6 +7,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from roadpulse.operators.boxes import MAX_LISTED_POINTS
@@ -27,7 +28,9 @@ AS_IF_LARGE = {
 
 
 def sample_data(scale: str) -> str:
-    """The folder of the sample tables at a scale such as ``sf0.001``."""
+    """The folder of the sample tables at a scale such as ``sf0.001``. Without them, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -74,6 +77,15 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+def lose_everything_on_executors(spark) -> None:
+    """Drop all cached blocks and forget all shuffle files, as the loss of every executor would."""
+    context = spark.sparkContext._jsc
+    for rdd in context.getPersistentRDDs().values():
+        rdd.unpersist(True)
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def _readable(column: pa.ChunkedArray) -> pa.ChunkedArray:
     return column.cast(pa.timestamp("s")).cast(pa.string()) if pa.types.is_timestamp(column.type) else column
 

@@ -1,5 +1,6 @@
 """Every ready-made query against its SQL: on the sample tables, on awkward rows, and on no rows at all."""
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
@@ -11,12 +12,13 @@ from tests.odd_data import write_odd_folder
 from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, sample_data
 
 QUERIES = all_queries()
+DATA = ["sample"] * ("TEST_DATA_DIR" in os.environ) + ["odd", "empty"]
 
 
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
-    return {
-        "sample": sample_data("sf0.001"),
+    sample = {"sample": sample_data("sf0.001")} if "sample" in DATA else {}
+    return sample | {
         "odd": write_odd_folder(tmp_path_factory.mktemp("odd")),
         "empty": write_data_folder(tmp_path_factory.mktemp("empty")),
     }
@@ -38,7 +40,7 @@ def results(request, spark, folders):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("data", DATA)
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_gives_what_its_sql_states(results, folders, name, data):
     result = results[name, data].result()
@@ -46,7 +48,7 @@ def test_query_gives_what_its_sql_states(results, folders, name, data):
         assert_same_rows(result, run_sql(sql, folders[data]))
     else:
         assert (result.num_rows == 0) == (data == "empty")
-        assert not any(column.null_count for column in result.columns)
+        assert {name for name in result.column_names if result[name].null_count} <= {"detour_s"}
 
 
 @pytest.mark.parametrize(

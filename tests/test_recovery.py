@@ -3,16 +3,7 @@
 import pytest
 
 from roadpulse.plans.registry import all_queries, expected_sql
-from tests.support import assert_matches_sql, sample_data
-
-
-def lose_everything_on_executors(spark) -> None:
-    """Drop all cached blocks and forget all shuffle files, as the loss of every executor would."""
-    context = spark.sparkContext._jsc
-    for rdd in context.getPersistentRDDs().values():
-        rdd.unpersist(True)
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+from tests.support import assert_matches_sql, lose_everything_on_executors, sample_data
 
 
 @pytest.mark.parametrize("name", ["track_jams", "critical_locations", "relocate_events_as_of"])
