@@ -124,5 +124,5 @@ def _credit_routes(bands: list[DataFrame], back: DataFrame) -> list[DataFrame]:
             band = by_pair.agg(n_routes, F.sum(credit).alias("credit")).where("n_routes IS NOT NULL")
         band = checkpointed(band)
         settled.append(band.where("level > 0"))
-        handed_on = [band.where("level = 0")]
+        handed_on = [band.where("level = 0").withColumn("level", F.lit(_LINKS_PER_PASS))]
     return settled

@@ -36,6 +36,11 @@ def forget_last_commits(checkpoint: Path) -> None:
             (commits / name).unlink(missing_ok=True)
 
 
+def fail_to_store(table, new_rows, batch) -> None:
+    if new_rows.count():
+        raise ConnectionError
+
+
 def land(folder: Path, number: int, time_of_day: str, *items) -> None:
     text = body(roadway("m", f"2024-01-01T{time_of_day}:00Z", *items))
     write_file(folder / f"{number}.parquet", SNAPSHOTS, [(number, 1, at(time_of_day), text)])
@@ -104,7 +109,7 @@ def test_each_closed_window_reaches_the_bulk_files_once(spark, tmp_path, monkeyp
     run = Run(str(tmp_path / "checkpoint"), state_partitions=3)
     write_file(tmp_path / "log/0.parquet", MESSAGES, map(message, OUT_OF_ORDER[:4]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Table, "append", None)
+        patch.setattr(Table, "append", fail_to_store)
         wait_for(job.start(spark, run))
     published = {file: file.read_bytes() for file in (tmp_path / "bulk").glob("batch-*/part-*")}
     write_file(tmp_path / "log/1.parquet", MESSAGES, map(message, OUT_OF_ORDER[4:]))
@@ -132,13 +137,14 @@ def test_fetches_lose_no_event_and_an_interrupted_one_is_repeated_exactly(large_
     write_file(tmp_path / "log/0.parquet", MESSAGES, slow[:3] + fast + corrupt)
     job = CatchUpJob(str(tmp_path / "log"), str(tmp_path / "out"), fetch_bytes=70)
     job.run(large_spark, max_fetches=1)
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(Table, "append", None)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Table, "append", fail_to_store)
         job.run(large_spark)
     assert not job.windows(large_spark).exists
     write_file(tmp_path / "log/1.parquet", MESSAGES, slow[3:])
     job.run(large_spark)
-    assert rows(job.windows(large_spark).read(), "n_events", "speed", "first_fetch", "last_fetch") == [(4, 25, 1, 3)]
+    windows = rows(job.windows(large_spark).read(), "n_events", "speed", "first_fetch", "last_fetch")
+    assert windows == [(1, 50, 3, 3), (4, 25, 1, 3)]
     assert rows(read_files(large_spark, tmp_path / "out/quarantine", "message_id bigint")) == [(40,), (41,), (42,)]
 
 
