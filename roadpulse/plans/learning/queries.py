@@ -5,14 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.analytics.detours import usable_reports
 from roadpulse.functions.clock import WINDOW_S, as_utc, instant, plus_seconds
 from roadpulse.models.autoregression import fit_autoregression
 from roadpulse.models.calendar import CalendarProfile, expected_at
 from roadpulse.models.day_shapes import cluster_shapes, daily_shapes, mean_shapes
 from roadpulse.models.imputation import impute_speeds
-from roadpulse.models.incidents import classify_disturbances
+from roadpulse.models.incidents import classify_disturbances, classify_from_reports
 from roadpulse.models.short_term import HORIZON_S, LOOKBACK_S, OnsetModel, SpeedForecaster
-from roadpulse.operators.documents import SAMPLE_KEY, speed_series
+from roadpulse.operators.documents import SAMPLE_KEY, parse_documents, readable, speed_series
 from roadpulse.operators.windows import window_avg_speed
 from roadpulse.session import scratch_folder, staged
 from roadpulse.sources.data_folder import DataFolder
@@ -89,5 +90,12 @@ def detect_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_disturbances(speed_series(data.documents().unionByName(recent)), data.points())
 
 
+def classify_city_disturbances(spark: SparkSession, data_dir: str, split: str = SPLIT) -> DataFrame:
+    """Learn from the control room's reports before ``split`` what each of the city's disturbances is."""
+    data = DataFolder(spark, data_dir)
+    series = speed_series(readable(parse_documents(data.read("city_docs"))))
+    return classify_from_reports(series, usable_reports(data.read("city_reports")), split)
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(DataFolder(spark, data_dir).measured_series().select(*SAMPLE_KEY, "speed"), "samples")

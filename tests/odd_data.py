@@ -43,6 +43,7 @@ def write_odd_folder(folder: Path, seed: int = 0) -> str:
         speed_events=_events(rng, places, "2025-03-19"),
         speed_docs=_documents(rng, places),
         map_requests=_requests(rng, places),
+        city_docs=_documents(rng, places),
         **city(rng),
     )
 

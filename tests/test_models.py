@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from roadpulse.models.day_shapes import cluster_shapes, daily_shapes
-from roadpulse.models.incidents import classify_disturbances
+from roadpulse.models.incidents import classify_disturbances, unmistakable_kind
 from roadpulse.plans.learning import queries
 from tests.builders import POINTS, SERIES, at, documents, frame, samples, write_data_folder
 from tests.support import assert_same_rows, rows, run_sql, sample_data
@@ -136,12 +136,16 @@ def test_equal_shapes_share_a_cluster_whatever_their_level(spark):
 def test_planted_incidents_are_told_from_rush_hours_and_sensor_faults(spark):
     rng = random.Random(11)
     places = {code: (48 + code // 4 + 0.002 * (code % 4), 11.0) for code in range(12)}
+    flickering = iter([0.0, 0.0, 0.0, 20.0, 0.0, 0.0, 0.0, 30.0])
     # Codes, start, what it does to a speed, and the right verdict. Each lasts 40 minutes.
     planted = [
         ((0, 1, 2), "2025-03-04 11:00", lambda speed: speed * 0.25, "incident"),
         ((5, 6, 7), "2025-03-08 08:00", lambda speed: speed * 0.35, "incident"),
         ((8, 9), "2025-03-11 07:50", lambda speed: speed * 0.2, "incident"),
         ((8, 9, 10, 11), "2025-03-05 11:00", lambda speed: 0.0, "incident"),
+        ((4, 5, 6), "2025-03-10 11:00", lambda speed: 35 + speed / 100, "incident"),
+        ((0, 1, 2, 3), "2025-03-12 11:00", lambda speed: 34 + speed / 100, "incident"),
+        ((9,), "2025-03-13 11:00", lambda speed: next(flickering), "sensor_fault"),
         ((1,), "2025-03-06 11:00", lambda speed: 0.0, "sensor_fault"),
         ((4,), "2025-03-07 11:30", lambda speed: 63.0, "sensor_fault"),
         ((10,), "2025-03-09 09:00", lambda speed: -1.0, "sensor_fault"),
@@ -154,9 +158,20 @@ def test_planted_incidents_are_told_from_rush_hours_and_sensor_faults(spark):
     series = frame(spark, SERIES, [(code, end, 0.0, 0.0, speed) for (code, end), speed in speeds.items()])
     points = frame(spark, POINTS, [(code, *point) for code, point in places.items()])
 
-    spells = rows(classify_disturbances(series, points), "tmc_code", "first_end", "last_end", "kind")
+    classified = classify_disturbances(series, points)
+    spells = rows(classified, "tmc_code", "first_end", "last_end", "kind")
     for code, first, last, kind in spells:
         inside = {verdict for (c, end), verdict in verdicts.items() if c == code and at(first) <= end <= at(last)}
         assert {kind} == (inside or {"rush_hour"})
     kinds = [kind for *_, kind in spells]
-    assert (kinds.count("incident"), kinds.count("sensor_fault")) == (12, 3) and kinds.count("rush_hour") > 100
+    assert (kinds.count("incident"), kinds.count("sensor_fault")) == (19, 4) and kinds.count("rush_hour") > 100
+    # No rule labels the milder incidents or the flickering sensor, so there the classifier is right on its own.
+    unlabelled = rows(classified.where(unmistakable_kind().isNull()).where("kind != 'rush_hour'"), "kind")
+    assert unlabelled == [("incident",)] * 7 + [("sensor_fault",)]
+
+
+def test_held_out_reports_of_incidents_are_matched(spark, data):
+    spells = queries.classify_city_disturbances(spark, data).where("reported_kind IS NOT NULL")
+    held_out = [row[1:] for row in rows(spells, "last_end", "kind", "reported_kind") if row[0] >= queries.SPLIT]
+    found, reported = (np.array(held_out) == "incident").T
+    assert reported.sum() >= 10 and reported[found].mean() >= 0.85 and found[reported].mean() >= 0.85

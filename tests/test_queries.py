@@ -48,7 +48,7 @@ def test_query_gives_what_its_sql_states(results, folders, name, data):
         assert_same_rows(result, run_sql(sql, folders[data]))
     else:
         assert (result.num_rows == 0) == (data == "empty")
-        assert {name for name in result.column_names if result[name].null_count} <= {"detour_s"}
+        assert {name for name in result.column_names if result[name].null_count} <= {"detour_s", "reported_kind"}
 
 
 @pytest.mark.parametrize(
