@@ -73,9 +73,10 @@ def train_block_labeller(pages: DataFrame, training: Training = Training()) -> B
 
 
 def with_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
-    """Add the main ``text`` of each row's whole ``html``, without a shuffle. It is empty if the html is null or has none.
+    """Add the main ``text`` of each row's whole ``html``, without a shuffle. Each row is treated on its own.
 
-    Character references are decoded, and white space inside a block becomes one space. Each row is treated on its own.
+    Character references are decoded, and white space inside a block becomes one space. The text is empty if the html
+    is null or has no main text.
     """
 
     @F.arrow_udf("string")

@@ -121,7 +121,8 @@ def _social_security_number(found: Column, cipher: Feistel) -> Column:
 
 
 def _ip_address(found: Column, cipher: Feistel) -> Column:
-    address = F.aggregate(F.split(found, r"\."), F.lit(0).cast("bigint"), lambda high, low: high * 256 + low.cast("int"))
+    octets = F.split(found, r"\.").cast("array<bigint>")
+    address = F.aggregate(octets, F.lit(0).cast("bigint"), lambda high, low: high * 256 + low)
 
     def spelled(new: Column) -> Column:
         return F.concat_ws(".", *[F.shiftright(new, bits) % 256 for bits in (24, 16, 8, 0)])
