@@ -49,7 +49,7 @@ class CatalogLookup:
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The lookup table as of now."""
-        stamp = set() if self._path is None else Folder(spark, self._path).stamp()
+        stamp = self._path is None or catalog_table(spark, self._path).version or Folder(spark, self._path).stamp()
         if stamp != self._stamp:
             points = load_tmc_catalog(spark, self._path)
             self._lookup = lookup_table(points if self._bbox is None else filter_bbox(points, self._bbox))

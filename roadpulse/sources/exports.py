@@ -31,7 +31,14 @@ def write_bulk_files(speeds: DataFrame, path: str, documents_per_file: int = _DO
     Action and document are written as one record, which keeps the two lines together in one file.
     """
     _write_pairs(speeds, path, documents_per_file)
-    _write_mapping(Folder(speeds.sparkSession, path))
+    prepare_bulk_folder(speeds.sparkSession, path)
+
+
+def prepare_bulk_folder(spark: SparkSession, path: str) -> None:
+    """Write ``mapping.json`` unless it is there, so that a loader can set up its index before the first document."""
+    folder = Folder(spark, path)
+    if not folder.has("mapping.json"):
+        folder.write_text("mapping.json", json.dumps(MAPPING, indent=2) + "\n")
 
 
 def publish_bulk_files(speeds: DataFrame, path: str, name: str) -> None:
@@ -39,10 +46,8 @@ def publish_bulk_files(speeds: DataFrame, path: str, name: str) -> None:
 
     They appear together and never change. A repeated ``name`` adds nothing, and neither do no rows.
     """
-    folder = Folder(speeds.sparkSession, path)
-    _write_mapping(folder)
     if not speeds.isEmpty():
-        write_once(folder, name, lambda draft: _write_pairs(speeds, draft, _DOCUMENTS_PER_FILE))
+        write_once(Folder(speeds.sparkSession, path), name, lambda draft: _write_pairs(speeds, draft, _DOCUMENTS_PER_FILE))
 
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
@@ -68,8 +73,3 @@ def _write_pairs(speeds: DataFrame, path: str, documents_per_file: int) -> None:
     document = F.to_json(F.struct(*MAPPING["properties"]))
     pairs = to_speed_documents(speeds, key).select(F.concat_ws("\n", action, document))
     pairs.write.option("maxRecordsPerFile", documents_per_file).text(path)
-
-
-def _write_mapping(folder: Folder) -> None:
-    if not folder.has("mapping.json"):
-        folder.write_text("mapping.json", json.dumps(MAPPING, indent=2) + "\n")

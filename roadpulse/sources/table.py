@@ -67,6 +67,11 @@ class Table:
         """Whether anything, even no rows, has been written."""
         return self._version.number > 0
 
+    @property
+    def version(self) -> int:
+        """The number of changes so far."""
+        return self._version.number
+
     @property
     def partitions(self) -> list[str]:
         """The values, as text, of the partitions that hold rows."""

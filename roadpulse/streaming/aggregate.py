@@ -10,7 +10,7 @@ from roadpulse.functions.clock import MAX_DELAY_S, WINDOW_MINUTES
 from roadpulse.operators.events import corrupt_messages, decode_events
 from roadpulse.operators.windows import window_avg_speed
 from roadpulse.sources.event_log import read_event_log
-from roadpulse.sources.exports import publish_bulk_files
+from roadpulse.sources.exports import prepare_bulk_folder, publish_bulk_files
 from roadpulse.sources.files import spooled
 from roadpulse.sources.speed_index import as_index_rows, index_table
 from roadpulse.sources.table import BatchId, Table
@@ -40,6 +40,8 @@ class AggregateJob:
 
     def start(self, spark: SparkSession, run: Run) -> list[StreamingQuery]:
         """Start or resume the job, and return its streams."""
+        if self.bulk is not None:
+            prepare_bulk_folder(spark, self.bulk)
         messages = read_event_log(spark, self.log, streaming=True, max_files=self.max_files)
         events = decode_events(messages, strict=self.quarantine is None)
         means = window_avg_speed(events, self.minutes, "message_id", self.max_delay_s)
