@@ -19,9 +19,6 @@ from roadpulse.operators.layout import lookup_table, with_computed
 from roadpulse.operators.ordering import OrderedRows
 from roadpulse.session import checkpointed, configure, staged
 
-# A bin of priorities holds at most 1 / (4 * this) of a source's documents.
-_BINS_PER_UNIT = 1024
-
 
 class Constraint(NamedTuple):
     """The ``mean`` over the mix's words that a number or flag of each document should have. Null counts as 0.
@@ -89,7 +86,7 @@ def _decided(rows: DataFrame, sizes: DataFrame, recipe: Recipe) -> DataFrame:
     sources = _with_targets(checkpointed(_with_weights(sources, recipe.weights)), recipe)
     tilt = balancing.balance(cells, sources, len(recipe.constraints), recipe.max_copies)
     plan = lookup_table(sources.join(tilt.levels, "source_key"))
-    cuts = _cuts(_with_priorities(sizes.where("size > 0").join(plan, "source_key"), tilt.slopes, recipe))
+    cuts = _cuts(_with_priorities(sizes.where("size > 0").join(plan, "source_key"), tilt.slopes, recipe), sizes.count())
     rows = rows.join(lookup_table(plan.join(cuts, "source_key", "left")), "source_key")
     is_rounded_up = F.col("priority") < F.coalesce("cut", F.lit(math.inf))
     copies = F.when(F.col("size") > 0, F.col("sure_copies") + is_rounded_up.cast("int")).otherwise(0)
@@ -128,12 +125,14 @@ def _with_priorities(rows: DataFrame, slopes: np.ndarray, recipe: Recipe) -> Dat
     return rows.withColumns({"sure_copies": sure, "priority": priority})
 
 
-def _cuts(rows: DataFrame) -> DataFrame:
+def _cuts(rows: DataFrame, n_rows: int) -> DataFrame:
     """``source_key, cut``: rounding up all priorities below the cut comes closest to the target. No row means all.
 
-    A histogram finds the bin in which a source's target is reached, and only that bin's documents are sorted.
+    A histogram finds the bin in which a source's target is reached, and only that bin's documents are sorted. The
+    number of bins and the size of one both grow with the root of ``n_rows``, and neither affects the result.
     """
-    rows = rows.withColumn("bin", F.floor(F.col("priority") * _BINS_PER_UNIT))
+    bins_per_unit = 2.0 ** (n_rows.bit_length() // 2 - 3)
+    rows = rows.withColumn("bin", F.floor(F.col("priority") * bins_per_unit))
     words, of_source = F.sum("size").alias("words"), Window.partitionBy("source_key")
     bins = rows.groupBy("source_key", "target", "bin").agg(words, F.expr("sum(size * sure_copies) AS sure_words"))
     before = F.sum("sure_words").over(of_source) + F.sum("words").over(of_source.orderBy("bin")) - F.col("words")
@@ -144,7 +143,7 @@ def _cuts(rows: DataFrame) -> DataFrame:
     ties = rows.join(lookup_table(last), keys).groupBy(*keys, "wanted", "priority").agg(words)
     halfway = F.sum("words").over(of_source.orderBy("priority")) - F.col("words") / 2
     ties = ties.withColumn("refused", F.when(halfway > F.col("wanted"), F.col("priority")))
-    cut = F.coalesce(F.min("refused"), (F.col("bin") + 1) / _BINS_PER_UNIT)
+    cut = F.coalesce(F.min("refused"), (F.col("bin") + 1) / bins_per_unit)
     return ties.groupBy(*keys).agg(cut.alias("cut")).drop("bin")
 
 
