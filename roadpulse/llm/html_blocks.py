@@ -53,13 +53,17 @@ class Element(NamedTuple):
 
 
 class Block(NamedTuple):
-    """A leaf block with its three innermost elements, innermost first, and the path's changes since the last block."""
+    """A leaf block with its three innermost elements, innermost first, and the path's changes since the last block.
+
+    ``junction`` is the number of the innermost element that also holds the last block. Inner ones have higher numbers.
+    """
 
     text: str
     elements: tuple[Element, Element, Element]
     link_share: float
     n_closed: int
     n_opened: int
+    junction: int
 
 
 def leaf_blocks(page: str | None) -> list[Block]:
@@ -127,13 +131,15 @@ class _Reader:
         text = _WHITE_SPACE.sub(" ", "".join(self._texts)).strip(" ")
         if text and not text.isspace():
             depth, innermost = len(self._open), tuple(self._open[:-4:-1])
-            moves = self._last_depth - self._least_depth, depth - self._least_depth
+            shared = self._least_depth
+            moves = self._last_depth - shared, depth - shared, self._open[shared - 1].number
             self.blocks.append(Block(text, innermost, min(1.0, self._link_chars / len(text)), *moves))
             self._last_depth = self._least_depth = depth
         self._texts, self._link_chars, self._follows_break = [], 0, False
 
     def _push(self, tag: str, attributes: str) -> None:
-        labels = frozenset([tag, *_name_labels(attributes)] if attributes else [tag])
+        # The body's names describe the page as a whole.
+        labels = frozenset([tag, *_name_labels(attributes)] if attributes and tag != "body" else [tag])
         outer = self._open[-1].path
         # Without a limit, the paths of thousands of nested elements would take quadratic memory.
         path = outer | labels if len(outer) < _MAX_PATH_LABELS else outer

@@ -32,8 +32,8 @@ class Training:
 
     sample_pages: int = 300
     max_page_bytes: int = 200_000
-    composed_pages: int = 2500
-    steps: int = 400
+    composed_pages: int = 3000
+    steps: int = 500
     seed: int = 0
 
 
@@ -118,9 +118,12 @@ def _places(pages: Sequence[list[Block]], blocks: list[Block], n_words: np.ndarr
     total = of_page[page_of] + 1
     columns = [np.log1p(n_words) / 6, link_share, ends_sentence, running / total, before / total + 1e-6]
     columns += [moves >= least for moves in (n_closed, n_opened) for least in (1, 2, 3, 4)]
-    for level in (1, 2):
-        elements = page_of << 32 | np.array([block.elements[level].number for block in blocks], np.int64)
-        siblings = np.unique(elements, return_inverse=True)[1]
+    junctions = np.array([*(block.junction for block in blocks), 0])
+    columns += [junctions[:-1] < junctions[1:], junctions[:-1] > junctions[1:]]
+    # A block's company is the innermost element that holds more than the block, however many wrappers lie between.
+    company = np.maximum(junctions[:-1], junctions[1:])
+    for elements in (company, np.array([block.elements[2].number for block in blocks], np.int64)):
+        siblings = np.unique(page_of << 32 | elements, return_inverse=True)[1]
         own_running, own_words = (np.bincount(siblings, weights)[siblings] for weights in (running, n_words))
         most = np.zeros(len(pages))
         np.maximum.at(most, page_of, own_running)

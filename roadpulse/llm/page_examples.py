@@ -23,7 +23,7 @@ PARTS = {
     "sidebar": ("aside", "sidebar side aside widget rail secondary complementary"),
     "related": ("aside", "related related-posts more-stories popular recommended trending teasers"),
     "share": ("div", "share social social-share sharing tags toolbar"),
-    "notice": ("div", "notice cookie cookies cookie-banner consent gdpr alert popup modal paywall hidden"),
+    "notice": ("div", "notice cookie cookies cookie-banner consent gdpr alert popup modal dialog paywall hidden"),
     "advert": ("div", "ad ads advert advertisement ad-slot banner promo sponsor sponsored"),
     "form": ("form", "newsletter subscribe signup search login contact-form"),
     "comments": ("section", "comments comment-list discussion responses replies thread reviews feedback"),
@@ -44,6 +44,18 @@ _FURNITURE = frozenset(
     ["nav", "header", "footer", "aside", "form", "button"]
     + [f".{name}" for part, (_, names) in PARTS.items() if part not in ("article", "frame") for name in names.split()]
 )
+_PARAGRAPH_STYLES = ("{}<br><br>", "<div>{}</div>", "<div><p>{}</p></div>", "<div><div><p>{}</p></div></div>")
+# What an article holds besides paragraphs: a frame, one entry in it, the most entries and the most words of each.
+_DETAILS = (
+    *[("{}", f"<{tag}>{{}}</{tag}>", 1, 10) for tag in ("h2", "h2", "h3")],
+    *[("{}", f"<{tag}>{{}}</{tag}>", 1, 60) for tag in ("pre", "blockquote")],
+    *[(f"<{tag}>{{}}</{tag}>", "<li>{}</li>", 6, 30) for tag in ("ul", "ul", "ol")],
+    ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 60),
+    ("<figure>{}</figure>", "<figcaption>{}</figcaption>", 1, 20),
+    ("<dl>{}</dl>", "<dt>{}</dt><dd>{}</dd>", 2, 20),
+    ("<table>{}</table>", "<tr><td>{}</td><td>{}</td></tr>", 3, 6),
+    ("<table><tbody>{}</tbody></table>", "<tr><th>{}</th><td>{}</td></tr>", 3, 6),
+)
 # A private-use character that marks article text in a composed page until it has been parsed.
 _MARK = "\ue000"
 
@@ -83,53 +95,43 @@ class PageComposer:
         middle = self._some(0.25, self._sidebar) + self._framed(column) + self._some(0.4, self._sidebar)
         top = self._some(0.25, self._notice) + self._some(0.6, self._header, self._menu) + self._some(0.2, self._advert)
         body = top + self._framed(middle) + self._some(0.8, self._footer) + self._some(0.2, self._notice)
-        if self._happens(0.05):
-            body = self._article() if self._happens(0.5) else self._paragraphs("p", self._count(1, 6))
+        if self._happens(0.07):
+            body = self._random.choice([self._article(), self._article_content(), self._paragraphs("<p>{}", 1)])
         frame = "table" if self._cell_chance else "form" if self._happens(0.03) else "span"
         blocks = leaf_blocks(f"<body><{frame}>{self._framed(body)}</{frame}></body>")
         labels = np.array([_MARK in block.text for block in blocks], float)
         return [block._replace(text=block.text.replace(_MARK, "")) for block in blocks], labels
 
     def _article(self) -> str:
+        return self._part("article", self._article_content(), "main" if self._happens(0.2 * self._tag_chance) else None)
+
+    def _article_content(self) -> str:
         title = f"<{(tag := self._random.choice(['h1'] * 5 + ['h2']))}>{self._prose(2, 14, _MARK)}</{tag}>"
         title = f"<header>{title}</header>" if self._happens(0.2 * self._tag_chance) else title * self._happens(0.85)
-        tag = self._random.choice(["p"] * 6 + ["div", "br"])
-        sections = [self._paragraphs(tag, self._count(1, 12))]
-        for _ in range(self._count(1, 5) - 1):
+        style = self._random.choice(_PARAGRAPH_STYLES) if self._happens(0.35) else "<p>{}</p>"
+        sections = [self._paragraphs(style, self._count(1, 12))]
+        for _ in range(self._count(1, 6) - 1):
             inset = self._some(0.12, self._advert, self._advert, self._related, self._form, self._share, self._notice)
-            section = self._some(0.8, self._article_detail) + self._paragraphs(tag, self._count(1, 5) - 1)
+            section = self._some(0.8, self._article_detail) + self._paragraphs(style, self._count(1, 5) - 1)
             sections.append(inset + (f"<section>{section}</section>" if self._happens(0.15) else section))
         body = self._part("article", "".join(sections), "div") if self._happens(0.3) else "".join(sections)
         ending = self._some(0.1, self._share, self._related, self._comments, self._footer)
-        return self._part("article", title + self._some(0.1, self._share) + body + ending)
+        return title + self._some(0.1, self._share) + body + ending
 
-    def _paragraphs(self, tag: str, n_paragraphs: int) -> str:
+    def _paragraphs(self, style: str, n_paragraphs: int) -> str:
         texts = []
         for _ in range(n_paragraphs):
             text = self._prose(1, 15, _MARK) if self._happens(0.25) else self._prose(15, 200, _MARK)
             for _ in range(self._count(1, 4) * self._happens(0.2)):
                 text += f' <a href="/">{self._prose(1, 6)}</a> {self._prose(2, 20)}'
-            texts.append(f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>")
+            texts.append(style.format(text))
         return "".join(texts)
 
     def _article_detail(self) -> str:
-        outer, inner, most_items, most_words = self._random.choice(
-            [
-                ("span", "h2", 1, 10),
-                ("span", "h2", 1, 10),
-                ("span", "h3", 1, 10),
-                ("span", "pre", 1, 60),
-                ("span", "blockquote", 1, 60),
-                ("blockquote", "p", 2, 60),
-                ("figure", "figcaption", 1, 20),
-                ("ul", "li", 6, 30),
-                ("ol", "li", 6, 30),
-                ("dl", "dd", 4, 30),
-                ("table><tr", "td", 8, 6),
-            ]
-        )
-        items = [f"<{inner}>{self._prose(1, most_words, _MARK)}</{inner}>" for _ in range(self._count(1, most_items))]
-        return f"<{outer}>{''.join(items)}</{outer.partition('>')[0]}>"
+        frame, entry, most_entries, most_words = self._random.choice(_DETAILS)
+        n_entries = self._random.randint(1, most_entries)
+        texts = [self._prose(1, most_words, _MARK) for _ in range(n_entries * entry.count("{}"))]
+        return frame.format((entry * n_entries).format(*texts))
 
     def _menu(self) -> str:
         return self._part("menu", self._links(3))
@@ -144,9 +146,10 @@ class PageComposer:
         return self._part("footer", self._some(0.4, lambda: self._links(3)) + lines)
 
     def _sidebar(self) -> str:
-        about = self._heading() + f"<p>{self._prose(8, 70)}</p>"
+        paragraphs = [f"<p>{self._prose(12, 90)}</p>" for _ in range(self._count(1, 3))]
+        about = self._some(0.6, self._heading) + "".join(paragraphs)
         boxes = self._some(0.4, lambda: about, self._advert, self._form, self._related)
-        return self._part("sidebar", boxes + self._some(0.7, self._heading) + self._some(0.8, lambda: self._links(8)))
+        return self._part("sidebar", boxes + self._some(0.5, self._heading) + self._some(0.6, lambda: self._links(8)))
 
     def _related(self) -> str:
         teasers = [f'<div><a href="/">{self._prose(3, 10)}</a><p>{self._prose(8, 40)}</p></div>' for _ in range(3)]
@@ -187,6 +190,8 @@ class PageComposer:
         return self._random.choice([" ", " | ", " &gt; "]).join(links)
 
     def _framed(self, content: str) -> str:
+        if self._happens(0.05 * self._name_chance):
+            return f'<div class="content-sidebar-wrap">{content}</div>'
         return self._part("frame", content) if self._happens(0.5) else content
 
     def _part(self, part: str, content: str, tag: str | None = None) -> str:

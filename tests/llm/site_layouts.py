@@ -1,4 +1,4 @@
-"""Hand-written page layouts, unlike the composed ones that the labeller learns from. All content is made up."""
+"""Hand-written page layouts, which are no part of the labeller's training. All content is made up."""
 
 import html
 from random import Random
@@ -30,6 +30,23 @@ LAYOUTS = {
         <div class="z">{short}</div>""",
     "inside a form": """<form id="aspnetForm"><div class="header">{links}</div><div id="content"><h1>{title}</h1>{first}
         <div class="advert">{line}</div>{rest}</div><div class="footer">{line}</div></form>""",
+    "main only": """<header><div>{short}</div></header><nav>{links}</nav><main><h1>{title}</h1>{first}{rest}</main>
+        <aside><p>{long}</p><p>{long}</p></aside><div role="dialog"><p>{long}</p></div><footer>{line}</footer>""",
+    "split article": """<div class="menu">{links}</div><div class="story"><h1>{title}</h1><div class="part">{first}
+        </div><div class="promo"><p>{line}</p></div><div class="part">{rest}</div></div>
+        <div class="foot">{line}</div>""",
+    "headed article": """<nav>{links}</nav><article><header><h1>{title}</h1></header><section>{first}</section>
+        <section>{rest}</section><footer>{links}</footer></article><footer>{line}</footer>""",
+    "long thread": """<nav>{links}</nav><div id="main"><div class="article"><h1>{title}</h1>{first}{rest}</div>
+        <div id="comments">"""
+    + '<div class="comment"><span class="by">{word}</span><p>{long}</p><p>{long}</p></div>' * 20,
+    "wrapped paragraphs": """<div class="a1">{links}</div><div class="a2"><h1>{title}</h1>{wrapped}</div>
+        <div class="a3"><ul>{items}</ul></div><div class="a4">&copy; {short}</div>""",
+    "misleading wrapper": """<body class="page-sidebar-right comments-open"><div class="nav">{links}</div>
+        <div class="content-sidebar-wrap"><article><h1>{title}</h1>{first}{rest}</article><div class="sidebar">
+        <p>{long}</p></div></div><div class="footer">{line}</div></body>""",
+    "unnamed notices": """<div><p>{long}</p><button>{word}</button></div><div>{links}</div><div><div><h1>{title}</h1>
+        {first}{rest}</div><div><h3>{word}</h3><p>{long}</p></div></div><div><p>{line}</p></div>""",
     "bare": "<h1>{title}</h1>{first}{rest}",
 }
 
@@ -44,6 +61,7 @@ def page_in(layout: str, random: Random) -> tuple[str, list[str]]:
         title=title,
         first="".join(tagged[:2]),
         rest="".join(tagged[2:]),
+        wrapped="".join(f"<div><div>{paragraph}</div></div>" for paragraph in tagged),
         links=" | ".join(links),
         items="".join(f"<li>{link}</li>" for link in links),
         **{name: prose(random, n_words) for name, n_words in {"word": 1, "short": 6, "line": 15, "long": 45}.items()},
