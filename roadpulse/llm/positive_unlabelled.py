@@ -12,9 +12,9 @@ from roadpulse.llm.learning import Adam, Weights, random_weights, sigmoid
 _RiskGradient = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 _HIDDEN_UNITS = 16
-_BATCH_ROWS = 512
-_STEPS = 400
-_PENALTY = 1e-3
+_BATCH_ROWS = 384
+_STEPS = 250
+_PENALTY = 0.08
 _LEAST_PRIOR = 0.01
 
 
@@ -38,7 +38,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 0)
 
     A network learns to tell the two sets apart and scores the rows that it has not seen. Above a threshold that only
     positives pass, the sets' shares differ by the prior. The threshold with the least upper confidence bound is taken.
-    Few rows lower the estimate a little, since too high a prior hides negatives and too low a one does little harm.
+    Few rows lower the estimate a little, since too high a prior hides negatives.
     """
     if min(len(positive), len(unlabelled)) < 2:
         return 1.0
@@ -51,33 +51,41 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, seed: int = 0)
     unlabelled_share = 1 - np.searchsorted(of_unlabelled, of_positive) / len(unlabelled)
     doubt = sum(np.sqrt(np.log(40) / (2 * len(rows))) for rows in (positive, unlabelled))
     best = np.argmin((unlabelled_share + doubt) / positive_share)
-    return float(np.clip((unlabelled_share[best] - doubt / 3) / positive_share[best], _LEAST_PRIOR, 1.0))
+    return float(np.clip((1 - doubt / 4) * unlabelled_share[best] / positive_share[best], _LEAST_PRIOR, 1.0))
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float, seed: int = 0) -> Network:
-    """Fit a network by the non-negative unbiased risk with the sigmoid loss (Kiryo and others, NeurIPS 2017)."""
-    return _train(positive, unlabelled, partial(risk_gradient, prior=prior), seed)
+    """Fit a network by the non-negative unbiased risk with the sigmoid loss (Kiryo and others, NeurIPS 2017).
+
+    That loss is flat where all rows get one label, so training starts from a network that tells the two sets apart.
+    """
+    start = _train(positive, unlabelled, _logistic_gradient, seed)
+    return _train(positive, unlabelled, partial(risk_gradient, prior=prior), seed, start.weights)
 
 
 def risk_gradient(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> tuple[np.ndarray, np.ndarray]:
-    """The gradients of ``prior * mean(1 - positive) + max(0, mean(unlabelled) - prior * mean(positive))``.
+    """Gradients of the risk per positive, ``mean(1 - positive) + max(0, mean(unlabelled) / prior - mean(positive))``.
 
     The second term is the risk on negatives, estimated without any. Below 0 it shows that the network has begun to
     memorise the positives, and the step then undoes that instead.
     """
     by_positive, by_unlabelled = (scores * (1 - scores) / len(scores) for scores in (positive, unlabelled))
     if unlabelled.mean() < prior * positive.mean():
-        return prior * by_positive, -by_unlabelled
-    return -2 * prior * by_positive, by_unlabelled
+        return by_positive, -by_unlabelled / prior
+    return -2 * by_positive, by_unlabelled / prior
 
 
 def _logistic_gradient(positive: np.ndarray, unlabelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (positive - 1) / len(positive), unlabelled / len(unlabelled)
 
 
-def _train(positive: np.ndarray, unlabelled: np.ndarray, gradient_of: _RiskGradient, seed: int) -> Network:
+def _train(
+    positive: np.ndarray, unlabelled: np.ndarray, gradient_of: _RiskGradient, seed: int, start: Weights | None = None
+) -> Network:
     random = np.random.default_rng(seed)
-    weights = {
+    # Few positives are easy to memorise, so the penalty on weights follows the sampling error of their mean.
+    penalty = _PENALTY / np.sqrt(len(positive))
+    weights = start or {
         "input": random_weights(random, positive.shape[1], _HIDDEN_UNITS),
         "input_bias": np.zeros(_HIDDEN_UNITS, np.float32),
         "output": random_weights(random, _HIDDEN_UNITS, 1),
@@ -92,9 +100,9 @@ def _train(positive: np.ndarray, unlabelled: np.ndarray, gradient_of: _RiskGradi
         by_hidden = by_logit @ weights["output"].T * (hidden > 0)
         optimiser.step(
             {
-                "input": rows.T @ by_hidden + _PENALTY * weights["input"],
+                "input": rows.T @ by_hidden + penalty * weights["input"],
                 "input_bias": by_hidden.sum(axis=0),
-                "output": hidden.T @ by_logit + _PENALTY * weights["output"],
+                "output": hidden.T @ by_logit + penalty * weights["output"],
                 "output_bias": by_logit.sum(axis=0),
             }
         )
