@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A character is replaced by one of its own alphabet. Each alphabet is the code points from a first to a last.
-ALPHABETS = (("0", "9"), ("a", "z"), ("A", "Z"), ("ß", "ö"), ("ø", "ÿ"))
+ALPHABETS = (("0", "9"), ("a", "z"), ("A", "Z"), ("à", "ö"), ("ø", "þ"))
 
 _ROUNDS = 10
 
@@ -56,9 +56,8 @@ class Feistel:
 
             return let(self._digest(turn, F.size(codes), other_half), shifted)
 
-        start = F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), lambda one: F.ascii(one).cast("bigint"))
-        codes = F.aggregate(_turns(), start, add_to_half)
         given = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+        codes = F.aggregate(_turns(), F.transform(given, lambda one: F.ascii(one).cast("bigint")), add_to_half)
         spelled = F.zip_with(codes, given, lambda code, one: F.when(code < 256, F.char(code)).otherwise(one))
         return F.array_join(spelled, "")
 

@@ -23,10 +23,10 @@ _BUNDLES_PER_SHARD = 512
 def with_text_sizes(documents: DataFrame) -> DataFrame:
     """Add the ``size`` of each ``text`` as a line of UTF-8, and a ``group`` that equal texts share.
 
-    A null text has the size of an empty one, and all null texts are one group.
+    A null text counts as an empty one.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 1
-    return documents.withColumns({"size": size, "group": F.xxhash64("text")})
+    text = F.coalesce("text", F.lit(""))
+    return documents.withColumns({"size": F.octet_length(text).cast("bigint") + 1, "group": F.xxhash64(text)})
 
 
 def shard_by_capacity(rows: DataFrame, capacity: int, lane_items: int = LANE_ITEMS) -> DataFrame:
