@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators.layout import lookup_table
+from roadpulse.operators.routes import as_steps, follow
 from roadpulse.session import staged
 
 # Reports that agree in these columns have the same detours.
 _CLOSURE = ["tmc_code", "from_ts", "to_ts"]
 _SEARCH = [*_CLOSURE, "origin", "is_forward"]
 _PASSAGE = [*_CLOSURE, "from_code", "to_code"]
+_STREETS_PER_PASS = 3
 
 
 def usable_streets(city_links: DataFrame) -> DataFrame:
@@ -42,17 +44,20 @@ def detours(streets: DataFrame, closures: DataFrame) -> DataFrame:
     periods = lookup_table(closures.select(*_CLOSURE).distinct())
     forward = streets.select("from_code", "to_code", "travel_s", F.lit(True))
     backward = streets.select("to_code", "from_code", "travel_s", F.lit(False))
-    steps = lookup_table(forward.union(backward).toDF("node", "next_node", "step_s", "is_forward"))
+    steps = as_steps(forward.union(backward).toDF("node", "next_node", "cost", "is_forward"))
 
     both_ways = F.explode(F.lit([True, False])).alias("is_forward")
-    centres = periods.select(*_CLOSURE, F.col("tmc_code").alias("node"), both_ways, F.lit(0.0).alias("cost"))
+    centres = periods.select(*_CLOSURE, F.col("tmc_code").alias("node"), both_ways)
     # The ends of passages are found from the closure outwards, which is against the direction of their own searches.
-    turned = {"origin": F.col("node"), "is_forward": ~F.col("is_forward")}
-    ends = staged(_one_step_on(centres, steps, periods).withColumns(turned), "passage-ends")
-    passages = _meetings(ends, []).where("from_code != to_code").withColumnRenamed("cost", "through_s")
-    labels, finished = ends.withColumns({"cost": F.lit(0.0), "is_open": F.lit(True), "reach": F.lit(math.inf)}), []
+    ends = _not_shut(follow(centres, steps, F.lit(True)), periods)
+    ends = ends.selectExpr(*_CLOSURE, "node", "node AS origin", "NOT is_forward AS is_forward", "cost AS travel_s")
+    passages = _meetings(ends, []).where("from_code != to_code").withColumnRenamed("travel_s", "through_s")
+    labels, finished = ends.withColumns({"travel_s": F.lit(0.0), "is_open": F.lit(True), "reach": F.lit(math.inf)}), []
     while True:
-        labels = staged(_expanded(labels, steps, periods), "detour-labels")
+        labels = labels.repartition(*_SEARCH)
+        for _ in range(_STREETS_PER_PASS):
+            labels = _expanded(labels, steps, periods)
+        labels = staged(labels.drop("reach"), "detour-labels")
         judged = staged(_judged(passages, labels), "passages")
         finished.append(judged.where("is_final"))
         pending = judged.where("NOT is_final")
@@ -62,36 +67,32 @@ def detours(streets: DataFrame, closures: DataFrame) -> DataFrame:
         passages, labels = pending.select(*_PASSAGE, "through_s"), labels.join(_reaches(pending), _SEARCH)
 
 
-def _one_step_on(labels: DataFrame, steps: DataFrame, periods: DataFrame) -> DataFrame:
-    moved = labels.join(steps, ["node", "is_forward"]).where("next_node != tmc_code")
-    shut = periods.toDF("shut_code", "shut_from", "shut_to")
-    is_shut = F.expr("next_node = shut_code AND shut_from <= to_ts AND from_ts <= shut_to")
-    arrived = {"node": F.col("next_node"), "cost": F.col("cost") + F.col("step_s")}
-    return moved.join(shut, is_shut, "left_anti").withColumns(arrived).select(*labels.columns)
+def _not_shut(labels: DataFrame, periods: DataFrame) -> DataFrame:
+    is_shut = F.expr("node = shut_code AND shut_from <= to_ts AND from_ts <= shut_to")
+    return labels.where("node != tmc_code").join(periods.toDF("shut_code", "shut_from", "shut_to"), is_shut, "anti")
 
 
 def _expanded(labels: DataFrame, steps: DataFrame, periods: DataFrame) -> DataFrame:
     """Follow the streets from the open labels within a search's ``reach``. A label that improves is open again."""
-    moves = F.col("is_open") & (F.col("cost") < F.col("reach"))
-    arrivals = _one_step_on(labels.where(moves), steps, periods)
-    offers = labels.withColumn("is_open", F.col("is_open") & ~moves).union(arrivals)
-    followed = F.min(F.when(~F.col("is_open"), F.col("cost")))
-    is_open = ~F.min("cost").eqNullSafe(followed)
-    return offers.groupBy(*_SEARCH, "node").agg(F.min("cost").alias("cost"), is_open.alias("is_open"))
+    offers = _not_shut(follow(labels, steps, F.expr("is_open AND travel_s < reach")), periods)
+    offer = F.col("travel_s") + F.col("cost")
+    followed = F.min(F.when(F.expr("stays AND (moves OR NOT is_open)"), offer))
+    is_open = ~F.min(offer).eqNullSafe(followed)
+    return offers.groupBy(*_SEARCH, "reach", "node").agg(F.min(offer).alias("travel_s"), is_open.alias("is_open"))
 
 
 def _meetings(labels: DataFrame, shared: list[str]) -> DataFrame:
-    """Pairs of a closure's labels of opposite directions that agree in ``shared``, with the sum of their costs."""
+    """Pairs of a closure's labels of opposite directions that agree in ``shared``, with the sum of their times."""
     keys = [*_CLOSURE, *shared]
-    first = labels.where("is_forward").selectExpr(*keys, "origin AS from_code", "cost AS first_cost")
-    second = labels.where("NOT is_forward").selectExpr(*keys, "origin AS to_code", "cost")
-    return first.join(second, keys).selectExpr(*_PASSAGE, "first_cost + cost AS cost")
+    first = labels.where("is_forward").selectExpr(*keys, "origin AS from_code", "travel_s AS first_s")
+    second = labels.where("NOT is_forward").selectExpr(*keys, "origin AS to_code", "travel_s")
+    return first.join(second, keys).selectExpr(*_PASSAGE, "first_s + travel_s AS travel_s")
 
 
 def _judged(passages: DataFrame, labels: DataFrame) -> DataFrame:
     """Add the best detour so far. It is final once the two searches' cheapest open labels together cost no less."""
-    best = _meetings(labels, ["node"]).groupBy(*_PASSAGE).agg(F.min("cost").alias("detour_s"))
-    cheapest = labels.where("is_open").groupBy(*_SEARCH).agg(F.min("cost"))
+    best = _meetings(labels, ["node"]).groupBy(*_PASSAGE).agg(F.min("travel_s").alias("detour_s"))
+    cheapest = labels.where("is_open").groupBy(*_SEARCH).agg(F.min("travel_s"))
     ahead = cheapest.where("is_forward").drop("is_forward").toDF(*_CLOSURE, "from_code", "ahead")
     behind = cheapest.where("NOT is_forward").drop("is_forward").toDF(*_CLOSURE, "to_code", "behind")
     joined = passages.join(best, _PASSAGE, "left").join(ahead, ahead.columns[:-1], "left")

@@ -25,12 +25,12 @@ def fastest_routes(links: DataFrame, limit_s: float) -> DataFrame:
     A start whose routes have stopped improving is set aside, and later passes neither read nor rewrite it.
     """
     links = checkpointed(links.where(F.col("travel_s") <= limit_s).select("from_code", "to_code", "travel_s"))
-    steps = _steps(links.toDF("node", "next_node", "cost"))
+    steps = as_steps(links.toDF("node", "next_node", "cost"))
     routes, finished = links.toDF("start", "node", "travel_s").withColumn("is_new", F.lit(True)), []
     while True:
         routes = routes.repartition("start")
         for _ in range(_LINKS_PER_PASS):
-            offers = _follow(routes, steps, F.col("is_new")).withColumn("offer", F.col("travel_s") + F.col("cost"))
+            offers = follow(routes, steps, F.col("is_new")).withColumn("offer", F.col("travel_s") + F.col("cost"))
             known = F.min(F.when(F.col("stays"), F.col("offer")))
             by_pair = offers.where(F.col("offer") <= limit_s).groupBy("start", "node")
             routes = by_pair.agg(F.min("offer").alias("travel_s"), (~F.min("offer").eqNullSafe(known)).alias("is_new"))
@@ -49,8 +49,8 @@ def betweenness(links: DataFrame, max_stored_pairs: int = MAX_STORED_PAIRS) -> D
     Of a finished batch only the sums per node are kept.
     """
     links = checkpointed(links.select("from_code", "to_code"))
-    onward = _steps(links.select("from_code", "to_code", F.lit(1)).toDF("node", "next_node", "cost"))
-    back = _steps(links.select("to_code", "from_code", F.lit(1)).toDF("node", "next_node", "cost"))
+    onward = as_steps(links.select("from_code", "to_code", F.lit(1)).toDF("node", "next_node", "cost"))
+    back = as_steps(links.select("to_code", "from_code", F.lit(1)).toDF("node", "next_node", "cost"))
     starts = links.select(F.col("from_code").alias("start")).distinct()
     n_batches, totals = max(1, math.ceil(_most_pairs(links) / max_stored_pairs)), []
     for batch in range(n_batches):
@@ -63,15 +63,19 @@ def betweenness(links: DataFrame, max_stored_pairs: int = MAX_STORED_PAIRS) -> D
     return totals[0]
 
 
-def _steps(links: DataFrame) -> DataFrame:
-    """The links ``node, next_node, cost`` as a lookup table, with a free step by which a node ``stays`` as it is."""
-    stays = links.select("node", F.col("node").alias("next_node"), F.lit(0), F.lit(True)).distinct()
+def as_steps(links: DataFrame) -> DataFrame:
+    """The links ``node, next_node, cost`` as a lookup table, with a free step by which a node ``stays`` as it is.
+
+    Further columns are keys: a link is open only to rows that agree with it in them.
+    """
+    stays = links.withColumns({"next_node": F.col("node"), "cost": F.lit(0), "stays": F.lit(True)}).distinct()
     return lookup_table(links.withColumn("stays", F.lit(False)).union(stays).withColumn("moves", F.lit(True)))
 
 
-def _follow(rows: DataFrame, steps: DataFrame, moves: Column) -> DataFrame:
+def follow(rows: DataFrame, steps: DataFrame, moves: Column) -> DataFrame:
     """Every row as it is, and for those that ``moves`` picks also one at the end of each link from their ``node``."""
-    stepped = rows.withColumn("moves", moves).join(steps, ["node", "moves"], "left")
+    keys = steps.drop("next_node", "cost", "stays").columns
+    stepped = rows.withColumn("moves", moves).join(steps, keys, "left")
     return stepped.withColumn("node", F.coalesce("next_node", "node")).fillna({"cost": 0, "stays": True})
 
 
@@ -95,7 +99,7 @@ def _count_routes(starts: DataFrame, onward: DataFrame) -> list[DataFrame]:
         band = frontier.withColumn("level", F.lit(0)).repartition("start")
         for level in range(_LINKS_PER_PASS):
             known = F.max(F.when(F.col("stays"), F.col("n_routes")))
-            by_pair = _follow(band, onward, F.col("level") == level).groupBy("start", "node")
+            by_pair = follow(band, onward, F.col("level") == level).groupBy("start", "node")
             n_routes = F.coalesce(known, F.sum("n_routes"))
             band = by_pair.agg(F.expr("min(level + cost) AS level"), n_routes.alias("n_routes"))
         if bands:
@@ -119,7 +123,7 @@ def _credit_routes(bands: list[DataFrame], back: DataFrame) -> list[DataFrame]:
         for level in range(_LINKS_PER_PASS, 0, -1):
             credit = F.col("credit") + F.when(F.col("stays"), 0).otherwise(1 / F.col("n_routes"))
             n_routes = F.max(F.when(F.col("stays"), F.col("n_routes"))).alias("n_routes")
-            handed = _follow(band, back, F.col("level") == level)
+            handed = follow(band, back, F.col("level") == level)
             by_pair = handed.groupBy("start", "node", F.expr("level - cost AS level"))
             band = by_pair.agg(n_routes, F.sum(credit).alias("credit")).where("n_routes IS NOT NULL")
         band = checkpointed(band)

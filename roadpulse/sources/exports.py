@@ -1,6 +1,7 @@
 """Text exports for other systems: bulk-load files for a search index, and tab-separated events."""
 
 import json
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def publish_bulk_files(speeds: DataFrame, path: str, name: str) -> None:
     They appear together and never change. A repeated ``name`` adds nothing, and neither do no rows.
     """
     if not speeds.isEmpty():
-        write_once(Folder(speeds.sparkSession, path), name, lambda draft: _write_pairs(speeds, draft, _DOCUMENTS_PER_FILE))
+        write_once(Folder(speeds.sparkSession, path), name, partial(_write_pairs, speeds))
 
 
 def read_bulk_files(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +68,7 @@ def write_events_tsv(events: DataFrame, path: str) -> None:
     events_to_tsv(events).write.text(path)
 
 
-def _write_pairs(speeds: DataFrame, path: str, documents_per_file: int) -> None:
+def _write_pairs(speeds: DataFrame, path: str, documents_per_file: int = _DOCUMENTS_PER_FILE) -> None:
     key = F.concat_ws("-", "tmc_code", F.unix_millis("window_end")).alias("_id")
     action = F.to_json(F.struct(F.struct("_id").alias("index")))
     document = F.to_json(F.struct(*MAPPING["properties"]))
