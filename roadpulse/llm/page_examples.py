@@ -109,11 +109,12 @@ class PageComposer:
         title = f"<{(tag := self._random.choice(['h1'] * 5 + ['h2']))}>{self._prose(2, 14, _MARK)}</{tag}>"
         title = f"<header>{title}</header>" if self._happens(0.2 * self._tag_chance) else title * self._happens(0.85)
         style = self._random.choice(_PARAGRAPH_STYLES) if self._happens(0.35) else "<p>{}</p>"
-        sections = [self._paragraphs(style, self._count(1, 12))]
+        frame = self._random.choice(["<section>{}</section>", "<div>{}</div>"]) if self._happens(0.2) else "{}"
+        sections = [frame.format(self._paragraphs(style, self._count(1, 12)))]
         for _ in range(self._count(1, 6) - 1):
             inset = self._some(0.12, self._advert, self._advert, self._related, self._form, self._share, self._notice)
             section = self._some(0.8, self._article_detail) + self._paragraphs(style, self._count(1, 5) - 1)
-            sections.append(inset + (f"<section>{section}</section>" if self._happens(0.15) else section))
+            sections.append(inset + frame.format(section))
         body = self._part("article", "".join(sections), "div") if self._happens(0.3) else "".join(sections)
         ending = self._some(0.1, self._share, self._related, self._comments, self._footer)
         return title + self._some(0.1, self._share) + body + ending
