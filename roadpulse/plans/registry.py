@@ -4,6 +4,7 @@ import inspect
 import re
 from collections.abc import Callable
 from importlib import import_module, resources
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,7 +32,7 @@ def expected_sql(query: Query) -> str | None:
 
     In the files, ``{{name key=value}}`` stands for ``shared_sql/name.sql`` with each ``<key>`` replaced.
     """
-    file = resources.files(query.__module__.rpartition(".")[0]) / f"{query.__name__}.sql"
+    file = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return expand_sql(file.read_text()) if file.is_file() else None
 
 

@@ -5,6 +5,7 @@ import pytest
 from roadpulse.cli import main
 from roadpulse.schemas import CATALOG_EDITS, RAW_DOCUMENTS
 from roadpulse.sources.speed_index import write_speed_index
+from roadpulse.streaming.catch_up import CatchUpJob
 from roadpulse.streaming.tables import latest_speed_table
 from tests.builders import SERIES, at, body, documents, frame, item, roadway, samples, write_file
 from tests.support import rows, sample_data
@@ -36,6 +37,8 @@ def test_live_jobs_fill_an_index_that_can_be_explored_and_exported(spark, tmp_pa
 def test_views_and_tables_follow_a_log_that_was_ingested_in_portions(spark, tmp_path, run):
     run("ingest --snapshots @feed --format raw --max-files 1 --log @log --state @state")
     assert len(list(tmp_path.glob("log/segment-*"))) == 2
+    run("catch-up --log @log --to @caught-up --fetch-bytes 80")
+    assert rows(CatchUpJob("", f"{tmp_path}/caught-up").windows(spark).read(), "speed", "n_events") == [(40.0, 2)]
     run("watch sliding-means --log @log --to @sliding --state @state")
     run("watch latest-speeds --log @log --to @latest --state @state")
     assert rows(spark.read.parquet(f"{tmp_path}/sliding")) == [(27944, "2024-01-01 10:05:00", 2, 40.0)]
