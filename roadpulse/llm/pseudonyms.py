@@ -6,6 +6,7 @@ linkable. No table of values is kept. Whoever has the key, or a query plan made
 """
 
 import datetime
+import math
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -18,6 +19,18 @@ from roadpulse.operators.layout import with_computed
 _FIRST_DATE = datetime.date(1900, 1, 1)
 # The dates that are permuted reach to May 2100.
 _DATE_HALVES = (271, 270)
+# How dates are read, and how they are written back.
+_DATE_LAYOUTS = {
+    "yyyy-M-d": "yyyy-MM-dd",
+    "yyyy/M/d": "yyyy/MM/dd",
+    "yyyy.M.d": "yyyy.MM.dd",
+    "M/d/yyyy": "MM/dd/yyyy",
+    "d/M/yyyy": "dd/MM/yyyy",
+    "d-M-yyyy": "dd-MM-yyyy",
+    "d.M.yyyy": "dd.MM.yyyy",
+    "d MMMM yyyy": "d MMMM yyyy",
+    "MMMM d, yyyy": "MMMM d, yyyy",
+}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # A number is no candidate if it continues a word or a longer number, such as a version or a decimal fraction.
 _NUMBER_START = r"(?=[0-9A-Z+(])(?<![A-Za-z0-9_])(?<!\d[.-])"
@@ -131,30 +144,18 @@ def _ip_address(found: Column, cipher: Feistel) -> Column:
 
 
 def _date(found: Column, cipher: Feistel) -> Column:
-    """A real date becomes another in the same layout. With slashes, the month comes first unless it cannot."""
-
-    def moved(parts: Column) -> Column:
-        first, second, third = (parts[place].cast("int") for place in range(3))
-        mark = F.regexp_extract(found, r"\D", 0)
-        is_year_first = F.length(parts[0]) == 4
-        is_month_first = ~is_year_first & (mark == "/") & (first <= 12)
-        year = F.when(is_year_first, first).otherwise(third)
-        month = F.when(is_month_first, first).otherwise(second)
-        day = F.when(is_year_first, third).when(is_month_first, second).otherwise(first)
-        number = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(_FIRST_DATE))
+    """A real date becomes another, in the first of the layouts in which it can be read."""
 
+    def moved(readings: Column) -> Column:
         def spelled(new: Column) -> Column:
-            y, m, d = (F.split(new.cast("string"), "-")[place] for place in range(3))
-            fields = F.when(is_year_first, F.array(y, m, d)).when(is_month_first, F.array(m, d, y))
-            return F.call_function("array_join", fields.otherwise(F.array(d, m, y)), mark)
-
-        def permuted(days: Column) -> Column:
-            new = F.date_add(F.lit(_FIRST_DATE), cipher.number(days, *_DATE_HALVES).cast("int"))
-            return F.when(days.between(0, _DATE_HALVES[0] * _DATE_HALVES[1] - 1), let(new, spelled))
+            layouts = enumerate(_DATE_LAYOUTS.values())
+            return F.coalesce(*[F.when(readings[n].isNotNull(), F.date_format(new, layout)) for n, layout in layouts])
 
-        return let(number, permuted)
+        days = F.datediff(F.get(F.array_compact(readings), 0), F.lit(_FIRST_DATE))
+        permuted = F.date_add(F.lit(_FIRST_DATE), cipher.number(days, *_DATE_HALVES).cast("int"))
+        return F.when(days.between(0, math.prod(_DATE_HALVES) - 1), let(permuted, spelled))
 
-    return let(F.split(found, r"\D"), moved)
+    return let(F.array(*[F.try_to_date(found, layout) for layout in _DATE_LAYOUTS]), moved)
 
 
 def _digits(text: Column) -> Column:
@@ -191,7 +192,9 @@ _CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
 _INTERNATIONAL_PHONE = r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d"
-_DATE = "|".join(rf"\d{{4}}{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}\d{{4}}" for mark in ("-", "/", r"\."))
+_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_NUMERIC_DATE = "|".join(rf"\d{{4}}{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}\d{{4}}" for mark in ("-", "/", r"\."))
+_DATE = rf"{_NUMERIC_DATE}|(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}}"
 
 KINDS = {
     "email": Kind(_EMAIL, _email),

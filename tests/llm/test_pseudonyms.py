@@ -20,7 +20,7 @@ VALUES = {
     "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
     "social_security_number": ["078-05-1120", "899-99-9999"],
     "ip_address": ["192.0.2.1", "255.255.255.255"],
-    "date": ["1984-02-29", "02/29/1984", "29.02.1984", "29/02/1984"],
+    "date": ["1984-02-29", "02/29/1984", "29.02.1984", "29/02/1984", "29 February 1984", "February 29, 1984"],
 }
 HARMLESS = [
     "Licensed under CC BY-NC 4.0. Version 3. In 2020, 1,234,567 people paid $19.99 at 10:30 @home.",
@@ -65,7 +65,8 @@ def test_the_networks_are_permutations_that_depend_on_the_key(spark):
 def test_every_value_changes_within_its_format(pseudonyms):
     for kind, values in VALUES.items():
         for old, new in zip(values, pseudonyms[kind]):
-            assert old != new and (kind == "ip_address" or shape(old) == shape(new))
+            varies_in_length = kind == "ip_address" or "February" in old
+            assert old != new and (varies_in_length or shape(old) == shape(new))
 
 
 def test_pseudonyms_are_as_valid_as_their_values(pseudonyms):
@@ -82,7 +83,7 @@ def test_one_value_stays_linked_across_its_spellings(pseudonyms):
     assert digits(pseudonyms["phone"][0]) == "1" + digits(pseudonyms["phone"][1])
     assert pseudonyms["email"][0].upper() == pseudonyms["email"][1]
     assert pseudonyms["email"][0].partition("@")[2] == pseudonyms["email"][2].partition("@")[2]
-    layouts = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%d/%m/%Y"]
+    layouts = ["%Y-%m-%d", "%m/%d/%Y", "%d.%m.%Y", "%d/%m/%Y", "%d %B %Y", "%B %d, %Y"]
     assert len(set(map(datetime.strptime, pseudonyms["date"], layouts))) == 1
 
 
