@@ -3,6 +3,8 @@
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.llm.corpus import TABLES, read_table
@@ -10,7 +12,7 @@ from roadpulse.llm.mixing import mix_sources
 from roadpulse.llm.near_duplicates import drop_near_duplicates
 from roadpulse.llm.quality_rules import drop_low_quality
 from roadpulse.llm.queries import RECIPE, packing_layout, with_pseudonyms
-from roadpulse.session import staged
+from roadpulse.session import build_session, staged
 
 _COLUMNS = TABLES["documents"]
 
@@ -55,3 +57,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """The command line."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, pseudonymise, mix and pack a corpus.")
+    parser.add_argument("corpus", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

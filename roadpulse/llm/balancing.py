@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.operators.layout import lookup_table
+from roadpulse.operators.layout import broadcast_if_small
 from roadpulse.session import checkpointed
 
 # Beyond this level a rate is 0 or the cap, to double precision.
@@ -43,7 +43,8 @@ def rate(slopes: np.ndarray, max_copies: int) -> Column:
 def balance(cells: DataFrame, sources: DataFrame, n_features: int, max_copies: int) -> Tilt:
     """The tilt that gives each source its target and brings the word-weighted mean of each feature close to 0.
 
-    ``cells`` are ``source_key, features, words``, and ``sources`` are ``source_key, source_size, target``.
+    ``cells`` are ``source_key, features, words``, and ``sources`` are ``source_key, source_size, target``. Both are
+    read in every pass, so they should be stored.
     """
     target, most = F.col("target"), max_copies * F.col("source_size")
     start = F.when(target <= 0, -_LEVEL_AT_BOUND).when(target >= most * (1 - 1e-12), _LEVEL_AT_BOUND).otherwise(0.0)
@@ -86,7 +87,7 @@ def _sums_by_source(cells: DataFrame, levels: DataFrame, slopes: np.ndarray, max
     # A source whose rates are fixed at a bound adds only what its features weigh.
     fixed = F.sum(taken * sum((x * float(slope) for x, slope in zip(features, slopes)), F.lit(0.0)))
     gap = F.when(is_free, F.sum(taken) - F.col("target")).otherwise(0.0)
-    by_source = cells.join(lookup_table(levels), "source_key").groupBy(*levels.columns)
+    by_source = cells.join(broadcast_if_small(levels), "source_key").groupBy(*levels.columns)
     return by_source.agg(
         F.when(is_free, dual).otherwise(fixed).alias("dual"),
         gap.alias("gap"),

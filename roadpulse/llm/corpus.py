@@ -8,16 +8,17 @@ from roadpulse.session import configure
 
 # The tables of a corpus folder, each stored as ``<name>.parquet``, and the columns that are read from them.
 TABLES = {
-    "documents": ("doc_id", "text", "lang", "source", "n_chars"),
-    "labels": ("doc_id", "quality"),
-    "pages": ("page_id", "url", "html"),
-    "embeddings": ("vec_id", "embedding"),
+    "documents": {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    "labels": {"doc_id": "bigint", "quality": "int"},
+    "pages": {"page_id": "bigint", "url": "string", "html": "string"},
+    "embeddings": {"vec_id": "bigint", "embedding": None},
 }
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of :data:`TABLES`."""
-    return configure(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet").select(*TABLES[table])
+    """One of :data:`TABLES` in its declared types. Embeddings keep the precision in which they are stored."""
+    stored = configure(spark).read.parquet(f"{str(data_dir).rstrip('/')}/{table}.parquet")
+    return stored.select([F.col(name).cast(kind) if kind else name for name, kind in TABLES[table].items()])
 
 
 def uniform(*parts: Column | str) -> Column:

@@ -90,7 +90,7 @@ def test_each_stage_takes_effect_although_executors_are_lost(spark, monkeypatch,
     docs, results = with_clashes(documents_frame(spark, given + given[5:6]), "kept", "size"), []
     for name, stage in corpus_pipeline.STAGES:
         results.append(docs := staged(stage(spark, docs, ""), name))
-    assert all(tuple(result.columns) == TABLES["documents"] for result in results[:-1])
+    assert all(result.columns == list(TABLES["documents"]) for result in results[:-1])
 
     filtered, distinct, private, mixed = (rows(result, "doc_id", "text") for result in results[:-1])
     assert [doc_id for doc_id, _ in filtered] == sorted([*range(62), 5]) and distinct == list(enumerate(texts))
