@@ -3,13 +3,12 @@
 Each pass sorts the edges, merges whatever is connected inside each bounded batch of them, and leaves a
 smaller graph between the batches' roots. Roots are chosen by a hash that changes with every pass, which
 removes a constant share of the nodes per pass on any graph (randomised contraction: Bögeholz, Brand and
-Todor, ICDE 2020). Where neighbours have nearby ids, one or two passes are enough.
+Todor, ICDE 2020). The last pass is the one whose remaining edges fit a single batch.
 """
 
 import sys
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -24,19 +23,15 @@ from roadpulse.session import checkpointed
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def connected_components(edges: DataFrame, batch_edges: int = 2_000_000) -> DataFrame:
+def connected_components(edges: DataFrame, batch_edges: int = 1_000_000) -> DataFrame:
     """``node, component`` for every node of the edges ``a, b``. A component is named after one of its nodes."""
     merges = []
     edges = checkpointed(edges.select("a", "b"))
-    for seed in count():
-        roots = checkpointed(_batch_roots(edges, seed, batch_edges))
-        is_chosen = F.col("root") == F.col("component")
+    while edges.count() > batch_edges:
+        roots = checkpointed(_batch_roots(edges, len(merges), batch_edges))
         merges.append(roots.where("is_first").select("node", "component"))
-        edges = roots.where(~is_chosen).select(F.col("root").alias("a"), F.col("component").alias("b"))
-        if edges.isEmpty():
-            break
-        edges = checkpointed(edges.distinct())
-    labels = merges.pop()
+        edges = checkpointed(roots.where("root != component").select("root", "component").toDF("a", "b").distinct())
+    labels = checkpointed(_merged(edges.coalesce(1), len(merges), batch_edges).toDF("node", "component"))
     for merge in reversed(merges):
         later = lookup_table(labels.toDF("component", "merged_into"))
         labels = merge.join(later, "component", "left").select(
@@ -56,16 +51,18 @@ def _batch_roots(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
     arcs = edges.union(edges.select("b", "a"))
     # Ranges keep a node's edges together, yet cut those of a hub across as many tasks as they fill.
     # The full sort makes a task that is run again form the same batches.
-    ordered = arcs.repartitionByRange("a", "b").sortWithinPartitions("a", "b")
-    roots = ordered.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))).mapInArrow(
-        partial(_merge_batches, batch_edges=batch_edges), "node bigint, root bigint"
-    )
+    roots = _merged(arcs.repartitionByRange("a", "b").sortWithinPartitions("a", "b"), seed, batch_edges)
     of_node = Window.partitionBy("node").orderBy("root")
     return roots.withColumns(
         {"component": F.first("root").over(of_node), "is_first": F.row_number().over(of_node) == 1}
     )
 
 
+def _merged(edges: DataFrame, seed: int, batch_edges: int) -> DataFrame:
+    with_priorities = edges.select("a", "b", F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed)))
+    return with_priorities.mapInArrow(partial(_merge_batches, batch_edges=batch_edges), "node bigint, root bigint")
+
+
 def _merge_batches(batches: Iterator[pa.RecordBatch], batch_edges: int) -> Iterator[pa.RecordBatch]:
     held, n_held = [], 0
     for batch in batches:

@@ -48,7 +48,8 @@ def broadcast_if_small(table: DataFrame, max_elements: int | None = None) -> Dat
     """:func:`lookup_table` for a table that is stored already."""
     row_bytes = _ROW_OVERHEAD_BYTES + _max_bytes(table.schema, max_elements)
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(table) if table.count() * row_bytes <= limit else table
+    # One task fetches a small table faster than one for each of its many, nearly empty partitions.
+    return F.broadcast(table.coalesce(1)) if table.count() * row_bytes <= limit else table
 
 
 def _max_bytes(kind: T.DataType, max_elements: int | None) -> int:
