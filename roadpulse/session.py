@@ -12,6 +12,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SQL_DEFAULTS = {
     # Split the hot partitions of a join even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Python workers get long rows in small portions, which bounds their memory and that outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
     # These tables compress so well that even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # Let adaptive execution size the partitions of cached results too.
