@@ -23,7 +23,7 @@ from roadpulse.session import scratch_folder, staged
 RECIPE = Recipe(weights=(5, 2, 1), scale=1.5, max_copies=2)
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT_ID = 2
-TOKENIZER = "byte_bpe_50k.json"
+TOKENIZER = "byte_bpe_50k"
 
 # The setting that holds the key for pseudonyms. The fallback is public, so it serves trials and protects nothing.
 PSEUDONYM_SECRET = "spark.roadpulse.pseudonymSecret"
@@ -111,6 +111,6 @@ def with_pseudonyms(documents: DataFrame) -> DataFrame:
 
 def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Packed pieces with a checksum in place of their ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
+    stem = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = token_pieces(documents, f"{stem}.json", SEQUENCE_TOKENS, END_OF_DOCUMENT_ID, f"{stem}.tiktoken")
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)

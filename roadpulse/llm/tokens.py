@@ -1,39 +1,49 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
+import base64
 from collections.abc import Iterator
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from roadpulse.llm.words import bounds_of, slices
+from roadpulse.session import configure
 
 ID_BYTES = 4
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLICE_BYTES = 4 << 20
-_MAX_REMEMBERED_CHUNKS = 1_000_000
+_SLICE_BYTES = 5 << 20
 _CHUNKS_PER_CALL = 256
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏА-я]{1,64}$"
+_LETTER, _MARK, _SIGN, _SPACE, _NEWLINE, _OTHER = range(6)
 
 
-def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
+def token_pieces(
+    documents: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int, ranks_file: str | None = None
+) -> DataFrame:
     """``doc_id, piece, start, length, ids`` for rows of ``doc_id, text``; ``ids`` as little-endian 32-bit numbers.
 
     A document is its whole text, without added special tokens, and then ``end_id``; so a null or empty text is that one
     id. Only documents beyond ``max_tokens`` are cut. Their remainder comes first, and every later piece is full. Each
-    row is a document, even if it is repeated or has no id. ``tokenizer_file`` is read here and sent to the executors.
+    row is a document, even if it is repeated or has no id.
+
+    ``ranks_file`` may hold the same vocabulary in tiktoken's format, which merges plain words several times faster and
+    to the same ids. Both files are read here and sent to the executors.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    files = [name and Path(name).read_text(encoding="utf-8") for name in (tokenizer_file, ranks_file)]
+    definitions = configure(documents.sparkSession).sparkContext.broadcast(files)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in slices(batches, "text", max_bytes=_SLICE_BYTES):
-            encoder = encoder or _Encoder(Tokenizer.from_str(definition.value))
+            encoder = encoder or _Encoder(*definitions.value)
             ids, bounds = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
 
@@ -41,34 +51,28 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int, end
 
 
 class _Encoder:
-    """Gives the tokenizer's ids, but asks it only once for each distinct chunk of text.
+    """Gives the tokenizer's ids, but encodes each distinct chunk of a batch of texts only once.
 
-    A byte-level tokenizer never joins an ASCII letter with a following mark or blank, nor a mark with a following
-    blank. Texts are cut there, into chunks that are mostly single words. Any other tokenizer gets whole texts.
+    Texts are cut where a byte-level tokenizer is sure to cut them too, so most chunks are single words. Any other kind
+    of tokenizer gets whole texts.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, definition: str, ranks: str | None):
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._remembered: dict[str, bytes] = {}
-        self._is_cut = np.zeros((256, 256), bool)
-        splitter = tokenizer.pre_tokenizer
+        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
         is_byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-        added = tokenizer.get_added_tokens_decoder().values()
-        if is_byte_level and tokenizer.normalizer is None and not any(token.rstrip for token in added):
-            letters, marks, blanks = [byte for byte in range(128) if chr(byte).isalpha()], [*b".,;:!?"], [*b" \n"]
-            self._is_cut[np.ix_(letters, marks + blanks)] = True
-            self._is_cut[np.ix_(range(0x21, 0x7F), blanks)] = True
-            for token in added:
-                spelled = list(token.content.encode())
-                self._is_cut[spelled[:-1], spelled[1:]] = False
+        self._may_cut = is_byte_level and tokenizer.normalizer is None and all(map(_survives_cutting, added))
+        self._merger = None
+        if ranks and self._may_cut:
+            table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+            self._merger = tiktoken.Encoding("words", pat_str=r"[^\n]+|\n", mergeable_ranks=table, special_tokens={})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where those of each text begin and the last end."""
         text_bounds, data = _laid_out(texts.fill_null(""))
-        is_start = np.zeros(len(data) + 1, bool)
-        is_start[1:-1] = self._is_cut.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_start = _sure_cuts(data.tobytes()) if self._may_cut else np.zeros(len(data) + 1, bool)
         is_start[text_bounds] = True
         starts = np.flatnonzero(is_start)
         chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
@@ -76,18 +80,56 @@ class _Encoder:
         id_bounds, ids = _laid_out(self._ids_of(chunks.dictionary).take(chunks.indices))
         return ids.view("<u4"), id_bounds[np.searchsorted(starts, text_bounds)] // ID_BYTES
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if len(self._remembered) > _MAX_REMEMBERED_CHUNKS or not self._is_cut.any():
-            self._remembered.clear()
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [chunk for chunk in chunks if chunk not in self._remembered]
-        for first in range(0, len(new), _CHUNKS_PER_CALL):
-            some = new[first : first + _CHUNKS_PER_CALL]
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        if self._merger is None:
+            return self._tokenised(chunks)
+        is_word = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        ids = pa.concat_arrays([self._merged(chunks.filter(is_word)), self._tokenised(chunks.filter(~is_word))])
+        return ids.take(np.where(is_word, np.cumsum(is_word), is_word.sum() + np.cumsum(~is_word)) - 1)
+
+    def _merged(self, words: pa.Array) -> pa.Array:
+        bounds, data = _laid_out(words)
+        ids = self._merger.encode_to_numpy(np.insert(data, bounds, ord("\n")).tobytes().decode())
+        breaks = np.flatnonzero(ids == self._merger.encode_single_token("\n"))
+        return _as_bytes(np.delete(ids, breaks), np.diff(breaks) - 1)
+
+    def _tokenised(self, chunks: pa.Array) -> pa.Array:
+        ids, lengths, per_call = [], [], _CHUNKS_PER_CALL if self._may_cut else 1
+        for first in range(0, len(chunks), per_call):
+            some = chunks[first : first + per_call].to_pylist()
             encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1)) * ID_BYTES
-            self._remembered.update(zip(some, [ids[start:end] for start, end in pairwise(bounds.tolist())]))
-        return pa.array([self._remembered[chunk] for chunk in chunks], pa.large_binary())
+            ids += encoding.ids
+            lengths += np.bincount(np.array(encoding.word_ids, int), minlength=len(some)).tolist()
+        return _as_bytes(np.array(ids), np.array(lengths, int))
+
+
+def _sure_cuts(text: bytes) -> np.ndarray:
+    """For each place from before the first byte to after the last, whether a byte-level tokenizer must cut there."""
+    kinds = np.frombuffer((b"\0\0" + text + b"\0\0").translate(bytes(map(_kind_of, range(256)))), np.uint8)
+    second_last, last, first, second = kinds[:-3], kinds[1:-2], kinds[2:-1], kinds[3:]
+    cuts = (last <= _SIGN) & ((first == _SPACE) | (first == _NEWLINE))
+    cuts |= (last == _LETTER) & (first == _MARK)
+    cuts |= (first == _SPACE) & (second == _LETTER)
+    cuts |= (second_last <= _SIGN) & (last == _NEWLINE) & (first == _LETTER)
+    return cuts
+
+
+def _kind_of(byte: int) -> int:
+    if not 0x20 < byte < 0x7F:
+        return {0x20: _SPACE, 0x0A: _NEWLINE}.get(byte, _OTHER)
+    return _LETTER if chr(byte).isalpha() else _SIGN if chr(byte) in "<|>_0123456789" else _MARK
+
+
+def _survives_cutting(token: AddedToken) -> bool:
+    is_bare = token.content.startswith("<") and not (token.lstrip or token.rstrip or token.single_word)
+    return is_bare and not _sure_cuts(token.content.encode() + b"a")[:-2].any()
+
+
+def _as_bytes(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of ids as a column of byte strings."""
+    bounds = (bounds_of(lengths) * ID_BYTES).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(ids.astype("<u4", copy=False))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
 
 
 def _laid_out(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,13 +145,12 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, n_ids: np.ndarray, max_tokens: i
     numbers = np.arange(len(owners)) - bounds_of(n_pieces)[owners]
     ends = n_ids[owners] - (n_pieces[owners] - 1 - numbers) * max_tokens
     lengths = np.minimum(ends, max_tokens)
-    buffers = [None, pa.py_buffer((bounds_of(lengths) * ID_BYTES).astype(np.int32)), pa.py_buffer(ids)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owners),
             "piece": numbers.astype(np.int32),
             "start": ends - lengths,
             "length": lengths,
-            "ids": pa.Array.from_buffers(pa.binary(), len(lengths), buffers),
+            "ids": _as_bytes(ids, lengths),
         }
     )
