@@ -1,4 +1,4 @@
-"""Ready-made corpus queries. Each takes a session and a folder with the tables of :data:`roadpulse.llm.corpus.TABLES`."""
+"""Ready-made corpus queries. Each takes a session and a folder of :data:`roadpulse.llm.corpus.TABLES`."""
 
 import os
 
@@ -34,14 +34,13 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a WARC record of every page in a content-addressed archive, and describe the records read back from it."""
     path = scratch_folder(spark, "web-archive")
     write_archive(warc.pages_to_records(read_table(spark, data_dir, "pages")), path)
-    header, payload = F.col("header"), F.col("payload")
+    record, payload = F.col("record"), F.col("payload")
     return read_archive(spark, path).select(
-        warc.page_id_of(warc.field(header, "WARC-Record-ID")).alias("page_id"),
+        warc.page_id_of(warc.field(record, "WARC-Record-ID")).alias("page_id"),
         F.length(payload).cast("bigint").alias("payload_bytes"),
         warc.base32_sha1(payload).alias("payload_digest"),
-        warc.field(header, "WARC-Type").alias("record_type"),
-        warc.page_id_of(warc.field(header, "WARC-Refers-To")).alias("refers_to"),
-        F.length("record").cast("bigint").alias("record_bytes"),
+        warc.field(record, "WARC-Type").alias("record_type"),
+        warc.page_id_of(warc.field(record, "WARC-Refers-To")).alias("refers_to"),
     )
 
 
