@@ -38,8 +38,8 @@ class ForestSettings:
     vectors or queries in a leaf, it is searched in blocks, and nothing is left out.
     """
 
-    n_trees: int = 24
-    leaf_rows: int = 512
+    n_trees: int = 8
+    leaf_rows: int = 256
     recall: float = 0.98
     sample_bytes: int = 32 << 20
     forest_bytes: int = 128 << 20
@@ -91,7 +91,9 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast("array<double>").alias("vector"))
+    # Single-precision vectors travel as they are, and are widened where distances are computed.
+    kind = "array<float>" if dict(rows.dtypes)["embedding"] == "array<float>" else "array<double>"
+    rows = rows.select(F.col("vec_id").cast("bigint"), F.col("embedding").cast(kind).alias("vector"))
     is_finite = F.forall("vector", lambda value: F.abs(value) < math.inf)
     return rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda value: value != 0))
 
@@ -113,7 +115,7 @@ def _fit(members: DataFrame, n_dimensions: int, n_wanted: int, settings: ForestS
         sample.num_rows / _MIN_SAMPLE_ROWS_PER_LEAF,
         settings.forest_bytes / (settings.n_trees * (4 * n_dimensions + 8)),
     )
-    points = as_matrix(sample.sort_by("vec_id")["vector"], n_dimensions)
+    points = _points(sample.sort_by("vec_id"), n_dimensions)
     return Forest.fit(points, settings.n_trees, int(math.log2(max(n_leaves, 1))), settings.seed)
 
 
@@ -123,15 +125,15 @@ def _with_leaves(rows: DataFrame, hyperplanes: Broadcast, n_probes: int | None)
     def add_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = Forest(*hyperplanes.value)
         for batch in batches:
-            points = as_matrix(batch["vector"], trees.n_dimensions)
+            points = _points(batch, trees.n_dimensions)
             if n_probes is None:
                 leaves = trees.leaves_of(points)
             else:
                 leaves = np.array([np.fromiter(islice(trees.search(point), n_probes), np.int32) for point in points])
             yield batch.append_column("leaves", as_lists(leaves))
 
-    schema = "vec_id bigint, vector array<double>, leaves array<int>"
-    return rows.select("vec_id", "vector").mapInArrow(add_leaves, schema)
+    rows = rows.select("vec_id", "vector")
+    return rows.mapInArrow(add_leaves, f"{rows.schema.toDDL()}, leaves array<int>")
 
 
 def _calibrate(
@@ -149,7 +151,7 @@ def _calibrate(
     nearest = _merge(index.select("vec_id", "vector").mapInArrow(brute_force, _NEAREST), depth)
     truth = nearest.select("search_id", F.inline("nearest")).where("vec_id != search_id")
     wanted = index.join(lookup_table(truth), "vec_id").groupBy("search_id").agg(F.collect_list("leaves")).collect()
-    points = dict(zip(sample["vec_id"].to_pylist(), as_matrix(sample["vector"], n_dimensions)))
+    points = dict(zip(sample["vec_id"].to_pylist(), _points(sample, n_dimensions)))
     needed = [n for search_id, leaves in wanted for n in _probes_to_reach(forest, points[search_id], leaves)]
     if not needed:
         return settings.n_trees, 1.0
@@ -187,7 +189,7 @@ def _rerank(index: DataFrame, probes: DataFrame, n_dimensions: int, depth: int,
 
 def _nearest(members: pa.Table | pa.RecordBatch, queries: pa.Table, n_dimensions: int, depth: int) -> pa.Table:
     """For each query, the ids and exact distances of its ``depth`` nearest members."""
-    points, asked = as_matrix(members["vector"], n_dimensions), as_matrix(queries["vector"], n_dimensions)
+    points, asked = _points(members, n_dimensions), _points(queries, n_dimensions)
     ids, depth = members["vec_id"].to_numpy(), min(depth, members.num_rows)
     # A matrix product is fast but cancels digits, so it only rules out what is beyond its rounding error.
     norms = (asked**2).sum(axis=1)[:, None] + (points**2).sum(axis=1)
@@ -204,6 +206,10 @@ def _nearest(members: pa.Table | pa.RecordBatch, queries: pa.Table, n_dimensions
     return pa.table(found)
 
 
+def _points(rows: pa.Table | pa.RecordBatch, n_dimensions: int) -> np.ndarray:
+    return as_matrix(rows["vector"], n_dimensions).astype(float)
+
+
 def _merge(found: DataFrame, depth: int) -> DataFrame:
     """``search_id, nearest``: the best of a search's partial results, merged in two steps since they can be many."""
     best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("nearest")))), 1, depth).alias("nearest")
