@@ -4,7 +4,7 @@ They follow the FFX construction (Bellare, Rogaway and Spies, 2010) but are not
 """
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ class Feistel:
         start = let(value.cast("bigint"), lambda whole: F.array(F.floor(whole / n_low), whole % n_low))
         return F.aggregate(_turns(), start, add_to_half, lambda halves: halves[0] * n_low + halves[1])
 
-    def characters(self, text: Column) -> Column:
+    def characters(self, text: Column, alphabets: Sequence[tuple[str, str]] = ALPHABETS) -> Column:
         """Permute the texts of one shape: each character stays in its alphabet, and those of none stay as they are.
 
         The halves are the characters at even and at odd places.
@@ -50,7 +50,7 @@ class Feistel:
             def shifted(digest: Column) -> Column:
                 def shift(code: Column, place: Column) -> Column:
                     amount = _as_number(F.sha2(F.concat(digest, place.cast("string")), 256))
-                    return F.when(place % 2 == turn % 2, _rotated(code, amount)).otherwise(code)
+                    return F.when(place % 2 == turn % 2, _rotated(code, amount, alphabets)).otherwise(code)
 
                 return F.transform(codes, shift)
 
@@ -73,9 +73,9 @@ def _as_number(digest: Column) -> Column:
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
 
 
-def _rotated(code: Column, amount: Column) -> Column:
+def _rotated(code: Column, amount: Column, alphabets: Sequence[tuple[str, str]]) -> Column:
     def within_alphabet(by: Column) -> Column:
-        ranges = [(ord(first), ord(last)) for first, last in ALPHABETS]
+        ranges = [(ord(first), ord(last)) for first, last in alphabets]
         moved = [F.when(code.between(a, z), (code - a + by) % (z - a + 1) + a) for a, z in ranges]
         return F.coalesce(*moved, code)
 

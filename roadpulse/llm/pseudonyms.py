@@ -1,4 +1,4 @@
-"""Personal data replaced by pseudonyms of the same format, with Spark's own functions only and no shuffle.
+"""Personal data and credentials replaced by pseudonyms of the same format, with Spark's functions and no shuffle.
 
 A pattern finds candidates, each kind validates its own, and a keyed permutation maps valid values to valid values.
 Under one key, equal values get equal pseudonyms in every document and different values different ones, so records stay
@@ -31,6 +31,8 @@ _DATE_LAYOUTS = {
     "d MMMM yyyy": "d MMMM yyyy",
     "MMMM d, yyyy": "MMMM d, yyyy",
 }
+# The letters are divided after F, so that a hexadecimal credential stays hexadecimal and no other becomes so.
+_CREDENTIAL_ALPHABETS = (("0", "9"), ("a", "f"), ("g", "z"), ("A", "F"), ("G", "Z"))
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 # A number is no candidate if it continues a word or a longer number, such as a version or a decimal fraction.
 _NUMBER_START = r"(?=[0-9A-Z+(])(?<![A-Za-z0-9_])(?<!\d[.-])"
@@ -42,6 +44,7 @@ class Kind(NamedTuple):
 
     pattern: str
     pseudonym: Callable[[Column, Feistel], Column]
+    is_number: bool = True
 
 
 def pseudonymise(documents: DataFrame, key: str, kinds: Iterable[str] | None = None) -> DataFrame:
@@ -52,9 +55,9 @@ def pseudonymise(documents: DataFrame, key: str, kinds: Iterable[str] | None = N
     if not key:
         raise ValueError("pseudonyms need a secret key")
     chosen = {name: KINDS[name] for name in kinds or KINDS}
-    numbers = "|".join(kind.pattern for name, kind in chosen.items() if name != "email") or "(?!)"
-    emails = [_EMAIL] if "email" in chosen else []
-    pattern = "|".join([*emails, f"{_NUMBER_START}(?:{numbers})"])
+    numbers = "|".join(kind.pattern for kind in chosen.values() if kind.is_number) or "(?!)"
+    others = [kind.pattern for kind in chosen.values() if not kind.is_number]
+    pattern = "|".join([*others, f"{_NUMBER_START}(?:{numbers})"])
 
     def pseudonym(found: Column) -> Column:
         attempts = [
@@ -79,10 +82,16 @@ def pseudonymise(documents: DataFrame, key: str, kinds: Iterable[str] | None = N
 def _email(found: Column, cipher: Feistel) -> Column:
     """Mailbox and host are permuted apart, so that addresses of one host still share one. Case is ignored."""
     parts = [F.regexp_extract(F.lower(found), r"^(.*)(@.*)(\.[^.]*)$", group) for group in (1, 2, 3)]
-    new = F.concat(F.array_join(F.transform(F.array(*parts[:2]), cipher.characters), ""), parts[2])
+    new = F.concat(F.array_join(F.transform(F.array(*parts[:2]), lambda part: cipher.characters(part)), ""), parts[2])
     return let(new, lambda address: F.when(found == F.upper(found), F.upper(address)).otherwise(address))
 
 
+def _credential(found: Column, cipher: Feistel) -> Column:
+    """A value of 16 characters or more, with a digit, after a label such as ``token =``. The label stays."""
+    label, value = (F.regexp_extract(found, f"^({_CREDENTIAL_LABEL})(.*)$", group) for group in (1, 2))
+    return F.concat(label, cipher.characters(value, _CREDENTIAL_ALPHABETS))
+
+
 def _card(found: Column, cipher: Feistel) -> Column:
     """The first digit and the Luhn remainder stay. Sixteen digits count even with a wrong check digit, as in a typo."""
 
@@ -188,6 +197,9 @@ def _iban_remainder(iban: Column) -> Column:
 
 
 _EMAIL = r"(?<![\p{L}\d_])[\p{L}\d_][\p{L}\d_.%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}"
+_CREDENTIAL_NAME = "token|password|secret|(?:api|access|secret|private)[ _-]?key"
+_CREDENTIAL_LABEL = rf"""(?=[ABPSTabpst])(?i:(?:{_CREDENTIAL_NAME})["']?[ \t]*+[=:][ \t]*+["']?|bearer )"""
+_CREDENTIAL_VALUE = r"(?=[A-Za-z_+/-]*+\d)[\w+/-]{16,}+(?:\.[\w+/-]{8,}+){0,4}+(?![\w.%+-]{0,48}+@)"
 _CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 _IBAN = r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?)"
 _NORTH_AMERICAN_PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
@@ -197,7 +209,8 @@ _NUMERIC_DATE = "|".join(rf"\d{{4}}{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}
 _DATE = rf"{_NUMERIC_DATE}|(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}}"
 
 KINDS = {
-    "email": Kind(_EMAIL, _email),
+    "email": Kind(_EMAIL, _email, is_number=False),
+    "credential": Kind(_CREDENTIAL_LABEL + _CREDENTIAL_VALUE, _credential, is_number=False),
     "iban": Kind(f"{_IBAN}{_NUMBER_END}", _iban),
     "card": Kind(f"(?:{_CARD}){_NUMBER_END}", _card),
     "social_security_number": Kind(rf"\d{{3}}-\d\d-\d{{4}}{_NUMBER_END}", _social_security_number),

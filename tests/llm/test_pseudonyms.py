@@ -17,6 +17,12 @@ VALUES = {
     "card": ["4111 1111 1111 1111", "4111111111111111", "378282246310005", "9807915762804491"],
     "phone": ["+1 (017) 555-7713", "017-555-7713", "+49 30 1234567", "+442071838750"],
     "email": ["jo.34@mail7.example.com", "JO.34@MAIL7.EXAMPLE.COM", "réle+x@mail7.example.com"],
+    "credential": [
+        'token = "04dbeb1234567890123456ab"',
+        "API_KEY=04dbeb1234567890123456ab",
+        "'client_secret': 'Made-Up_v4lue/for+TESTS'",
+        "Bearer madeUpHeader12345.madeUpClaims.madeUpSignature",
+    ],
     "iban": ["DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432"],
     "social_security_number": ["078-05-1120", "899-99-9999"],
     "ip_address": ["192.0.2.1", "255.255.255.255"],
@@ -25,7 +31,8 @@ VALUES = {
 HARMLESS = [
     "Licensed under CC BY-NC 4.0. Version 3. In 2020, 1,234,567 people paid $19.99 at 10:30 @home.",
     "1.2.3.4.5 256.1.1.1 2023-02-29 1492-10-12 000-12-3456 666-12-3456 1700000000000 3.1415926535897932",
-    'DE00 3704 0044 0532 0130 00 token = "04dbeb1234567890123456ab" 12345678901234567890123',
+    'DE00 3704 0044 0532 0130 00 commit = "04dbeb1234567890123456ab" 12345678901234567890123',
+    "token = 42, secret: internationalisation, password = read_password_from(2), the bearer of 3 letters",
 ]
 
 
@@ -87,6 +94,21 @@ def test_one_value_stays_linked_across_its_spellings(pseudonyms):
     assert len(set(map(datetime.strptime, pseudonyms["date"], layouts))) == 1
 
 
+def test_a_credential_keeps_its_label_and_stays_linked_under_another(pseudonyms):
+    quoted, bare, mixed, bearer = pseudonyms["credential"]
+    assert re.fullmatch('token = "([0-9a-f]{24})"', quoted)[1] == bare.removeprefix("API_KEY=")
+    assert mixed.startswith("'client_secret': '") and "TESTS" not in mixed
+    assert bearer.startswith("Bearer ") and "madeUp" not in bearer
+
+
+def test_an_address_after_a_credential_label_is_still_an_address(spark):
+    address = "madeupmailbox1234567.x@example.com"
+    documents = documents_frame(spark, [(1, f"secret: {address} {address}")])
+    [(text,)] = rows(pseudonymise(documents, KEY), "text")
+    label, first, second = text.split()
+    assert label == "secret:" and first == second != address
+
+
 def test_all_else_stays_and_no_python_or_shuffle_is_needed(spark, pseudonyms, capsys):
     filler = "1 a@ " * 50_000 + "9" * 100_000 + " " + "a." * 100_000 + " "
     unchanged = [*enumerate(ODD_TEXTS + HARMLESS)]
