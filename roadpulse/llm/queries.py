@@ -1,6 +1,7 @@
 """Ready-made corpus queries. Each takes a session and a folder of :data:`roadpulse.llm.corpus.TABLES`."""
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,7 +104,10 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def with_pseudonyms(documents: DataFrame) -> DataFrame:
     """Pseudonymise rows of the documents table with the session's key, and bring ``n_chars`` up to date."""
-    rewritten = pseudonymise(documents, documents.sparkSession.conf.get(PSEUDONYM_SECRET, _TRIAL_SECRET))
+    secret = documents.sparkSession.conf.get(PSEUDONYM_SECRET, _TRIAL_SECRET)
+    if secret == _TRIAL_SECRET:
+        warnings.warn(f"{PSEUDONYM_SECRET} is not set, so anyone can undo these pseudonyms", stacklevel=2)
+    rewritten = pseudonymise(documents, secret)
     n_chars = F.when(F.col("n_pseudonyms") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return rewritten.withColumn("n_chars", n_chars.cast("bigint"))
 

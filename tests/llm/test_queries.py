@@ -71,6 +71,17 @@ def test_a_sample_is_bounded_and_independent_of_the_layout(spark):
     assert len(sample) == 100 and sample == rows(bounded_sample(ids.repartition(7), "doc_id", 100))
 
 
+def test_the_public_trial_key_is_never_used_silently(spark, recwarn):
+    session = spark.newSession()
+    # The address and the secret are made up for the test.
+    documents = documents_frame(session, [(1, "jo.1@example.com")])
+    with pytest.warns(UserWarning, match="anyone can undo"):
+        on_trial = rows(queries.with_pseudonyms(documents), "text")
+    session.conf.set(queries.PSEUDONYM_SECRET, "made-up secret")
+    assert rows(queries.with_pseudonyms(documents), "text") != on_trial
+    assert not [warning for warning in recwarn if "anyone can undo" in str(warning.message)]
+
+
 def test_each_stage_takes_effect_although_executors_are_lost(spark, monkeypatch, tokenizer_stem):
     frame_class = type(spark.range(0))
     checkpoint = frame_class.checkpoint
