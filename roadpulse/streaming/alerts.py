@@ -53,11 +53,13 @@ def sudden_drops(events: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFrame:
     return drops.select("tmc_code", window_end(), "speed", "previous_speed")
 
 
-def slowdown_spread(events: DataFrame, within_s: int = 120) -> DataFrame:
+def slowdown_spread(events: DataFrame, within_s: int = 120, n_shares: int = 4) -> DataFrame:
     """Pairs of slow readings on one roadway, the second at another code and at most ``within_s`` later.
 
     Repeats are removed first. The join's key includes a slot of time, so a reading is compared only with
-    those of two slots of its roadway, and a busy roadway is shared among tasks.
+    those of two slots of its roadway. Streams get no adaptive splitting of hot keys, so the later readings
+    of a slot are also dealt into ``n_shares`` by their code, and each share meets a copy of the earlier ones.
+    Both numbers are fixed for the life of a checkpoint.
     """
     readings = _without_nearby_copies(events.where(is_slow(F.col("speed"))).select(*IDENTITY))
 
@@ -69,11 +71,13 @@ def slowdown_spread(events: DataFrame, within_s: int = 120) -> DataFrame:
         return slotted.toDF(*[f"{prefix}_{name}" for name in slotted.columns])
 
     earlier = side("from").withColumn("from_slot", F.explode(F.array(F.col("from_slot"), F.col("from_slot") + 1)))
+    earlier = earlier.withColumn("from_share", F.explode(F.lit(list(range(n_shares)))))
+    later = side("to").withColumn("to_share", F.pmod(F.hash("to_tmc_code"), F.lit(n_shares)))
     follows = F.expr(
-        "from_mid = to_mid AND from_slot = to_slot AND from_tmc_code != to_tmc_code "
+        "from_mid = to_mid AND from_slot = to_slot AND from_share = to_share AND from_tmc_code != to_tmc_code "
         f"AND to_stream_time > from_stream_time AND to_stream_time <= from_stream_time + INTERVAL {within_s} SECONDS"
     )
-    return earlier.join(side("to"), follows).select(
+    return earlier.join(later, follows).select(
         F.col("from_mid").alias("mid"),
         F.col("from_tmc_code").alias("from_code"),
         "from_ts_ms",
