@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,7 @@ _START_DEFAULTS = {
     # Recording the Python call site of every expression would add most of a second to each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -93,9 +95,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors.
+
+    A result of this function is not written a second time.
+    """
+    if rows not in _CHECKPOINTS:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _CHECKPOINTS.add(rows)
+    return rows
 
 
 def staged(rows: DataFrame, label: str) -> DataFrame:

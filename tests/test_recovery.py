@@ -3,6 +3,7 @@
 import pytest
 
 from roadpulse.plans.registry import all_queries, expected_sql
+from roadpulse.session import checkpointed
 from tests.support import assert_matches_sql, lose_everything_on_executors, sample_data
 
 
@@ -19,3 +20,10 @@ def test_results_are_whole_when_executors_are_lost_after_every_step(spark, monke
     monkeypatch.setattr(frame_class, "checkpoint", checkpoint_then_lose)
     query, data = all_queries()[name], sample_data("sf0.001")
     assert assert_matches_sql(query(spark, data), expected_sql(query), data) > 0
+
+
+def test_a_checkpoint_is_written_once_and_what_derives_from_it_anew(spark):
+    saved = checkpointed(spark.range(5))
+    derived = saved.where("id > 1")
+    assert checkpointed(saved) is saved
+    assert checkpointed(derived) is not derived and checkpointed(derived).count() == 3
