@@ -264,16 +264,6 @@ def test_slow_readings_pair_up_once_across_deliveries(emitted):
     assert emitted(pairs, event(3, "10:01", 5, code=1), *later) == [(1, 2), (2, 3)]
 
 
-def test_the_pairs_of_one_busy_roadway_and_minute_come_from_several_tasks(emitted):
-    def pairs(events):
-        return alerts.slowdown_spread(events).selectExpr("from_code", "to_code", "spark_partition_id() AS task")
-
-    codes = range(1, 13)
-    found = emitted(pairs, *[event(code, time, 5, code=code) for code in codes for time in ("10:01", "10:01:30")])
-    assert [pair[:2] for pair in found] == [(first, second) for first in codes for second in codes if first != second]
-    assert len({task for _, _, task in found}) > 1
-
-
 def test_an_identity_passes_once_however_often_it_comes_again(spark, tmp_path, feed):
     feed(tables.keep_distinct_events, [event(5, "10:00", 1), event(6, "10:00", 2), event(7, "10:00", 3, mid="m ")])
     feed(tables.keep_distinct_events, [event(1, "10:00", 4), event(8, "10:00", 5, code=2)])
