@@ -50,12 +50,11 @@ def betweenness(links: DataFrame, max_stored_pairs: int = MAX_STORED_PAIRS) -> D
     """
     links = checkpointed(links.select("from_code", "to_code"))
     onward = as_steps(links.select("from_code", "to_code", F.lit(1)).toDF("node", "next_node", "cost"))
-    back = as_steps(links.select("to_code", "from_code", F.lit(1)).toDF("node", "next_node", "cost"))
     starts = links.select(F.col("from_code").alias("start")).distinct()
     n_batches, totals = max(1, math.ceil(_most_pairs(links) / max_stored_pairs)), []
     for batch in range(n_batches):
         bands = _count_routes(starts.where(F.pmod(F.xxhash64("start"), F.lit(n_batches)) == batch), onward)
-        reached = reduce(DataFrame.union, _credit_routes(bands, back))
+        reached = reduce(DataFrame.union, _credit_routes(bands))
         as_start = reached.select(F.col("start").alias("tmc_code"), F.lit(1).alias("n_reachable"), F.lit(0.0))
         on_the_way = reached.select("node", F.lit(0), F.col("n_routes") * F.col("credit"))
         parts = reduce(DataFrame.union, [as_start, on_the_way, *totals]).toDF("tmc_code", "n_reachable", "betweenness")
@@ -88,20 +87,23 @@ def _most_pairs(links: DataFrame) -> float:
 
 
 def _count_routes(starts: DataFrame, onward: DataFrame) -> list[DataFrame]:
-    """Breadth-first search: ``start, node, level, n_routes`` in bands of a few levels each.
+    """Breadth-first search: ``start, node, level, n_routes, parents`` in bands of a few levels each.
 
+    The ``parents`` of a node are those that come just before it on a shortest route from the start.
     Levels count within a band, whose level 0 repeats the last one of the band before. A pass needs no earlier band to
     count rightly, since a route back through one is never among the shortest. It drops known nodes at its end.
     """
     frontier = starts.select("start", F.col("start").alias("node"), F.lit(1.0).alias("n_routes"))
-    bands = []
+    frontier, bands = frontier.withColumn("parents", F.array().cast("array<bigint>")), []
     while True:
         band = frontier.withColumn("level", F.lit(0)).repartition("start")
         for level in range(_LINKS_PER_PASS):
-            known = F.max(F.when(F.col("stays"), F.col("n_routes")))
-            by_pair = follow(band, onward, F.col("level") == level).groupBy("start", "node")
-            n_routes = F.coalesce(known, F.sum("n_routes"))
-            band = by_pair.agg(F.expr("min(level + cost) AS level"), n_routes.alias("n_routes"))
+            offers = follow(band.withColumn("parent", F.col("node")), onward, F.col("level") == level)
+            band = offers.groupBy("start", "node").agg(
+                F.expr("min(level + cost) AS level"),
+                F.coalesce(_known("n_routes"), F.sum("n_routes")).alias("n_routes"),
+                F.coalesce(_known("parents"), F.collect_list("parent")).alias("parents"),
+            )
         if bands:
             passed = reduce(DataFrame.union, bands).where(F.col("level") < _LINKS_PER_PASS)
             band = band.join(passed.join(frontier, "start", "left_semi"), ["start", "node"], "left_anti")
@@ -111,10 +113,11 @@ def _count_routes(starts: DataFrame, onward: DataFrame) -> list[DataFrame]:
             return bands
 
 
-def _credit_routes(bands: list[DataFrame], back: DataFrame) -> list[DataFrame]:
+def _credit_routes(bands: list[DataFrame]) -> list[DataFrame]:
     """Add the ``credit`` of each reached node: its dependency divided by its number of routes.
 
-    From the farthest level inwards, a node hands its credit plus one over its routes to the nodes a level nearer.
+    From the farthest level inwards, a node hands its credit plus one over its routes to its parents. Following the
+    links backwards instead would pair every start that reaches an interchange with every road into it.
     """
     settled, handed_on = [], []
     for band in reversed(bands):
@@ -122,11 +125,17 @@ def _credit_routes(bands: list[DataFrame], back: DataFrame) -> list[DataFrame]:
         band = reduce(DataFrame.unionByName, [own, *handed_on]).repartition("start")
         for level in range(_LINKS_PER_PASS, 0, -1):
             credit = F.col("credit") + F.when(F.col("stays"), 0).otherwise(1 / F.col("n_routes"))
-            n_routes = F.max(F.when(F.col("stays"), F.col("n_routes"))).alias("n_routes")
-            handed = follow(band, back, F.col("level") == level)
-            by_pair = handed.groupBy("start", "node", F.expr("level - cost AS level"))
-            band = by_pair.agg(n_routes, F.sum(credit).alias("credit")).where("n_routes IS NOT NULL")
+            own_node = F.array("node")
+            receivers = F.when(F.col("level") == level, F.concat(own_node, "parents")).otherwise(own_node)
+            handed = band.select("*", F.posexplode(receivers)).withColumn("stays", F.col("pos") == 0)
+            known = [_known(name).alias(name) for name in ("level", "n_routes", "parents")]
+            band = handed.groupBy("start", F.col("col").alias("node")).agg(*known, F.sum(credit).alias("credit"))
         band = checkpointed(band)
         settled.append(band.where("level > 0"))
         handed_on = [band.where("level = 0").withColumn("level", F.lit(_LINKS_PER_PASS))]
     return settled
+
+
+def _known(name: str) -> Column:
+    """Aggregates to the value of the one row that ``stays``, or to null if the node is new."""
+    return F.first(F.when(F.col("stays"), F.col(name)), ignorenulls=True)

@@ -1,7 +1,10 @@
 """Comparing results with SQL, and with each other."""
 
 import os
+import uuid
+from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -77,6 +80,34 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+class Load(NamedTuple):
+    """What one stage of a job did."""
+
+    n_tasks: int
+    rows_fetched: int
+    rows_shuffled: int
+    bytes_read: int
+
+
+def stage_loads(spark, work: Callable[[], object]) -> list[Load]:
+    """Do ``work``, and give the load of each stage that ran for it."""
+    context, tag = spark.sparkContext._jsc.sc(), uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    ids = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
+    stages = [context.statusStore().lastStageAttempt(n) for n in sorted(ids) if tracker.getStageInfo(n).isDefined()]
+    return [
+        Load(stage.numCompleteTasks(), stage.shuffleReadRecords(), stage.shuffleWriteRecords(), stage.inputBytes())
+        for stage in stages
+        if stage.numCompleteTasks()
+    ]
+
+
 def lose_everything_on_executors(spark) -> None:
     """Drop all cached blocks and forget all shuffle files, as the loss of every executor would."""
     context = spark.sparkContext._jsc

@@ -13,7 +13,7 @@ from roadpulse.plans.network.queries import closure_detours
 from tests.brute_force import all_routes, components, fastest_from
 from tests.builders import frame, write_data_folder
 from tests.odd_data import city
-from tests.support import rows
+from tests.support import rows, stage_loads
 
 LINKS = "from_code bigint, to_code bigint, travel_s double"
 
@@ -84,6 +84,14 @@ def test_routes_that_take_several_passes_are_counted_once(spark):
     assert rows(fastest_routes(links, 16).where("from_code < 100")) == in_reach
 
 
+def test_the_roads_into_an_interchange_are_not_paired_with_each_other(large_spark):
+    n, found = 1_000, []
+    links = frame(large_spark, LINKS, [(road, n, 1.0) for road in range(n)])
+    loads = stage_loads(large_spark, lambda: found.extend(rows(betweenness(links))))
+    assert found == [*[(road, 1, 0) for road in range(n)], (n, 0, 0)]
+    assert max(load.rows_shuffled for load in loads) < 10 * n
+
+
 def test_detours_are_the_fastest_ways_round_all_that_is_shut(spark, tmp_path):
     tables = city(random.Random(3), side=7)
     streets = defaultdict(lambda: math.inf)
