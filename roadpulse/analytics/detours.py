@@ -2,6 +2,9 @@
 
 A passage is searched from both ends, by joins with the streets. The two searches meet after a few blocks, and where a
 closure cuts off a corner, the search inside it runs dry at once. So the work follows the detours, not the city.
+
+The searches round one code form a *team*. Before each pass, a team fetches the streets that lie just ahead of it. Its
+searches then follow those within one task, instead of being shuffled to the streets and back at every step.
 """
 
 import math
@@ -10,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.operators.layout import lookup_table
-from roadpulse.operators.routes import as_steps, follow
+from roadpulse.operators.layout import joins_in_place, lookup_table
+from roadpulse.operators.routes import follow
 from roadpulse.session import staged
 
 # Reports that agree in these columns have the same detours.
@@ -19,6 +22,10 @@ _CLOSURE = ["tmc_code", "from_ts", "to_ts"]
 _SEARCH = [*_CLOSURE, "origin", "is_forward"]
 _PASSAGE = [*_CLOSURE, "from_code", "to_code"]
 _STREETS_PER_PASS = 3
+_CLOSURES_PER_TEAM = 50
+# A pass can multiply the labels that it starts with many times over.
+_LABELS_PER_TASK = 20_000
+_MOVES = "is_open AND travel_s < reach"
 
 
 def usable_streets(city_links: DataFrame) -> DataFrame:
@@ -44,27 +51,53 @@ def detours(streets: DataFrame, closures: DataFrame) -> DataFrame:
     periods = lookup_table(closures.select(*_CLOSURE).distinct())
     forward = streets.select("from_code", "to_code", "travel_s", F.lit(True))
     backward = streets.select("to_code", "from_code", "travel_s", F.lit(False))
-    steps = as_steps(forward.union(backward).toDF("node", "next_node", "cost", "is_forward"))
+    links = forward.union(backward).toDF("node", "next_node", "cost", "is_forward")
 
-    both_ways = F.explode(F.lit([True, False])).alias("is_forward")
-    centres = periods.select(*_CLOSURE, F.col("tmc_code").alias("node"), both_ways)
     # The ends of passages are found from the closure outwards, which is against the direction of their own searches.
-    ends = _not_shut(follow(centres, steps, F.lit(True)), periods)
-    ends = ends.selectExpr(*_CLOSURE, "node", "node AS origin", "NOT is_forward AS is_forward", "cost AS travel_s")
+    beside = links.toDF("tmc_code", "node", "travel_s", "is_forward").join(_in_teams(periods), "tmc_code")
+    ends = _not_shut(beside, periods).withColumns({"origin": F.col("node"), "is_forward": ~F.col("is_forward")})
+    ends = staged(ends, "passage-ends")
     passages = _meetings(ends, []).where("from_code != to_code").withColumnRenamed("travel_s", "through_s")
     labels, finished = ends.withColumns({"travel_s": F.lit(0.0), "is_open": F.lit(True), "reach": F.lit(math.inf)}), []
     while True:
-        labels = labels.repartition(*_SEARCH)
-        for _ in range(_STREETS_PER_PASS):
-            labels = _expanded(labels, steps, periods)
-        labels = staged(labels.drop("reach"), "detour-labels")
+        labels = _after_pass(labels, links, periods)
         judged = staged(_judged(passages, labels), "passages")
         finished.append(judged.where("is_final"))
         pending = judged.where("NOT is_final")
         if pending.isEmpty():
             found = closures.join(reduce(DataFrame.union, finished), _CLOSURE)
             return found.select("report_id", "from_code", "to_code", "through_s", "detour_s")
-        passages, labels = pending.select(*_PASSAGE, "through_s"), labels.join(_reaches(pending), _SEARCH)
+        passages = pending.select(*_PASSAGE, "through_s")
+        labels = staged(labels.join(_reaches(pending), _SEARCH), "pending-labels")
+
+
+def _in_teams(periods: DataFrame) -> DataFrame:
+    """Add ``team``. The closures of a code that is shut very often are dealt into several."""
+    share = F.pmod(F.xxhash64(*_CLOSURE), F.ceil(F.col("count") / _CLOSURES_PER_TEAM))
+    counted = periods.join(periods.groupBy("tmc_code").count(), "tmc_code")
+    return lookup_table(counted.select(*_CLOSURE, F.xxhash64("tmc_code", share).alias("team")))
+
+
+def _steps_ahead(labels: DataFrame, links: DataFrame, n_tasks: int) -> DataFrame:
+    """Every step that the searches of a team can take in one pass, partitioned by ``team``."""
+    place = ["team", "is_forward", "node"]
+    nodes = labels.where(_MOVES)
+    for _ in range(_STREETS_PER_PASS):
+        ahead = links.join(lookup_table(nodes.select(place).distinct()), ["node", "is_forward"])
+        nodes = ahead.withColumn("node", F.explode(F.array("node", "next_node")))
+    streets = F.collect_list(F.expr("struct(next_node, cost, false AS stays)"))
+    steps = F.array_append(streets, F.expr("struct(node AS next_node, 0d AS cost, true AS stays)"))
+    by_node = ahead.repartition(n_tasks, "team").groupBy(place).agg(steps.alias("steps"))
+    return by_node.select(*place, F.inline("steps"), F.lit(True).alias("moves"))
+
+
+def _after_pass(labels: DataFrame, links: DataFrame, periods: DataFrame) -> DataFrame:
+    n_tasks = max(labels.sparkSession.sparkContext.defaultParallelism, math.ceil(labels.count() / _LABELS_PER_TASK))
+    steps, labels = _steps_ahead(labels, links, n_tasks).hint("shuffle_hash"), labels.repartition(n_tasks, "team")
+    for _ in range(_STREETS_PER_PASS):
+        labels = _expanded(labels, steps, periods)
+    with joins_in_place(labels.sparkSession):
+        return staged(labels.drop("reach"), "detour-labels")
 
 
 def _not_shut(labels: DataFrame, periods: DataFrame) -> DataFrame:
@@ -74,11 +107,12 @@ def _not_shut(labels: DataFrame, periods: DataFrame) -> DataFrame:
 
 def _expanded(labels: DataFrame, steps: DataFrame, periods: DataFrame) -> DataFrame:
     """Follow the streets from the open labels within a search's ``reach``. A label that improves is open again."""
-    offers = _not_shut(follow(labels, steps, F.expr("is_open AND travel_s < reach")), periods)
+    offers = _not_shut(follow(labels, steps, F.expr(_MOVES)), periods)
     offer = F.col("travel_s") + F.col("cost")
     followed = F.min(F.when(F.expr("stays AND (moves OR NOT is_open)"), offer))
     is_open = ~F.min(offer).eqNullSafe(followed)
-    return offers.groupBy(*_SEARCH, "reach", "node").agg(F.min(offer).alias("travel_s"), is_open.alias("is_open"))
+    by_node = offers.groupBy("team", *_SEARCH, "reach", "node")
+    return by_node.agg(F.min(offer).alias("travel_s"), is_open.alias("is_open"))
 
 
 def _meetings(labels: DataFrame, shared: list[str]) -> DataFrame:

@@ -7,11 +7,14 @@ from itertools import pairwise
 
 import pytest
 
+from roadpulse.analytics import detours
 from roadpulse.operators.components import connected_components
+from roadpulse.operators.layout import BROADCAST_BYTES
 from roadpulse.operators.routes import MAX_STORED_PAIRS, betweenness, fastest_routes
 from roadpulse.plans.network.queries import closure_detours
+from roadpulse.session import staged
 from tests.brute_force import all_routes, components, fastest_from
-from tests.builders import frame, write_data_folder
+from tests.builders import at, frame, write_data_folder
 from tests.odd_data import city
 from tests.support import rows, stage_loads
 
@@ -110,3 +113,24 @@ def test_detours_are_the_fastest_ways_round_all_that_is_shut(spark, tmp_path):
     found = rows(closure_detours(spark, write_data_folder(tmp_path, **tables)))
     assert found == [pytest.approx(row) for row in sorted(expected)]
     assert 10 < sum(row[4] is None for row in found) < len(found) - 10
+
+
+def test_searches_stay_in_their_tasks_when_the_streets_are_too_many_to_broadcast(large_spark, monkeypatch):
+    large_spark.conf.set(BROADCAST_BYTES, "10000")
+    ring = [(code, (code + step) % 6, 1.0) for code in range(6) for step in (1, -1)]
+    streets = frame(large_spark, LINKS, ring + [(code, code + 1, 1.0) for code in range(10, 500)])
+    reports = [(n, 0, at(f"{2000 + n}-01-01"), at(f"{2000 + n}-01-02")) for n in range(120)]
+    closures = frame(large_spark, "report_id bigint, tmc_code bigint, from_ts timestamp, to_ts timestamp", reports)
+    shuffled = Counter()
+
+    def staged_and_measured(result, label):
+        stored = []
+        loads = stage_loads(large_spark, lambda: stored.append(staged(result, label)))
+        shuffled[label] += sum(load.rows_shuffled for load in loads)
+        return stored[0]
+
+    monkeypatch.setattr(detours, "staged", staged_and_measured)
+    expected = [(n, *ends, 2, 4) for n in range(120) for ends in ((1, 5), (5, 1))]
+    assert rows(detours.detours(streets, closures)) == expected
+    n_searches = 4 * len(reports)
+    assert n_searches <= shuffled["detour-labels"] < 1.5 * n_searches
