@@ -96,7 +96,7 @@ def _after_pass(labels: DataFrame, links: DataFrame, periods: DataFrame) -> Data
     steps, labels = _steps_ahead(labels, links, n_tasks).hint("shuffle_hash"), labels.repartition(n_tasks, "team")
     for _ in range(_STREETS_PER_PASS):
         labels = _expanded(labels, steps, periods)
-    with joins_in_place(labels.sparkSession):
+    with joins_in_place(labels.sparkSession, n_tasks):
         return staged(labels.drop("reach"), "detour-labels")
 
 

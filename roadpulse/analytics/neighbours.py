@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import MINUTE_S, WINDOW_S, plus_seconds
+from roadpulse.functions.clock import MINUTE_S, WEEK_S, WINDOW_S, plus_seconds
 from roadpulse.functions.speeds import is_slow
 from roadpulse.operators.components import connected_components, with_component
 from roadpulse.operators.documents import SAMPLE_KEY
-from roadpulse.operators.layout import lookup_table
+from roadpulse.operators.layout import joins_in_place, lookup_table, task_count
 from roadpulse.operators.spatial import CELL, POINT, pairs_within, proximity_edges, with_cell
 from roadpulse.session import checkpointed, staged
 
@@ -62,20 +62,38 @@ def lag_correlation(
 ) -> DataFrame:
     """Pearson's r between each location's speed and that of each neighbour some minutes later.
 
-    A follower's speeds at all lags are put in one row first, so the samples are joined once for all lags.
+    A follower's speeds at all lags are put in one row first, so the samples are joined once for all lags. A week of
+    a district's leaders and of their followers meets in one task, so no sample is shuffled once per neighbour.
     """
+
+    def week_of(end: Column) -> Column:
+        return F.floor(F.unix_seconds(end) / WEEK_S)
+
+    def lead_end(lag: int | Column) -> Column:
+        return plus_seconds(F.col("window_end"), -MINUTE_S * F.lit(lag))
+
     samples = staged(series.select(*SAMPLE_KEY, "speed"), "samples")
-    enough = samples.groupBy("tmc_code").count().where(F.col("count") >= min_pairs)
-    active = checkpointed(points.join(enough, "tmc_code", "left_semi"))
-    pairs = (
+    n_tasks, part, own_week = task_count(samples), ["district", "week"], week_of(F.col("window_end"))
+    weeks = checkpointed(samples.groupBy("tmc_code", own_week.alias("week")).count())
+    enough = weeks.groupBy("tmc_code").agg(F.sum("count").alias("count")).where(F.col("count") >= min_pairs)
+    active = checkpointed(_in_districts(points.join(enough, "tmc_code", "left_semi"), _DISTRICT_RADII * radius_m))
+    pairs = checkpointed(
         pairs_within(active, active, radius_m)
-        .select(F.col("here.tmc_code").alias("lead_code"), F.col("there.tmc_code").alias("follow_code"))
+        .selectExpr("here.district", "here.tmc_code AS lead_code", "there.tmc_code AS follow_code")
         .where("lead_code != follow_code")
+        .join(weeks.selectExpr("tmc_code AS lead_code", "week"), "lead_code")
     )
-    lead_end = plus_seconds(F.col("window_end"), -MINUTE_S * F.col("lag"))
+
+    def in_districts_of(code: str, week: Column) -> DataFrame:
+        dated = samples.select(F.col("tmc_code").alias(code), "window_end", "speed", week.alias("week"))
+        wanted = lookup_table(pairs.select(code, *part).distinct())
+        return dated.join(wanted, [code, "week"]).repartition(n_tasks, *part)
+
+    lead_weeks = F.array_distinct(F.array(*[week_of(lead_end(lag)) for lag in lags_minutes]))
     followers = (
-        samples.withColumn("lag", F.explode(F.lit(list(lags_minutes))))
-        .groupBy(F.col("tmc_code").alias("follow_code"), lead_end.alias("window_end"))
+        in_districts_of("follow_code", F.explode(lead_weeks))
+        .withColumn("lag", F.explode(F.lit(list(lags_minutes))))
+        .groupBy(*part, "follow_code", lead_end(F.col("lag")).alias("window_end"))
         .agg(*[F.max(F.when(F.col("lag") == lag, F.col("speed"))).alias(f"after_{lag}") for lag in lags_minutes])
     )
 
@@ -90,15 +108,17 @@ def lag_correlation(
             F.when(varies, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("correlation"),
         )
 
-    return (
-        samples.withColumnRenamed("tmc_code", "lead_code")
-        .join(lookup_table(pairs), "lead_code")
-        .join(followers, ["follow_code", "window_end"])
+    correlations = (
+        in_districts_of("lead_code", own_week)
+        .join(pairs.repartition(n_tasks, *part).hint("shuffle_hash"), [*part, "lead_code"])
+        .join(followers.hint("shuffle_hash"), [*part, "follow_code", "window_end"])
         .groupBy("lead_code", "follow_code")
         .agg(F.array(*map(statistics, lags_minutes)).alias("lags"))
         .select("lead_code", "follow_code", F.inline("lags"))
         .where(F.col("n_pairs") >= min_pairs)
     )
+    with joins_in_place(series.sparkSession, n_tasks):
+        return staged(correlations, "correlations")
 
 
 def find_jams(series: DataFrame, radius_m: float) -> DataFrame:
