@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.clock import HOUR_S, WEEK_S, WINDOW_S, plus_seconds, utc_date
+from roadpulse.functions.clock import DAY_S, HOUR_S, WEEK_S, WINDOW_S, plus_seconds, utc_date
 from roadpulse.operators.documents import SAMPLE_KEY
+from roadpulse.operators.layout import in_bounded_tasks
 from roadpulse.operators.timeline import by_time, in_time_blocks, with_context
 
 # A sample this many half-lives old weighs 2^-96, far below the precision of a double.
@@ -16,12 +17,15 @@ _EQUAL_FIT = 1e-6
 
 def week_over_week(series: DataFrame) -> DataFrame:
     """Per location and day, the mean speed against that of the same windows exactly one week earlier."""
-    # Each sample is offered to its own window and to the one a week later: one scan instead of a self-join.
-    ahead, speed = F.col("ahead_s"), F.col("speed")
+    # A location's samples at one time of the week, in order, hold all pairs: one scan instead of a self-join.
+    second = F.unix_seconds("window_end")
+    in_week = F.pmod(second, F.lit(WEEK_S))
+    timed = series.select(*SAMPLE_KEY, "speed", F.floor(in_week / DAY_S).alias("weekday"))
+    weekly = Window.partitionBy("tmc_code", "weekday", in_week).orderBy("window_end")
+    prior = F.when(second - F.lag(second).over(weekly) == WEEK_S, F.lag("speed").over(weekly))
     pairs = (
-        series.withColumn("ahead_s", F.explode(F.lit([0, WEEK_S])))
-        .groupBy("tmc_code", plus_seconds(F.col("window_end"), ahead).alias("window_end"))
-        .agg(F.max(F.when(ahead == 0, speed)).alias("now"), F.max(F.when(ahead > 0, speed)).alias("prior"))
+        in_bounded_tasks(timed, "tmc_code", "weekday")
+        .select(*SAMPLE_KEY, F.col("speed").alias("now"), prior.alias("prior"))
         .dropna()
     )
     days = pairs.groupBy("tmc_code", utc_date(F.col("window_end")).alias("speed_date")).agg(

@@ -53,3 +53,13 @@ def loads_of(spark, data, monkeypatch):
 
 def test_samples_are_not_shuffled_once_per_neighbour(loads_of):
     assert sum(load.rows_shuffled for load in loads_of("neighbour_lag_correlation")) < 5 * N_SAMPLES
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "week_over_week_speed",
+    ],
+)
+def test_no_task_gets_a_fixed_share_of_a_large_series(loads_of, name):
+    assert max(load.rows_fetched / load.n_tasks for load in loads_of(name)) < N_SAMPLES / 5
