@@ -3,8 +3,11 @@
 import random
 from datetime import timedelta
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from roadpulse.models.fitting import fit_linear
 from roadpulse.operators.layout import TASK_BYTES
 from roadpulse.plans.registry import all_queries, expected_sql
 from roadpulse.session import configure
@@ -64,3 +67,13 @@ def test_samples_are_not_shuffled_once_per_neighbour(loads_of):
 )
 def test_no_task_gets_a_fixed_share_of_a_large_series(loads_of, name):
     assert max(load.rows_fetched / load.n_tasks for load in loads_of(name)) < N_SAMPLES / 5
+
+
+def test_a_linear_fit_is_exact_without_storing_its_examples(spark):
+    examples = spark.range(100_000).selectExpr("id % 7 AS a", "id % 11 AS b", "2 * a - b + id % 3 AS y")
+    fits = []
+    loads = stage_loads(spark, lambda: fits.append(fit_linear(examples, [F.col("a"), F.col("b")], F.col("y"))))
+    table = np.vstack([examples.toPandas().to_numpy(), [[30, 0, 0], [0, 30, 0]]])
+    expected = np.linalg.lstsq(np.column_stack([table[:, :2], np.ones(len(table))]), table[:, 2])[0]
+    assert [*fits[0].coefficients, fits[0].intercept] == pytest.approx(list(expected), rel=1e-9)
+    assert sum(load.bytes_read for load in loads) < 100_000
