@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import WINDOW_MINUTES
-from roadpulse.operators.documents import SAMPLE_KEY
+from roadpulse.operators.documents import SAMPLE_KEY, per_sample
 from roadpulse.operators.events import IDENTITY, decode_messages
 from roadpulse.operators.timeline import find_runs
 from roadpulse.operators.windows import per_window
@@ -91,14 +91,11 @@ def reconcile(series: DataFrame, events: DataFrame, tolerance: float, minutes: i
 def location_quality(parsed: DataFrame) -> DataFrame:
     """Per location of parsed documents: unreadable, conflicting, negative and stuck data, and its last end."""
     end = F.when(F.col("reason").isNull(), F.col("window_end"))
-    windows = (
-        parsed.where("tmc_code IS NOT NULL")
-        .groupBy("tmc_code", end.alias("window_end"))
-        .agg(
-            F.count("*").alias("n_docs"),
-            F.max_by("speed", "doc_id").alias("speed"),
-            (F.min("speed") < F.max("speed")).alias("is_conflict"),
-        )
+    windows = per_sample(
+        parsed.where("tmc_code IS NOT NULL").withColumn("window_end", end),
+        F.count("*").alias("n_docs"),
+        F.max_by("speed", "doc_id").alias("speed"),
+        (F.min("speed") < F.max("speed")).alias("is_conflict"),
     )
     windows = staged(windows, "stored-windows")
     is_sample = F.col("window_end").isNotNull()
