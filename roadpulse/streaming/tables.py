@@ -10,10 +10,11 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.functions.clock import HOUR_S, WINDOW_MINUTES
 from roadpulse.operators.events import IDENTITY
 from roadpulse.operators.layout import broadcast_if_small
-from roadpulse.operators.windows import with_event_time
+from roadpulse.operators.windows import MAX_DELAY_S, with_event_time
+from roadpulse.session import default_settings
 from roadpulse.sources.files import spooled
 from roadpulse.sources.table import BatchId, Table
-from roadpulse.streaming.runner import Run, apply_to_table
+from roadpulse.streaming.runner import Run, apply_to_table, for_each_batch
 from roadpulse.streaming.views import window_means
 
 _READING = "event_id bigint, speed double, lat double, lon double"
@@ -24,24 +25,46 @@ def distinct_events_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, f"mid string, tmc_code bigint, ts_ms bigint, {_READING}")
 
 
+def remembered_identities(spark: SparkSession, run: Run) -> Table:
+    """The identities that :func:`keep_distinct_events` has not yet forgotten. They are part of its checkpoint."""
+    columns = "mid string, tmc_code bigint, ts_ms bigint, event_time timestamp"
+    return Table(spark, f"{run.checkpoint}/identities", columns)
+
+
 def keep_distinct_events(events: DataFrame, path: str, run: Run) -> StreamingQuery:
     """Append each event identity once, as soon as it is seen, and forget it when the watermark passes it.
 
-    This is an aggregate because ``dropDuplicates`` would shuffle all copies of an identity to one task. An
-    identity is new if the first and the latest micro-batch that held it are the same.
+    The watermark trails the newest event of earlier micro-batches by the tolerated disorder, and events that it has
+    passed are dropped. Only identities that are ahead of it at the end of a micro-batch are remembered. A state store
+    would write every identity of a backlog, just to delete nearly all of them again.
+
+    Copies are merged by an aggregate, so that those of one identity are not all shuffled to one task.
     """
-    identities = (
-        with_event_time(events)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*IDENTITY, "stream_time")
-        .agg(
-            F.min("event_id").alias("event_id"),
-            *[F.min_by(name, "event_id").alias(name) for name in ("speed", "lat", "lon")],
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-    table = partial(distinct_events_table, path=path)
-    return apply_to_table(identities.where("is_new"), table, Table.append, run, output_mode="update")
+
+    def ahead_of_watermark(rows: DataFrame, seen: DataFrame) -> DataFrame:
+        (newest_ms,) = seen.agg(F.max("ts_ms")).first()
+        if newest_ms is None:
+            return rows
+        is_ahead = F.col("event_time") > F.timestamp_millis(F.lit(newest_ms - 1000 * MAX_DELAY_S))
+        return rows.where(is_ahead | F.col("event_time").isNull())
+
+    def append_new(batch: DataFrame, batch_id: BatchId) -> None:
+        table, memory = distinct_events_table(batch.sparkSession, path), remembered_identities(batch.sparkSession, run)
+        known = memory.read()
+        # The memory changes last, so a micro-batch that is repeated after a stop finds it as it was.
+        if not table.has(batch_id):
+            reading = [F.min_by(name, "event_id").alias(name) for name in ("speed", "lat", "lon")]
+            copies = ahead_of_watermark(batch, known).groupBy(*IDENTITY)
+            firsts = copies.agg(F.min("event_id").alias("event_id"), *reading)
+            is_known = [firsts[name].eqNullSafe(known[name]) for name in IDENTITY]
+            table.append(firsts.join(known, is_known, "left_anti"), batch_id)
+        if not memory.has(batch_id):
+            seen = known.union(batch.select(known.columns))
+            memory.replace(ahead_of_watermark(seen, seen).distinct(), batch_id)
+
+    # A task holds the identities of all that it reads, which take some twenty-five times the room of their file.
+    with default_settings(events.sparkSession, {"spark.sql.files.maxPartitionBytes": "8m"}):
+        return for_each_batch(with_event_time(events), append_new, run)
 
 
 def latest_speed_table(spark: SparkSession, path: str) -> Table:

@@ -274,6 +274,21 @@ def test_an_identity_passes_once_however_often_it_comes_again(spark, tmp_path, f
     assert rows(stored, "event_id", "speed") == [(5, 1), (7, 3), (8, 5), (9, 6)]
 
 
+def test_only_the_last_minute_of_a_backlog_is_ever_remembered(spark, tmp_path, feed):
+    backlog = [event(code, "09:00", 1, code=code) for code in range(10, 20_010)]
+    last = [event(1, "10:00", 1), event(2, "10:00:01", 1), event(3, "10:01", 1)]
+    feed(tables.keep_distinct_events, backlog + last)
+    checkpoint = tmp_path / "checkpoint"
+    assert sum(file.stat().st_size for file in checkpoint.rglob("*") if file.is_file()) < len(backlog)
+    remembered = tables.remembered_identities(spark, Run(str(checkpoint))).read()
+    assert rows(remembered, "event_time") == [("2024-01-01 10:00:01",), ("2024-01-01 10:01:00",)]
+
+    again = [event(4, "10:00", 1), event(5, "10:00:01", 1), event(6, "10:00:01", 1, code=2), event(7, "09:00", 1)]
+    feed(tables.keep_distinct_events, again)
+    stored = tables.distinct_events_table(spark, tmp_path / "out").read()
+    assert rows(stored, "event_id") == [(event_id,) for event_id in (1, 2, 3, 6, *range(10, 20_010))]
+
+
 def test_an_older_reading_never_replaces_the_latest_and_a_repeated_delivery_counts_once(spark, tmp_path, feed):
     feed(tables.keep_latest_speeds, [event(1, "10:05", 50), event(2, "10:05", 55)])
     forget_last_commits(tmp_path / "checkpoint")
