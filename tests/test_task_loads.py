@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.models.fitting import fit_linear
+from roadpulse.models.incidents import _spells
 from roadpulse.operators.layout import TASK_BYTES
 from roadpulse.plans.registry import all_queries, expected_sql
 from roadpulse.session import configure
 from tests.builders import at, write_data_folder
-from tests.support import Load, assert_same_rows, run_sql, stage_loads
+from tests.support import Load, assert_same_rows, rows, run_sql, stage_loads
 
 N_CODES, N_WINDOWS = 48, 60
 EVENINGS = ("2025-03-03", "2025-03-05", "2025-03-07", "2025-03-10", "2025-03-12", "2025-03-14")
@@ -78,3 +79,15 @@ def test_a_linear_fit_is_exact_without_storing_its_examples(spark):
     expected = np.linalg.lstsq(np.column_stack([table[:, :2], np.ones(len(table))]), table[:, 2])[0]
     assert [*fits[0].coefficients, fits[0].intercept] == pytest.approx(list(expected), rel=1e-9)
     assert sum(load.bytes_read for load in loads) < 100_000
+
+
+def test_the_eight_cells_round_a_disturbed_sample_are_summed_before_the_next_shuffle(large_spark):
+    large_spark.conf.set("spark.sql.shuffle.partitions", "16")
+    n, found = 2_000, []
+    place = ["id % 100 AS tmc_code", "40d + tmc_code div 2 / 10d AS lat", "10d AS lon"]
+    state = ["5d AS speed", "0.1d AS ratio", "0d AS fall", "0 AS is_frozen", "0 AS is_standing", "1 AS is_witness"]
+    end = "timestamp_seconds(id div 100 * 300) AS window_end"
+    samples = large_spark.range(n).selectExpr(*place, *state, end, "true AS is_disturbed")
+    loads = stage_loads(large_spark, lambda: found.extend(rows(_spells(samples, 2), "n_windows", "neighbour_share")))
+    assert found == [(20, 1)] * 100
+    assert sum(load.rows_shuffled for load in loads) < 15 * n
