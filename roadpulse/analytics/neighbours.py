@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions.clock import MINUTE_S, WEEK_S, WINDOW_S, plus_seconds
 from roadpulse.functions.speeds import is_slow
 from roadpulse.operators.components import connected_components, with_component
-from roadpulse.operators.documents import SAMPLE_KEY
+from roadpulse.operators.documents import SAMPLE_KEY, with_day
 from roadpulse.operators.layout import joins_in_place, lookup_table, task_count
 from roadpulse.operators.spatial import CELL, POINT, pairs_within, proximity_edges, with_cell
 from roadpulse.session import checkpointed, staged
@@ -18,6 +18,8 @@ _NEAREST_SOURCE_M = 10.0
 # The side of a district in search radii, and about how many locations it holds at most.
 _DISTRICT_RADII = 20
 _DISTRICT_CODES = 1_000
+# Sources are dealt to this many times the usual number of tasks, since each adds to several estimates.
+_SOURCE_SPREAD = 3
 
 
 def estimate_unmeasured(series: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
@@ -28,33 +30,51 @@ def estimate_unmeasured(series: DataFrame, points: DataFrame, radius_m: float) -
     """
     located = lookup_table(_in_districts(points, _DISTRICT_RADII * radius_m))
     samples = staged(series.select(*SAMPLE_KEY, "speed").join(located, "tmc_code"), "located-samples")
-    # With a district's sources of one window in one task, most estimates are complete before their shuffle.
+    samples, n_tasks, part = with_day(samples), task_count(samples), ["district", "day_no"]
+    # With a district's sources of one day in one task, most estimates are complete before their shuffle.
     sources = (
-        samples.repartition("district", "window_end")
-        .groupBy("district", "window_end", *POINT)
+        samples.repartition(_SOURCE_SPREAD * n_tasks, *part)
+        .groupBy(*part, "window_end", *POINT)
         .agg(F.count("*").alias("n"), F.sum("speed").alias("total"))
     )
-    pairs = pairs_within(samples.select(*POINT).distinct(), points.select(*POINT).distinct(), radius_m)
+    source_days = checkpointed(samples.select(*part, *POINT).distinct())
+    pairs = pairs_within(source_days.select(*POINT).distinct(), points.select(*POINT).distinct(), radius_m)
     weights = pairs.select(
         "here.*",
         *[F.col(f"there.{name}").alias(f"target_{name}") for name in POINT],
         F.pow(F.greatest("distance_m", F.lit(_NEAREST_SOURCE_M)), -2).alias("weight"),
     )
-    weight = F.col("weight")
-    estimates = (
-        sources.join(lookup_table(weights), POINT)
-        .groupBy(*[F.col(f"target_{name}").alias(name) for name in POINT], "window_end")
+    weights, weight = weights.join(source_days, POINT).repartition(_SOURCE_SPREAD * n_tasks, *part), F.col("weight")
+    shares = (
+        sources.join(weights, [*part, *POINT])
+        .groupBy(*part, *[F.col(f"target_{name}").alias(name) for name in POINT], "window_end")
         .agg(
-            F.sum("n").alias("n_sources"),
-            (F.sum(weight * F.col("total")) / F.sum(weight * F.col("n"))).alias("speed"),
+            F.sum("n").alias("n"),
+            F.sum(weight * F.col("total")).alias("total"),
+            F.sum(weight * F.col("n")).alias("weight"),
             F.min(F.col("total") / F.col("n")).alias("least"),
             F.max(F.col("total") / F.col("n")).alias("greatest"),
         )
     )
-    unmeasured = estimates.join(located, POINT).join(samples, SAMPLE_KEY, "left_anti")
+
+    def by_point(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("point_day", F.xxhash64(*POINT, "day_no")).repartition(n_tasks, "point_day")
+
+    estimates = (
+        by_point(shares)
+        .groupBy("point_day", *POINT, "window_end")
+        .agg(
+            F.sum("n").alias("n_sources"),
+            (F.sum("total") / F.sum("weight")).alias("speed"),
+            F.min("least").alias("least"),
+            F.max("greatest").alias("greatest"),
+        )
+    )
+    unmeasured = estimates.join(located, POINT).join(by_point(samples), ["point_day", *SAMPLE_KEY], "left_anti")
     # Rounding must not carry a mean outside the range of its sources.
     speed = F.least(F.greatest("speed", "least"), "greatest")
-    return unmeasured.select(*SAMPLE_KEY, "n_sources", speed.alias("speed"))
+    with joins_in_place(series.sparkSession, n_tasks):
+        return staged(unmeasured.select(*SAMPLE_KEY, "n_sources", speed.alias("speed")), "estimates")
 
 
 def lag_correlation(

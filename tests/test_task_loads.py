@@ -65,6 +65,7 @@ def test_samples_are_not_shuffled_once_per_neighbour(loads_of):
         "week_over_week_speed",
         "smoothed_speed",
         "location_data_quality",
+        "estimate_unmeasured_speeds",
     ],
 )
 def test_no_task_gets_a_fixed_share_of_a_large_series(loads_of, name):
