@@ -66,6 +66,7 @@ def test_samples_are_not_shuffled_once_per_neighbour(loads_of):
         "smoothed_speed",
         "location_data_quality",
         "estimate_unmeasured_speeds",
+        "impute_missing_speeds",
     ],
 )
 def test_no_task_gets_a_fixed_share_of_a_large_series(loads_of, name):
