@@ -67,6 +67,26 @@ def keep_distinct_events(events: DataFrame, path: str, run: Run) -> StreamingQue
         return for_each_batch(with_event_time(events), append_new, run)
 
 
+def watch_distinct_events(events: DataFrame, path: str, run: Run) -> StreamingQuery:
+    """:func:`keep_distinct_events` for a stream that keeps up with its source, with identities in the state store.
+
+    This is an aggregate because ``dropDuplicates`` would shuffle all copies of an identity to one task. An
+    identity is new if the first and the latest micro-batch that held it are the same.
+    """
+    identities = (
+        with_event_time(events)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*IDENTITY, "stream_time")
+        .agg(
+            F.min("event_id").alias("event_id"),
+            *[F.min_by(name, "event_id").alias(name) for name in ("speed", "lat", "lon")],
+            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        )
+    )
+    table = partial(distinct_events_table, path=path)
+    return apply_to_table(identities.where("is_new"), table, Table.append, run, output_mode="update")
+
+
 def latest_speed_table(spark: SparkSession, path: str) -> Table:
     """The table of :func:`keep_latest_speeds`."""
     columns = f"tmc_code bigint, ts_ms bigint, mid string, arrived_at timestamp, {_READING}, n_events bigint"

@@ -18,7 +18,7 @@ APPENDING = {
     "slowdown-spread": alerts.slowdown_spread,
 }
 KEEPING = {
-    "distinct-events": tables.keep_distinct_events,
+    "distinct-events": tables.watch_distinct_events,
     "latest-speeds": tables.keep_latest_speeds,
     "corrected-windows": tables.keep_corrected_windows,
 }
