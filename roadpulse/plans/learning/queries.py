@@ -14,6 +14,7 @@ from roadpulse.models.imputation import impute_speeds
 from roadpulse.models.incidents import classify_disturbances, classify_from_reports
 from roadpulse.models.short_term import HORIZON_S, LOOKBACK_S, OnsetModel, SpeedForecaster
 from roadpulse.operators.documents import SAMPLE_KEY, parse_documents, readable, speed_series
+from roadpulse.operators.layout import in_bounded_tasks
 from roadpulse.operators.windows import window_avg_speed
 from roadpulse.session import scratch_folder, staged
 from roadpulse.sources.data_folder import DataFolder
@@ -64,7 +65,8 @@ def impute_missing_speeds(spark: SparkSession, data_dir: str, hold_out_one_in: i
     window_no = F.floor(F.unix_seconds("window_end") / WINDOW_S)
     is_held_out = F.pmod(F.pmod("tmc_code", fold) + window_no, fold) == 0
     held_out = samples.where(is_held_out)
-    imputed = held_out.join(impute_speeds(samples.where(~is_held_out), held_out.select(*SAMPLE_KEY)), SAMPLE_KEY)
+    estimates = impute_speeds(samples.where(~is_held_out), held_out.select(*SAMPLE_KEY))
+    imputed = in_bounded_tasks(held_out, *SAMPLE_KEY).join(estimates, SAMPLE_KEY)
     return imputed.withColumnsRenamed({"speed": "actual_speed", "mean_speed": "baseline_speed"})
 
 
