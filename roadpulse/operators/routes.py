@@ -17,6 +17,8 @@ from roadpulse.session import checkpointed
 
 MAX_STORED_PAIRS = 2_000_000_000
 _LINKS_PER_PASS = 6
+# A pass multiplies its frontier, so Spark, which goes by shuffled bytes, would give it far too few tasks.
+_FRONTIER_PER_TASK = 10_000
 
 
 def fastest_routes(links: DataFrame, limit_s: float) -> DataFrame:
@@ -95,8 +97,9 @@ def _count_routes(starts: DataFrame, onward: DataFrame) -> list[DataFrame]:
     """
     frontier = starts.select("start", F.col("start").alias("node"), F.lit(1.0).alias("n_routes"))
     frontier, bands = frontier.withColumn("parents", F.array().cast("array<bigint>")), []
-    while True:
-        band = frontier.withColumn("level", F.lit(0)).repartition("start")
+    n_open = max(1, starts.count())
+    while n_open:
+        band = frontier.withColumn("level", F.lit(0)).repartition(math.ceil(n_open / _FRONTIER_PER_TASK), "start")
         for level in range(_LINKS_PER_PASS):
             offers = follow(band.withColumn("parent", F.col("node")), onward, F.col("level") == level)
             band = offers.groupBy("start", "node").agg(
@@ -109,8 +112,8 @@ def _count_routes(starts: DataFrame, onward: DataFrame) -> list[DataFrame]:
             band = band.join(passed.join(frontier, "start", "left_semi"), ["start", "node"], "left_anti")
         bands.append(checkpointed(band))
         frontier = bands[-1].where(F.col("level") == _LINKS_PER_PASS)
-        if frontier.isEmpty():
-            return bands
+        n_open = frontier.count()
+    return bands
 
 
 def _credit_routes(bands: list[DataFrame]) -> list[DataFrame]:

@@ -10,7 +10,7 @@ import pytest
 from roadpulse.analytics import detours
 from roadpulse.operators.components import connected_components
 from roadpulse.operators.layout import BROADCAST_BYTES
-from roadpulse.operators.routes import MAX_STORED_PAIRS, betweenness, fastest_routes
+from roadpulse.operators.routes import MAX_STORED_PAIRS, _count_routes, as_steps, betweenness, fastest_routes
 from roadpulse.plans.network.queries import closure_detours
 from roadpulse.session import staged
 from tests.brute_force import all_routes, components, fastest_from
@@ -95,6 +95,14 @@ def test_the_roads_into_an_interchange_are_not_paired_with_each_other(large_spar
     assert max(load.rows_shuffled for load in loads) < 10 * n
 
 
+def test_a_wide_frontier_is_searched_by_many_tasks(spark):
+    links = spark.range(40_000).selectExpr("id AS node", "-1L AS next_node", "1 AS cost")
+    (band,) = _count_routes(links.selectExpr("node AS start"), as_steps(links))
+    sizes = rows(band.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(size for (size,) in sizes) == 80_000
+    assert max(sizes) < (25_000,)
+
+
 def test_detours_are_the_fastest_ways_round_all_that_is_shut(spark, tmp_path):
     tables = city(random.Random(3), side=7)
     streets = defaultdict(lambda: math.inf)
