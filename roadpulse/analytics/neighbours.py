Finish estimate_unmeasured_speeds in the task of each target district

Symptom: estimate_unmeasured_speeds wrote and read 332 MB of shuffle for 24 MB of input.
Evidence: Work was dealt by the source's district, so 5.7 million partial sums (183 MB) were shuffled again, also for measured locations, and every sample a second time (25 MB) to discard those.
Fix: Send each source to the districts that it reaches, so estimates are completed and measured windows dropped in place; only codes that share a point still need the anti-join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 936 -> 734 s, shuffle 3.68 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.00 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 344 -> 317 MB; at 6 GB of input CPU 4974 -> 3324 s, shuffle 49.61 -> 19.35 GB, spill 5.49 -> 6.32 GB, read 5.37 -> 7.06 GB, longest task 36 -> 46 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1016 -> 697 s, shuffle 3.71 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.05 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 344 -> 355 MB.

@@ -19,58 +19,58 @@ _NEAREST_SOURCE_M = 10.0
 _DISTRICT_RADII = 20
 _DISTRICT_CODES = 1_000
 # Sources are dealt to this many times the usual number of tasks, since each adds to several estimates.
-_SOURCE_SPREAD = 3
+_SOURCE_SPREAD = 4
 
 
 def estimate_unmeasured(series: DataFrame, points: DataFrame, radius_m: float) -> DataFrame:
     """Speeds for catalogued locations in the windows that they lack, from their neighbours' samples.
 
-    Sources are weighted by inverse squared distance. Codes that share a point are summed up first and get
-    one estimate between them, and distances are worked out once per pair of points, not once per window.
+    Sources are weighted by inverse squared distance. Codes that share a point, or *place*, are summed up first and get
+    one estimate between them, and distances are worked out once per pair of places, not once per window. A source
+    goes to each district that it reaches, so a district's day is estimated in one task and no partial sums travel.
     """
-    located = lookup_table(_in_districts(points, _DISTRICT_RADII * radius_m))
-    samples = staged(series.select(*SAMPLE_KEY, "speed").join(located, "tmc_code"), "located-samples")
-    samples, n_tasks, part = with_day(samples), task_count(samples), ["district", "day_no"]
-    # With a district's sources of one day in one task, most estimates are complete before their shuffle.
-    sources = (
-        samples.repartition(_SOURCE_SPREAD * n_tasks, *part)
-        .groupBy(*part, "window_end", *POINT)
-        .agg(F.count("*").alias("n"), F.sum("speed").alias("total"))
-    )
-    source_days = checkpointed(samples.select(*part, *POINT).distinct())
-    pairs = pairs_within(source_days.select(*POINT).distinct(), points.select(*POINT).distinct(), radius_m)
-    weights = pairs.select(
-        "here.*",
-        *[F.col(f"there.{name}").alias(f"target_{name}") for name in POINT],
+    samples = staged(series.select(*SAMPLE_KEY, "speed"), "samples")
+    samples, n_tasks, part = with_day(samples), _SOURCE_SPREAD * task_count(samples), ["district", "day_no"]
+    points = checkpointed(points)
+    places = points.groupBy(*POINT).agg(F.min("tmc_code").alias("tmc_code"), F.count("*").alias("n_codes"))
+    places = _in_districts(places, _DISTRICT_RADII * radius_m).drop("tmc_code")
+    # The checkpoint keeps the numbers fixed.
+    places = checkpointed(places.withColumn("place", F.monotonically_increasing_id()))
+    codes = checkpointed(points.join(places, POINT).select("tmc_code", "place", "n_codes"))
+
+    code_days = samples.select("tmc_code", "day_no").distinct()
+    source_days = checkpointed(code_days.join(codes, "tmc_code").select("place", "day_no").distinct())
+    source_places = places.select("place", *POINT).join(source_days, "place", "left_semi")
+    weights = pairs_within(source_places, places, radius_m).select(
+        "here.place",
+        "there.district",
+        F.col("there.place").alias("target"),
         F.pow(F.greatest("distance_m", F.lit(_NEAREST_SOURCE_M)), -2).alias("weight"),
+        F.expr("here.place = there.place AND there.n_codes = 1").alias("is_same_code"),
     )
-    weights, weight = weights.join(source_days, POINT).repartition(_SOURCE_SPREAD * n_tasks, *part), F.col("weight")
-    shares = (
-        sources.join(weights, [*part, *POINT])
-        .groupBy(*part, *[F.col(f"target_{name}").alias(name) for name in POINT], "window_end")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum(weight * F.col("total")).alias("total"),
-            F.sum(weight * F.col("n")).alias("weight"),
-            F.min(F.col("total") / F.col("n")).alias("least"),
-            F.max(F.col("total") / F.col("n")).alias("greatest"),
-        )
-    )
-
-    def by_point(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("point_day", F.xxhash64(*POINT, "day_no")).repartition(n_tasks, "point_day")
+    weights, weight = checkpointed(weights), F.col("weight")
+    reach = weights.groupBy("place", "district").agg(F.bool_or(F.col("place") == F.col("target")).alias("is_home"))
+    samples = samples.join(lookup_table(codes.join(reach, "place")), "tmc_code")
 
+    sources = _sum_per_place(samples, [*part, "window_end"]).repartition(n_tasks, *part)
     estimates = (
-        by_point(shares)
-        .groupBy("point_day", *POINT, "window_end")
+        weights.join(source_days, "place")
+        .repartition(n_tasks, *part)
+        .join(sources.withColumn("mean", F.col("total") / F.col("n")), [*part, "place"])
+        .groupBy(*part, "target", "window_end")
         .agg(
             F.sum("n").alias("n_sources"),
-            (F.sum("total") / F.sum("weight")).alias("speed"),
-            F.min("least").alias("least"),
-            F.max("greatest").alias("greatest"),
+            (F.sum(weight * F.col("total")) / F.sum(weight * F.col("n"))).alias("speed"),
+            F.min("mean").alias("least"),
+            F.max("mean").alias("greatest"),
+            F.bool_or("is_same_code").alias("is_measured"),
         )
+        .where("NOT is_measured")
     )
-    unmeasured = estimates.join(located, POINT).join(by_point(samples), ["point_day", *SAMPLE_KEY], "left_anti")
+    # Only at a shared place can an estimate still meet a code that has a sample.
+    shared_samples = samples.where("n_codes > 1 AND is_home").select(*part, *SAMPLE_KEY).repartition(n_tasks, *part)
+    targets = lookup_table(codes.select("tmc_code", F.col("place").alias("target")))
+    unmeasured = estimates.join(targets, "target").join(shared_samples, [*part, *SAMPLE_KEY], "left_anti")
     # Rounding must not carry a mean outside the range of its sources.
     speed = F.least(F.greatest("speed", "least"), "greatest")
     with joins_in_place(series.sparkSession, n_tasks):
@@ -175,6 +175,16 @@ def find_jams(series: DataFrame, radius_m: float) -> DataFrame:
     return jams.drop("component")
 
 
+def _sum_per_place(samples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The number ``n`` of samples and their ``total`` speed, per place and ``keys``.
+
+    The samples of a place with one code are their own sums, and need no grouping.
+    """
+    alone = samples.where("n_codes = 1").selectExpr(*keys, "place", "1L AS n", "speed AS total")
+    shared = samples.where("n_codes > 1").groupBy(*keys, "place")
+    return alone.unionByName(shared.agg(F.count("*").alias("n"), F.sum("speed").alias("total")))
+
+
 def _in_districts(points: DataFrame, side_m: float) -> DataFrame:
     """Add ``district``, which nearby points share. The points of a crowded cell are dealt into several."""
     placed = checkpointed(with_cell(points, side_m))

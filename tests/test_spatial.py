@@ -6,11 +6,12 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from roadpulse.analytics.neighbours import estimate_unmeasured
 from roadpulse.functions.geo import Box, parse_box
 from roadpulse.operators.boxes import BLOCK, cover_boxes
 from roadpulse.operators.spatial import nearest_neighbours, pairs_within, proximity_edges
 from tests.brute_force import components, metres
-from tests.builders import frame
+from tests.builders import POINTS, SERIES, at, frame
 from tests.support import rows
 
 
@@ -78,3 +79,28 @@ def test_boxes_of_every_size_find_their_points(large_spark, points, places):
     cover = cover_boxes(boxes, points.select("lat", "lon").distinct())
     assert rows(cover.boxes.join(cover.points, BLOCK).join(points, ["lat", "lon"]), "text", "node") == expected
     assert cover.boxes.count() < len(expected) / 2
+
+
+@pytest.mark.parametrize("session", ["spark", "large_spark"])
+def test_estimates_cross_districts_and_tell_the_codes_of_a_shared_point_apart(request, monkeypatch, places, session):
+    monkeypatch.setattr("roadpulse.analytics.neighbours._DISTRICT_CODES", 40)
+    spark, rng = request.getfixturevalue(session), random.Random(8)
+    # Made-up samples, among them repeats, one without a code and one of a code that has no point.
+    measured = [(code, minute) for code in places for minute in (0, 5, 10) if rng.random() < 0.2 + minute / 10]
+    measured = [(code, minute, float(rng.randrange(100))) for code, minute in [*measured, (None, 0), (-1, 0)]]
+    measured += measured[::3]
+    located = places | {None: places[0]}
+    series = frame(spark, SERIES, [(code, at(f"10:{n:02d}"), 0.0, 0.0, speed) for code, n, speed in measured])
+    catalog = frame(spark, POINTS, [(code, *point) for code, point in located.items()])
+
+    expected = {}
+    for (code, point), minute in product(located.items(), (0, 5, 10)):
+        present = [(other, speed) for other, n, speed in measured if n == minute and other in places]
+        near = [(apart, speed) for other, speed in present if (apart := metres(point, places[other])) <= 1_000]
+        if near and code not in dict(present):
+            total = sum(speed / max(apart, 10) ** 2 for apart, speed in near)
+            mean = total / sum(1 / max(apart, 10) ** 2 for apart, _ in near)
+            expected[code, f"2024-01-01 10:{minute:02d}:00"] = (len(near), pytest.approx(mean))
+    found = rows(estimate_unmeasured(series, catalog, 1_000))
+    assert len(found) == len(expected)
+    assert {(code, end): (n_sources, speed) for code, end, n_sources, speed in found} == expected

@@ -59,6 +59,10 @@ def test_samples_are_not_shuffled_once_per_neighbour(loads_of):
     assert sum(load.rows_shuffled for load in loads_of("neighbour_lag_correlation")) < 5 * N_SAMPLES
 
 
+def test_estimating_shuffles_the_samples_only_once_after_the_series(loads_of):
+    assert sum(load.rows_shuffled for load in loads_of("estimate_unmeasured_speeds")) < 3 * N_SAMPLES
+
+
 @pytest.mark.parametrize(
     "name",
     [
