@@ -7,7 +7,7 @@ Here windows stay unfinished until the backlog is worked off, so the size of a f
 from dataclasses import dataclass
 from itertools import count, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.clock import MAX_DELAY_S, WINDOW_MINUTES, utc_date
@@ -22,9 +22,12 @@ from roadpulse.sources.table import BatchId, Table
 FETCH_BYTES = 2_097_152
 
 _POSITIONS = "log_partition bigint, position struct<log_offset: bigint, message_id: bigint>"
+_IDS = "least_id bigint, greatest_id bigint"
 _WINDOW = "tmc_code bigint, window_end timestamp, n_events bigint"
 _FETCHES = "first_fetch bigint, last_fetch bigint"
 _STREAM = "fetch"
+# Beyond this many partitions, several share one wider range in the filter of a scan.
+_MAX_SCAN_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -51,19 +54,15 @@ class CatchUpJob:
         while folder.has(_positions(n_done + 1)):
             self._consume(spark, n_done := n_done + 1, sums)
 
-        with spooled(_measured(self._after(spark, n_done))) as backlog:
-            cursors = backlog.where("place = 0").select("log_partition", "place", "bytes_before")
+        with spooled(_measured(self._after(spark, n_done)), "chunk") as backlog:
+            ends = None
             for number in islice(count(n_done + 1), max_fetches):
-                cursors = lookup_table(cursors.toDF("log_partition", "first_place", "first_byte"))
-                if cursors.isEmpty():
+                ends = lookup_table(self._fetch_ends(backlog, ends))
+                if ends.isEmpty():
                     self.windows(spark).replace(self._closed_windows(sums.read()))
                     return
-                ends = lookup_table(self._fetch_ends(backlog, cursors))
-                reached = self._positions_after(spark, number - 1).union(ends.select("log_partition", "position"))
-                positions = reached.groupBy("log_partition").agg(F.max("position").alias("position"))
-                write_once(folder, _positions(number), positions.write.parquet)
+                write_once(folder, _positions(number), self._moved_to(ends, number).write.parquet)
                 self._consume(spark, number, sums)
-                cursors = ends.where("following IS NOT NULL").select("log_partition", "following.*")
 
     def windows(self, spark: SparkSession) -> Table:
         """The closed windows, with the first and last fetch that brought one of their events."""
@@ -73,32 +72,46 @@ class CatchUpJob:
     def _positions_after(self, spark: SparkSession, number: int) -> DataFrame:
         return read_files(spark, f"{self.output}/{_positions(number)}", _POSITIONS)
 
+    def _moved_to(self, ends: DataFrame, number: int) -> DataFrame:
+        """The positions of all partitions after the fetch ``number``, with the bounds of the ids that it takes."""
+        moved = ends.select("log_partition", "end.position", "least_id", "greatest_id")
+        reached = moved.unionByName(self._positions_after(ends.sparkSession, number - 1), allowMissingColumns=True)
+        return reached.groupBy("log_partition").agg(*[F.max(name).alias(name) for name in moved.columns[1:]])
+
     def _after(self, spark: SparkSession, number: int) -> DataFrame:
         """The messages that fetches up to ``number`` have left, each with its ``position``."""
         done = lookup_table(self._positions_after(spark, number).toDF("log_partition", "done"))
         messages = read_event_log(spark, self.log).withColumn("position", F.struct("log_offset", "message_id"))
         return messages.join(done, "log_partition", "left").where("done IS NULL OR position > done").drop("done")
 
-    def _fetch_ends(self, backlog: DataFrame, cursors: DataFrame) -> DataFrame:
-        """Per partition, the last ``position`` of the next fetch and the ``following`` message, if there is one."""
-        low, high = cursors.agg(F.min("first_byte"), F.max("first_byte")).first()
-        near = backlog.where(F.col("bytes_before").between(low, high + self.fetch_bytes)).join(cursors, "log_partition")
-        fits = F.col("bytes_before") + F.col("n_bytes") - F.col("first_byte") <= self.fetch_bytes
-        taken = near.where((F.col("place") == F.col("first_place")) | (F.col("place") > F.col("first_place")) & fits)
-        following = F.struct(F.max("place") + 1, F.max(F.col("bytes_before") + F.col("n_bytes")))
-        following = F.when(F.max("place") < F.max("last_place"), following)
-        return taken.groupBy("log_partition").agg(F.max("position").alias("position"), following.alias("following"))
+    def _fetch_ends(self, backlog: DataFrame, previous: DataFrame | None) -> DataFrame:
+        """The next fetch's ``end`` in each partition that has messages after its ``previous`` one.
+
+        An end is the ``position`` of the last message taken, with the running total of ``bytes_after`` it. The ids of
+        all messages taken lie from ``least_id`` to ``greatest_id``.
+        """
+        own = F.struct("position", "bytes_after")
+        left, used = backlog, F.lit(0)
+        if previous is not None:
+            used = F.col("end.bytes_after")
+            low, high = previous.agg(F.min(used), F.max(used)).first()
+            left = backlog.where(F.col("bytes_before").between(low, high + self.fetch_bytes))
+            left = left.join(previous, "log_partition").where(own > F.col("end"))
+        near = left.where(F.col("bytes_before") <= used + self.fetch_bytes)
+        fits, message_id = F.col("bytes_after") <= used + self.fetch_bytes, F.col("position.message_id")
+        return near.groupBy("log_partition").agg(
+            F.coalesce(F.max(F.when(fits, own)), F.min(own)).alias("end"),
+            F.min(message_id).alias("least_id"),
+            F.coalesce(F.max(F.when(fits, message_id)), F.max(message_id)).alias("greatest_id"),
+        )
 
     def _consume(self, spark: SparkSession, number: int, sums: Table) -> None:
         before = self._positions_after(spark, number - 1).toDF("log_partition", "done")
-        ranges = self._positions_after(spark, number).join(before, "log_partition", "left")
-        ranges = lookup_table(ranges.where("done IS NULL OR position > done"))
-        # Plain bounds on the offset reach the scan, which skips the files and row groups of other fetches.
-        first = F.coalesce("done.log_offset", F.lit(-(2**63)))
-        low, high = ranges.agg(F.min(first), F.max("position.log_offset")).first()
+        ends = read_files(spark, f"{self.output}/{_positions(number)}", f"{_POSITIONS}, {_IDS}")
+        ranges = lookup_table(ends.join(before, "log_partition", "left").where("done IS NULL OR position > done"))
         log = read_event_log(spark, self.log)
         own = F.struct("log_offset", "message_id")
-        fetched = log.where(F.col("log_offset").between(low, high)).join(ranges, "log_partition")
+        fetched = log.where(_in_bounds_of(ranges)).join(ranges, "log_partition")
         fetched = fetched.where((own <= F.col("position")) & (F.col("done").isNull() | (own > F.col("done"))))
         with sorted_messages(fetched.select(*log.columns)) as (events, corrupt):
             batch = BatchId(_STREAM, number)
@@ -122,14 +135,31 @@ def _positions(number: int) -> str:
     return f"positions/fetch-{number:010d}"
 
 
+def _in_bounds_of(ranges: DataFrame) -> Column:
+    """Plain bounds that reach the scan, which skips the files and row groups of other fetches.
+
+    Each partition counts its own offsets, so those of a file with several partitions overlap nearly every fetch.
+    Its ids mostly do not. A bound that is not known is open.
+    """
+    lowest, highest = F.lit(-(2**63)), F.lit(2**63 - 1)
+    least_id = F.least(F.coalesce("least_id", lowest), F.coalesce("done.message_id", lowest))
+    bounds = ranges.groupBy(F.pmod("log_partition", F.lit(_MAX_SCAN_RANGES))).agg(
+        F.array(F.min(F.coalesce("done.log_offset", lowest)), F.max("position.log_offset")).alias("offsets"),
+        F.array(F.min(least_id), F.max(F.coalesce("greatest_id", highest))).alias("ids"),
+    )
+    is_inside, message_id = F.lit(False), F.col("message_id")
+    for row in bounds.collect():
+        is_inside |= F.col("log_offset").between(*row.offsets) & (message_id.between(*row.ids) | message_id.isNull())
+    return is_inside
+
+
 def _measured(messages: DataFrame) -> DataFrame:
-    """The messages without their payloads, numbered and with a running total of bytes within each partition.
+    """The messages without their payloads, with the running total of their partition's bytes before and after each.
 
-    They are sorted by that total, so that planning a fetch reads only a slice of them.
+    Each ``chunk`` comes sorted by that total. If chunks are stored apart, planning a fetch reads only a slice of them.
     """
     sizes = messages.select("log_partition", "position", F.coalesce(F.length("payload"), F.lit(0)).alias("n_bytes"))
-    sizes = checkpointed(sizes)
-    last_places = lookup_table(sizes.groupBy("log_partition").agg((F.count("*") - 1).alias("last_place")))
+    sizes = checkpointed(sizes.where("log_partition IS NOT NULL"))
     ordered = OrderedRows(sizes, [F.col("log_partition")], [F.col("position.log_offset"), F.col("position.message_id")])
-    totals = {"place": ordered.earlier_count(), "bytes_before": ordered.earlier_sum(F.col("n_bytes"))}
-    return ordered.rows.withColumns(totals).drop("chunk").join(last_places, "log_partition").orderBy("bytes_before")
+    totals = ordered.rows.withColumn("bytes_before", ordered.earlier_sum(F.col("n_bytes")))
+    return totals.withColumn("bytes_after", F.col("bytes_before") + F.col("n_bytes")).drop("n_bytes")

@@ -87,6 +87,7 @@ class Load(NamedTuple):
     rows_fetched: int
     rows_shuffled: int
     bytes_read: int
+    rows_read: int
 
 
 def stage_loads(spark, work: Callable[[], object]) -> list[Load]:
@@ -102,7 +103,13 @@ def stage_loads(spark, work: Callable[[], object]) -> list[Load]:
     ids = {stage for job in tracker.getJobIdsForTag(tag) for stage in tracker.getJobInfo(job).get().stageIds()}
     stages = [context.statusStore().lastStageAttempt(n) for n in sorted(ids) if tracker.getStageInfo(n).isDefined()]
     return [
-        Load(stage.numCompleteTasks(), stage.shuffleReadRecords(), stage.shuffleWriteRecords(), stage.inputBytes())
+        Load(
+            stage.numCompleteTasks(),
+            stage.shuffleReadRecords(),
+            stage.shuffleWriteRecords(),
+            stage.inputBytes(),
+            stage.inputRecords(),
+        )
         for stage in stages
         if stage.numCompleteTasks()
     ]

@@ -25,7 +25,7 @@ from roadpulse.streaming.ingest import IngestJob
 from roadpulse.streaming.runner import Run, append_to_files, wait_for
 from roadpulse.streaming.watch import APPENDING, watch_log
 from tests.builders import OUT_OF_ORDER, at, body, event, frame, item, message, ms, roadway, write_file
-from tests.support import assert_matches_sql, rows, sample_data
+from tests.support import assert_matches_sql, rows, sample_data, stage_loads
 
 
 def forget_last_commits(checkpoint: Path) -> None:
@@ -148,6 +148,32 @@ def test_fetches_lose_no_event_and_an_interrupted_one_is_repeated_exactly(large_
     assert rows(read_files(large_spark, tmp_path / "out/quarantine", "message_id bigint")) == [(40,), (41,), (42,)]
 
 
+def test_a_fetch_reads_only_its_own_files_although_the_partitions_offsets_lie_far_apart(large_spark, tmp_path):
+    # Made-up messages of 33 bytes. Each file holds one fetch: fifty of either partition.
+    log = [(n, n % 2, n % 2 * 10_000 + n, *message(event(n, "10:01", 50))[3:]) for n in range(300)]
+    for file in range(3):
+        write_file(tmp_path / f"log/{file}.parquet", MESSAGES, log[100 * file :][:100])
+    job = CatchUpJob(str(tmp_path / "log"), str(tmp_path / "out"), fetch_bytes=50 * 33)
+    loads = stage_loads(large_spark, lambda: job.run(large_spark, max_fetches=2))
+    assert sum(load.rows_read >= len(log) for load in loads) == 1
+    assert sum(load.rows_shuffled >= len(log) for load in loads) == 1
+
+
+def test_fetches_count_repeated_messages_and_skip_those_without_a_position(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("roadpulse.streaming.catch_up._MAX_SCAN_RANGES", 2)
+    # Made-up messages of 33 bytes. The first fetch ends between two copies, and the second pays for the later one.
+    log = [message(event(n, "10:01", 50, code=n)) for n in (1, 2, 2, 3, 4)]
+    rest = message(event(5, "10:01", 50, code=5))[3:]
+    log += [(5, None, 5, *rest), (6, 1, None, *rest), (7, 2, 900, *message(event(7, "11:00", 50))[3:])]
+    # Ids need not rise with the offsets.
+    log += [(message_id, 3, offset, *rest) for offset, message_id in enumerate((90, None, -5, 80))]
+    write_file(tmp_path / "log/0.parquet", MESSAGES, log)
+    job = CatchUpJob(str(tmp_path / "log"), str(tmp_path / "out"), fetch_bytes=70)
+    job.run(spark)
+    windows = rows(job.windows(spark).read(), "tmc_code", "n_events", "last_fetch")
+    assert windows == [(1, 1, 1), (2, 2, 1), (3, 1, 2), (4, 1, 3), (5, 4, 2)]
+
+
 def test_strict_ingest_publishes_nothing_of_a_faulty_batch_and_keeps_to_its_box(spark, tmp_path):
     job = IngestJob(str(tmp_path / "landing"), None, str(tmp_path / "log"), bbox="48.17,11.54;48.15,11.57")
     run = Run(str(tmp_path / "checkpoint"))
