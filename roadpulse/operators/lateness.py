@@ -15,9 +15,15 @@ from roadpulse.operators.ordering import OrderedRows
 from roadpulse.operators.windows import window_avg_speed
 
 
-def with_watermark(events: DataFrame, id_column: str, max_delay_s: int) -> DataFrame:
-    """Add ``watermark_ms``, the bound in force when each event arrived. It is null for the first event."""
-    arrivals = OrderedRows(events, keys=[], order=[F.unix_micros("arrived_at"), F.col(id_column)])
+def with_watermark(
+    events: DataFrame, id_column: str, max_delay_s: int, cuts: Sequence[tuple[int, int]] | None = None
+) -> DataFrame:
+    """Add ``watermark_ms``, the bound in force when each event arrived. It is null for the first event.
+
+    ``cuts`` are ascending pairs of arrival in epoch microseconds and id that divide the events evenly. Without them,
+    the events are counted and sampled first.
+    """
+    arrivals = OrderedRows(events, keys=[], order=[F.unix_micros("arrived_at"), F.col(id_column)], cuts=cuts)
     watermark = arrivals.earlier_max(F.col("ts_ms")) - 1000 * max_delay_s
     return arrivals.rows.withColumn("watermark_ms", watermark).drop("chunk")
 

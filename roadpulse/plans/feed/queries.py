@@ -17,7 +17,7 @@ from roadpulse.operators.screening import faults_of, screen_snapshots
 from roadpulse.schemas import EVENT_FIELDS, SNAPSHOT_FAULTS
 from roadpulse.session import scratch_folder
 from roadpulse.sources.data_folder import DataFolder
-from roadpulse.sources.event_log import read_event_log
+from roadpulse.sources.event_log import FolderLog, read_event_log
 from roadpulse.sources.files import append_segment, read_files
 from roadpulse.sources.snapshots import land_snapshots
 from roadpulse.sources.speed_index import index_table
@@ -46,7 +46,8 @@ def ingest_in_poll_order(spark: SparkSession, data_dir: str, stops: Sequence[str
     ingest = IngestJob(f"{work}/landing", data.path("tmc_catalog"), f"{work}/log", quarantine=f"{work}/faults")
     for _ in deliver(data.snapshots(), stops, ingest.snapshots, time="fetched_at"):
         wait_for(ingest.start(spark, Run(f"{work}/checkpoint")))
-    events = with_watermark(decode_events(read_event_log(spark, ingest.log), strict=True), "message_id", MAX_DELAY_S)
+    events = decode_events(read_event_log(spark, ingest.log), strict=True)
+    events = with_watermark(events, "message_id", MAX_DELAY_S, FolderLog(ingest.log).arrival_cuts(spark))
     position = (F.col("log_offset") + 1).alias("log_position")
     return events.select(position, "mid", "ts_ms", "speed", "tmc_code", is_late().alias("is_late"))
 

@@ -6,6 +6,7 @@ Both read as ``message_id, log_partition, log_offset, arrived_at, payload``. Tog
 
 import time
 import uuid
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.operators.events import decode_messages, encode_events
-from roadpulse.operators.ordering import OrderedRows
+from roadpulse.operators.ordering import OrderedRows, chunk_count
 from roadpulse.schemas import EVENT_FIELDS, MESSAGES
 from roadpulse.sources.files import Folder, read_files, spooled, write_once
 from roadpulse.sources.journal import Journal
@@ -23,6 +24,7 @@ from roadpulse.sources.journal import Journal
 MESSAGE_KEY = ["arrived_at", "message_id"]
 
 _KAFKA_PARTITION_BITS = 16
+_OFFSETS = "_offsets"
 
 
 @dataclass(frozen=True)
@@ -44,14 +46,28 @@ class FolderLog:
         pace = {"maxFilesPerTrigger": max_files} if max_files else {}
         return read_files(spark, self.path, MESSAGES, streaming=streaming, **pace)
 
+    def arrival_cuts(self, spark: SparkSession) -> list[tuple[int, int]] | None:
+        """The arrival in epoch microseconds and the id of the messages that cut the log into even chunks.
+
+        They follow from the reserved offsets, so no message is read. A log without reservations gives None.
+        """
+        journal = Journal(Folder(spark, self.path), _OFFSETS)
+        appends = [journal.read(number + 1) for number in range(journal.last_number())]
+        if not appends:
+            return None
+        firsts, n_messages = [append["first"] for append in appends], sum(append["n_messages"] for append in appends)
+        n_chunks = chunk_count(spark, n_messages)
+        offsets = [n_messages * chunk // n_chunks for chunk in range(1, n_chunks)]
+        return [(appends[bisect_right(firsts, offset) - 1]["arrived_us"], offset) for offset in offsets]
+
     def append(self, events: DataFrame, order: Sequence[Column], segment: str | None) -> None:
         """Number the events in ``order`` and add them as one segment, unless the log has ``segment`` already."""
         folder, name = Folder(events.sparkSession, self.path), f"segment-{segment or uuid.uuid4().hex}"
         folder.create()
         if folder.has(name) or not (n_events := events.count()):
             return
-        reserved = _reserve(Journal(folder, "_offsets"), name, n_events)
-        ordered = OrderedRows(events, [], order)
+        reserved = _reserve(Journal(folder, _OFFSETS), name, n_events)
+        ordered = OrderedRows(events, [], order, n_rows=n_events)
         numbered = ordered.rows.select(*EVENT_FIELDS, (ordered.earlier_count() + reserved["first"]).alias("message_id"))
         messages = encode_events(numbered).select(
             "message_id",

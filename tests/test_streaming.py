@@ -1,6 +1,7 @@
 """Streams that are fed step by step, and stopped and restarted between the steps."""
 
 import time
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -9,11 +10,12 @@ from pyspark.errors import StreamingQueryException
 
 from roadpulse.jobs.index import replay_log
 from roadpulse.operators.events import decode_events
+from roadpulse.plans.feed.queries import ingest_in_poll_order
 from roadpulse.plans.live import queries
 from roadpulse.plans.registry import expected_sql
 from roadpulse.schemas import EVENTS, MESSAGES, SNAPSHOTS
 from roadpulse.sources.data_folder import DataFolder
-from roadpulse.sources.event_log import read_event_log
+from roadpulse.sources.event_log import FolderLog, read_event_log, write_event_log
 from roadpulse.sources.exports import read_bulk_files
 from roadpulse.sources.files import append_segment, read_files
 from roadpulse.sources.speed_index import index_table
@@ -24,7 +26,7 @@ from roadpulse.streaming.catch_up import CatchUpJob
 from roadpulse.streaming.ingest import IngestJob
 from roadpulse.streaming.runner import Run, append_to_files, wait_for
 from roadpulse.streaming.watch import APPENDING, watch_log
-from tests.builders import OUT_OF_ORDER, at, body, event, frame, item, message, ms, roadway, write_file
+from tests.builders import OUT_OF_ORDER, at, body, event, frame, item, message, ms, roadway, write_data_folder, write_file
 from tests.support import assert_matches_sql, rows, sample_data, stage_loads
 
 
@@ -104,6 +106,35 @@ def test_the_log_is_in_poll_order_so_that_its_replay_drops_nothing(request, tmp_
     assert rows(index_table(spark, tmp_path / "index").read(), "speed") == list(zip(range(2, 55, 5)))
 
 
+def test_lateness_after_ordered_ingest_takes_two_scans_of_the_log(large_spark, tmp_path):
+    # Made-up polls: one a minute, of which one comes twice, then two without content and one with an old reading.
+    times = [at(f"10:{minute:02d}") for minute in range(20)]
+    polls = [(n, 1, time, body(roadway("m", time.isoformat(), item(7, n, n)))) for n, time in enumerate(times)]
+    polls += [polls[3], (20, 1, at("10:20"), None), (21, 1, at("10:21"), ""), (22, 1, at("10:22"), polls[0][3])]
+    data, found = write_data_folder(tmp_path, flow_snapshots=polls, tmc_catalog=[(1, 7, 48.0, 11.0)]), []
+
+    def ingest() -> None:
+        logged = ingest_in_poll_order(large_spark, data, stops=["2024-01-01 10:08"])
+        found.extend(rows(logged, "log_position", "speed", "is_late"))
+
+    loads = stage_loads(large_spark, ingest)
+    speeds = [*sorted([*range(20), 3] * 2), 0, 0]
+    assert found == [(place, speed, place > 42) for place, speed in enumerate(speeds, 1)]
+    assert sum(load.rows_read == len(speeds) for load in loads) == 2
+
+
+def test_an_append_counts_its_events_once_and_the_journal_cuts_the_log_evenly(large_spark, tmp_path):
+    log = FolderLog(str(tmp_path / "log"))
+    assert log.arrival_cuts(large_spark) is None
+    for n_events in (13, 27):
+        file = write_file(tmp_path / f"{n_events}.parquet", EVENTS, [event(n, "10:01", n) for n in range(n_events)])
+        events = read_files(large_spark, file, EVENTS)
+        loads = stage_loads(large_spark, partial(write_event_log, events, log.path))
+        assert sum(load.rows_read for load in loads) <= 4 * n_events
+    arrivals = rows(read_event_log(large_spark, log.path).selectExpr("unix_micros(arrived_at)", "message_id"))
+    assert log.arrival_cuts(large_spark) == arrivals[5::5]
+
+
 def test_each_closed_window_reaches_the_bulk_files_once(spark, tmp_path, monkeypatch):
     job = AggregateJob(str(tmp_path / "log"), str(tmp_path / "index"), bulk=str(tmp_path / "bulk"))
     run = Run(str(tmp_path / "checkpoint"), state_partitions=3)
